@@ -5,6 +5,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.functions.arithmetic import scaled_covariance
 from doublebill.operators.joins import lookup, with_group_size
 from doublebill.operators.ranking import number_rows, running_totals
 from doublebill.operators.ratings import complete, highest_ratings
@@ -40,7 +41,7 @@ def movie_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         # The median is merged from per-task counts of each rating value, not from the ratings.
         F.median("rating").alias("median_rating"),
-        F.stddev_pop("rating").alias("stddev_rating"),
+        (F.sqrt(scaled_covariance("rating", "rating")) / F.count("*")).alias("stddev_rating"),
     )
     listed = movies.select("movie_id", F.lit(True).alias("in_catalogue"))
     defaults = {"in_catalogue": False, "n_raters": 0, "n_lone_raters": 0}

@@ -3,10 +3,17 @@
 All are sums and counts, which are aggregated before the shuffle: no rater list is ever built.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.functions.arithmetic import WIDE_INTEGER, at_least_share, cosine, sum_of_products
+from doublebill.functions.arithmetic import (
+    at_least_share,
+    cosine,
+    scaled_covariance,
+    sum_of_products,
+)
 from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import both_ways, pair_up
 from doublebill.operators.ratings import highest_ratings, rated_movies
@@ -86,15 +93,13 @@ def rating_similarities(ratings: DataFrame, min_raters: int = 3) -> DataFrame:
     above_mean = F.expr("(rating * n - total) / n AS offset")
     entries = lookup(entries, users, ["user_id"]).select(*RATINGS.names, above_mean)
 
-    def centred(x: str, y: str) -> Column:
-        return F.count("*") * sum_of_products(x, y) - F.sum(x).cast(WIDE_INTEGER) * F.sum(y)
-
     sides = ((1, 2), (1, 1), (2, 2))
+    operands = [(f"rating_{a}", f"rating_{b}") for a, b in sides]
     return count_raters(
         pair_up(entries),
         min_raters,
-        cosine=cosine(*(sum_of_products(f"rating_{a}", f"rating_{b}") for a, b in sides)),
-        pearson=cosine(*(centred(f"rating_{a}", f"rating_{b}") for a, b in sides)),
+        cosine=cosine(*starmap(sum_of_products, operands)),
+        pearson=cosine(*starmap(scaled_covariance, operands)),
         adjusted_cosine=cosine(*(F.expr(f"sum(offset_{a} * offset_{b})") for a, b in sides)),
     )
 

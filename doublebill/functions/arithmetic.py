@@ -22,19 +22,23 @@ def at_least_share(part: Column, whole: Column, share: float) -> Column:
     return part * exact.denominator >= whole * exact.numerator
 
 
-def sum_of_products(x: Column | str, y: Column | str) -> Column:
+def sum_of_products(x: str, y: str) -> Column:
     """Aggregate: the exact sum of ``x * y`` for 32-bit columns, as a wide integer.
 
     Three such products can overflow a bigint, and decimal sums are slow. The high and low bits are
     therefore summed apart as bigints, which is good for 2**32 rows, and combined once per group.
     """
-    x, y = (F.col(c) if isinstance(c, str) else c for c in (x, y))
-    product = x.cast("long") * y
+    product = F.col(x).cast("long") * F.col(y)
     high = F.sum(F.shiftright(product, _LOW_BITS))
     low = F.sum(product.bitwiseAND(2**_LOW_BITS - 1))
     return high.cast(WIDE_INTEGER) * 2**_LOW_BITS + low
 
 
+def scaled_covariance(x: str, y: str) -> Column:
+    """Aggregate: the population covariance times the squared row count, as an exact integer."""
+    return F.count("*") * sum_of_products(x, y) - F.sum(x).cast(WIDE_INTEGER) * F.sum(y)
+
+
 def cosine(xy: Column, xx: Column, yy: Column) -> Column:
     """The cosine from a dot product and two squared lengths; null if a length is zero."""
     return F.try_divide(xy.cast("double"), F.sqrt(xx.cast("double") * yy.cast("double")))

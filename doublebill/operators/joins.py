@@ -30,14 +30,18 @@ def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) ->
     return lookup(rows, sizes, [key])
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_copies: str | None = None
+) -> DataFrame:
     """Inner many-to-many join in which no task gets more than a tile of any key's output.
 
     The rows of a big key are hashed into blocks of about ``TILE_SIDE`` on each side, and every left
     block meets every right block under a join key of its own. Small keys are one tile and are not
     replicated. Both sides are read twice, so they should be stored tables.
+
+    If each right row stands for several, ``right_copies`` names the column that says how many.
     """
-    grid = materialize(_grid_of_big_keys(left, right, on))
+    grid = materialize(_grid_of_big_keys(left, right, on, right_copies))
     tile = [*on, "_left_block", "_right_block"]
     # A fixed width: adaptive execution would size the tasks by their input, not by their output.
     width = shuffle_partitions(left.sparkSession)
@@ -56,10 +60,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_block", "_right_block")
 
 
-def _grid_of_big_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    keys = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    grid = keys.groupBy(*on).agg(
-        F.ceil(F.count_if("is_left") / TILE_SIDE).cast("int").alias("_left_blocks"),
-        F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).cast("int").alias("_right_blocks"),
-    )
-    return grid.where(F.col("_left_blocks").cast("long") * F.col("_right_blocks") > 1)
+def _grid_of_big_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_copies: str | None
+) -> DataFrame:
+    sides = "_left_blocks", "_right_blocks"
+    left_rows = left.select(*on, F.lit(1), F.lit(0)).toDF(*on, *sides)
+    rows = left_rows.union(right.select(*on, F.lit(0), right_copies or F.lit(1)))
+    blocks = (F.ceil(F.sum(side) / TILE_SIDE).cast("int").alias(side) for side in sides)
+    return rows.groupBy(*on).agg(*blocks).where((F.least(*sides) > 0) & (F.greatest(*sides) > 1))

@@ -14,7 +14,7 @@ from doublebill.operators.pairs import pair_ratings
 from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import highest_ratings
 from doublebill.schemas import PAIR, RATER
-from doublebill.session import shuffle_partitions
+from doublebill.session import allow_sorted_aggregation, shuffle_partitions
 from doublebill.sources.scratch import materialize
 from doublebill.sources.text import MAX_ORDERED_PARTS
 
@@ -28,10 +28,16 @@ def _report_order() -> list[Column]:
     return [F.desc(name) for name in PAIR]
 
 
+def _group(pairs: DataFrame) -> DataFrame:
+    """Lists from pair rows that are already partitioned by pair."""
+    allow_sorted_aggregation(pairs.sparkSession)
+    return pairs.sortWithinPartitions(*PAIR).groupBy(*PAIR).agg(_collect().alias("raters"))
+
+
 def collect_raters(pairs: DataFrame) -> DataFrame:
     """Group pair rows into ``movie_id_1, movie_id_2, raters``, ascending by user, then rating."""
     # Lists do not shrink when partly aggregated, so the plain rows are shuffled instead.
-    return pairs.repartition(*PAIR).groupBy(*PAIR).agg(_collect().alias("raters"))
+    return _group(pairs.repartition(*PAIR))
 
 
 def co_ratings(ratings: DataFrame) -> DataFrame:
@@ -64,8 +70,7 @@ def format_pairs(lists: DataFrame) -> DataFrame:
 def report_lines(pairs: DataFrame) -> DataFrame:
     """Collect, order and format pair rows, with one range shuffle serving both of the first two."""
     parts = min(shuffle_partitions(pairs.sparkSession), MAX_ORDERED_PARTS)
-    ranged = pairs.repartitionByRange(parts, *_report_order())
-    lists = ranged.groupBy(*PAIR).agg(_collect().alias("raters"))
+    lists = _group(pairs.repartitionByRange(parts, *_report_order()))
     return format_pairs(lists.sortWithinPartitions(*_report_order()))
 
 

@@ -23,17 +23,22 @@ COPIES_PER_BUNDLE = 64
 
 
 def pair_between(
-    firsts: DataFrame, seconds: DataFrame, within: Sequence[str], item: str = "movie_id"
+    firsts: DataFrame,
+    seconds: DataFrame,
+    within: Sequence[str],
+    item: str = "movie_id",
+    copies: str | None = None,
 ) -> DataFrame:
     """Every row of ``firsts`` with every row of ``seconds`` in its group that has a greater item.
 
-    The columns outside ``within`` get the suffixes ``_1`` and ``_2``.
+    The columns outside ``within`` get the suffixes ``_1`` and ``_2``. If the caller is going to
+    repeat each pair, ``copies`` names the column of ``seconds`` that says how often.
     """
 
     def suffixed(side: DataFrame, n: int) -> DataFrame:
         return side.toDF(*(name if name in within else f"{name}_{n}" for name in side.columns))
 
-    joined = tiled_join(suffixed(firsts, 1), suffixed(seconds, 2), within)
+    joined = tiled_join(suffixed(firsts, 1), suffixed(seconds, 2), within, copies and f"{copies}_2")
     return joined.where(F.col(f"{item}_1") < F.col(f"{item}_2"))
 
 
@@ -44,6 +49,7 @@ def pair_up(
     *,
     leading: Column | None = None,
     touching: Column | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """The pairs of entries within each group, as ``pair_between`` gives them.
 
@@ -54,7 +60,7 @@ def pair_up(
     seconds = materialize(entries)
     firsts = seconds if leading is None else seconds.where(leading)
     if touching is None:
-        return pair_between(firsts, seconds, within, item)
+        return pair_between(firsts, seconds, within, item, copies)
     for_touched = seconds.withColumn("_first_touched", F.lit(True))
     for_untouched = seconds.where(touching).withColumn("_first_touched", F.lit(False))
     return pair_between(
@@ -62,6 +68,7 @@ def pair_up(
         for_touched.union(for_untouched),
         [*within, "_first_touched"],
         item,
+        copies,
     ).drop("_first_touched")
 
 
@@ -95,7 +102,7 @@ def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> Data
     if involving is not None:
         listed = involving.select(*USER_MOVIE, F.lit(True).alias("listed")).distinct()
         bundles, touching = bundles.join(listed, USER_MOVIE, "left"), F.isnotnull("listed")
-    pairs = pair_up(bundles, leading=F.col("leads"), touching=touching)
+    pairs = pair_up(bundles, leading=F.col("leads"), touching=touching, copies="copies")
     every_copy = F.explode(F.array_repeat("rating_2", "copies_2"))
     return pairs.select(*PAIR, "user_id", "rating_1", every_copy.alias("rating_2"))
 

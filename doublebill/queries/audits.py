@@ -32,8 +32,10 @@ MOVIE_RATING_PROFILE_SQL = f"""
 WITH {sql.HIGHEST_RATINGS}
 SELECT movie_id, count(movies.movie_id) > 0 AS in_catalogue, count(rating) AS n_raters,
        count(*) FILTER (n_movies = 1) AS n_lone_raters, avg(rating) AS mean_rating,
-       median(rating::DOUBLE) AS median_rating, stddev_pop(rating) AS stddev_rating
-FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n_movies FROM entries)
+       median(rating::DOUBLE) AS median_rating, stddev_pop(above_lowest) AS stddev_rating
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n_movies,
+             rating::BIGINT - min(rating) OVER (PARTITION BY movie_id) AS above_lowest
+      FROM entries)
 FULL JOIN movies USING (movie_id) GROUP BY 1
 """
 

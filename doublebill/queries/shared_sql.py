@@ -20,6 +20,20 @@ RATING_TIMES = f"""entries AS (
     SELECT user_id, movie_id, epoch_us(min(rated_at)) AS first_us, max(rated_at) AS last_at
     FROM ratings WHERE {_COMPLETE} AND rated_at IS NOT NULL GROUP BY ALL)"""
 
+# Here `entries` are the training ratings, and `test` the held-out ones.
+SPLIT = """kept AS (
+    SELECT * FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
+      AND rating BETWEEN 1 AND 10
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1),
+test AS (
+    SELECT user_id, movie_id, rating FROM kept WINDOW own AS (PARTITION BY user_id)
+    QUALIFY count(*) OVER own >= 5
+        AND row_number() OVER (own ORDER BY rated_at DESC, movie_id DESC) = 1),
+entries AS (SELECT * FROM kept ANTI JOIN test USING (user_id, movie_id)),
+means AS (SELECT user_id, avg(rating) AS mean FROM entries GROUP BY 1)"""
+
 # The other inputs.
 PARSED_LINES = """parsed AS (
     SELECT line_id, file_name, line_text, fields, fields[1] AS user_id, fields[2] AS movie_id,

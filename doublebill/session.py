@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Session settings."""
 
 from collections.abc import Mapping
 
@@ -18,6 +18,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("doublebill").config(map=merged).getOrCreate()
 
 
+def allow_sorted_aggregation(spark: SparkSession) -> None:
+    """Let Spark aggregate sorted rows in one pass, unless the session explicitly forbids it.
+
+    Results do not change, but building lists takes half the time: by default Spark would sort the
+    rows twice more and serialize every list in between.
+    """
+    setting = "spark.sql.execution.replaceHashWithSortAgg"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for shuffles that adaptive execution must not narrow."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,5 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.write.mode("append").options(**no_marker).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

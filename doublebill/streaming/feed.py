@@ -43,11 +43,10 @@ def is_timely() -> Column:
     return is_complete() & delay.isNotNull() & delay.between(0, micros(ALLOWED_DELAY))
 
 
-def watermarked(feed: DataFrame, disorder: timedelta) -> DataFrame:
-    """The timely messages, with a watermark on ``rated_at`` that lets state expire.
+def watermarked(timely: DataFrame, disorder: timedelta, rated_at: str = "rated_at") -> DataFrame:
+    """Timely messages with a watermark on their rating time, which lets state expire.
 
     It drops none of them, as long as no message is first delivered after one that was received
     ``disorder`` or more later.
     """
-    delay = ALLOWED_DELAY + disorder
-    return feed.where(is_timely()).withWatermark("rated_at", f"{micros(delay)} microseconds")
+    return timely.withWatermark(rated_at, f"{micros(ALLOWED_DELAY + disorder)} microseconds")

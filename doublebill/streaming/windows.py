@@ -75,7 +75,7 @@ def track_activity(
     A window's state is three numbers however popular the movie is. Users are counted by their first
     appearance in it, which is remembered per user and so is spread over all tasks.
     """
-    messages = watermarked(feed, disorder)
+    messages = watermarked(feed.where(is_timely()), disorder)
     window = F.window("rated_at", length, slide)
     ratings = messages.dropDuplicates(["feed_id", "rated_at"]).select("movie_id", window, "rating")
     arrivals = messages.select("movie_id", window, "user_id").distinct()
@@ -108,17 +108,21 @@ def emit_close_pairs(
     The stream is joined with itself by user and time slot, so a busy account is spread over tasks by
     time. Each slot is further split into ``lanes``, at the price of that many copies in the state.
     """
-    messages = watermarked(feed, disorder).dropDuplicates(["feed_id", "rated_at"])
-    slot = time_slot("rated_at", span)
-    firsts = messages.withColumns({"slot": slot, "lane": F.pmod(F.hash("feed_id"), F.lit(lanes))})
-    seconds = messages.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+
+    def side(n: int) -> DataFrame:
+        # Named apart first: after Spark resolves a plain self-join, one side's state never expires.
+        names = {name: f"{name}_{n}" for name in feed.columns if name != "user_id"}
+        messages = feed.where(is_timely()).withColumnsRenamed(names)
+        unique = watermarked(messages, disorder, f"rated_at_{n}")
+        return unique.dropDuplicates([f"feed_id_{n}", f"rated_at_{n}"])
+
+    own_lane = F.pmod(F.hash("feed_id_1"), lanes)
+    firsts = side(1).withColumns({"slot": time_slot("rated_at_1", span), "lane": own_lane})
+    slot = time_slot("rated_at_2", span)
+    seconds = side(2).withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
     seconds = seconds.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
 
-    key, own = ["user_id", "slot", "lane"], ["feed_id", "movie_id", "rating", "rated_at"]
-    firsts, seconds = (
-        side.select(*key, *(F.col(name).alias(f"{name}_{n}") for name in own))
-        for n, side in enumerate((firsts, seconds), start=1)
-    )
+    key = ["user_id", "slot", "lane"]
     reach = F.lit(span)
     close = F.col("rated_at_2").between(F.col("rated_at_1") - reach, F.col("rated_at_1") + reach)
     pairs = firsts.join(seconds, key).where(close).where("movie_id_1 < movie_id_2")
