@@ -92,3 +92,18 @@ def id_spellings(ratings: DataFrame) -> DataFrame:
     )
     found = lookup(spellings, ambiguous, ["id_kind", "plain_id"])
     return found.select("id_kind", "raw_id", "plain_id", "n_rows", "main_id")
+
+
+def merge_spellings(ratings: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``ratings`` with every id that ``spellings`` lists replaced by its ``main_id``.
+
+    ``spellings`` is the result of ``id_spellings``, less the rows that really are different ids.
+    """
+    merged = ratings
+    for kind in ("user", "movie"):
+        column = f"{kind}_id"
+        misspelt = spellings.where(F.col("id_kind") == kind).where("raw_id != main_id")
+        fixes = misspelt.select(F.col("raw_id").alias(column), "main_id")
+        merged = lookup(merged, fixes, [column], "left")
+        merged = merged.withColumn(column, F.coalesce("main_id", column)).select(*ratings.columns)
+    return merged

@@ -23,9 +23,9 @@ LINE_PUNCTUATION = len("(,)\t[\n")
 def report_size(ratings: DataFrame, lines_counted: int = 100_000) -> DataFrame:
     """One row: the report's exact ``n_entries``, and its estimated ``est_lines`` and ``est_bytes``.
 
-    Entries and their bytes follow from running totals. For the lines, movies are hashed to c colours
-    and only pairs of one colour are formed, one pair in c. At least ``lines_counted`` are expected,
-    or else all are counted; the default gives a standard error of about 0.3%.
+    Entries and their bytes follow from running totals. For the lines, movies are hashed to c
+    colours and only pairs of one colour are formed, one pair in c. At least ``lines_counted`` are
+    expected, or else all are counted; the default gives a standard error of about 0.3%.
     """
     copies, earlier = F.col("copies"), F.col("movies_before")
     entries = (

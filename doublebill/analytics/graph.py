@@ -50,11 +50,11 @@ def communities(
     edges = _edges(audience_overlaps(rated_movies(ratings), min_raters, min_similarity))
     own_votes = materialize(edges.groupBy("source").agg(F.max("weight").alias("weight")))
     labels = own_votes.select("source", "source").toDF("node", "label")
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
     with sending_along(edges.unionByName(own_votes.withColumn("target", F.col("source")))) as send:
         for _ in range(iterations):
             votes = send(labels).groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-            labels = materialize(votes.groupBy("node").agg(winner.alias("label")))
+            labels = materialize(votes.groupBy("node").agg(winner), superseding=labels)
 
     rated = complete(ratings).select("movie_id").distinct()
     movies = rated.join(labels.toDF("movie_id", "label"), "movie_id", "left")
@@ -117,7 +117,8 @@ def dense_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 5) -> D
     """
     core, size, last_size = highest_ratings(ratings), None, 0
     while size != last_size:
-        core = with_group_size(core.select(*RATINGS.names), "user_id", "n_user_movies", min_movies)
-        core = materialize(with_group_size(core, "movie_id", "n_movie_users", min_users))
+        kept = with_group_size(core.select(*RATINGS.names), "user_id", "n_user_movies", min_movies)
+        kept = with_group_size(kept, "movie_id", "n_movie_users", min_users)
+        core = materialize(kept, superseding=core)
         size, last_size = core.count(), size
     return core.select(*RATINGS.names, "n_user_movies", "n_movie_users")

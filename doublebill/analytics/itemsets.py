@@ -18,7 +18,7 @@ from doublebill.sources.scratch import materialize
 def frequent_sets(
     ratings: DataFrame, max_size: int = 4, min_users: int = 10, min_share: float = 0.001
 ) -> DataFrame:
-    """``set_size, movie_id_1 .. movie_id_<max_size>, n_users`` for the frequent sets of two or more.
+    """``set_size, movie_id_1 .. movie_id_<max_size>, n_users`` for frequent sets of two or more.
 
     Sets grow a level at a time. A user proposes a set only by joining two of their frequent sets
     that differ in the last movie, so a long history costs no more than the frequent sets it holds.

@@ -47,9 +47,9 @@ def pairs_rated_within(ratings: DataFrame, span: timedelta = timedelta(weeks=1))
 def transitions(ratings: DataFrame) -> DataFrame:
     """For each movie, the movies that its raters rated next, with how likely each is."""
     steps = number_rows(first_rated(ratings), ["user_id"], ["rated_at", "movie_id"])
-    following = steps.select("user_id", F.expr("position - 1 AS position"), "movie_id")
+    following = steps.selectExpr("user_id", "position - 1 AS position", "movie_id AS next_movie_id")
     moves = materialize(
-        steps.join(following.withColumnRenamed("movie_id", "next_movie_id"), ["user_id", "position"])
+        steps.join(following, ["user_id", "position"])
         .groupBy("movie_id", "next_movie_id")
         .agg(F.count("*").alias("n_users"))
     )

@@ -45,6 +45,14 @@ def _validate(spark: SparkSession, logs: str) -> None:
         raise SystemExit(f"Logs with malformed lines: {n_refused}")
 
 
+def _compare(spark: SparkSession, old: str, new: str) -> None:
+    """Show the pairs on which two reports differ; the exit status is 1 if there are any."""
+    differences = materialize(report.compare_reports(spark, old, new))
+    if n_pairs := differences.count():
+        differences.show(truncate=False)
+        raise SystemExit(f"Pairs that differ: {n_pairs}")
+
+
 def _create_store(spark: SparkSession, histories: str, store: str) -> None:
     """Start an updatable store of histories and co-rating lists from stored histories."""
     require_apart(spark, histories, store)
@@ -99,6 +107,7 @@ COMMANDS = {
     "report-from-histories": report.report_from_histories,
     "export-histories": report.export_histories,
     "validate": _validate,
+    "compare": _compare,
     "ingest": ingest_logs,
     "table": build_co_rating_table,
     "create-store": _create_store,

@@ -20,8 +20,8 @@ def store_mean(train: DataFrame, model: str) -> DataFrame:
 def fit_biases(train: DataFrame, model: str, penalty: float = 5.0, error: float = 2e-4) -> None:
     """Store ``mean``, ``users`` and ``movies`` in ``model``, each bias within ``error``.
 
-    The biases minimise the squared training error plus ``penalty`` times their own squares. A user's
-    best bias follows from those of their movies, so only the movies' are solved for.
+    The biases minimise the squared training error plus ``penalty`` times their own squares. A
+    user's best bias follows from those of their movies, so only the movies' are solved for.
     """
     with scratch_scope(train.sparkSession):
         offsets = store_mean(train, model)
@@ -31,7 +31,8 @@ def fit_biases(train: DataFrame, model: str, penalty: float = 5.0, error: float
         system = entries.groupBy(F.col("movie_id").alias("node")).agg(
             (F.count("*") + penalty).alias("diagonal"),
             F.expr("sum(offset - weight * sum) AS target"),
-            F.lit(penalty * error).alias("tolerance"),
+            # The margin by which the diagonal exceeds the rest of its row bounds the error.
+            (penalty * (1 + F.sum("weight")) * error).alias("tolerance"),
         )
         with sending_through_raters(entries) as send:
             solution = solve(materialize(system), send)

@@ -52,7 +52,7 @@ def ranking_metrics(
 
 
 def compare_with_popularity(split: Split, cutoffs: Sequence[int] = (1, 5, 10)) -> DataFrame:
-    """``ranking_metrics`` of recommending by ``co_rated`` votes and of recommending the ``popular``.
+    """``ranking_metrics`` of recommending by ``co_rated`` votes, and what is ``popular``.
 
     Each of a user's movies votes for its ten most co-rated movies, with their common raters.
     """

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.joins import lookup
@@ -26,20 +26,23 @@ def sending_along(edges: DataFrame) -> Iterator[Step]:
     """
     n_shards = F.ceil(F.count("*") / EDGES_PER_SHARD).cast("int")
     hubs = materialize(edges.groupBy("source").agg(n_shards.alias("shards")).where("shards > 1"))
-    shards = F.coalesce("shards", F.lit(1))
-    placed = (
-        edges.join(hubs, "source", "left")
-        .select(*edges.columns, F.pmod(F.hash("target"), shards).alias("shard"))
-        .repartition(shuffle_partitions(edges.sparkSession), "source", "shard")
-        .sortWithinPartitions("source", "shard")
-        .persist()
-    )
+    has_hubs = not hubs.isEmpty()
+
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        if has_hubs:
+            rows = rows.join(hubs, "source", "left").fillna({"shards": 1})
+        else:
+            rows = rows.withColumn("shards", F.lit(1))
+        return rows.withColumn("shard", shard).drop("shards")
+
+    key, width = ["source", "shard"], shuffle_partitions(edges.sparkSession)
+    placed = with_shard(edges, F.pmod(F.hash("target"), "shards"))
+    placed = placed.repartition(width, *key).sortWithinPartitions(*key).persist()
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
     def send(nodes: DataFrame) -> DataFrame:
-        senders = nodes.withColumnRenamed("node", "source").join(hubs, "source", "left")
-        senders = senders.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        received = placed.join(senders, ["source", "shard"]).withColumnRenamed("target", "node")
-        return received.drop("source", "shard", "shards")
+        senders = with_shard(nodes.withColumnRenamed("node", "source"), every_shard)
+        return placed.join(senders, key).drop(*key).withColumnRenamed("target", "node")
 
     try:
         yield send
@@ -69,15 +72,15 @@ def sending_through_raters(entries: DataFrame) -> Iterator[Step]:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of ``node_1, node_2`` links; the least node names each.
 
-    Every node merges into the neighbour with the least hash until no link is left. The graph shrinks
-    by a constant factor each time, so even a chain of n nodes takes O(log n) iterations.
+    Every node merges into the neighbour with the least hash until no link is left. The graph
+    shrinks by a constant factor each time, so even a chain of n nodes takes O(log n) iterations.
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.)
     """
     links = materialize(links.select("node_1", "node_2"))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
         merges.append(materialize(_choose_parents(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_contract(links, merges[-1]), superseding=links)
 
     roots = merges.pop()
     for earlier in reversed(merges):

@@ -4,6 +4,9 @@ A whole list must fit in one row. For pairs too popular for that, ``paged_co_rat
 ``pair_ratings`` hold the same entries in rows of bounded size.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ from doublebill.session import allow_sorted_aggregation, shuffle_partitions
 from doublebill.sources.scratch import materialize
 from doublebill.sources.text import MAX_ORDERED_PARTS
 
+# Entries; a list this long takes a few megabytes.
+SHORT_LIST = 100_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def _collect(only: Column | None = None) -> Column:
     entry = F.struct(*RATER.names)
@@ -91,22 +99,32 @@ def co_ratings_of(ratings: DataFrame, movie_id: str | Column) -> DataFrame:
     )
 
 
-def paged_co_ratings(
-    ratings: DataFrame, page_size: int = 100, longest_in_memory: int = 100_000
+def by_list_length(
+    pairs: DataFrame, ratings: DataFrame, short: Transform, long: Transform
 ) -> DataFrame:
-    """Co-rating lists cut into pages: ``movie_id_1, movie_id_2, page_no, n_pages, raters``.
+    """Apply ``short`` to the pair rows whose list surely fits in one task, ``long`` to the rest.
 
-    A list has at most as many entries as its second movie has ratings. Where that is within
-    ``longest_in_memory`` the list is collected and sliced; the others are paged across tasks.
+    A list has at most as many entries as its second movie has ``ratings``.
     """
-    pairs = pair_ratings(ratings)
     sizes = ratings.groupBy(F.col("movie_id").alias("movie_id_2")).count()
-    popular = materialize(sizes.where(F.col("count") > longest_in_memory).select("movie_id_2"))
+    popular = materialize(sizes.where(F.col("count") > SHORT_LIST).select("movie_id_2"))
     if popular.isEmpty():
-        return _slice_lists(pairs, page_size)
-    short = _slice_lists(lookup(pairs, popular, ["movie_id_2"], "left_anti"), page_size)
-    long = _page_across_tasks(lookup(pairs, popular, ["movie_id_2"], "left_semi"), page_size)
-    return short.unionByName(long)
+        return short(pairs)
+    few, many = (lookup(pairs, popular, ["movie_id_2"], how) for how in ("left_anti", "left_semi"))
+    return short(few).unionByName(long(many))
+
+
+def paged_co_ratings(ratings: DataFrame, page_size: int = 100) -> DataFrame:
+    """Co-rating lists cut into pages: ``movie_id_1, movie_id_2, page_no, n_pages, raters``.
+
+    Short lists are collected and sliced. Long ones are paged across tasks and never put together.
+    """
+    return by_list_length(
+        pair_ratings(ratings),
+        ratings,
+        short=partial(_slice_lists, page_size=page_size),
+        long=partial(_page_across_tasks, page_size=page_size),
+    )
 
 
 def _slice_lists(pairs: DataFrame, page_size: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.functions.evaluation import assertion
 from doublebill.schemas import RATINGS, TIMED_RATINGS, USER_MOVIE, require_columns
 
 # The rating scale that the models assume. Co-rating lists accept any 32-bit integer.
@@ -51,21 +52,11 @@ def clamp_to_scale(estimate: Column) -> Column:
     return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def insist(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
-    """``rows`` unchanged, except that any action on them fails if one breaks ``condition``.
-
-    The check is a generator of one row. Spark would drop a projection that nobody reads, as under
-    ``count()``, and would push a filter below joins that were meant to remove the bad rows first.
-    """
-    once = F.when(condition, F.array(F.lit(True))).otherwise(F.raise_error(message))
-    return rows.withColumn("_checked", F.explode(once)).drop("_checked")
-
-
 def require_complete(ratings: DataFrame) -> DataFrame:
     """``user_id, movie_id, rating``, failing when evaluated if any of them is null."""
     require_columns(ratings, RATINGS)
     message = F.concat(F.lit("Null in the rating "), F.struct(*RATINGS.names).cast("string"))
-    return insist(ratings.select(*RATINGS.names), is_complete(), message)
+    return ratings.withColumn("_checked", assertion(is_complete(), message)).select(*RATINGS.names)
 
 
 def rated_movies(ratings: DataFrame) -> DataFrame:

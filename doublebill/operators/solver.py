@@ -24,25 +24,25 @@ def solve(system: DataFrame, coupling: Step, max_iterations: int = 1000) -> Data
     start = {"x": F.lit(0.0), "direction": F.lit(0.0), "effect": F.lit(0.0)}
     state = system.select("node", "diagonal", "tolerance", F.expr("double(target) AS residual"))
     state = state.withColumns(start)
-    step, last_energy = 1.0, float("inf")
+    stored, step, last_energy = None, 1.0, float("inf")
     for _ in range(max_iterations):
         terms = coupling(state.select("node", guess.alias("value")))
         rows = state.withColumn("value", F.lit(0.0)).unionByName(terms, allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in rows.columns if name != "node")
-        state = materialize(rows.groupBy("node").agg(*sums))
+        stored = materialize(rows.groupBy("node").agg(*sums), superseding=stored)
 
-        unsettled, energy, curvature = state.agg(
+        unsettled, energy, curvature = stored.agg(
             F.count_if(F.abs(residual) > F.col("tolerance")),
             F.sum(residual * guess),
             F.sum(guess_effect * guess),
         ).first()
         if not unsettled:
-            return state.select("node", x.alias("value"))
+            return stored.select("node", x.alias("value"))
 
         carry = energy / last_energy
         step, last_energy = energy / (curvature - carry * energy / step), energy
         state = (
-            state.withColumn("direction", guess + carry * direction)
+            stored.withColumn("direction", guess + carry * direction)
             .withColumn("effect", guess_effect + carry * effect)
             .withColumns({"x": x + step * direction, "residual": residual - step * effect})
             .drop("value")

@@ -33,7 +33,8 @@ def merge_edits(edits: DataFrame, store: str) -> DataFrame:
         edits = materialize(edits.distinct())
         update.add(QUARANTINED_EDITS, edits.where(~is_applicable()))
         unseen = edits.join(update.read(APPLIED_EDITS), "edit_id", "left_anti")
-        users = update.add(APPLIED_EDITS, unseen.where(is_applicable())).select("user_id").distinct()
+        applied = update.add(APPLIED_EDITS, unseen.where(is_applicable()))
+        users = applied.select("user_id").distinct()
         their_ratings, their_edits = (
             lookup(update.read(table), users, ["user_id"], "left_semi")
             for table in (CURRENT_RATINGS, APPLIED_EDITS)

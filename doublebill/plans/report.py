@@ -6,6 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doublebill.functions.evaluation import once
 from doublebill.operators.histories import format_histories, user_histories
 from doublebill.operators.joins import lookup
 from doublebill.operators.lines import malformed_lines, parse_ratings, well_formed_ratings
@@ -93,6 +94,33 @@ def run_report(
     report_from_histories(spark, f"{output}/histories", f"{output}/report")
 
 
+def compare_reports(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """``pair, status, n_before, n_after`` for the pairs on which two written reports differ.
+
+    The order of lines, and of the raters within a line, does not count, so either report may come
+    from a tool that leaves them unsorted. Only a digest of each list is shuffled.
+    """
+
+    def digests(path: str, side: str) -> DataFrame:
+        halves = F.split("value", r"(?<=\))\t\[\(", 2)
+        lines = spark.read.text(path, lineSep="\n").select(once(halves).alias("halves"))
+        entries = F.split(F.regexp_replace(F.get("halves", 1), r"\)\]\z", ""), r"\),\(")
+        return lines.select(
+            F.get("halves", 0).alias("pair"),
+            F.size(entries).cast("long").alias(f"n_{side}"),
+            F.xxhash64(F.sort_array(entries)).alias(side),
+        )
+
+    status = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
+    return (
+        digests(old, "before")
+        .join(digests(new, "after"), "pair", "full")
+        .where("NOT before <=> after")
+        .select("pair", status.otherwise("changed").alias("status"), "n_before", "n_after")
+        .fillna(0)
+    )
+
+
 def export_histories(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Write each history as a line of user id, tab and text; returns those two columns."""
     require_apart(spark, store, output)

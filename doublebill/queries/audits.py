@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doublebill.analytics import audits, estimates
 from doublebill.queries import shared_sql as sql
+from doublebill.sources.scratch import materialize
 from doublebill.sources.tables import read_table
 
 
@@ -80,6 +81,21 @@ FROM spellings WINDOW alike AS (PARTITION BY id_kind, plain_id) QUALIFY count(*)
 """
 
 
+def merge_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings, with each user and movie id in its most used spelling."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return audits.merge_spellings(ratings, materialize(audits.id_spellings(ratings)))
+
+
+MERGE_ID_SPELLINGS_SQL = f"""
+WITH audit AS ({ID_SPELLING_AUDIT_SQL})
+SELECT coalesce(u.main_id, user_id) AS user_id, coalesce(m.main_id, movie_id) AS movie_id,
+       rating, rated_at
+FROM ratings LEFT JOIN audit u ON u.id_kind = 'user' AND u.raw_id = user_id
+             LEFT JOIN audit m ON m.id_kind = 'movie' AND m.raw_id = movie_id
+"""
+
+
 def approx_report_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries, lines and bytes the report would have."""
     return estimates.report_size(read_table(spark, data_dir, "ratings"))

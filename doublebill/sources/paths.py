@@ -8,6 +8,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _WILDCARD = re.compile(r"[*?\[{]")
+# What Spark leaves in an output folder: parts, markers, checksums and partition folders.
+_JOB_OUTPUT = "{part-*,_*,.*.crc,*=*}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,13 +25,21 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a plain path or a glob names anything."""
+    files, location = locate(spark, pattern)
+    return bool(files.globStatus(location))
+
+
+def _before_wildcards(pattern: str) -> str:
+    fixed = takewhile(lambda segment: not _WILDCARD.search(segment), str(pattern).split("/"))
+    return "".join(f"{segment}/" for segment in fixed) or "."
+
+
 def folder_depth(spark: SparkSession, pattern: str) -> int:
     """How many leading folders all files of a file, folder or glob are known to share."""
-    files, location = locate(spark, pattern)
-    segments = [segment for segment in location.toUri().getPath().split("/") if segment]
-    fixed = list(takewhile(lambda segment: not _WILDCARD.search(segment), segments))
-    is_one_file = fixed == segments and files.isFile(location)
-    return len(fixed) - is_one_file
+    files, location = locate(spark, _before_wildcards(pattern))
+    return location.depth() - files.isFile(location)
 
 
 def _canonical(spark: SparkSession, path: str) -> str:
@@ -43,13 +53,29 @@ def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
 
     Spark's overwrite mode would destroy such an input first and fail only afterwards.
     """
-    inputs = [_canonical(spark, path) for path in matches(spark, source) or [source]]
+
+    def overlap(*paths: str) -> bool:
+        outer, inner = sorted(_canonical(spark, path) for path in paths)
+        return inner.startswith(outer)
+
     for output in outputs:
-        target = _canonical(spark, output)
-        if any(path.startswith(target) or target.startswith(path) for path in inputs):
+        # A glob may name a great many files, so it is expanded only for an output near it.
+        if overlap(_before_wildcards(source), output) and any(
+            overlap(path, output) for path in matches(spark, source) or [source]
+        ):
             raise ValueError(f"The output {output} overlaps the input {source}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if overwriting ``path`` would destroy more than a job's output."""
+    files, location = locate(spark, path)
+    if not files.exists(location):
+        return
+    written = files.globStatus(location.suffix(f"/{_JOB_OUTPUT}")) or ()
+    if len(written) < len(files.listStatus(location)):
+        raise ValueError(f"Not replacing {path}: it holds files that no job wrote")
+
+
 def read_small_file(spark: SparkSession, path: str) -> str | None:
     """The text of a metadata file, or ``None`` if there is no such file."""
     files, location = locate(spark, path)

@@ -9,12 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doublebill.sources.paths import locate
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,19 +50,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _open_scope.reset(token)
-        files, location = locate(spark, folder)
-        files.cancelDeleteOnExit(location)
-        files.delete(location, True)
+        _free(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _free(spark: SparkSession, own_folder: str) -> None:
+    files, location = locate(spark, own_folder)
+    files.cancelDeleteOnExit(location)
+    files.delete(location, True)
+
+
+def materialize(rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return that table.
 
     Like a checkpoint this cuts the lineage. Unlike one, it gives the planner the true size, so a
     later join broadcasts the table only if it really is below the session's broadcast threshold.
+
+    A loop passes its previous table as ``superseding``, which is freed if it was made here.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     rows.write.mode("append").options(**no_marker).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    if superseding in _folder_of:
+        _free(spark, _folder_of.pop(superseding))
+    return table

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doublebill import schemas
 from doublebill.schemas import DOUBLE, HISTORIES, LONG, record, require_columns
+from doublebill.sources.paths import require_replaceable
 
 # The tables of a data folder, each stored as <name>.parquet, and the columns that are read.
 INPUT_TABLES = {
@@ -32,6 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of an earlier one, and read it back."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -40,6 +42,8 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 def save_histories(histories: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store one row per user with a list of ``(movie_id, rating)`` records."""
     require_columns(histories, HISTORIES)
+    if mode == "overwrite":
+        require_replaceable(histories.sparkSession, path)
     histories.select(*HISTORIES.names).write.mode(mode).parquet(path)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doublebill.sources.paths import require_replaceable
 from doublebill.sources.scratch import materialize
 
 # Spark pads part numbers to five digits; with more parts, name order is no longer line order.
@@ -13,6 +14,8 @@ MAX_ORDERED_PARTS = 100_000
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table of one string column as LF-ended lines, one file per partition."""
+    if mode == "overwrite":
+        require_replaceable(lines.sparkSession, path)
     lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 

@@ -28,7 +28,7 @@ def replay_feed(archive: DataFrame, path: str, batches: int) -> DataFrame:
     """Stream a table of past messages in ``received_at`` order, from a copy written to ``path``."""
     spark = archive.sparkSession
     parts = max(batches, shuffle_partitions(spark))
-    archive.select(*FEED.names).repartitionByRange(parts, "received_at", "feed_id").write.parquet(path)
+    archive.repartitionByRange(parts, "received_at", "feed_id").write.parquet(path)
     names = matches(spark, f"{path}/part-*")
     # The file source goes by modification time, and parallel writers finish in any order.
     for second, name in enumerate(names, start=1):

@@ -105,8 +105,8 @@ def emit_close_pairs(
 ) -> list[DataStreamWriter]:
     """Append to ``pairs`` in ``output`` every two messages of a user at most ``span`` apart.
 
-    The stream is joined with itself by user and time slot, so a busy account is spread over tasks by
-    time. Each slot is further split into ``lanes``, at the price of that many copies in the state.
+    The stream is joined with itself by user and time slot, so a busy account is spread over tasks
+    by time. Each slot is further split into ``lanes``, at the price of that many copies of state.
     """
 
     def side(n: int) -> DataFrame:

@@ -109,7 +109,8 @@ def matrix(duck, sql):
     """``row, column, value`` from SQL as a dense matrix, with the index of each row and column."""
     cells = duck.sql(sql).fetchall()
     row_index, column_index = (
-        {name: i for i, name in enumerate(sorted({cell[axis] for cell in cells}))} for axis in (0, 1)
+        {name: i for i, name in enumerate(sorted({cell[axis] for cell in cells}))}
+        for axis in (0, 1)
     )
     values = np.zeros((len(row_index), len(column_index)), dtype=np.float32)
     for row, column, value in cells:

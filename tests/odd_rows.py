@@ -9,7 +9,7 @@ from doublebill.sources.tables import INPUT_TABLES, table_path
 from tests.helpers import INT_MAX, INT_MIN, at
 
 # The last two sort one way as UTF-8 bytes and the other way as UTF-16.
-IDS = ["", " ", "0", "007", "7", "10", "9", "a", "A", " a ", "(a,b)", "é", "é", "Ｚ", "🍿"]
+IDS = ["", " ", "0", "007", "7", "10", "9", "a", "A", " a ", "(a,b)", "é", "e\u0301", "Ｚ", "🍿"]
 
 RATINGS = [
     *(
@@ -65,7 +65,7 @@ MALFORMED_LINES = {
     "U::M::3.5::1": "not_integer",
     "U::M:: 3::1": "not_integer",
     "U::M::3 ": "not_integer",
-    "U::M::3 ": "not_integer",
+    "U::M::3\u2028": "not_integer",
     "U::M::٣": "not_integer",
     "U::M::+": "not_integer",
     "U::M:::": "not_integer",

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from doublebill import OnMalformed, pair_histories, read_report, run_report, write_report
 from doublebill.cli import main
-from doublebill.plans.report import export_histories, report_from_histories
+from doublebill.plans.report import compare_reports, export_histories, report_from_histories
 from doublebill.sources.tables import load_histories, save_histories
 from tests.helpers import histories_of, rows, text_of, triples, write_logs
 
@@ -90,6 +90,25 @@ def test_sinks_replace_only_when_asked(spark, tmp_path):
     assert text_of(existing) == "result"
 
 
+@pytest.mark.parametrize("target", ["home", "home/notes"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, target):
+    home = write_logs(tmp_path / "home", notes="keep me")
+    with pytest.raises(ValueError, match="no job wrote"):
+        save_histories(histories_of(spark, **SAMPLE), f"{tmp_path}/{target}", "overwrite")
+    assert text_of(home) == "keep me"
+
+
+def test_reports_are_compared_whatever_the_order_of_their_raters(spark, tmp_path):
+    old = "(A,B)\t[(v,1,2),(u,3,4)]\n(A,C)\t[(u,1,1),(u,1,1)]\n(B,C)\t[(u,1,1)]\n"
+    new = "(A,B)\t[(u,3,4),(v,1,2)]\n(A,C)\t[(u,1,1)]\n(C,D)\t[(u,1,1)]\n"
+    reports = write_logs(tmp_path, old=old, new=new)
+    assert rows(compare_reports(spark, f"{reports}/old", f"{reports}/new")) == [
+        ("(A,C)", "changed", 2, 1),
+        ("(B,C)", "removed", 1, 0),
+        ("(C,D)", "added", 0, 1),
+    ]
+
+
 def test_the_second_stage_and_the_export_leave_the_histories_unchanged(spark, tmp_path):
     store = tmp_path / "histories"
     save_histories(histories_of(spark, **SAMPLE), str(store))

@@ -74,7 +74,7 @@ def test_solver_on_a_graph_whose_hub_is_split_into_shards(spark, monkeypatch):
     edges = [(int(a), int(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
     edges = spark.createDataFrame(edges, "source int, target int, weight double")
     system = [(n, float(diagonal[n]), float(target[n]), 1e-9) for n in range(20)]
-    system = spark.createDataFrame(system, "node int, diagonal double, target double, tolerance double")
+    system = spark.createDataFrame(system, ["node", "diagonal", "target", "tolerance"])
     with graphs.sending_along(edges) as send:
         found = solve(system, lambda x: send(x).selectExpr("node", "weight * value AS value"))
     expected = np.linalg.solve(np.diag(diagonal) - weights, target)

@@ -20,7 +20,13 @@ def table(spark, **values):
 
 def test_upserts_deletes_and_appends_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "MAX_LAYERS", 2)
-    steps = [({"a": 1, "b": 1}, ""), ({"b": 2}, "a"), ({"c": 3}, "bc"), ({"d": 4}, ""), ({"a": 5}, "d")]
+    steps = [
+        ({"a": 1, "b": 1}, []),
+        ({"b": 2}, ["a"]),
+        ({"c": 3}, ["b", "c"]),
+        ({"d": 4}, []),
+        ({"a": 5}, ["d"]),
+    ]
     expected, appended = {}, []
     for values, deleted in steps:
         with updating(spark, str(tmp_path)) as update:
