@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import pair_movies, pair_up
 from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import complete, rated_movies
 from doublebill.operators.support import count_raters, with_audience
@@ -50,7 +50,8 @@ def report_size(ratings: DataFrame, lines_counted: int = 100_000) -> DataFrame:
     n_entries, entry_bytes, lines_at_least = totals.fillna(0).first()
 
     colours = max(1, lines_at_least // lines_counted)
-    coloured = rated_movies(ratings).withColumn("colour", F.pmod(F.xxhash64("movie_id"), colours))
+    colour = F.pmod(F.xxhash64("movie_id"), colours).alias("colour")
+    coloured = complete(ratings).select(*USER_MOVIE, colour)
     lines = pair_up(coloured, within=["user_id", "colour"]).select(*PAIR).distinct()
     line_bytes = F.coalesce(F.sum(_bytes(F.concat(*PAIR)) + LINE_PUNCTUATION), F.lit(0))
     return lines.agg(
@@ -91,7 +92,8 @@ def heavy_pairs(ratings: DataFrame, one_in: int = 100_000, min_raters: int = 10)
     lengths = entries.groupBy("user_id").count()
     (total,) = lengths.agg(F.expr("sum(count * (count - 1) div 2) AS total")).fillna(0).first()
     needed = max(min_raters, math.ceil(total / one_in))
-    heavy = count_raters(pair_up(with_audience(entries, needed).drop("audience")), needed)
+    popular = materialize(with_audience(entries, needed).drop("audience"))
+    heavy = count_raters(pair_up(popular), needed)
     return heavy.withColumnRenamed("n_raters", "est_raters")
 
 
@@ -102,11 +104,11 @@ def size_quantiles(
 
     They are read off a histogram, which stays tiny: n different sizes take n(n+1)/2 rows.
     """
-    entries = materialize(rated_movies(ratings))
+    entries = rated_movies(ratings)
     groups = {
         "user_movies": entries.groupBy("user_id"),
         "movie_raters": entries.groupBy("movie_id"),
-        "pair_raters": pair_up(entries).groupBy(*PAIR),
+        "pair_raters": pair_movies(ratings).groupBy(*PAIR),
     }
     sizes = (group.count().select(F.lit(name), "count") for name, group in groups.items())
     histogram = reduce(DataFrame.union, sizes).toDF("measure", "size").groupBy("measure", "size")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doublebill.operators.graphs import connected_components, sending_along, sending_through_raters
 from doublebill.operators.joins import lookup, with_group_size
-from doublebill.operators.pairs import both_ways, pair_up
+from doublebill.operators.pairs import both_ways, pair_movies
 from doublebill.operators.ratings import complete, highest_ratings, on_scale, rated_movies
 from doublebill.operators.solver import solve
 from doublebill.operators.support import audience_overlaps, count_raters
@@ -71,7 +71,7 @@ def pagerank(
     Links are undirected, so visits per unit of link weight solve a symmetric system, in far fewer
     passes than power iteration takes. A residual of r puts every visit count within a share r.
     """
-    edges = _edges(count_raters(pair_up(rated_movies(ratings)), min_raters))
+    edges = _edges(count_raters(pair_movies(ratings), min_raters))
     nodes = materialize(_nodes(ratings, edges))
     system = nodes.where("n_links > 0").withColumns(
         {"diagonal": F.col("weight"), "target": F.lit(1), "tolerance": F.lit(relative_error / 2)}

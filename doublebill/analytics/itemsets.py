@@ -32,7 +32,7 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         ids = [f"movie_id_{n + 1}" for n in range(size)]
         stem = ["user_id", *(f"stem_{n}" for n in range(size - 2))]
-        grown = pair_up(held.toDF(*stem, "movie_id"), within=stem)
+        grown = pair_up(materialize(held.toDF(*stem, "movie_id")), within=stem)
         if levels:
             grown = lookup(grown, levels[0].select(*PAIR), PAIR, "left_semi")
         grown = grown.select(*stem, *PAIR).toDF("user_id", *ids)

@@ -15,7 +15,7 @@ from doublebill.functions.arithmetic import (
     sum_of_products,
 )
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import both_ways, pair_up
+from doublebill.operators.pairs import both_ways, pair_highest, pair_movies, pair_up
 from doublebill.operators.ratings import highest_ratings, rated_movies
 from doublebill.operators.support import audience_overlaps, count_raters, with_audience
 from doublebill.schemas import PAIR, RATINGS
@@ -24,7 +24,7 @@ from doublebill.sources.scratch import materialize
 
 def support_distribution(ratings: DataFrame) -> DataFrame:
     """For each support that occurs: its pairs, and the pairs and movies kept by demanding it."""
-    pairs = count_raters(pair_up(rated_movies(ratings)))
+    pairs = count_raters(pair_movies(ratings))
     ends = pairs.select("n_raters", F.explode(F.array(*PAIR)).alias("movie_id"))
     is_movies_best = F.col("n_raters") == F.max("n_raters").over(Window.partitionBy("movie_id"))
     levels = (
@@ -74,7 +74,7 @@ def head_to_head(ratings: DataFrame, min_raters: int = 2) -> DataFrame:
     """Per pair: how many common raters preferred each movie, and their mean rating difference."""
     difference = F.col("rating_1").cast("long") - F.col("rating_2")
     return count_raters(
-        pair_up(highest_ratings(ratings)),
+        pair_highest(ratings),
         min_raters,
         n_prefer_1=F.count_if(difference > 0),
         n_prefer_2=F.count_if(difference < 0),
@@ -96,7 +96,7 @@ def rating_similarities(ratings: DataFrame, min_raters: int = 3) -> DataFrame:
     sides = ((1, 2), (1, 1), (2, 2))
     operands = [(f"rating_{a}", f"rating_{b}") for a, b in sides]
     return count_raters(
-        pair_up(entries),
+        pair_up(materialize(entries)),
         min_raters,
         cosine=cosine(*starmap(sum_of_products, operands)),
         pearson=cosine(*starmap(scaled_covariance, operands)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doublebill.functions.times import micros, time_slot, utc_date
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import pair_between, pair_up
+from doublebill.operators.pairs import pair_up
 from doublebill.operators.ranking import number_rows
 from doublebill.operators.ratings import first_rated, timed
 from doublebill.operators.support import count_raters
@@ -19,7 +19,7 @@ def monthly_growth(ratings: DataFrame) -> DataFrame:
     """Per pair and UTC month: the users who completed the pair in it, and all who had by then."""
     month = F.trunc(utc_date("rated_at"), "month").alias("month")
     return (
-        pair_up(first_rated(ratings).select(*USER_MOVIE, month))
+        pair_up(materialize(first_rated(ratings).select(*USER_MOVIE, month)))
         .groupBy(*PAIR, F.greatest("month_1", "month_2").alias("month_start"))
         .agg(F.count("*").alias("n_new"))
         .withColumn("n_total", F.sum("n_new").over(Window.partitionBy(PAIR).orderBy("month_start")))
@@ -29,15 +29,16 @@ def monthly_growth(ratings: DataFrame) -> DataFrame:
 def pairs_rated_within(ratings: DataFrame, span: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Pairs that users first rated at most ``span`` apart, and which of the two came first.
 
-    A rating meets only those in its own and the two adjacent time slots, not the whole history.
+    Ratings are paired within stretches of two time slots, not across the whole history. A pair
+    belongs to the stretch that starts with the slot of its earlier rating.
     """
     entries = materialize(first_rated(ratings))
     slot = time_slot("rated_at", span)
-    firsts = entries.withColumn("slot", slot)
-    seconds = entries.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    entries = entries.withColumn("stretch", F.explode(F.array(slot - 1, slot)))
+    belongs = F.col("stretch") == time_slot(F.least("rated_at_1", "rated_at_2"), span)
     lead = F.unix_micros("rated_at_2") - F.unix_micros("rated_at_1")
     return count_raters(
-        pair_between(firsts, seconds, ["user_id", "slot"]).where(F.abs(lead) <= micros(span)),
+        pair_up(entries, ["user_id", "stretch"]).where(belongs & (F.abs(lead) <= micros(span))),
         n_first_1=F.count_if(lead > 0),
         n_first_2=F.count_if(lead < 0),
         mean_gap_seconds=F.avg(F.abs(lead)) / micros(timedelta(seconds=1)),
@@ -61,9 +62,9 @@ def transitions(ratings: DataFrame) -> DataFrame:
 def recency_scores(
     ratings: DataFrame, half_life: timedelta = timedelta(days=365), min_raters: int = 2
 ) -> DataFrame:
-    """Per pair: its common raters, each weighed down by the age of their later rating."""
-    entries = timed(ratings).groupBy(*USER_MOVIE).agg(F.max("rated_at").alias("rated_at"))
-    now = timed(ratings).agg(F.max("rated_at")).scalar()
+    """Per pair: its common raters, each weighed down by the age of their last rating of either."""
+    entries = timed(ratings).select(*USER_MOVIE, "rated_at")
+    now = entries.agg(F.max("rated_at")).scalar()
     age = F.unix_micros(now) - F.unix_micros("rated_at")
     return count_raters(
         pair_up(entries.withColumn("weight", F.pow(0.5, age / micros(half_life)))),

@@ -61,14 +61,14 @@ def pair_changes(current: DataFrame, edits: DataFrame) -> DataFrame:
     states = materialize(
         outcomes.withColumns({"before": F.col("before.rating"), "after": F.col("after.rating")})
     )
-    edited_movies = states.where("NOT before <=> after").groupBy("movie_id").count()
-    entries = lookup(states, edited_movies, ["movie_id"], "left")
+    movies = states.where("NOT before <=> after").select("movie_id", F.lit(True).alias("edited"))
+    entries = lookup(states, movies.distinct(), ["movie_id"], "left").fillna({"edited": False})
 
     was = F.isnotnull("before_1") & F.isnotnull("before_2")
     now = F.isnotnull("after_1") & F.isnotnull("after_2")
     differs = F.expr("before_1 != after_1 OR before_2 != after_2")
     return (
-        pair_up(entries, touching=F.isnotnull("count"))
+        pair_up(entries, touching="edited")
         .groupBy(*PAIR)
         .agg(
             F.count_if(was).alias("n_before"),

@@ -1,11 +1,12 @@
 """Building blocks for iterating over graphs. Every iteration ends in a table on shared storage."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.operators.grouping import Transform
 from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import both_ways
 from doublebill.session import shuffle_partitions
@@ -13,11 +14,9 @@ from doublebill.sources.scratch import materialize
 
 EDGES_PER_SHARD = 100_000
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @contextmanager
-def sending_along(edges: DataFrame) -> Iterator[Step]:
+def sending_along(edges: DataFrame) -> Iterator[Transform]:
     """Prepare a stored table of ``source, target`` edges for repeated message passing.
 
     Yields a function that copies each row of a table keyed by ``node`` along the node's edges; the
@@ -51,7 +50,7 @@ def sending_along(edges: DataFrame) -> Iterator[Step]:
 
 
 @contextmanager
-def sending_through_raters(entries: DataFrame) -> Iterator[Step]:
+def sending_through_raters(entries: DataFrame) -> Iterator[Transform]:
     """Pass values between co-rated movies in two linear hops, without forming movie pairs.
 
     ``entries`` is a stored table of ``user_id, movie_id, weight``. The function yielded takes

@@ -8,20 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.functions.rendering import history_text
+from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.ratings import require_complete
 from doublebill.schemas import HISTORIES, require_columns
 
 
-def collect_history() -> Column:
-    """Aggregate: the ``history`` of a group of ratings, ascending by movie, then rating."""
-    return F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("history")
-
-
 def user_histories(ratings: DataFrame) -> DataFrame:
     """Each user's sorted history. Repeats stay, and so do users with a single rating."""
-    # Lists do not shrink when partly aggregated, so the plain rows are shuffled instead.
-    by_user = require_complete(ratings).repartition("user_id")
-    return by_user.groupBy("user_id").agg(collect_history())
+    return collect_sorted(require_complete(ratings), ["user_id"], ["movie_id", "rating"], "history")
 
 
 def clean_histories(histories: DataFrame) -> DataFrame:
@@ -36,13 +30,13 @@ def sort_histories(histories: DataFrame) -> DataFrame:
     return clean_histories(histories).withColumn("history", F.sort_array("history"))
 
 
-def leading_entries(history: Column) -> Column:
+def leading_entries(history: Column, item: str = "movie_id") -> Column:
     """The entries of a sorted history that can be the first movie of a pair.
 
     Those are the ones followed by another movie: of a repeated movie only the highest rating, and
     nothing of the last movie.
     """
-    return F.filter(history, lambda entry, i: entry.movie_id != F.get(history, i + 1).movie_id)
+    return F.filter(history, lambda entry, i: entry[item] != F.get(history, i + 1)[item])
 
 
 def history_entries(histories: DataFrame) -> DataFrame:
@@ -53,8 +47,7 @@ def history_entries(histories: DataFrame) -> DataFrame:
 
 def extend_histories(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """The histories in ``additions``, each merged with its user's stored history, if any."""
-    known = stored.join(additions.select("user_id"), "user_id", "left_semi")
-    known = known.select("user_id", F.col("history").alias("_stored"))
+    known = stored.select("user_id", F.col("history").alias("_stored"))
     merged = F.sort_array(F.concat(F.coalesce("_stored", F.array()), "history"))
     return additions.join(known, "user_id", "left").withColumn("history", merged).drop("_stored")
 

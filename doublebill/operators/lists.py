@@ -4,7 +4,6 @@ A whole list must fit in one row. For pairs too popular for that, ``paged_co_rat
 ``pair_ratings`` hold the same entries in rows of bounded size.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,40 +11,27 @@ from pyspark.sql import functions as F
 
 from doublebill.functions.arithmetic import floor_div
 from doublebill.functions.rendering import raters_text, report_line
+from doublebill.operators.grouping import Transform, by_group_size, collect_sorted
 from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import pair_ratings
 from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import highest_ratings
 from doublebill.schemas import PAIR, RATER
-from doublebill.session import allow_sorted_aggregation, shuffle_partitions
+from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 from doublebill.sources.text import MAX_ORDERED_PARTS
 
-# Entries; a list this long takes a few megabytes.
+# A list of this many entries takes a few megabytes.
 SHORT_LIST = 100_000
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _collect(only: Column | None = None) -> Column:
-    entry = F.struct(*RATER.names)
-    return F.sort_array(F.collect_list(entry if only is None else F.when(only, entry)))
-
 
 def _report_order() -> list[Column]:
     return [F.desc(name) for name in PAIR]
 
 
-def _group(pairs: DataFrame) -> DataFrame:
-    """Lists from pair rows that are already partitioned by pair."""
-    allow_sorted_aggregation(pairs.sparkSession)
-    return pairs.sortWithinPartitions(*PAIR).groupBy(*PAIR).agg(_collect().alias("raters"))
-
-
 def collect_raters(pairs: DataFrame) -> DataFrame:
     """Group pair rows into ``movie_id_1, movie_id_2, raters``, ascending by user, then rating."""
-    # Lists do not shrink when partly aggregated, so the plain rows are shuffled instead.
-    return _group(pairs.repartition(*PAIR))
+    return collect_sorted(pairs, PAIR, RATER.names, "raters")
 
 
 def co_ratings(ratings: DataFrame) -> DataFrame:
@@ -78,7 +64,8 @@ def format_pairs(lists: DataFrame) -> DataFrame:
 def report_lines(pairs: DataFrame) -> DataFrame:
     """Collect, order and format pair rows, with one range shuffle serving both of the first two."""
     parts = min(shuffle_partitions(pairs.sparkSession), MAX_ORDERED_PARTS)
-    lists = _group(pairs.repartitionByRange(parts, *_report_order()))
+    ranged = pairs.repartitionByRange(parts, *_report_order())
+    lists = collect_sorted(ranged, PAIR, RATER.names, "raters", shuffle=False)
     return format_pairs(lists.sortWithinPartitions(*_report_order()))
 
 
@@ -89,14 +76,13 @@ def co_ratings_of(ratings: DataFrame, movie_id: str | Column) -> DataFrame:
     """
     own = materialize(highest_ratings(ratings.where(F.col("movie_id") == movie_id)))
     others = ratings.select("user_id", F.col("movie_id").alias("partner_id"), "rating")
-    return (
+    pairs = (
         lookup(others, own.withColumnRenamed("rating", "rating_1"), ["user_id"])
         .where("partner_id != movie_id AND rating IS NOT NULL")
         .groupBy("movie_id", "partner_id", "user_id", "rating_1")
         .agg(F.max("rating").alias("rating_2"))
-        .groupBy("movie_id", "partner_id")
-        .agg(_collect().alias("raters"))
     )
+    return collect_sorted(pairs, ["movie_id", "partner_id"], RATER.names, "raters")
 
 
 def by_list_length(
@@ -106,12 +92,8 @@ def by_list_length(
 
     A list has at most as many entries as its second movie has ``ratings``.
     """
-    sizes = ratings.groupBy(F.col("movie_id").alias("movie_id_2")).count()
-    popular = materialize(sizes.where(F.col("count") > SHORT_LIST).select("movie_id_2"))
-    if popular.isEmpty():
-        return short(pairs)
-    few, many = (lookup(pairs, popular, ["movie_id_2"], how) for how in ("left_anti", "left_semi"))
-    return short(few).unionByName(long(many))
+    seconds = ratings.select(F.col("movie_id").alias("movie_id_2"))
+    return by_group_size(pairs, ["movie_id_2"], SHORT_LIST, short, long, sized_by=seconds)
 
 
 def paged_co_ratings(ratings: DataFrame, page_size: int = 100) -> DataFrame:
@@ -155,18 +137,21 @@ def _page_across_tasks(pairs: DataFrame, page_size: int) -> DataFrame:
 def revise_lists(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """The lists that change when ``pairs`` replace the entries of the same pair and user.
 
+    ``lists`` need hold only the pairs concerned.
     ``status`` is ``new`` for a pair that had no list and ``changed`` otherwise.
     """
-    pairs = materialize(pairs)
-    stored = list_entries(lookup(lists, pairs.select(*PAIR).distinct(), PAIR, "left_semi"))
     is_new = F.col("is_new")
-    entries = stored.withColumn("is_new", F.lit(False))
+    entries = list_entries(lists).withColumn("is_new", F.lit(False))
     entries = entries.unionByName(pairs.withColumn("is_new", F.lit(True))).repartition(*PAIR)
     user_has_new = F.max(is_new).over(Window.partitionBy(*PAIR, "user_id"))
+
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*RATER.names))))
+
     return (
         entries.withColumn("stays", is_new == user_has_new)
         .groupBy(*PAIR)
-        .agg(_collect(F.col("stays")).alias("raters"), _collect(~is_new).alias("before"))
+        .agg(listed(F.col("stays")).alias("raters"), listed(~is_new).alias("before"))
         .where("raters != before")
         .withColumn("status", F.when(F.size("before") == 0, "new").otherwise("changed"))
         .drop("before")

@@ -3,43 +3,61 @@
 The pairing rule: for movies ``m1 < m2`` of one user, compared as UTF-8 bytes, the highest rating of
 ``m1`` pairs once with every rating of ``m2``. Without repeats, n ratings give n(n-1)/2 pair rows.
 That output is the product and cannot be avoided, but it is made in tiles of bounded size that are
-spread over the cluster, however long one history is.
+spread over the cluster. A tile of an ordinary history is two slices of its sorted list. A very long
+history is never collected, and gets its tiles from a join.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.operators.grouping import by_group_size, collect_sorted
 from doublebill.operators.histories import leading_entries, sort_histories
-from doublebill.operators.joins import TILE_SIDE, tiled_join
-from doublebill.operators.ratings import require_complete
-from doublebill.schemas import PAIR, USER_MOVIE
+from doublebill.operators.joins import TILE_SIDE, lookup, tiled_join
+from doublebill.operators.ratings import complete, require_complete
+from doublebill.schemas import PAIR, RATER, RATINGS, USER_MOVIE
 from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 
-# Identical ratings travel as bundles of at most this many, so that a flood of them spans tiles.
-COPIES_PER_BUNDLE = 64
+# About the most entries of one group that are collected into a list in order to pair them.
+LONG_HISTORY = 10_000
 
 
-def pair_between(
-    firsts: DataFrame,
-    seconds: DataFrame,
-    within: Sequence[str],
-    item: str = "movie_id",
-    copies: str | None = None,
-) -> DataFrame:
-    """Every row of ``firsts`` with every row of ``seconds`` in its group that has a greater item.
+def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> DataFrame:
+    """Apply the pairing rule: ``movie_id_1, movie_id_2, user_id, rating_1, rating_2``.
 
-    The columns outside ``within`` get the suffixes ``_1`` and ``_2``. If the caller is going to
-    repeat each pair, ``copies`` names the column of ``seconds`` that says how often.
+    With ``involving``, a table of ``user_id, movie_id``, a user's pairs are made only where one of
+    the two movies is listed for that user. A null id or rating is an error.
     """
+    entries, touching = require_complete(ratings), None
+    if involving is not None:
+        touching = "listed"
+        listed = involving.select(*USER_MOVIE).distinct().withColumn(touching, F.lit(True))
+        entries = lookup(entries, listed, USER_MOVIE, "left").fillna({touching: False})
+    return pair_up(entries, keep_repeats=True, touching=touching).select(*PAIR, *RATER.names)
+
+
+def pair_histories(histories: DataFrame) -> DataFrame:
+    """The same rows as ``pair_ratings``, from histories, whose unusable entries are skipped."""
+    lists = sort_histories(histories).select("user_id", F.col("history").alias("entries"))
+    return _pair_lists(lists, ["user_id"], keep_repeats=True).select(*PAIR, *RATER.names)
+
+
+def pair_highest(ratings: DataFrame) -> DataFrame:
+    """The pair rows of the complete ratings if repeats count once, as the highest."""
+    return pair_up(complete(ratings).select(*RATINGS.names))
 
-    def suffixed(side: DataFrame, n: int) -> DataFrame:
-        return side.toDF(*(name if name in within else f"{name}_{n}" for name in side.columns))
 
-    joined = tiled_join(suffixed(firsts, 1), suffixed(seconds, 2), within, copies and f"{copies}_2")
-    return joined.where(F.col(f"{item}_1") < F.col(f"{item}_2"))
+def pair_latest(ratings: DataFrame) -> DataFrame:
+    """The pair rows of the complete ratings if repeats count once, as ``latest_ratings`` has it."""
+    entries = complete(ratings).select(*USER_MOVIE, "rated_at", "rating")
+    return pair_up(entries).select(*PAIR, *RATER.names)
+
+
+def pair_movies(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id_1, movie_id_2``, once for every two movies that a user has rated."""
+    return pair_up(complete(ratings).select(*USER_MOVIE))
 
 
 def pair_up(
@@ -47,29 +65,100 @@ def pair_up(
     within: Sequence[str] = ("user_id",),
     item: str = "movie_id",
     *,
-    leading: Column | None = None,
-    touching: Column | None = None,
-    copies: str | None = None,
+    keep_repeats: bool = False,
+    touching: str | None = None,
 ) -> DataFrame:
-    """The pairs of entries within each group, as ``pair_between`` gives them.
+    """Every two entries of a group, the smaller item first; their columns end in ``_1`` and ``_2``.
+
+    Of the entries with the same item only the greatest counts, comparing the other columns in their
+    order. With ``keep_repeats`` the others still come second.
+
+    ``touching`` names a boolean column. Only the pairs where it holds for either entry are formed,
+    so one new rating in a history of n costs n pairs, not n squared.
 
-    ``leading`` limits the entries that may come first. ``touching`` keeps the pairs in which at
-    least one entry satisfies it, and never forms the others: one new rating in a history of n costs
-    n pairs, not n squared.
+    ``entries`` is read twice; store it first if it is costly to compute.
     """
-    seconds = materialize(entries)
-    firsts = seconds if leading is None else seconds.where(leading)
-    if touching is None:
-        return pair_between(firsts, seconds, within, item, copies)
-    for_touched = seconds.withColumn("_first_touched", F.lit(True))
-    for_untouched = seconds.where(touching).withColumn("_first_touched", F.lit(False))
-    return pair_between(
-        firsts.withColumn("_first_touched", touching),
-        for_touched.union(for_untouched),
-        [*within, "_first_touched"],
-        item,
-        copies,
-    ).drop("_first_touched")
+    fields = [item, *(name for name in entries.columns if name not in (*within, item))]
+
+    def from_lists(rows: DataFrame) -> DataFrame:
+        lists = collect_sorted(rows, within, fields, "entries")
+        return _pair_lists(lists, within, keep_repeats, touching)
+
+    def by_joining(rows: DataFrame) -> DataFrame:
+        greatest = rows.groupBy(*within, item).agg(F.max(F.struct(*fields)).alias("entry"))
+        firsts = materialize(greatest.select(*within, "entry.*"))
+        seconds = _bundles(rows) if keep_repeats else firsts.withColumn("_copies", F.lit(1))
+        pairs = _pair_tables(firsts, seconds, within, touching).where(f"{item}_1 < {item}_2")
+        pairs = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies_2")))
+        return pairs.select(*within, *_suffixed(fields, 1), *_suffixed(fields, 2))
+
+    return by_group_size(entries, within, LONG_HISTORY, small=from_lists, large=by_joining)
+
+
+def _suffixed(names: Sequence[str], side: int) -> list[str]:
+    return [f"{name}_{side}" for name in names]
+
+
+def _pair_lists(
+    lists: DataFrame, within: Sequence[str], keep_repeats: bool, touching: str | None = None
+) -> DataFrame:
+    """Pair the ``entries`` of each row: sorted structs whose first field is the item."""
+    fields = lists.schema["entries"].dataType.elementType.names
+    item, entries = fields[0], F.col("entries")
+    once_each = F.concat("_firsts", F.slice(entries, -1, 1))
+
+    def starts(first: Column, side: str) -> Column:
+        length = F.size(side)
+        return F.explode(F.when(first <= length, F.sequence(first, length, F.lit(TILE_SIDE))))
+
+    tile = [*within, "_start_1", "_start_2"]
+    tiles = (
+        lists.withColumn("_firsts", leading_entries(entries, item))
+        .withColumn("_seconds", entries if keep_repeats else once_each)
+        .withColumn("_start_1", starts(F.lit(1), "_firsts"))
+        .withColumn("_start_2", starts(F.col("_start_1"), "_seconds"))
+        .select(
+            *tile,
+            F.slice("_firsts", F.col("_start_1"), TILE_SIDE).alias("_firsts"),
+            F.slice("_seconds", F.col("_start_2"), TILE_SIDE).alias("_seconds"),
+        )
+        .repartition(shuffle_partitions(lists.sparkSession), *tile)
+    )
+    partners = F.col("_seconds")
+    if touching:
+        tiles = tiles.withColumn("_touched", F.filter(partners, lambda entry: entry[touching]))
+        partners = F.when(F.col(f"{touching}_1"), partners).otherwise(F.col("_touched"))
+    # For a plain inline, Spark would compute each list a second time to see if it is empty.
+    first, second = _suffixed(fields, 1), _suffixed(fields, 2)
+    return (
+        tiles.select("*", F.inline_outer("_firsts").alias(*first))
+        .select(*within, *first, F.inline_outer(partners).alias(*second))
+        .where(f"{item}_1 < {item}_2")
+    )
+
+
+def _bundles(rows: DataFrame) -> DataFrame:
+    """Identical rows as bundles of a tile's side at most, so that a flood of them spans tiles."""
+    count, start, most = F.col("count"), F.col("_start"), F.lit(TILE_SIDE)
+    bundles = rows.groupBy(*rows.columns).count()
+    bundles = bundles.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, most)))
+    return materialize(bundles.withColumn("_copies", F.least(count - start, most)).drop("count"))
+
+
+def _pair_tables(
+    firsts: DataFrame, seconds: DataFrame, within: Sequence[str], touching: str | None
+) -> DataFrame:
+    """Join each of ``firsts`` to the ``seconds`` of its group that it may pair with."""
+    if touching:
+        within = [*within, "_first_touched"]
+        firsts = firsts.withColumn("_first_touched", F.col(touching))
+        suits = F.when(F.col(touching), F.lit([True, False])).otherwise(F.lit([True]))
+        seconds = seconds.withColumn("_first_touched", F.explode(suits))
+    firsts, seconds = (
+        side.toDF(*(name if name in within else f"{name}_{n}" for name in side.columns))
+        for n, side in enumerate((firsts, seconds), start=1)
+    )
+    return tiled_join(firsts, seconds, within, right_copies="_copies_2")
 
 
 def both_ways(pairs: DataFrame, **names: tuple[str, str]) -> DataFrame:
@@ -90,63 +179,3 @@ def both_ways(pairs: DataFrame, **names: tuple[str, str]) -> DataFrame:
 
     mirrored = pairs.select("*", F.inline(F.array(seen_from(1, 2), seen_from(2, 1))))
     return mirrored.drop(*(f"{stem}_{side}" for stem in names for side in (1, 2)))
-
-
-def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> DataFrame:
-    """Apply the pairing rule: ``movie_id_1, movie_id_2, user_id, rating_1, rating_2``.
-
-    With ``involving``, a table of ``user_id, movie_id``, a user's pairs are made only where one of
-    the two movies is listed for that user. A null id or rating is an error.
-    """
-    bundles, touching = _bundles(require_complete(ratings)), None
-    if involving is not None:
-        listed = involving.select(*USER_MOVIE, F.lit(True).alias("listed")).distinct()
-        bundles, touching = bundles.join(listed, USER_MOVIE, "left"), F.isnotnull("listed")
-    pairs = pair_up(bundles, leading=F.col("leads"), touching=touching, copies="copies")
-    every_copy = F.explode(F.array_repeat("rating_2", "copies_2"))
-    return pairs.select(*PAIR, "user_id", "rating_1", every_copy.alias("rating_2"))
-
-
-def _bundles(ratings: DataFrame) -> DataFrame:
-    count, start = F.col("count"), F.col("start")
-    return (
-        ratings.groupBy(*USER_MOVIE, "rating")
-        .count()
-        .withColumn("highest", F.max("rating").over(Window.partitionBy(*USER_MOVIE)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BUNDLE))))
-        .withColumn("copies", F.least(count - start, F.lit(COPIES_PER_BUNDLE)).cast("int"))
-        .withColumn("leads", (F.col("rating") == F.col("highest")) & (start == 0))
-        .drop("count", "highest")
-    )
-
-
-def pair_histories(histories: DataFrame) -> DataFrame:
-    """The same rows as ``pair_ratings``, from histories, whose unusable entries are skipped.
-
-    No join is needed here: a tile is two slices of the sorted history.
-    """
-
-    def slice_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.greatest(F.size("history"), first), F.lit(TILE_SIDE)))
-
-    tiles = (
-        sort_histories(histories.where(F.size("history") > 1))
-        .withColumn("start_1", slice_starts(F.lit(1)))
-        .withColumn("start_2", slice_starts(F.col("start_1")))
-        .select(
-            "user_id",
-            "start_1",
-            "start_2",
-            # One entry more, which tells whether the last movie of the slice goes on in the next.
-            F.slice("history", F.col("start_1"), TILE_SIDE + 1).alias("firsts"),
-            F.slice("history", F.col("start_2"), TILE_SIDE).alias("seconds"),
-        )
-        .repartition(shuffle_partitions(histories.sparkSession), "user_id", "start_1", "start_2")
-    )
-    return (
-        tiles.withColumn("firsts", leading_entries(F.col("firsts")))
-        .select("user_id", "seconds", F.inline_outer("firsts").alias("movie_id_1", "rating_1"))
-        .select("*", F.inline("seconds").alias("movie_id_2", "rating_2"))
-        .where("movie_id_1 < movie_id_2")
-        .select(*PAIR, "user_id", "rating_1", "rating_2")
-    )

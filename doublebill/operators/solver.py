@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.graphs import Step
+from doublebill.operators.grouping import Transform
 from doublebill.sources.scratch import materialize
 
 
-def solve(system: DataFrame, coupling: Step, max_iterations: int = 1000) -> DataFrame:
+def solve(system: DataFrame, coupling: Transform, max_iterations: int = 1000) -> DataFrame:
     """Solve ``diagonal * x - coupling(x) = target``; returns ``node, value``.
 
     ``system`` has ``node, diagonal, target, tolerance``, and iteration ends once no equation is off

@@ -11,6 +11,7 @@ from doublebill.operators.joins import with_group_size
 from doublebill.operators.pairs import both_ways, pair_up
 from doublebill.operators.ranking import top_k
 from doublebill.schemas import PAIR
+from doublebill.sources.scratch import materialize
 
 
 def with_audience(entries: DataFrame, at_least: int = 1) -> DataFrame:
@@ -33,7 +34,7 @@ def audience_overlaps(
     Movies with too few raters are dropped before pairing, and pairs whose audiences differ too much
     in size before the shuffle, as neither could qualify.
     """
-    pairs = pair_up(with_audience(entries.select("user_id", "movie_id"), min_raters))
+    pairs = pair_up(materialize(with_audience(entries.select("user_id", "movie_id"), min_raters)))
     sizes = F.col("audience_1"), F.col("audience_2")
     either = sum(sizes) - F.col("n_raters")
     alike = pairs.where(at_least_share(F.least(*sizes), F.greatest(*sizes), min_similarity))

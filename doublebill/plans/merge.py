@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from doublebill.operators.edits import edit_outcomes, is_applicable
-from doublebill.operators.joins import lookup
 from doublebill.operators.ratings import latest_ratings
 from doublebill.schemas import EDITS, TIMED_RATINGS, USER_MOVIE
 from doublebill.sources.scratch import materialize, scratch_scope
@@ -34,11 +33,8 @@ def merge_edits(edits: DataFrame, store: str) -> DataFrame:
         update.add(QUARANTINED_EDITS, edits.where(~is_applicable()))
         unseen = edits.join(update.read(APPLIED_EDITS), "edit_id", "left_anti")
         applied = update.add(APPLIED_EDITS, unseen.where(is_applicable()))
-        users = applied.select("user_id").distinct()
-        their_ratings, their_edits = (
-            lookup(update.read(table), users, ["user_id"], "left_semi")
-            for table in (CURRENT_RATINGS, APPLIED_EDITS)
-        )
+        their_ratings = update.read(CURRENT_RATINGS, matching=applied.select("user_id"))
+        their_edits = update.read(APPLIED_EDITS, matching=applied.select("user_id"))
         outcomes = edit_outcomes(their_ratings, their_edits)
         changed = materialize(outcomes.where("NOT before <=> after"))
         update.add(

@@ -119,7 +119,7 @@ QUALIFY est_raters >= greatest(10, sum(est_raters) OVER () / 100000)
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of history, audience and rater-list sizes, to judge skew."""
+    """Quantiles of history, audience and rater-list sizes, which show how skewed they are."""
     return estimates.size_quantiles(read_table(spark, data_dir, "ratings"))
 
 

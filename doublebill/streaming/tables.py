@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from doublebill.functions.arithmetic import WIDE_INTEGER, cosine, sum_of_products
-from doublebill.operators.histories import collect_history
 from doublebill.operators.joins import lookup
 from doublebill.operators.lines import malformed_lines, well_formed_ratings
 from doublebill.operators.pairs import pair_up
@@ -18,6 +17,7 @@ from doublebill.operators.ranking import top_k
 from doublebill.operators.ratings import complete
 from doublebill.plans.maintenance import add_to_co_ratings
 from doublebill.schemas import DOUBLE, HISTORIES, INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
+from doublebill.sources.scratch import materialize
 from doublebill.sources.store import Store, Table, Update
 from doublebill.streaming.writers import append_to_table, on_new_messages
 
@@ -55,12 +55,10 @@ def keep_histories(feed: DataFrame, store: str) -> list[DataStreamWriter]:
     """Keep ``LIVE_HISTORIES``: every message adds an entry to its user's sorted history."""
 
     def extend(update: Update, messages: DataFrame) -> None:
-        additions = messages.groupBy("user_id").agg(
-            collect_history(), F.max("received_at").alias("last_received_at")
-        )
+        entry = F.array(F.struct("movie_id", "rating"))
         update.merge(
             LIVE_HISTORIES,
-            additions,
+            messages.withColumns({"history": entry, "last_received_at": F.col("received_at")}),
             history=F.sort_array(F.flatten(F.collect_list("history"))),
             last_received_at=F.max("last_received_at"),
         )
@@ -94,12 +92,12 @@ def keep_pair_sums(feed: DataFrame, store: str) -> list[DataStreamWriter]:
 
 
 def _upsert_pair_sums(update: Update, messages: DataFrame) -> None:
-    users = messages.select("user_id").distinct()
-    before = lookup(update.read(LIVE_RATINGS), users, ["user_id"], "left_semi")
+    before = update.read(LIVE_RATINGS, matching=messages.select("user_id"))
     before = before.select(*USER_MOVIE, F.col("rating").alias("before"))
     upserted = _upsert_current(update, messages).select(*USER_MOVIE, "rating")
     entries = before.join(upserted, USER_MOVIE, "full")
     entries = entries.select(*before.columns, F.coalesce("rating", "before").alias("after"))
+    entries = materialize(entries.withColumn("changed", F.expr("NOT before <=> after")))
 
     def gain(a: int, b: int) -> Column:
         new, old = (sum_of_products(f"{s}_{a}", f"{s}_{b}") for s in ("after", "counted"))
@@ -108,7 +106,7 @@ def _upsert_pair_sums(update: Update, messages: DataFrame) -> None:
     was_rater = F.isnotnull("before_1") & F.isnotnull("before_2")
     counted = {f"counted_{n}": F.when(was_rater, F.col(f"before_{n}")).otherwise(0) for n in (1, 2)}
     gains = (
-        pair_up(entries, touching=F.expr("NOT before <=> after"))
+        pair_up(entries, touching="changed")
         .withColumns(counted)
         .groupBy(*PAIR)
         .agg(
@@ -138,7 +136,8 @@ def suggest_similar(
 
     def suggest(update: Update, messages: DataFrame) -> None:
         offered = lookup(messages, offers, ["movie_id"])
-        unseen = lookup(offered, to_skip, to_skip.columns, "left_anti")
+        theirs = lookup(to_skip, messages.select("user_id").distinct(), ["user_id"], "left_semi")
+        unseen = lookup(offered, theirs, to_skip.columns, "left_anti")
         best = top_k(unseen, ["feed_id"], ["rank"], k)
         update.add(SUGGESTIONS, best.select(*SUGGESTIONS.schema.names))
 

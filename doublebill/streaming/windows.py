@@ -149,7 +149,8 @@ def track_sessions(
 def _upsert_sessions(update: Update, messages: DataFrame, gap: timedelta) -> None:
     update.add(SESSION_RATINGS, messages.select(*SESSION_RATINGS.schema.names))
     earliest = messages.groupBy("user_id").agg(F.min("rated_at").alias("since"))
-    reopened = lookup(update.read(SESSIONS), earliest, ["user_id"])
+    stored = update.read(SESSIONS, matching=messages.select("user_id"))
+    reopened = lookup(stored, earliest, ["user_id"])
     reopened = reopened.where(F.unix_micros("since") - F.unix_micros("ended_at") <= micros(gap))
     starts = earliest.union(reopened.select(*SESSIONS.key))
     starts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
@@ -202,7 +203,7 @@ def _upsert_charts(update: Update, messages: DataFrame, k: int) -> None:
     beside = lookup(known, added.select(*user_day).distinct(), user_day, "left_semi")
     entries = added.withColumn("is_new", F.lit(True))
     entries = entries.unionByName(beside.withColumn("is_new", F.lit(False)))
-    gains = pair_up(entries, within=user_day, touching=F.col("is_new"))
+    gains = pair_up(entries, within=user_day, touching="is_new")
     gains = gains.groupBy(*DAILY_PAIRS.key).agg(F.count("*").alias("n_users"))
     risen = update.merge(DAILY_PAIRS, gains, n_users=F.sum("n_users"))
 

@@ -94,7 +94,8 @@ def test_arriving_logs_are_loaded_once_and_bad_lines_stop_nothing(spark, tmp_pat
         logs = write_logs(tmp_path / "logs", **{name: "U::A::1::60\noops"})
         drain(tables.ingest_lines(watch_logs(spark, logs), str(output)))
         lose_last_acknowledgement(output)
-    loaded = spark.read.parquet(f"{output}/ratings").selectExpr("file_name", "long(rated_at)")
-    assert rows(loaded) == [("first", 60), ("second", 60)]
+    loaded = spark.read.parquet(f"{output}/ratings")
+    times = loaded.selectExpr("file_name", "unix_seconds(rated_at)")
+    assert rows(times) == [("first", 60), ("second", 60)]
     quarantined = rows(spark.read.parquet(f"{output}/quarantine"))
     assert quarantined == [("first", "oops", "short"), ("second", "oops", "short")]
