@@ -34,10 +34,12 @@ def fit_factors(
             (F.sum("offset") / (F.count("*") + BIAS_PENALTY)).alias("bias"),
             hashed_vector("movie_id", rank).alias("factors"),
         )
-        fit = _best_fit(rank, penalty)
+        fit, users = _best_fit(rank, penalty), None
         for _ in range(iterations):
-            users = _refit(lookup(offsets, movies, ["movie_id"]), "user_id", fit)
-            movies = _refit(lookup(offsets, users, ["user_id"]), "movie_id", fit)
+            with_movies = lookup(offsets, movies, ["movie_id"])
+            users = materialize(_refit(with_movies, "user_id", fit), superseding=users)
+            with_users = lookup(offsets, users, ["user_id"])
+            movies = materialize(_refit(with_users, "movie_id", fit), superseding=movies)
         publish(users, f"{model}/users")
         publish(movies, f"{model}/movies")
 
@@ -64,7 +66,7 @@ def _best_fit(rank: int, penalty: float) -> Column:
 def _refit(ratings: DataFrame, key: str, fit: Column) -> DataFrame:
     fitted = ratings.groupBy(key).agg(fit.alias("fit"))
     parts = F.col("fit")[0].alias("bias"), F.slice("fit", 2, F.size("fit")).alias("factors")
-    return materialize(fitted.select(key, *parts))
+    return fitted.select(key, *parts)
 
 
 def predict_from_factors(asked: DataFrame, model: str) -> DataFrame:

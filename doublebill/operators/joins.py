@@ -33,7 +33,7 @@ def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) ->
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], right_copies: str | None = None
 ) -> DataFrame:
-    """Inner many-to-many join in which no task gets more than a tile of any key's output.
+    """Inner many-to-many join that deals the output of a big key out over all tasks, in tiles.
 
     The rows of a big key are hashed into blocks of about ``TILE_SIDE`` on each side, and every left
     block meets every right block under a join key of its own. Small keys are one tile and are not

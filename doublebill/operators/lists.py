@@ -137,8 +137,8 @@ def _page_across_tasks(pairs: DataFrame, page_size: int) -> DataFrame:
 def revise_lists(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """The lists that change when ``pairs`` replace the entries of the same pair and user.
 
-    ``lists`` need hold only the pairs concerned.
-    ``status`` is ``new`` for a pair that had no list and ``changed`` otherwise.
+    ``lists`` need hold only the pairs concerned. ``status`` is ``new`` for a pair that had no list,
+    and ``changed`` otherwise.
     """
     is_new = F.col("is_new")
     entries = list_entries(lists).withColumn("is_new", F.lit(False))
