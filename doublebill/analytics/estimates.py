@@ -93,7 +93,7 @@ def heavy_pairs(ratings: DataFrame, one_in: int = 100_000, min_raters: int = 10)
     (total,) = lengths.agg(F.expr("sum(count * (count - 1) div 2) AS total")).fillna(0).first()
     needed = max(min_raters, math.ceil(total / one_in))
     popular = materialize(with_audience(entries, needed).drop("audience"))
-    heavy = count_raters(pair_up(popular), needed)
+    heavy = count_raters(pair_up(popular, min_groups=needed), needed)
     return heavy.withColumnRenamed("n_raters", "est_raters")
 
 

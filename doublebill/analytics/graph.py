@@ -71,7 +71,7 @@ def pagerank(
     Links are undirected, so visits per unit of link weight solve a symmetric system, in far fewer
     passes than power iteration takes. A residual of r puts every visit count within a share r.
     """
-    edges = _edges(count_raters(pair_movies(ratings), min_raters))
+    edges = _edges(count_raters(pair_movies(ratings, min_raters), min_raters))
     nodes = materialize(_nodes(ratings, edges))
     system = nodes.where("n_links > 0").withColumns(
         {"diagonal": F.col("weight"), "target": F.lit(1), "tolerance": F.lit(relative_error / 2)}

@@ -32,9 +32,11 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         ids = [f"movie_id_{n + 1}" for n in range(size)]
         stem = ["user_id", *(f"stem_{n}" for n in range(size - 2))]
-        grown = pair_up(materialize(held.toDF(*stem, "movie_id")), within=stem)
-        if levels:
-            grown = lookup(grown, levels[0].select(*PAIR), PAIR, "left_semi")
+        held = materialize(held.toDF(*stem, "movie_id"))
+        if size == 2:
+            grown = pair_up(held, min_groups=needed)
+        else:
+            grown = lookup(pair_up(held, stem), levels[0].select(*PAIR), PAIR, "left_semi")
         grown = grown.select(*stem, *PAIR).toDF("user_id", *ids)
         counted = grown.groupBy(*ids).agg(F.count("*").alias("n_users"))
         frequent = counted.where(F.col("n_users") >= needed).withColumn("set_size", F.lit(size))

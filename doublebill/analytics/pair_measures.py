@@ -59,8 +59,8 @@ def top_pairs(ratings: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
 
     order = [F.desc("n_raters"), *PAIR]
     means = {f"mean_rating_{n}": F.avg(f"rating_{n}") for n in (1, 2)}
-    pairs = count_raters(pair_up(entries.where(F.col("audience") >= needed)), needed, **means)
-    chart = pairs.orderBy(*order).limit(k)
+    pairs = pair_up(entries.where(F.col("audience") >= needed), min_groups=needed)
+    chart = count_raters(pairs, needed, **means).orderBy(*order).limit(k)
     chart = materialize(chart.withColumn("place", F.row_number().over(Window.orderBy(*order))))
 
     charted = chart.select(F.explode(F.array(*PAIR)).alias("movie_id"))
@@ -74,7 +74,7 @@ def head_to_head(ratings: DataFrame, min_raters: int = 2) -> DataFrame:
     """Per pair: how many common raters preferred each movie, and their mean rating difference."""
     difference = F.col("rating_1").cast("long") - F.col("rating_2")
     return count_raters(
-        pair_highest(ratings),
+        pair_highest(ratings, min_raters),
         min_raters,
         n_prefer_1=F.count_if(difference > 0),
         n_prefer_2=F.count_if(difference < 0),
@@ -96,7 +96,7 @@ def rating_similarities(ratings: DataFrame, min_raters: int = 3) -> DataFrame:
     sides = ((1, 2), (1, 1), (2, 2))
     operands = [(f"rating_{a}", f"rating_{b}") for a, b in sides]
     return count_raters(
-        pair_up(materialize(entries)),
+        pair_up(materialize(entries), min_groups=min_raters),
         min_raters,
         cosine=cosine(*starmap(sum_of_products, operands)),
         pearson=cosine(*starmap(scaled_covariance, operands)),

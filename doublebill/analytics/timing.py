@@ -66,8 +66,9 @@ def recency_scores(
     entries = timed(ratings).select(*USER_MOVIE, "rated_at")
     now = entries.agg(F.max("rated_at")).scalar()
     age = F.unix_micros(now) - F.unix_micros("rated_at")
+    weighted = entries.withColumn("weight", F.pow(0.5, age / micros(half_life)))
     return count_raters(
-        pair_up(entries.withColumn("weight", F.pow(0.5, age / micros(half_life)))),
+        pair_up(weighted, min_groups=min_raters),
         min_raters,
         score=F.sum(F.greatest("weight_1", "weight_2")),
         last_rated_at=F.max(F.greatest("rated_at_1", "rated_at_2")),

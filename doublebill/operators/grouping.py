@@ -1,4 +1,4 @@
-"""Collecting groups into lists, and routing the groups that are too large for that elsewhere."""
+"""Collecting groups into lists, and finding the groups that are too large for that."""
 
 from collections.abc import Callable, Sequence
 
@@ -29,26 +29,24 @@ def collect_sorted(
     return groups.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
-def by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    limit: int,
-    small: Transform,
-    large: Transform,
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Apply ``small`` to the groups of up to about ``limit`` rows, and ``large`` to the others.
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than about ``limit`` rows, or ``None`` if there are none.
 
-    The two must give the same result, so sizes need only be estimated; every row takes one way or
-    the other. The rows counted are those of ``sized_by``, if that is given.
+    Each comes with its ``pair_share``, of the pairs within all groups. These only pick between ways
+    to the same result, so estimates are enough.
     """
     rate = _SEEN_AT_LIMIT / max(limit, _SEEN_AT_LIMIT)
-    seen = (rows if sized_by is None else sized_by).select(*keys).sample(rate, seed=0)
-    big = seen.groupBy(*keys).count().where(F.col("count") > limit * rate).select(*keys)
-    if big.isEmpty():
-        return small(rows)
-    big = materialize(big)
-    few, many = (
-        lookup(rows, big, keys, how).select(*rows.columns) for how in ("left_anti", "left_semi")
-    )
-    return small(few).unionByName(large(many))
+    seen = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    large = seen.where(F.col("count") > limit * rate)
+    if large.isEmpty():
+        return None
+    pairs = F.col("count") * (F.col("count") - 1.0)
+    share = F.try_divide(pairs, seen.agg(F.sum(pairs)).scalar())
+    return materialize(large.select(*keys, share.alias("pair_share")))
+
+
+def split_off(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside, and the rows inside, the ``groups`` that ``large_groups`` found."""
+    keys = groups.drop("pair_share")
+    outside, inside = (lookup(rows, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+    return outside.select(*rows.columns), inside.select(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doublebill.functions.arithmetic import floor_div
 from doublebill.functions.rendering import raters_text, report_line
-from doublebill.operators.grouping import Transform, by_group_size, collect_sorted
+from doublebill.operators.grouping import Transform, collect_sorted, large_groups, split_off
 from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import pair_ratings
 from doublebill.operators.ranking import running_totals
@@ -93,7 +93,11 @@ def by_list_length(
     A list has at most as many entries as its second movie has ``ratings``.
     """
     seconds = ratings.select(F.col("movie_id").alias("movie_id_2"))
-    return by_group_size(pairs, ["movie_id_2"], SHORT_LIST, short, long, sized_by=seconds)
+    popular = large_groups(seconds, ["movie_id_2"], SHORT_LIST)
+    if popular is None:
+        return short(pairs)
+    few, many = split_off(pairs, popular)
+    return short(few).unionByName(long(many))
 
 
 def paged_co_ratings(ratings: DataFrame, page_size: int = 100) -> DataFrame:

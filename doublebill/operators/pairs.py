@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.grouping import by_group_size, collect_sorted
+from doublebill.operators.grouping import collect_sorted, large_groups, split_off
 from doublebill.operators.histories import leading_entries, sort_histories
 from doublebill.operators.joins import TILE_SIDE, lookup, tiled_join
 from doublebill.operators.ratings import complete, require_complete
@@ -22,6 +22,8 @@ from doublebill.sources.scratch import materialize
 
 # About the most entries of one group that are collected into a list in order to pair them.
 LONG_HISTORY = 10_000
+# The most groups in which the pairs of all the others are looked up; see ``min_groups`` below.
+MOST_LOOKED_INTO = 8
 
 
 def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> DataFrame:
@@ -44,20 +46,20 @@ def pair_histories(histories: DataFrame) -> DataFrame:
     return _pair_lists(lists, ["user_id"], keep_repeats=True).select(*PAIR, *RATER.names)
 
 
-def pair_highest(ratings: DataFrame) -> DataFrame:
-    """The pair rows of the complete ratings if repeats count once, as the highest."""
-    return pair_up(complete(ratings).select(*RATINGS.names))
+def pair_highest(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
+    """``pair_up`` on the complete ratings; repeats count once, as the highest."""
+    return pair_up(complete(ratings).select(*RATINGS.names), min_groups=min_raters)
 
 
 def pair_latest(ratings: DataFrame) -> DataFrame:
-    """The pair rows of the complete ratings if repeats count once, as ``latest_ratings`` has it."""
+    """``pair_up`` on the complete ratings; repeats count once, as ``latest_ratings`` has it."""
     entries = complete(ratings).select(*USER_MOVIE, "rated_at", "rating")
     return pair_up(entries).select(*PAIR, *RATER.names)
 
 
-def pair_movies(ratings: DataFrame) -> DataFrame:
-    """``user_id, movie_id_1, movie_id_2``, once for every two movies that a user has rated."""
-    return pair_up(complete(ratings).select(*USER_MOVIE))
+def pair_movies(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
+    """``pair_up`` on the movies that each user rated: ``user_id, movie_id_1, movie_id_2``."""
+    return pair_up(complete(ratings).select(*USER_MOVIE), min_groups=min_raters)
 
 
 def pair_up(
@@ -67,16 +69,19 @@ def pair_up(
     *,
     keep_repeats: bool = False,
     touching: str | None = None,
+    min_groups: int = 1,
 ) -> DataFrame:
     """Every two entries of a group, the smaller item first; their columns end in ``_1`` and ``_2``.
 
-    Of the entries with the same item only the greatest counts, comparing the other columns in their
-    order. With ``keep_repeats`` the others still come second.
+    ``entries`` is read twice; store it first if it is costly to compute. Of a group's entries with
+    the same item only the greatest counts, comparing the other columns in their order.
 
-    ``touching`` names a boolean column. Only the pairs where it holds for either entry are formed,
-    so one new rating in a history of n costs n pairs, not n squared.
-
-    ``entries`` is read twice; store it first if it is costly to compute.
+    Args:
+        keep_repeats: the other entries with that item still come second.
+        touching: a boolean column. Only pairs where it holds for either entry are formed, so one
+            new rating in a history of n costs n pairs, not n squared.
+        min_groups: the caller ignores pairs that occur in fewer groups, so those may be left out.
+            It is used only without the other two options.
     """
     fields = [item, *(name for name in entries.columns if name not in (*within, item))]
 
@@ -84,21 +89,31 @@ def pair_up(
         lists = collect_sorted(rows, within, fields, "entries")
         return _pair_lists(lists, within, keep_repeats, touching)
 
-    def by_joining(rows: DataFrame) -> DataFrame:
-        greatest = rows.groupBy(*within, item).agg(F.max(F.struct(*fields)).alias("entry"))
-        firsts = materialize(greatest.select(*within, "entry.*"))
-        seconds = _bundles(rows) if keep_repeats else firsts.withColumn("_copies", F.lit(1))
-        pairs = _pair_tables(firsts, seconds, within, touching).where(f"{item}_1 < {item}_2")
-        pairs = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies_2")))
-        return pairs.select(*within, *_suffixed(fields, 1), *_suffixed(fields, 2))
-
-    return by_group_size(entries, within, LONG_HISTORY, small=from_lists, large=by_joining)
+    long = large_groups(entries, within, LONG_HISTORY)
+    if long is None:
+        return from_lists(entries)
+    if min_groups > 1 and not (keep_repeats or touching):
+        # Every wanted pair also occurs outside these few groups, so they need only be looked into.
+        # That takes a second pass over the other pairs, which pays if most pairs would be theirs.
+        spared = min(min_groups - 1, MOST_LOOKED_INTO)
+        longest = long.orderBy(F.desc("pair_share"), *within).limit(spared)
+        if longest.groupBy().sum("pair_share").first()[0] > 0.5:
+            others, theirs = split_off(entries, longest)
+            proposed = pair_up(others, within, item)
+            return proposed.unionByName(_look_up_pairs(proposed, theirs, within, fields))
+    others, theirs = split_off(entries, long)
+    joined = _pair_by_joining(theirs, within, fields, keep_repeats, touching)
+    return from_lists(others).unionByName(joined)
 
 
 def _suffixed(names: Sequence[str], side: int) -> list[str]:
     return [f"{name}_{side}" for name in names]
 
 
+def _as_side(entries: DataFrame, within: Sequence[str], side: int) -> DataFrame:
+    return entries.toDF(*(name if name in within else f"{name}_{side}" for name in entries.columns))
+
+
 def _pair_lists(
     lists: DataFrame, within: Sequence[str], keep_repeats: bool, touching: str | None = None
 ) -> DataFrame:
@@ -137,28 +152,51 @@ def _pair_lists(
     )
 
 
-def _bundles(rows: DataFrame) -> DataFrame:
-    """Identical rows as bundles of a tile's side at most, so that a flood of them spans tiles."""
-    count, start, most = F.col("count"), F.col("_start"), F.lit(TILE_SIDE)
-    bundles = rows.groupBy(*rows.columns).count()
-    bundles = bundles.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, most)))
-    return materialize(bundles.withColumn("_copies", F.least(count - start, most)).drop("count"))
-
-
-def _pair_tables(
-    firsts: DataFrame, seconds: DataFrame, within: Sequence[str], touching: str | None
+def _pair_by_joining(
+    entries: DataFrame,
+    within: Sequence[str],
+    fields: Sequence[str],
+    keep_repeats: bool,
+    touching: str | None,
 ) -> DataFrame:
-    """Join each of ``firsts`` to the ``seconds`` of its group that it may pair with."""
+    """The same pairs as ``_pair_lists`` makes, without ever putting a group together."""
+    item, on = fields[0], list(within)
+    firsts = _greatest(entries, within, fields)
+    seconds = _bundles(entries) if keep_repeats else firsts.withColumn("_copies", F.lit(1))
     if touching:
-        within = [*within, "_first_touched"]
+        on.append("_first_touched")
         firsts = firsts.withColumn("_first_touched", F.col(touching))
         suits = F.when(F.col(touching), F.lit([True, False])).otherwise(F.lit([True]))
         seconds = seconds.withColumn("_first_touched", F.explode(suits))
-    firsts, seconds = (
-        side.toDF(*(name if name in within else f"{name}_{n}" for name in side.columns))
-        for n, side in enumerate((firsts, seconds), start=1)
+    return (
+        tiled_join(_as_side(firsts, on, 1), _as_side(seconds, on, 2), on, right_copies="_copies_2")
+        .where(f"{item}_1 < {item}_2")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies_2")))
+        .select(*within, *_suffixed(fields, 1), *_suffixed(fields, 2))
     )
-    return tiled_join(firsts, seconds, within, right_copies="_copies_2")
+
+
+def _look_up_pairs(
+    proposed: DataFrame, entries: DataFrame, within: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """The pairs of ``entries`` whose items are ``proposed``, at a cost linear in both."""
+    first, second = f"{fields[0]}_1", f"{fields[0]}_2"
+    held = _greatest(entries, within, fields)
+    begun = lookup(proposed.select(first, second).distinct(), _as_side(held, within, 1), [first])
+    return lookup(begun, _as_side(held, within, 2), [*within, second])
+
+
+def _greatest(entries: DataFrame, within: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    by_item = entries.groupBy(*within, fields[0]).agg(F.max(F.struct(*fields)).alias("entry"))
+    return materialize(by_item.select(*within, "entry.*"))
+
+
+def _bundles(entries: DataFrame) -> DataFrame:
+    """Identical rows as bundles of a tile's side at most, so that a flood of them spans tiles."""
+    count, start, most = F.col("count"), F.col("_start"), F.lit(TILE_SIDE)
+    bundles = entries.groupBy(*entries.columns).count()
+    bundles = bundles.withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, most)))
+    return materialize(bundles.withColumn("_copies", F.least(count - start, most)).drop("count"))
 
 
 def both_ways(pairs: DataFrame, **names: tuple[str, str]) -> DataFrame:

@@ -34,7 +34,8 @@ def audience_overlaps(
     Movies with too few raters are dropped before pairing, and pairs whose audiences differ too much
     in size before the shuffle, as neither could qualify.
     """
-    pairs = pair_up(materialize(with_audience(entries.select("user_id", "movie_id"), min_raters)))
+    entries = materialize(with_audience(entries.select("user_id", "movie_id"), min_raters))
+    pairs = pair_up(entries, min_groups=min_raters)
     sizes = F.col("audience_1"), F.col("audience_2")
     either = sum(sizes) - F.col("n_raters")
     alike = pairs.where(at_least_share(F.least(*sizes), F.greatest(*sizes), min_similarity))

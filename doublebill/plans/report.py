@@ -88,7 +88,10 @@ def report_from_histories(spark: SparkSession, store: str, output: str) -> None:
 def run_report(
     spark: SparkSession, logs: str, output: str, on_malformed: OnMalformed = OnMalformed.REFUSE_FILE
 ) -> None:
-    """Both stages. Replaces ``quarantine``, ``histories`` and ``report`` in ``output``, no more."""
+    """The whole job: write the pair report of the rating ``logs``.
+
+    It replaces the folders ``quarantine``, ``histories`` and ``report`` in ``output``, no others.
+    """
     require_apart(spark, logs, output)
     build_histories(spark, logs, f"{output}/histories", on_malformed, f"{output}/quarantine")
     report_from_histories(spark, f"{output}/histories", f"{output}/report")
@@ -122,7 +125,10 @@ def compare_reports(spark: SparkSession, old: str, new: str) -> DataFrame:
 
 
 def export_histories(spark: SparkSession, store: str, output: str) -> DataFrame:
-    """Write each history as a line of user id, tab and text; returns those two columns."""
+    """Write each history in ``store`` as a line of user id, tab and text.
+
+    Returns what was written, as ``user_id, history_text``.
+    """
     require_apart(spark, store, output)
     texts = format_histories(load_histories(spark, store))
     write_lines(texts.select(F.concat_ws("\t", "user_id", "history_text")), output, "overwrite")

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from doublebill.queries.catalogue import catalogue
 from doublebill.session import build_session
-from tests.helpers import connect
+from doublebill.sources.scratch import materialize
+from tests.helpers import connect, side_by_side
 from tests.odd_rows import copy_with_odd_rows
 
 
@@ -89,3 +91,19 @@ def larger_dir(pytestconfig, tmp_path_factory):
 @pytest.fixture(scope="session")
 def larger_duck(larger_dir):
     return connect(larger_dir)
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, larger_dir):
+    marks = (mark for test in request.session.items for mark in test.iter_markers("query"))
+    queries = catalogue()
+    return side_by_side(
+        lambda name: materialize(queries[name].run(spark, larger_dir)),
+        sorted({mark.args[0] for mark in marks}),
+    )
+
+
+@pytest.fixture
+def result(request, results):
+    """What the query in the test's ``query`` mark returns on the larger tables."""
+    return results[request.node.get_closest_marker("query").args[0]].result()

@@ -1,6 +1,7 @@
 """Builders for small inputs, brute-force versions of the core rules, and comparisons."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -79,6 +80,12 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def side_by_side(function, arguments):
+    """The finished future of each call. One query on small tables leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {argument: pool.submit(function, argument) for argument in arguments}
+
+
 def connect(data_dir):
     """DuckDB with a view on each table of a data folder."""
     duck = duckdb.connect()
@@ -88,7 +95,7 @@ def connect(data_dir):
 
 
 def assert_matches_sql(frame, duck, sql):
-    """Both hold the same rows equally often; doubles may differ in their last digits."""
+    """Both hold the same rows, but for the last digits of doubles. Returns how many."""
     exact = [name for name, kind in frame.dtypes if kind != "double"]
     order = [(name, "ascending") for name in exact]
     actual, expected = frame.toArrow(), duck.sql(sql).to_arrow_table()

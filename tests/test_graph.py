@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from doublebill.analytics.graph import dense_core
-from doublebill.queries import graph
 from doublebill.queries import shared_sql as sql
 from tests.helpers import matrix, ratings_of, rows
 
@@ -24,7 +23,8 @@ def common_raters(seen):
     return common
 
 
-def test_families_are_the_connected_components(spark, larger_dir, rated):
+@pytest.mark.query("movie_families")
+def test_families_are_the_connected_components(result, rated):
     seen, index = rated
     common, audience = common_raters(seen), seen.sum(axis=1)
     linked = (common >= 2) & (10 * common >= audience[:, None] + audience - common)
@@ -35,10 +35,11 @@ def test_families_are_the_connected_components(spark, larger_dir, rated):
         np.minimum.at(family, ends[0], before[ends[1]])
     names, sizes = list(index), Counter(family)
     expected = [(m, names[family[i]], sizes[family[i]], linked[i].sum()) for m, i in index.items()]
-    assert rows(graph.movie_families(spark, larger_dir)) == expected
+    assert rows(result) == expected
 
 
-def test_pagerank_is_the_stationary_share(spark, larger_dir, rated):
+@pytest.mark.query("movie_pagerank")
+def test_pagerank_is_the_stationary_share(result, rated):
     seen, index = rated
     weights = common_raters(seen)
     weights[weights < 2] = 0
@@ -47,14 +48,15 @@ def test_pagerank_is_the_stationary_share(spark, larger_dir, rated):
     for _ in range(150):
         share = share @ follow
         share += (1 - share.sum()) / len(index)
-    movies, n_links, found = zip(*rows(graph.movie_pagerank(spark, larger_dir)))
+    movies, n_links, found = zip(*rows(result))
     assert list(movies) == list(index)
     assert list(n_links) == list((weights > 0).sum(axis=1))
     np.testing.assert_allclose(found, share, rtol=5e-4)
     assert sum(found) == pytest.approx(1)
 
 
-def test_strengths_solve_their_equations(spark, larger_dir, larger_duck):
+@pytest.mark.query("movie_strength_scores")
+def test_strengths_solve_their_equations(result, larger_duck):
     values, index, _ = matrix(
         larger_duck,
         """SELECT movie_id, user_id, max(rating) FROM ratings
@@ -65,19 +67,20 @@ def test_strengths_solve_their_equations(spark, larger_dir, larger_duck):
     compared = common.any(axis=1)
     system = (np.diag(common.sum(axis=1)) - common / 2)[compared][:, compared]
     expected = np.linalg.solve(system, (given - given.T).sum(axis=1)[compared])
-    movies, n_comparisons, found = zip(*rows(graph.movie_strength_scores(spark, larger_dir)))
+    movies, n_comparisons, found = zip(*rows(result))
     assert list(movies) == [movie for movie, i in index.items() if compared[i]]
     assert list(n_comparisons) == list(common.sum(axis=1)[compared])
     np.testing.assert_allclose(found, expected, atol=5e-5)
 
 
-def test_the_core_is_what_peeling_leaves(spark, larger_dir, larger_duck):
+@pytest.mark.query("dense_rating_core")
+def test_the_core_is_what_peeling_leaves(result, larger_duck):
     core, size = larger_duck.sql(f"WITH {sql.HIGHEST_RATINGS} FROM entries").fetchall(), None
     while len(core) != size:
         size, users, movies = len(core), Counter(r[0] for r in core), Counter(r[1] for r in core)
         core = [r for r in core if users[r[0]] >= 5 and movies[r[1]] >= 5]
     expected = sorted((*r, users[r[0]], movies[r[1]]) for r in core)
-    assert rows(graph.dense_rating_core(spark, larger_dir)) == expected
+    assert rows(result) == expected
 
 
 def test_a_chain_unravels_to_an_empty_core(spark):
@@ -85,12 +88,13 @@ def test_a_chain_unravels_to_an_empty_core(spark):
     assert dense_core(chain, min_movies=2, min_users=2).isEmpty()
 
 
-def test_walks_estimate_the_exact_stopping_probabilities(spark, larger_dir, rated):
+@pytest.mark.query("related_by_random_walk")
+def test_walks_estimate_the_exact_stopping_probabilities(result, rated):
     seen, index = rated
     step = (seen / seen.sum(axis=1, keepdims=True)) @ (seen / seen.sum(axis=0)).T
     exact = np.linalg.solve(np.eye(len(index), dtype=np.float32) - step / 2, step / 2)
     np.fill_diagonal(exact, 0)
-    found = rows(graph.related_by_random_walk(spark, larger_dir))
+    found = rows(result)
     estimates = np.array([estimate for _, _, estimate in found])
     truths = np.array([exact[index[start], index[end]] for start, end, _ in found])
     assert estimates.min() >= 0.03 and truths.min() > 0

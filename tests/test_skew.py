@@ -1,16 +1,20 @@
 """The building blocks that keep hot keys out of single tasks."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doublebill.analytics.pair_measures import head_to_head
 from doublebill.functions.arithmetic import sum_of_products
 from doublebill.operators import graphs
-from doublebill.operators.grouping import by_group_size
+from doublebill.operators.grouping import large_groups, split_off
 from doublebill.operators.joins import tiled_join, with_group_size
+from doublebill.operators.overlap import exact_overlaps
 from doublebill.operators.ranking import running_totals, top_k
 from doublebill.operators.solver import solve
-from tests.helpers import INT_MAX, INT_MIN, final_plan, rows
+from tests.helpers import INT_MAX, INT_MIN, final_plan, ratings_of, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -36,13 +40,35 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
         assert "skew=true" in final_plan(sized.groupBy("key").agg(F.sum("id"), F.max("size")))
 
 
-def test_only_the_hot_group_takes_the_way_for_large_groups(spark):
-    small, large = (lambda part, way=way: part.withColumn("way", F.lit(way)) for way in "SL")
-    routed = by_group_size(hot_table(spark, 90_000), ["key"], 10_000, small, large)
-    assert rows(routed.groupBy("way", F.col("key") == 0).count()) == [
-        ("L", True, 30_000),
-        ("S", False, 60_000),
-    ]
+def test_only_the_hot_group_is_split_off(spark):
+    table = hot_table(spark, 90_000)
+    assert large_groups(table, ["key"], 60_000) is None
+    cold, hot = split_off(table, large_groups(table, ["key"], 10_000))
+    assert rows(hot.groupBy("key").count()) == [(0, 30_000)]
+    assert cold.count() == 60_000
+
+
+def test_a_user_who_rated_everything_costs_no_square_where_pairs_need_two_raters(spark):
+    everything = spark.range(200_000).selectExpr("'bot'", "string(id)", "int(id % 10)")
+    ratings = ratings_of(spark, ann="1:5 2:3 unknown:1", bob="2:3 7:3 2:1").union(everything)
+    expected = [("1", "2", 2, 1, 1, 0, 0.5), ("2", "7", 2, 0, 1, 1, -2.5)]
+    assert rows(head_to_head(ratings)) == expected
+
+
+@pytest.mark.parametrize("small_set", [3, 100])
+def test_overlaps_of_small_and_of_large_sets(spark, monkeypatch, small_set):
+    monkeypatch.setattr("doublebill.operators.overlap.SMALL_SET", small_set)
+    sets = ["ab", "abc", "abcdefg", "efgh", "xy"]
+    members = [(name, item, len(name)) for name in sets for item in name]
+    candidates = [(a, b, len(a), len(b)) for a, b in combinations(sets, 2)]
+    found = exact_overlaps(
+        spark.createDataFrame(candidates, ["name_1", "name_2", "size_1", "size_2"]),
+        spark.createDataFrame(members, ["name", "item", "size"]),
+        key="name",
+        item="item",
+    )
+    expected = [(a, b, len(set(a) & set(b)) / len(set(a + b))) for a, b, *_ in candidates]
+    assert rows(found.select("name_1", "name_2", "similarity")) == [e for e in expected if e[2]]
 
 
 def test_top_k_limits_before_the_shuffle(spark):
