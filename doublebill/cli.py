@@ -22,7 +22,7 @@ from doublebill.sources.scratch import materialize
 from doublebill.sources.tables import load_histories
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed
-from doublebill.streaming.writers import drain
+from doublebill.streaming.writers import run
 
 STREAMS = {
     "lines": (watch_logs, tables.ingest_lines),
@@ -86,13 +86,7 @@ def _stream(
     """Run a streaming job until it has caught up, or with --every "1 minute" until stopped."""
     require_apart(spark, source, output)
     read, define = STREAMS[job]
-    writers = define(read(spark, source), output)
-    if every is None:
-        drain(writers)
-    else:
-        for writer in writers:
-            writer.trigger(processingTime=every).start()
-        spark.streams.awaitAnyTermination()
+    run(spark, define(read(spark, source), output), every)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:

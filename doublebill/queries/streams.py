@@ -16,7 +16,7 @@ from doublebill.sources.scratch import scratch_folder
 from doublebill.sources.store import Store
 from doublebill.sources.tables import publish, read_table
 from doublebill.streaming import tables, windows
-from doublebill.streaming.writers import drain
+from doublebill.streaming.writers import run
 
 _CURRENT = f"""{sql.MESSAGES}, entries AS (
     SELECT user_id, movie_id, feed_id, rating, rated_at, count(*) OVER same AS n_messages
@@ -31,7 +31,7 @@ _TIMELY = f"""{sql.MESSAGES}, entries AS (
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that log files are loaded into as they arrive, with rating times."""
     output = scratch_folder(spark)
-    drain(tables.ingest_lines(watch_logs(spark, log_folder(spark, data_dir)), output))
+    run(spark, tables.ingest_lines(watch_logs(spark, log_folder(spark, data_dir)), output))
     return spark.read.schema(LOGGED_RATINGS).parquet(f"{output}/ratings")
 
 
@@ -47,7 +47,7 @@ FROM parsed WHERE rating IS NOT NULL
 def stream_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history, kept current from the feed."""
     store = scratch_folder(spark)
-    drain(tables.keep_histories(feed_stream(spark, data_dir), store))
+    run(spark, tables.keep_histories(feed_stream(spark, data_dir), store))
     histories = Store(spark, store).read(tables.LIVE_HISTORIES)
     return histories.select(
         "user_id",
@@ -69,7 +69,7 @@ FROM messages GROUP BY 1
 def stream_co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rater lists of all movie pairs, kept current from the feed."""
     store = scratch_folder(spark)
-    drain(tables.keep_co_ratings(feed_stream(spark, data_dir), store))
+    run(spark, tables.keep_co_ratings(feed_stream(spark, data_dir), store))
     return describe_lists(Store(spark, store).read(CO_RATINGS))
 
 
@@ -79,7 +79,7 @@ STREAM_CO_RATINGS_SQL = f"WITH {sql.MESSAGES} SELECT * FROM {sql.rater_lists('me
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, from a feed that is late and out of order."""
     store = scratch_folder(spark)
-    drain(tables.keep_current_ratings(feed_stream(spark, data_dir), store))
+    run(spark, tables.keep_current_ratings(feed_stream(spark, data_dir), store))
     return Store(spark, store).read(tables.LIVE_RATINGS)
 
 
@@ -89,7 +89,7 @@ STREAM_CURRENT_RATINGS_SQL = f"WITH {_CURRENT} SELECT * FROM entries"
 def stream_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-to-movie cosines kept current from the feed, with changed ratings taken back."""
     store = scratch_folder(spark)
-    drain(tables.keep_pair_sums(feed_stream(spark, data_dir), store))
+    run(spark, tables.keep_pair_sums(feed_stream(spark, data_dir), store))
     return tables.read_similarities(spark, store)
 
 
@@ -105,7 +105,7 @@ FROM {sql.BOTH_RATED} GROUP BY 1, 2 HAVING count(*) >= 2
 def stream_movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating volume and mean over days that slide by six hours."""
     store = scratch_folder(spark)
-    drain(windows.track_activity(feed_stream(spark, data_dir), store))
+    run(spark, windows.track_activity(feed_stream(spark, data_dir), store))
     return Store(spark, store).read(windows.ACTIVITY)
 
 
@@ -120,7 +120,7 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM entries) GROUP BY 1, 2
 def stream_pairs_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-ratings emitted whenever a user has rated two movies within an hour."""
     output = scratch_folder(spark)
-    drain(windows.emit_close_pairs(feed_stream(spark, data_dir), output))
+    run(spark, windows.emit_close_pairs(feed_stream(spark, data_dir), output))
     return spark.read.schema(windows.CLOSE_PAIRS).parquet(f"{output}/pairs")
 
 
@@ -135,7 +135,7 @@ FROM {sql.BOTH_RATED} WHERE abs(a.us - b.us) <= 3600 * 1e6
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live ratings grouped into sittings, with the pairs that each causes."""
     store = scratch_folder(spark)
-    drain(windows.track_sessions(feed_stream(spark, data_dir), store))
+    run(spark, windows.track_sessions(feed_stream(spark, data_dir), store))
     return Store(spark, store).read(windows.SESSIONS)
 
 
@@ -154,7 +154,7 @@ FROM numbered GROUP BY user_id, n
 def stream_trending_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily charts of the ten pairs that most users rated together."""
     store = scratch_folder(spark)
-    drain(windows.chart_daily_pairs(feed_stream(spark, data_dir), store))
+    run(spark, windows.chart_daily_pairs(feed_stream(spark, data_dir), store))
     return Store(spark, store).read(windows.DAILY_CHARTS)
 
 
@@ -176,7 +176,7 @@ def stream_also_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     store, ratings = scratch_folder(spark), read_table(spark, data_dir, "ratings")
     neighbours = publish(neighbour_table(ratings), f"{store}/neighbours")
     seen = publish(rated_movies(ratings), f"{store}/seen")
-    drain(tables.suggest_similar(feed_stream(spark, data_dir), store, neighbours, seen))
+    run(spark, tables.suggest_similar(feed_stream(spark, data_dir), store, neighbours, seen))
     return Store(spark, store).read(tables.SUGGESTIONS)
 
 

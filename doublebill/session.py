@@ -1,9 +1,12 @@
 """Session settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_WIDTH = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,5 +33,30 @@ def allow_sorted_aggregation(spark: SparkSession) -> None:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for shuffles that adaptive execution must not narrow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of the shuffles that adaptive execution cannot, or must not, narrow.
+
+    If the session names none it follows the cores, as Spark's 200 suits neither one machine nor a
+    large cluster. A cluster gets no fewer, because its executors may not have started yet.
+    """
+    context, width = spark.sparkContext, int(spark.conf.get(_WIDTH))
+    if spark.conf.get(_WIDTH, None) is not None:
+        return width
+    return context.defaultParallelism if is_local(spark) else max(width, context.defaultParallelism)
+
+
+@contextmanager
+def fixed_shuffle_width(spark: SparkSession) -> Iterator[None]:
+    """Within the block, all shuffles are ``shuffle_partitions`` wide."""
+    if spark.conf.get(_WIDTH, None) is not None:
+        yield
+        return
+    spark.conf.set(_WIDTH, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_WIDTH)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job takes a stream and an output folder and returns its writers, not yet started, so that the
-caller chooses the trigger. Checkpoints lie in the output folder: starting a job again resumes it.
+Each job takes a stream and an output folder and returns its writers, not yet started, for
+``writers.run``. Checkpoints lie in the output folder: starting a job again resumes it.
 """

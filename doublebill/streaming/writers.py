@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from doublebill.plans.ingest import take_new_messages
 from doublebill.schemas import FEED
+from doublebill.session import fixed_shuffle_width
 from doublebill.sources.scratch import scratch_scope
 from doublebill.sources.store import Table, Update, updating
 from doublebill.streaming.feed import is_timely
@@ -60,14 +61,20 @@ def set_aside_untimely(feed: DataFrame, output: str) -> DataStreamWriter:
     )
 
 
-def drain(writers: Iterable[DataStreamWriter]) -> None:
-    """Run the writers side by side until they have caught up with their input, then stop."""
-    queries = []
+def run(spark: SparkSession, writers: Iterable[DataStreamWriter], every: str | None = None) -> None:
+    """Run the writers side by side until they have caught up, or at an interval until stopped.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        # A stream keeps, for its state, the shuffle width that it was first started with.
+        with fixed_shuffle_width(spark):
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -11,7 +11,7 @@ from doublebill.sources.store import Store
 from doublebill.sources.tables import table_path
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed, replay_feed
-from doublebill.streaming.writers import UNTIMELY, drain
+from doublebill.streaming.writers import UNTIMELY, run
 from tests.helpers import assert_matches_sql, at, rows, write_logs
 
 
@@ -30,10 +30,10 @@ def deliver_with_a_stop(spark, data_dir, folder, job):
     inbox, output = folder / "inbox", folder / "output"
     inbox.mkdir()
     pq.write_table(feed[:cut], inbox / "first.parquet")
-    drain(job(read_feed(spark, str(inbox)), str(output)))
+    run(spark, job(read_feed(spark, str(inbox)), str(output)))
     lose_last_acknowledgement(output)
     pq.write_table(pa.concat_tables([feed[cut:], feed[:cut]]), inbox / "second.parquet")
-    drain(job(read_feed(spark, str(inbox)), str(output)))
+    run(spark, job(read_feed(spark, str(inbox)), str(output)))
     return str(output)
 
 
@@ -82,7 +82,7 @@ def test_a_replay_follows_the_order_of_arrival(spark, tmp_path):
     batches = []
     stream = replay_feed(archive, f"{tmp_path}/feed", batches=4)
     writer = stream.writeStream.foreachBatch(lambda b, _: batches.append(rows(b.select("feed_id"))))
-    drain([writer.option("checkpointLocation", f"{tmp_path}/checkpoint")])
+    run(spark, [writer.option("checkpointLocation", f"{tmp_path}/checkpoint")])
     assert len(batches) == 4
     assert [n for batch in reversed(batches) for (n,) in batch] == list(range(80))
 
@@ -92,7 +92,7 @@ def test_arriving_logs_are_loaded_once_and_bad_lines_stop_nothing(spark, tmp_pat
     for name in ("first", "second"):
         # Made-up lines; the second of each file is deliberately malformed.
         logs = write_logs(tmp_path / "logs", **{name: "U::A::1::60\noops"})
-        drain(tables.ingest_lines(watch_logs(spark, logs), str(output)))
+        run(spark, tables.ingest_lines(watch_logs(spark, logs), str(output)))
         lose_last_acknowledgement(output)
     loaded = spark.read.parquet(f"{output}/ratings")
     times = loaded.selectExpr("file_name", "unix_seconds(rated_at)")
