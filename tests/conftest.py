@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # On small tables, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -64,9 +67,17 @@ def like_a_cluster(configured):
 
 
 def _tables(config, default):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / (config.getoption("--scale") or default)
 
 
+@pytest.fixture(scope="session")
+def sample_dir(pytestconfig):
+    """The sample tables as they are."""
+    return str(_tables(pytestconfig, "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig, tmp_path_factory):
     """The smallest tables, with odd rows added."""
