@@ -8,7 +8,7 @@ from doublebill.schemas import EDITS, TIMED_RATINGS, USER_MOVIE
 from doublebill.sources.scratch import materialize, scratch_scope
 from doublebill.sources.store import Table, updating
 
-CURRENT_RATINGS = Table("current_ratings", TIMED_RATINGS, key=USER_MOVIE)
+CURRENT_RATINGS = Table("current_ratings", TIMED_RATINGS, key=USER_MOVIE, bucket_by=["user_id"])
 APPLIED_EDITS = Table("applied_edits", EDITS)
 QUARANTINED_EDITS = Table("quarantined_edits", EDITS, key=["edit_id"])
 

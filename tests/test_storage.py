@@ -1,13 +1,15 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from doublebill.schemas import INT, TEXT, record
 from doublebill.sources import store as stores
 from doublebill.sources.scratch import materialize, scratch_folder, scratch_scope
-from doublebill.sources.store import Store, Table, updating
+from doublebill.sources.store import Store, Table, purge, updating
 from tests.helpers import rows
 
 KEYED = Table("keyed", record(key=TEXT, value=INT), key=["key"])
@@ -53,6 +55,41 @@ def test_a_stopped_update_is_never_seen_not_even_later(spark, tmp_path):
     assert rows(Store(spark, path).read(LOG)) == [("a", 1)]
 
 
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
+
+
+def buckets_of(files):
+    return {re.search(r"_bucket=\d+", str(file))[0] for file in files}
+
+
+def test_one_key_is_read_compacted_and_erased_in_its_bucket_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_LAYERS", 1)
+    path, one = str(tmp_path), table(spark, k7=-1)
+    with updating(spark, path) as update:
+        update.add(KEYED, table(spark, **{f"k{n}": n for n in range(1000)}))
+    before = data_files(tmp_path)
+    with updating(spark, path) as update:
+        update.add(KEYED, one)
+        touched = buckets_of(update.read(KEYED, matching=one.select("key")).inputFiles())
+        update.add(KEYED, one.limit(0), deleting=one, erasing=True)
+    purge(spark, path, [KEYED])
+    assert len(touched) == 1 < len(buckets_of(before))
+    assert buckets_of(data_files(tmp_path) ^ before) == touched
+    assert not any("k7" in pq.read_table(file)["key"].to_pylist() for file in data_files(tmp_path))
+    assert Store(spark, path).read(KEYED).count() == 999
+
+
+def test_a_table_without_a_key_is_never_rewritten(spark, tmp_path):
+    written, row = set(), materialize(table(spark, a=1))
+    for n in range(1, 41):
+        with updating(spark, str(tmp_path)) as update:
+            update.add(LOG, row)
+        written |= data_files(tmp_path)
+        assert len(written) == n
+    assert Store(spark, str(tmp_path)).read(LOG).count() == 40
+
+
 def test_a_half_written_manifest_leaves_the_previous_tables(spark, tmp_path):
     for value in (1, 2):
         with updating(spark, str(tmp_path)) as update:
