@@ -106,7 +106,7 @@ def stream_movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating volume and mean over days that slide by six hours."""
     store = scratch_folder(spark)
     run(spark, windows.track_activity(feed_stream(spark, data_dir), store))
-    return Store(spark, store).read(windows.ACTIVITY)
+    return windows.read_activity(spark, store)
 
 
 STREAM_MOVIE_ACTIVITY_SQL = f"""
@@ -121,7 +121,7 @@ def stream_pairs_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-ratings emitted whenever a user has rated two movies within an hour."""
     output = scratch_folder(spark)
     run(spark, windows.emit_close_pairs(feed_stream(spark, data_dir), output))
-    return spark.read.schema(windows.CLOSE_PAIRS).parquet(f"{output}/pairs")
+    return Store(spark, output).read(windows.CLOSE_PAIRS)
 
 
 STREAM_PAIRS_WITHIN_HOUR_SQL = f"""
@@ -175,7 +175,7 @@ def stream_also_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three similar, unseen movies in answer to each live rating."""
     store, ratings = scratch_folder(spark), read_table(spark, data_dir, "ratings")
     neighbours = publish(neighbour_table(ratings), f"{store}/neighbours")
-    seen = publish(rated_movies(ratings), f"{store}/seen")
+    seen = rated_movies(ratings)
     run(spark, tables.suggest_similar(feed_stream(spark, data_dir), store, neighbours, seen))
     return Store(spark, store).read(tables.SUGGESTIONS)
 

@@ -41,12 +41,3 @@ def is_timely() -> Column:
     """Whether a message has no nulls, and arrived from 0 to ``ALLOWED_DELAY`` after its rating."""
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
     return is_complete() & delay.isNotNull() & delay.between(0, micros(ALLOWED_DELAY))
-
-
-def watermarked(timely: DataFrame, disorder: timedelta, rated_at: str = "rated_at") -> DataFrame:
-    """Timely messages with a watermark on their rating time, which lets state expire.
-
-    It drops none of them, as long as no message is first delivered after one that was received
-    ``disorder`` or more later.
-    """
-    return timely.withWatermark(rated_at, f"{micros(ALLOWED_DELAY + disorder)} microseconds")

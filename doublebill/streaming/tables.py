@@ -18,7 +18,7 @@ from doublebill.operators.ratings import complete
 from doublebill.plans.maintenance import add_to_co_ratings
 from doublebill.schemas import DOUBLE, HISTORIES, INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
 from doublebill.sources.scratch import materialize
-from doublebill.sources.store import Store, Table, Update
+from doublebill.sources.store import Store, Table, Update, updating
 from doublebill.streaming.writers import append_to_table, on_new_messages
 
 LIVE_HISTORIES = Table(
@@ -28,6 +28,7 @@ LIVE_RATINGS = Table(
     "live_ratings",
     record(user_id=TEXT, movie_id=TEXT, feed_id=LONG, rating=INT, rated_at=TIME, n_messages=LONG),
     key=USER_MOVIE,
+    bucket_by=["user_id"],
 )
 _PRODUCTS = {"xy": (1, 2), "xx": (1, 1), "yy": (2, 2)}
 PAIR_SUMS = Table(
@@ -37,6 +38,7 @@ PAIR_SUMS = Table(
     ),
     key=PAIR,
 )
+SEEN = Table("seen", record(user_id=TEXT, movie_id=TEXT), key=USER_MOVIE, bucket_by=["user_id"])
 SUGGESTIONS = Table(
     "suggestions",
     record(feed_id=LONG, place=INT, user_id=TEXT, suggested_id=TEXT, similarity=DOUBLE),
@@ -129,15 +131,17 @@ def suggest_similar(
     """Append to ``SUGGESTIONS`` the best ``k`` neighbours of each message's movie.
 
     ``neighbours`` is a stored neighbour table; ``seen`` lists the ``user_id, movie_id`` to skip.
+    It is copied into the store first, so that a batch reads only the buckets of its own users.
     """
     offers = neighbours.select("movie_id", "neighbour_id", "place", "similarity")
     offers = offers.toDF("movie_id", "suggested_id", "rank", "similarity")
-    to_skip = seen.select("user_id", F.col("movie_id").alias("suggested_id"))
+    with updating(feed.sparkSession, store) as setup:
+        setup.replace(SEEN, seen.select(*USER_MOVIE))
 
     def suggest(update: Update, messages: DataFrame) -> None:
         offered = lookup(messages, offers, ["movie_id"])
-        theirs = lookup(to_skip, messages.select("user_id").distinct(), ["user_id"], "left_semi")
-        unseen = lookup(offered, theirs, to_skip.columns, "left_anti")
+        theirs = update.read(SEEN, messages.select("user_id")).toDF("user_id", "suggested_id")
+        unseen = lookup(offered, theirs, theirs.columns, "left_anti")
         best = top_k(unseen, ["feed_id"], ["rank"], k)
         update.add(SUGGESTIONS, best.select(*SUGGESTIONS.schema.names))
 

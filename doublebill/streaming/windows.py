@@ -1,46 +1,46 @@
 """Jobs in event time. They use timely messages only, and set the others aside.
 
-The ``disorder`` of the jobs with a watermark is how far the feed may stray from arrival order.
+None has a watermark: a timely message counts however far out of order it is delivered.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from doublebill.functions.times import micros, time_slot, utc_date
-from doublebill.operators.joins import lookup
+from doublebill.operators.joins import lookup, tiled_join
 from doublebill.operators.pairs import pair_up
 from doublebill.operators.ranking import top_k
-from doublebill.schemas import DOUBLE, INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
+from doublebill.schemas import INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
 from doublebill.sources.scratch import materialize
-from doublebill.sources.store import Table, Update
-from doublebill.streaming.feed import is_timely, watermarked
-from doublebill.streaming.writers import (
-    append_to_table,
-    on_new_messages,
-    set_aside_untimely,
-    update_store,
-)
-
-DISORDER = timedelta(days=1)
+from doublebill.sources.store import Store, Table, Update
+from doublebill.streaming.feed import is_timely
+from doublebill.streaming.writers import on_new_messages, set_aside_untimely
 
 ACTIVITY = Table(
     "activity",
-    record(movie_id=TEXT, window_start=TIME, n_ratings=LONG, n_users=LONG, mean_rating=DOUBLE),
+    record(movie_id=TEXT, window_start=TIME, n_ratings=LONG, n_users=LONG, rating_sum=LONG),
     key=["movie_id", "window_start"],
 )
-CLOSE_PAIRS = record(
-    feed_id_1=LONG,
-    feed_id_2=LONG,
-    user_id=TEXT,
-    movie_id_1=TEXT,
-    movie_id_2=TEXT,
-    rating_1=INT,
-    rating_2=INT,
+WINDOW_RATERS = Table("window_raters", record(movie_id=TEXT, window_start=TIME, user_id=TEXT))
+TIMELY_RATINGS = Table(
+    "timely_ratings", record(user_id=TEXT, rated_at=TIME, movie_id=TEXT, feed_id=LONG, rating=INT)
+)
+CLOSE_PAIRS = Table(
+    "close_pairs",
+    record(
+        feed_id_1=LONG,
+        feed_id_2=LONG,
+        user_id=TEXT,
+        movie_id_1=TEXT,
+        movie_id_2=TEXT,
+        rating_1=INT,
+        rating_2=INT,
+    ),
 )
 SESSION_RATINGS = Table("session_ratings", record(user_id=TEXT, movie_id=TEXT, rated_at=TIME))
 SESSIONS = Table(
@@ -49,6 +49,7 @@ SESSIONS = Table(
         user_id=TEXT, started_at=TIME, ended_at=TIME, n_ratings=LONG, n_movies=LONG, n_pairs=LONG
     ),
     key=["user_id", "started_at"],
+    bucket_by=["user_id"],
 )
 DAILY_MOVIES = Table("daily_movies", record(rated_on=DateType(), user_id=TEXT, movie_id=TEXT))
 DAILY_PAIRS = Table(
@@ -64,72 +65,73 @@ DAILY_CHARTS = Table(
 
 
 def track_activity(
-    feed: DataFrame,
-    store: str,
-    length: str = "24 hours",
-    slide: str = "6 hours",
-    disorder: timedelta = DISORDER,
+    feed: DataFrame, store: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> list[DataStreamWriter]:
-    """Keep ``ACTIVITY``: each movie's ratings, distinct users and mean per sliding window.
+    """Keep ``ACTIVITY``, which ``read_activity`` reads: each movie's sums per sliding window.
 
-    A window's state is three numbers however popular the movie is. Users are counted by their first
+    A window is three numbers however popular the movie is. Users are counted by their first
     appearance in it, which is remembered per user and so is spread over all tasks.
     """
-    messages = watermarked(feed.where(is_timely()), disorder)
-    window = F.window("rated_at", length, slide)
-    ratings = messages.dropDuplicates(["feed_id", "rated_at"]).select("movie_id", window, "rating")
-    arrivals = messages.select("movie_id", window, "user_id").distinct()
-    activity = (
-        ratings.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("movie_id", "window")
-        .agg(
-            F.count("rating").alias("n_ratings"),
-            F.count("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+    upsert = partial(_upsert_activity, length=length, slide=slide)
+    return [on_new_messages(feed.where(is_timely()), store, upsert), set_aside_untimely(feed, store)]
+
+
+def _upsert_activity(update: Update, messages: DataFrame, length: str, slide: str) -> None:
+    rated = messages.select("*", F.window("rated_at", length, slide))
+    rated, names = rated.withColumn("window_start", F.col("window.start")), WINDOW_RATERS.schema.names
+    known = _around(update.read(WINDOW_RATERS), rated, "window_start", timedelta(0))
+    arrivals = rated.select(*names).distinct().join(known, names, "left_anti")
+    gains = rated.selectExpr(*ACTIVITY.key, "1L n_ratings", "0L n_users", "rating rating_sum").union(
+        update.add(WINDOW_RATERS, arrivals).selectExpr(*ACTIVITY.key, "0", "1", "0")
     )
-    return [
-        update_store(activity, store, lambda update, batch: update.add(ACTIVITY, batch)),
-        set_aside_untimely(feed, store),
-    ]
+    sums = {name: F.sum(name).alias(name) for name in ("n_ratings", "n_users", "rating_sum")}
+    update.merge(ACTIVITY, gains.groupBy(*ACTIVITY.key).agg(*sums.values()), **sums)
+
+
+def _around(stored: DataFrame, batch: DataFrame, time: str, reach: timedelta) -> DataFrame:
+    """The ``stored`` rows within ``reach`` of the batch's times; the scan skips all other files."""
+    times, margin = F.unix_micros(time), micros(reach)
+    ends = batch.agg(F.min(times) - margin, F.max(times) + margin).first()
+    return stored.where(F.col(time).between(*(F.timestamp_micros(F.lit(n or 0)) for n in ends)))
+
+
+def read_activity(spark: SparkSession, store: str) -> DataFrame:
+    """``movie_id, window_start, n_ratings, n_users, mean_rating``."""
+    sums = Store(spark, store).read(ACTIVITY)
+    return sums.withColumn("mean_rating", F.expr("rating_sum / n_ratings")).drop("rating_sum")
 
 
 def emit_close_pairs(
-    feed: DataFrame,
-    output: str,
-    span: timedelta = timedelta(hours=1),
-    lanes: int = 2,
-    disorder: timedelta = DISORDER,
+    feed: DataFrame, store: str, span: timedelta = timedelta(hours=1)
 ) -> list[DataStreamWriter]:
-    """Append to ``pairs`` in ``output`` every two messages of a user at most ``span`` apart.
+    """Append to ``CLOSE_PAIRS`` every two messages of a user at most ``span`` apart.
 
-    The stream is joined with itself by user and time slot, so a busy account is spread over tasks
-    by time. Each slot is further split into ``lanes``, at the price of that many copies of state.
+    New messages meet old and new ones by user and time slot, in tiles, so the busier an account's
+    hour is, the more tasks share it.
     """
-
-    def side(n: int) -> DataFrame:
-        # Named apart first: after Spark resolves a plain self-join, one side's state never expires.
-        names = {name: f"{name}_{n}" for name in feed.columns if name != "user_id"}
-        messages = feed.where(is_timely()).withColumnsRenamed(names)
-        unique = watermarked(messages, disorder, f"rated_at_{n}")
-        return unique.dropDuplicates([f"feed_id_{n}", f"rated_at_{n}"])
-
-    own_lane = F.pmod(F.hash("feed_id_1"), lanes)
-    firsts = side(1).withColumns({"slot": time_slot("rated_at_1", span), "lane": own_lane})
-    slot = time_slot("rated_at_2", span)
-    seconds = side(2).withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-    seconds = seconds.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-
-    key = ["user_id", "slot", "lane"]
-    reach = F.lit(span)
-    close = F.col("rated_at_2").between(F.col("rated_at_1") - reach, F.col("rated_at_1") + reach)
-    pairs = firsts.join(seconds, key).where(close).where("movie_id_1 < movie_id_2")
-    return [
-        append_to_table(pairs.select(*CLOSE_PAIRS.names), output, "pairs"),
-        set_aside_untimely(feed, output),
-    ]
+    append = partial(_append_close_pairs, span=span)
+    return [on_new_messages(feed.where(is_timely()), store, append), set_aside_untimely(feed, store)]
+
+
+def _append_close_pairs(update: Update, messages: DataFrame, span: timedelta) -> None:
+    earlier = _around(update.read(TIMELY_RATINGS), messages, "rated_at", span)
+    earlier = lookup(earlier, messages.select("user_id").distinct(), ["user_id"], "left_semi")
+    new = update.add(TIMELY_RATINGS, messages.select(*TIMELY_RATINGS.schema.names))
+
+    slot, vote = time_slot("rated_at", span), F.struct("movie_id", "feed_id", "rating", "rated_at")
+    nearby = F.explode(F.array(slot - 1, slot, slot + 1))
+    ours = new.select("user_id", nearby.alias("slot"), vote.alias("ours"))
+    theirs = new.selectExpr("*", "true is_new").unionByName(earlier.selectExpr("*", "false is_new"))
+    theirs = materialize(theirs.select("user_id", slot.alias("slot"), vote.alias("theirs"), "is_new"))
+
+    apart = F.abs(F.unix_micros("ours.rated_at") - F.unix_micros("theirs.rated_at"))
+    # Two new messages meet twice, once from each side.
+    met = tiled_join(ours, theirs, ["user_id", "slot"]).where(apart <= micros(span))
+    met = met.where("if(is_new, ours.movie_id < theirs.movie_id, ours.movie_id != theirs.movie_id)")
+    sides = {1: F.least("ours", "theirs"), 2: F.greatest("ours", "theirs")}
+    fields = "feed_id", "movie_id", "rating"
+    pairs = met.withColumns({f"{name}_{n}": sides[n][name] for n in sides for name in fields})
+    update.add(CLOSE_PAIRS, pairs.select(*CLOSE_PAIRS.schema.names))
 
 
 def track_sessions(

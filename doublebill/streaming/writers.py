@@ -31,16 +31,8 @@ def update_store(rows: DataFrame, store: str, apply: BatchJob) -> DataStreamWrit
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Spark turns adaptive execution off for a stateful stream, and so for its batch jobs too.
-        adaptive = "spark.sql.adaptive.enabled"
-        stream_setting = spark.conf.get(adaptive)
-        spark.conf.set(adaptive, rows.sparkSession.conf.get(adaptive))
-        try:
-            with scratch_scope(spark), updating(spark, store) as update:
-                apply(update, batch)
-        finally:
-            spark.conf.set(adaptive, stream_setting)
+        with scratch_scope(batch.sparkSession), updating(batch.sparkSession, store) as update:
+            apply(update, batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
     return writer.option("checkpointLocation", f"{store}/_checkpoints/store")

@@ -1,18 +1,28 @@
 """Streams that are stopped and resumed give the tables of an uninterrupted run."""
 
+from functools import partial
+
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from doublebill.functions.rendering import history_text
+from doublebill.models.neighbours import neighbour_table
+from doublebill.operators.lists import describe_lists
+from doublebill.operators.ratings import rated_movies
+from doublebill.plans.maintenance import CO_RATINGS
 from doublebill.queries import streams
+from doublebill.queries.shared_sql import HISTORY_TEXT, MESSAGES
 from doublebill.schemas import FEED
 from doublebill.sources.logs import watch_logs
+from doublebill.sources.scratch import materialize
 from doublebill.sources.store import Store
-from doublebill.sources.tables import table_path
+from doublebill.sources.tables import read_table, table_path
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed, replay_feed
 from doublebill.streaming.writers import UNTIMELY, run
-from tests.helpers import assert_matches_sql, at, rows, write_logs
+from tests.helpers import assert_matches_sql, at, rows, side_by_side, write_logs
 
 
 def lose_last_acknowledgement(output):
@@ -37,44 +47,74 @@ def deliver_with_a_stop(spark, data_dir, folder, job):
     return str(output)
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "sql"),
-    [
-        (tables.keep_current_ratings, tables.LIVE_RATINGS, streams.STREAM_CURRENT_RATINGS_SQL),
-        (windows.track_activity, windows.ACTIVITY, streams.STREAM_MOVIE_ACTIVITY_SQL),
-        (windows.track_sessions, windows.SESSIONS, streams.STREAM_RATING_SESSIONS_SQL),
-        (windows.chart_daily_pairs, windows.DAILY_CHARTS, streams.STREAM_TRENDING_PAIRS_SQL),
-    ],
-    ids=["current ratings", "activity", "sessions", "charts"],
-)
-def test_a_resumed_stream_neither_loses_nor_doubles(
-    spark, data_dir, duck, tmp_path, job, table, sql
-):
-    output = deliver_with_a_stop(spark, data_dir, tmp_path, job)
-    assert_matches_sql(Store(spark, output).read(table), duck, sql)
-
-
-def test_resumed_close_pairs_and_their_side_output(spark, data_dir, duck, tmp_path):
-    output = deliver_with_a_stop(spark, data_dir, tmp_path, windows.emit_close_pairs)
-    pairs = spark.read.parquet(f"{output}/pairs")
-    assert_matches_sql(pairs, duck, streams.STREAM_PAIRS_WITHIN_HOUR_SQL)
-    untimely = """
-        SELECT * FROM rating_feed EXCEPT SELECT * FROM rating_feed
-        WHERE COLUMNS(*) IS NOT NULL AND epoch_us(received_at) - epoch_us(rated_at)
-              BETWEEN 0 AND 86400 * 1e6"""
-    assert assert_matches_sql(Store(spark, f"{output}/side").read(UNTIMELY), duck, untimely) > 0
+def reading(table):
+    return lambda spark, store: Store(spark, store).read(table)
+
+
+def read_lists(spark, store):
+    return describe_lists(Store(spark, store).read(CO_RATINGS))
+
+
+def read_histories(spark, store):
+    return Store(spark, store).read(tables.LIVE_HISTORIES).select("user_id", history_text().alias("t"))
+
+
+HISTORIES_SQL = f"WITH {MESSAGES} SELECT user_id, {HISTORY_TEXT} AS t FROM messages GROUP BY 1"
+UNTIMELY_SQL = """
+SELECT * FROM rating_feed EXCEPT SELECT * FROM rating_feed
+WHERE COLUMNS(*) IS NOT NULL AND epoch_us(received_at) - epoch_us(rated_at) BETWEEN 0 AND 86400 * 1e6
+"""
+IN_EVENT_TIME = {
+    windows.track_activity: (windows.read_activity, streams.STREAM_MOVIE_ACTIVITY_SQL),
+    windows.emit_close_pairs: (reading(windows.CLOSE_PAIRS), streams.STREAM_PAIRS_WITHIN_HOUR_SQL),
+    windows.track_sessions: (reading(windows.SESSIONS), streams.STREAM_RATING_SESSIONS_SQL),
+    windows.chart_daily_pairs: (reading(windows.DAILY_CHARTS), streams.STREAM_TRENDING_PAIRS_SQL),
+}
+JOBS = {
+    **IN_EVENT_TIME,
+    tables.keep_histories: (read_histories, HISTORIES_SQL),
+    tables.keep_co_ratings: (read_lists, streams.STREAM_CO_RATINGS_SQL),
+    tables.keep_current_ratings: (reading(tables.LIVE_RATINGS), streams.STREAM_CURRENT_RATINGS_SQL),
+    tables.keep_pair_sums: (tables.read_similarities, streams.STREAM_PAIR_SIMILARITY_SQL),
+    tables.suggest_similar: (reading(tables.SUGGESTIONS), streams.STREAM_ALSO_RATED_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, data_dir, tmp_path_factory):
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in JOBS}
+
+    def deliver(job):
+        folder, ratings = folders[job], read_table(spark, data_dir, "ratings")
+        if job is tables.suggest_similar:
+            neighbours = materialize(neighbour_table(ratings))
+            job = partial(job, neighbours=neighbours, seen=rated_movies(ratings))
+        return deliver_with_a_stop(spark, data_dir, folder, job)
+
+    return side_by_side(deliver, JOBS)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_resumed_stream_neither_loses_nor_doubles(spark, duck, resumed, job):
+    read, sql = JOBS[job]
+    assert assert_matches_sql(read(spark, resumed[job].result()), duck, sql) > 0
+
+
+@pytest.mark.parametrize("job", IN_EVENT_TIME)
+def test_untimely_messages_are_set_aside_once(spark, duck, resumed, job):
+    side = Store(spark, f"{resumed[job].result()}/side").read(UNTIMELY)
+    assert assert_matches_sql(side, duck, UNTIMELY_SQL) > 0
 
 
 @pytest.mark.parametrize("job", [windows.track_activity, windows.emit_close_pairs])
-def test_state_expires_as_time_moves_on(spark, tmp_path, job):
-    old = [(n, "u", f"m{n}", 5, at(), at()) for n in range(40)]
-    feed = spark.createDataFrame([*old, (99, "u", "m", 5, at(days=30), at(days=30))], FEED)
-    feed.write.parquet(f"{tmp_path}/inbox")
-    writer = job(read_feed(spark, f"{tmp_path}/inbox"), f"{tmp_path}/output")[0]
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    held = [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
-    assert held and max(held) < 10
+def test_a_timely_message_counts_when_delivered_a_week_out_of_order(spark, tmp_path, job):
+    for n, day in enumerate((0, 7, 0)):
+        message = spark.createDataFrame([(n, "u", f"m{n}", 5, at(days=day), at(days=day))], FEED)
+        message.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    run(spark, job(read_feed(spark, f"{tmp_path}/inbox", files_per_batch=1), f"{tmp_path}/output"))
+    duck, (read, sql) = duckdb.connect(), JOBS[job]
+    duck.read_parquet(f"{tmp_path}/inbox/*.parquet").create_view("rating_feed")
+    assert assert_matches_sql(read(spark, f"{tmp_path}/output"), duck, sql) > 0
 
 
 def test_a_replay_follows_the_order_of_arrival(spark, tmp_path):
