@@ -41,7 +41,7 @@ def _validate(spark: SparkSession, logs: str) -> None:
     """Show the logs that have malformed lines; the exit status is 1 if there are any."""
     refused = materialize(summarize_faults(read_numbered_logs(spark, logs)).where("NOT accepted"))
     if n_refused := refused.count():
-        refused.orderBy("file_name").show(report.FILES_NAMED_IN_LOG, truncate=False)
+        refused.orderBy("file_name").show(n_refused, truncate=False)
         raise SystemExit(f"Logs with malformed lines: {n_refused}")
 
 
@@ -99,6 +99,7 @@ COMMANDS = {
     "report": report.run_report,
     "histories": report.build_histories,
     "report-from-histories": report.report_from_histories,
+    "import-report": report.import_report,
     "export-histories": report.export_histories,
     "validate": _validate,
     "compare": _compare,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.joins import lookup
-from doublebill.session import allow_sorted_aggregation
 from doublebill.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,7 +22,6 @@ def collect_sorted(
     Lists do not shrink when partly aggregated, so the plain rows are shuffled, unless the caller
     has partitioned them by ``keys`` already.
     """
-    allow_sorted_aggregation(rows.sparkSession)
     placed = rows.repartition(*keys) if shuffle else rows
     groups = placed.sortWithinPartitions(*keys).groupBy(*keys)
     return groups.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))

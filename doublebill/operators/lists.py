@@ -4,6 +4,8 @@ A whole list must fit in one row. For pairs too popular for that, ``paged_co_rat
 ``pair_ratings`` hold the same entries in rows of bounded size.
 """
 
+import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,9 @@ from doublebill.sources.text import MAX_ORDERED_PARTS
 
 # A list of this many entries takes a few megabytes.
 SHORT_LIST = 100_000
+_SAMPLED_PER_PART, _MOST_SAMPLED = 300, 1_000_000
+
+PairSampler = Callable[[int], DataFrame]
 
 
 def _report_order() -> list[Column]:
@@ -61,14 +66,35 @@ def format_pairs(lists: DataFrame) -> DataFrame:
     return lists.select(report_line().alias("report_line"))
 
 
-def report_lines(pairs: DataFrame) -> DataFrame:
-    """Collect, order and format pair rows, with one range shuffle serving both of the first two."""
-    parts = min(shuffle_partitions(pairs.sparkSession), MAX_ORDERED_PARTS)
-    ranged = pairs.repartitionByRange(parts, *_report_order())
-    lists = collect_sorted(ranged, PAIR, RATER.names, "raters", shuffle=False)
+def report_lines(pairs: DataFrame, sampler: PairSampler | None = None) -> DataFrame:
+    """Collect, order and format pair rows, with one range shuffle serving both of the first two.
+
+    To choose the ranges, Spark would form all pairs an extra time. A ``sampler``, which gives about
+    as many random pairs as it is asked for, saves that.
+    """
+    parts, keys = min(shuffle_partitions(pairs.sparkSession), MAX_ORDERED_PARTS), PAIR
+    if sampler is None:
+        ranged = pairs.repartitionByRange(parts, *_report_order())
+    else:
+        sample = sampler(min(_SAMPLED_PER_PART * parts, _MOST_SAMPLED))
+        ranged, keys = _with_part(pairs, sample, parts).repartitionById(parts, "part"), [*PAIR, "part"]
+    lists = collect_sorted(ranged, keys, RATER.names, "raters", shuffle=False)
     return format_pairs(lists.sortWithinPartitions(*_report_order()))
 
 
+def _with_part(pairs: DataFrame, sample: DataFrame, parts: int) -> DataFrame:
+    """Add the ``part`` of the report, by binary search among evenly spaced pairs of the sample."""
+    drawn = sample.toArrow().sort_by([(name, "descending") for name in PAIR])
+    cuts = [drawn.slice(len(drawn) * n // parts, 1).to_pylist() for n in range(1, parts)]
+    listed = F.lit(json.dumps([pair for cut in cuts for pair in cut]))
+    bounds = F.from_json(listed, "array<struct<movie_id_1: string, movie_id_2: string>>")
+    pairs, part = pairs.withColumn("part", F.lit(0)), F.col("part")
+    for step in (1 << bit for bit in reversed(range((parts - 1).bit_length()))):
+        beyond = F.struct(*PAIR) <= F.get(bounds, part + step - 1)
+        pairs = pairs.withColumn("part", part + F.when(beyond, step).otherwise(0))
+    return pairs
+
+
 def co_ratings_of(ratings: DataFrame, movie_id: str | Column) -> DataFrame:
     """``movie_id, partner_id, raters`` for one movie, whose rating is always ``rating_1``.
 
@@ -148,15 +174,20 @@ def revise_lists(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     entries = list_entries(lists).withColumn("is_new", F.lit(False))
     entries = entries.unionByName(pairs.withColumn("is_new", F.lit(True))).repartition(*PAIR)
     user_has_new = F.max(is_new).over(Window.partitionBy(*PAIR, "user_id"))
+    stays, entry = F.col("stays"), F.struct(*RATER.names)
 
     def listed(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*RATER.names))))
+        return F.sort_array(F.collect_list(F.when(condition, entry)))
 
+    # Only the entries that come and go are compared, not the whole list before and after.
     return (
         entries.withColumn("stays", is_new == user_has_new)
         .groupBy(*PAIR)
-        .agg(listed(F.col("stays")).alias("raters"), listed(~is_new).alias("before"))
-        .where("raters != before")
-        .withColumn("status", F.when(F.size("before") == 0, "new").otherwise("changed"))
-        .drop("before")
+        .agg(
+            listed(stays).alias("raters"),
+            (listed(is_new) != listed(~stays)).alias("differs"),
+            F.when(F.min(is_new), "new").otherwise("changed").alias("status"),
+        )
+        .where("differs")
+        .drop("differs")
     )

@@ -4,19 +4,20 @@ The pairing rule: for movies ``m1 < m2`` of one user, compared as UTF-8 bytes, t
 ``m1`` pairs once with every rating of ``m2``. Without repeats, n ratings give n(n-1)/2 pair rows.
 That output is the product and cannot be avoided, but it is made in tiles of bounded size that are
 spread over the cluster. A tile of an ordinary history is two slices of its sorted list. A very long
-history is never collected, and gets its tiles from a join.
+history gets its tiles from a join, and is never collected unless it is stored as a list already.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doublebill.functions.arithmetic import uniform_hash
 from doublebill.operators.grouping import collect_sorted, large_groups, split_off
 from doublebill.operators.histories import leading_entries, sort_histories
 from doublebill.operators.joins import TILE_SIDE, lookup, tiled_join
 from doublebill.operators.ratings import complete, require_complete
-from doublebill.schemas import PAIR, RATER, RATINGS, USER_MOVIE
+from doublebill.schemas import HISTORIES, PAIR, RATER, RATINGS, USER_MOVIE, require_columns
 from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 
@@ -25,6 +26,8 @@ LONG_HISTORY = 10_000
 # The most groups in which the pairs of all the others are looked up; see ``min_groups`` below.
 MOST_LOOKED_INTO = 8
 
+Cutter = Callable[[DataFrame, Sequence[str], int], DataFrame]
+
 
 def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> DataFrame:
     """Apply the pairing rule: ``movie_id_1, movie_id_2, user_id, rating_1, rating_2``.
@@ -42,8 +45,28 @@ def pair_ratings(ratings: DataFrame, involving: DataFrame | None = None) -> Data
 
 def pair_histories(histories: DataFrame) -> DataFrame:
     """The same rows as ``pair_ratings``, from histories, whose unusable entries are skipped."""
-    lists = sort_histories(histories).select("user_id", F.col("history").alias("entries"))
-    return _pair_lists(lists, ["user_id"], keep_repeats=True).select(*PAIR, *RATER.names)
+
+    def pair(which: Column, cut: Cutter) -> DataFrame:
+        lists = sort_histories(histories.where(which)).withColumnRenamed("history", "entries")
+        return _pair_lists(lists, ["user_id"], keep_repeats=True, cut=cut).select(*PAIR, *RATER.names)
+
+    require_columns(histories, HISTORIES)
+    is_long = F.size("history") > LONG_HISTORY
+    pairs = pair(~is_long, _slice_tiles)
+    return pairs if histories.where(is_long).isEmpty() else pairs.union(pair(is_long, _join_tiles))
+
+
+def sample_pairs(histories: DataFrame, size: int) -> DataFrame:
+    """The movies of about ``size`` random rows of ``pair_histories``, without forming the others."""
+    length = F.size("history")
+    weight = F.greatest(length * (length - 1.0), F.lit(0.0))
+    rate = F.try_divide(F.lit(size), histories.agg(F.sum(weight)).scalar())
+    n_draws = F.floor(weight * rate + uniform_hash("user_id"))
+    drawn = histories.withColumn("n_draws", n_draws).where("n_draws > 0")
+    drawn = drawn.withColumn("draw", F.explode(F.sequence(F.lit(1), "n_draws")))
+    places = (F.pmod(F.hash("user_id", "draw", F.lit(side)), length) for side in (1, 2))
+    movies = [F.get("history", place)["movie_id"] for place in places]
+    return drawn.select(F.least(*movies), F.greatest(*movies)).toDF(*PAIR).dropna()
 
 
 def pair_highest(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
@@ -114,31 +137,57 @@ def _as_side(entries: DataFrame, within: Sequence[str], side: int) -> DataFrame:
     return entries.toDF(*(name if name in within else f"{name}_{side}" for name in entries.columns))
 
 
-def _pair_lists(
-    lists: DataFrame, within: Sequence[str], keep_repeats: bool, touching: str | None = None
-) -> DataFrame:
-    """Pair the ``entries`` of each row: sorted structs whose first field is the item."""
-    fields = lists.schema["entries"].dataType.elementType.names
-    item, entries = fields[0], F.col("entries")
-    once_each = F.concat("_firsts", F.slice(entries, -1, 1))
+def _starts(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last, F.lit(TILE_SIDE)))
 
-    def starts(first: Column, side: str) -> Column:
-        length = F.size(side)
-        return F.explode(F.when(first <= length, F.sequence(first, length, F.lit(TILE_SIDE))))
 
+def _slice_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFrame:
+    """Cut all tiles of a list where it lies."""
     tile = [*within, "_start_1", "_start_2"]
-    tiles = (
-        lists.withColumn("_firsts", leading_entries(entries, item))
-        .withColumn("_seconds", entries if keep_repeats else once_each)
-        .withColumn("_start_1", starts(F.lit(1), "_firsts"))
-        .withColumn("_start_2", starts(F.col("_start_1"), "_seconds"))
+    return (
+        lists.withColumn("_start_1", F.explode(_starts(F.lit(1), F.size("_firsts"))))
+        .withColumn("_start_2", F.explode(_starts(F.col("_start_1"), F.size("_seconds"))))
         .select(
             *tile,
             F.slice("_firsts", F.col("_start_1"), TILE_SIDE).alias("_firsts"),
             F.slice("_seconds", F.col("_start_2"), TILE_SIDE).alias("_seconds"),
         )
-        .repartition(shuffle_partitions(lists.sparkSession), *tile)
+        .repartition(width, *tile)
     )
+
+
+def _join_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFrame:
+    """The same tiles. A list's task only cuts it into blocks; all tasks copy those into tiles."""
+    tile = [*within, "_start_1", "_start_2"]
+
+    def dealt(side: str, own: str, other: str, others: Column) -> DataFrame:
+        def block(start: Column) -> Column:
+            return F.struct(start.alias(own), F.slice(side, start, TILE_SIDE).alias(side))
+
+        blocks = F.inline(F.transform(_starts(F.lit(1), F.size(side)), block))
+        spread = lists.select(*within, F.size("_seconds").alias("_length"), blocks)
+        copied = spread.repartition(width, *within, own).withColumn(other, F.explode(others))
+        return copied.drop("_length").repartition(width, *tile)
+
+    firsts = dealt("_firsts", "_start_1", "_start_2", _starts(F.col("_start_1"), F.col("_length")))
+    seconds = dealt("_seconds", "_start_2", "_start_1", _starts(F.lit(1), F.col("_start_2")))
+    return firsts.join(seconds.hint("merge"), tile)
+
+
+def _pair_lists(
+    lists: DataFrame,
+    within: Sequence[str],
+    keep_repeats: bool,
+    touching: str | None = None,
+    cut: Cutter = _slice_tiles,
+) -> DataFrame:
+    """Pair the ``entries`` of each row: sorted structs whose first field is the item."""
+    fields = lists.schema["entries"].dataType.elementType.names
+    item, entries = fields[0], F.col("entries")
+    once_each = F.concat("_firsts", F.slice(entries, -1, 1))
+    sides = lists.withColumn("_firsts", leading_entries(entries, item))
+    sides = sides.withColumn("_seconds", entries if keep_repeats else once_each)
+    tiles = cut(sides, within, shuffle_partitions(lists.sparkSession))
     partners = F.col("_seconds")
     if touching:
         tiles = tiles.withColumn("_touched", F.filter(partners, lambda entry: entry[touching]))

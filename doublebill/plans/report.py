@@ -2,19 +2,21 @@
 
 import logging
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill.functions.evaluation import once
+from doublebill.functions.parsing import co_rating_list
 from doublebill.operators.histories import format_histories, user_histories
 from doublebill.operators.joins import lookup
 from doublebill.operators.lines import malformed_lines, parse_ratings, well_formed_ratings
 from doublebill.operators.lists import report_lines
-from doublebill.operators.pairs import pair_histories
+from doublebill.operators.pairs import pair_histories, sample_pairs
 from doublebill.sources.logs import read_logs
 from doublebill.sources.paths import require_apart
-from doublebill.sources.scratch import materialize, scratch_folder
+from doublebill.sources.scratch import materialize
 from doublebill.sources.tables import load_histories, publish, save_histories
 from doublebill.sources.text import read_lines, write_lines
 
@@ -32,16 +34,18 @@ class OnMalformed(StrEnum):
 
 
 def accepted_lines(lines: DataFrame, malformed: DataFrame) -> DataFrame:
-    """The lines of the files that have none in ``malformed``. The other files are logged."""
+    """The lines of the files that have none in ``malformed``."""
     refused = materialize(malformed.select("file_name").distinct())
-    names = [row.file_name for row in refused.orderBy("file_name").take(FILES_NAMED_IN_LOG + 1)]
-    if len(names) > FILES_NAMED_IN_LOG:
-        names[-1] = "and more: see the quarantine"
-    if names:
-        log.warning("Refused for malformed lines: %s", ", ".join(names))
     return lookup(lines, refused, ["file_name"], "left_anti")
 
 
+def _log_refused(malformed: DataFrame, quarantine: str) -> None:
+    first = malformed.select("file_name").distinct().orderBy("file_name").take(FILES_NAMED_IN_LOG)
+    if first:
+        names = ", ".join(row.file_name for row in first)
+        log.warning("Refused for malformed lines: %s. The whole list is in %s", names, quarantine)
+
+
 def build_histories(
     spark: SparkSession,
     logs: str,
@@ -51,10 +55,11 @@ def build_histories(
 ) -> DataFrame:
     """First stage: store one history per user of ``logs``, in place of an earlier ``store``.
 
-    Returns the malformed lines with their file names, which are kept at ``quarantine`` if given.
+    Returns the malformed lines with their file names. All of them are kept at ``quarantine``, by
+    default ``<store>_quarantine``.
     """
     on_malformed = OnMalformed(on_malformed)
-    quarantine = quarantine or f"{scratch_folder(spark)}/quarantine"
+    quarantine = quarantine or f"{store.rstrip('/')}_quarantine"
     require_apart(spark, logs, store, quarantine)
     require_apart(spark, quarantine, store)
     lines = read_logs(spark, logs)
@@ -62,6 +67,7 @@ def build_histories(
     if on_malformed is OnMalformed.SKIP_LINE:
         ratings = well_formed_ratings(lines)
     elif on_malformed is OnMalformed.REFUSE_FILE:
+        _log_refused(malformed, quarantine)
         ratings = parse_ratings(accepted_lines(lines, malformed))
     else:
         ratings = parse_ratings(lines)
@@ -82,7 +88,9 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def report_from_histories(spark: SparkSession, store: str, output: str) -> None:
     """Second stage: write the report of the histories in ``store``, replacing ``output``."""
     require_apart(spark, store, output)
-    write_report(pair_histories(load_histories(spark, store)), output, "overwrite")
+    histories = load_histories(spark, store)
+    lines = report_lines(pair_histories(histories), partial(sample_pairs, histories))
+    write_lines(lines, output, "overwrite")
 
 
 def run_report(
@@ -97,6 +105,24 @@ def run_report(
     report_from_histories(spark, f"{output}/histories", f"{output}/report")
 
 
+def import_report(spark: SparkSession, report: str, output: str) -> DataFrame:
+    """Load a written report as a typed table of co-rating lists, and return that table.
+
+    Replaces ``co_ratings`` and ``quarantine`` in ``output``. The report escapes nothing, so a line
+    whose ids hold its punctuation may be ambiguous; it is quarantined whole, like a malformed one.
+    """
+    require_apart(spark, report, output)
+    text = spark.read.text(report, lineSep="\n").toDF("report_line")
+    lines = text.withColumn("parsed", once(co_rating_list(F.col("report_line"))))
+    loads = F.coalesce(F.forall("parsed.raters", _has_both_ratings), F.lit(False))
+    publish(lines.where(~loads).drop("parsed"), f"{output}/quarantine")
+    return publish(lines.where(loads).select("parsed.*"), f"{output}/co_ratings")
+
+
+def _has_both_ratings(rater: Column) -> Column:
+    return rater.rating_1.isNotNull() & rater.rating_2.isNotNull()
+
+
 def compare_reports(spark: SparkSession, old: str, new: str) -> DataFrame:
     """``pair, status, n_before, n_after`` for the pairs on which two written reports differ.
 

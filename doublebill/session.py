@@ -10,6 +10,8 @@ _WIDTH = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Halves the time to build lists: Spark would otherwise sort their sorted rows twice more.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -21,17 +23,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("doublebill").config(map=merged).getOrCreate()
 
 
-def allow_sorted_aggregation(spark: SparkSession) -> None:
-    """Let Spark aggregate sorted rows in one pass, unless the session explicitly forbids it.
-
-    Results do not change, but building lists takes half the time: by default Spark would sort the
-    rows twice more and serialize every list in between.
-    """
-    setting = "spark.sql.execution.replaceHashWithSortAgg"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of the shuffles that adaptive execution cannot, or must not, narrow.
 

@@ -28,8 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Replace the ``_metadata`` of a text scan by ``line_no``, counted from 1 in each group.
 
-    The lines are neither shuffled nor sorted: only one count per file split is. The scan is stored
-    first, because a second scan may be split differently once the cluster has changed in size.
+    The files are read twice, first to count the lines of each split. No line is copied or sorted.
     """
     split = ["_file", "_start"]
     places = {
@@ -37,9 +36,15 @@ def number_lines(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         "_start": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    lines = materialize(scan.withColumns(places).drop("_metadata"))
+    lines = _with_fixed_splits(scan.withColumns(places).drop("_metadata"))
     sizes = lines.groupBy(*within, *split).agg(F.count("*").alias("n"), F.max("_row").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy(*within).orderBy(*split))
     shifts = materialize(sizes.select(*split, (lines_so_far - F.col("last")).alias("_shift")))
     numbered = lines.join(shifts, split).withColumn("line_no", F.col("_row") + F.col("_shift"))
     return numbered.drop(*places, "_shift")
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan ``scan`` once. Planned again, it may be split otherwise if the cluster has changed."""
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
