@@ -11,6 +11,7 @@ from doublebill.sources.paths import require_replaceable
 # The tables of a data folder, each stored as <name>.parquet, and the columns that are read.
 INPUT_TABLES = {
     "ratings": schemas.TIMED_RATINGS,
+    "open_ratings": schemas.TIMED_RATINGS,
     "rating_lines": schemas.LOG_LINES,
     "stored_histories": schemas.HISTORIES,
     "rating_feed": schemas.FEED,

@@ -145,6 +145,7 @@ def _odd_rows():
             ("007", "Seven", None, None),
             ("never rated", "Unseen", 2001, ["Drama"]),
         ],
+        "open_ratings": [(None, None, None, None), ("", "", 99, None)],
         "orders": [(-1, 10), (-2, None)],
         "lineitem": [
             *((-1, 9 + n % 8, quantity) for n, quantity in enumerate(QUANTITIES)),
