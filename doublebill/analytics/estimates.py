@@ -20,12 +20,13 @@ ENTRY_PUNCTUATION = len("(,,),")
 LINE_PUNCTUATION = len("(,)\t[\n")
 
 
-def report_size(ratings: DataFrame, lines_counted: int = 100_000) -> DataFrame:
+def report_size(ratings: DataFrame, standard_error: float = 0.007) -> DataFrame:
     """One row: the report's exact ``n_entries``, and its estimated ``est_lines`` and ``est_bytes``.
 
     Entries and their bytes follow from running totals. For the lines, movies are hashed to c
-    colours and only pairs of one colour are formed, one pair in c. At least ``lines_counted`` are
-    expected, or else all are counted; the default gives a standard error of about 0.3%.
+    colours and only pairs of one colour are formed, one pair in c. For L lines that has a relative
+    standard error of sqrt((c - 1) / L), and c is the most that a lower bound on L allows within
+    ``standard_error``. At 0, all pairs are counted.
     """
     copies, earlier = F.col("copies"), F.col("movies_before")
     entries = (
@@ -49,7 +50,7 @@ def report_size(ratings: DataFrame, lines_counted: int = 100_000) -> DataFrame:
     totals = by_movie.groupBy().sum("entries", "entry_bytes", "lines_at_least")
     n_entries, entry_bytes, lines_at_least = totals.fillna(0).first()
 
-    colours = max(1, lines_at_least // lines_counted)
+    colours = 1 + math.floor(lines_at_least * standard_error**2)
     colour = F.pmod(F.xxhash64("movie_id"), colours).alias("colour")
     coloured = complete(ratings).select(*USER_MOVIE, colour)
     lines = pair_up(coloured, within=["user_id", "colour"]).select(*PAIR).distinct()

@@ -91,7 +91,8 @@ def rating_similarities(ratings: DataFrame, min_raters: int = 3) -> DataFrame:
     entries = highest_ratings(ratings)
     users = entries.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     above_mean = F.expr("(rating * n - total) / n AS offset")
-    entries = lookup(entries, users, ["user_id"]).select(*RATINGS.names, above_mean)
+    entries = lookup(with_audience(entries, min_raters), users, ["user_id"])
+    entries = entries.select(*RATINGS.names, above_mean)
 
     sides = ((1, 2), (1, 1), (2, 2))
     operands = [(f"rating_{a}", f"rating_{b}") for a, b in sides]

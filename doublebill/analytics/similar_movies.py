@@ -1,4 +1,4 @@
-"""Very similar movies, found by hashing audiences instead of pairing every user's movies."""
+"""Very similar movies, found without pairing every user's movies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from doublebill.operators.overlap import (
     minhash_signatures,
     shared_items,
 )
+from doublebill.operators.pairs import pair_up
+from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import highest_ratings, on_scale, rated_movies
 from doublebill.schemas import PAIR, USER_MOVIE
 from doublebill.sources.scratch import materialize
@@ -32,13 +34,13 @@ def similar_audiences(
     )
 
 
-def similar_columns(
-    ratings: DataFrame, min_cosine: float = 0.4, min_raters: int = 5, bands: int = 96
-) -> DataFrame:
-    """Pairs whose whole rating columns, zero where unrated, have a high cosine, ``est_cosine``.
+def similar_columns(ratings: DataFrame, min_cosine: float = 0.4, min_raters: int = 5) -> DataFrame:
+    """All pairs whose whole rating columns, zero where unrated, have a high cosine, ``est_cosine``.
 
-    On a bounded positive scale a high cosine takes overlapping audiences, so hashing those proposes
-    the candidates. A pair may be missed, mostly near ``min_cosine``; the values given are exact.
+    Each column is read from its busiest rater to its quietest. What two columns have in common ends
+    at their last common rater, so the cosine is at most the product of their lengths up to there.
+    A rater proposes only the pairs for which that is enough, and so the longer a history, the less
+    of it is paired (Anastasiu and Karypis, "L2AP", 2014). No pair is missed; values are exact.
     """
     entries = highest_ratings(on_scale(ratings))
     columns = entries.groupBy("movie_id").agg(
@@ -46,10 +48,23 @@ def similar_columns(
     )
     members = lookup(entries, columns.where(F.col("size") >= min_raters), ["movie_id"])
     members = materialize(members.select(*USER_MOVIE, "size", F.expr("rating / length AS unit")))
-    signatures = minhash_signatures(members, "movie_id", "user_id", bands)
     return (
-        shared_items(candidate_pairs(signatures, "movie_id"), members, "movie_id", "user_id")
+        shared_items(_within_reach(members, min_cosine), members, "movie_id", "user_id")
         .groupBy(*PAIR)
         .agg(F.expr("sum(smaller_unit * larger_unit) AS est_cosine"))
         .where(F.col("est_cosine") >= min_cosine)
     )
+
+
+def _within_reach(members: DataFrame, min_cosine: float) -> DataFrame:
+    bar, square = min_cosine - 1e-9, F.col("unit") ** 2
+    raters = with_group_size(members, "user_id", "n_movies", at_least=2)
+    summed = running_totals(raters, ["movie_id"], [F.desc("n_movies"), "user_id"], square=square)
+    reach = F.sqrt(F.col("square_before") + square)
+    # Of two lengths whose product reaches the bar, one reaches its square root.
+    entries = summed.where(reach >= bar).select(
+        *USER_MOVIE, "size", reach.alias("reach"), (reach**2 >= bar).alias("leads")
+    )
+    pairs = pair_up(materialize(entries), touching="leads")
+    close = pairs.where(F.col("reach_1") * F.col("reach_2") >= bar)
+    return materialize(close.select(*PAIR, "size_1", "size_2").distinct())

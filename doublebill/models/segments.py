@@ -1,58 +1,65 @@
 """Segments of users with a similar mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.analytics.genres import main_genres
-from doublebill.functions.vectors import difference, dot, mean_vector
 from doublebill.operators.joins import lookup
+from doublebill.operators.ranking import number_rows
 from doublebill.operators.ratings import rated_movies
-from doublebill.sources.scratch import materialize
+from doublebill.schemas import TEXT, record
+from doublebill.sources.scratch import materialize, scratch_folder
 from doublebill.sources.tables import publish
 
-# Profiles are dense vectors with one element per genre.
-MAX_GENRES = 10_000
-
 
 def taste_segments(
     ratings: DataFrame, movies: DataFrame, model: str, k: int = 10, min_movies: int = 5
 ) -> DataFrame:
     """Cluster users by the shares of main genres in their histories, with k-means.
 
-    Stores each segment's ``mean_profile`` (genre to share) at ``model``. Returns ``user_id,
-    n_movies, segment`` and ``distance``, the squared distance from that mean.
+    Stores the mean profiles at ``model``, as ``segment, genre, n_users, mean_share``. Returns
+    ``user_id, n_movies, segment`` and ``distance``, the squared distance from that mean.
     """
-    labels = main_genres(movies)
-    genres = sorted(row.genre for row in labels.select("genre").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"The catalogue has more than {MAX_GENRES} main genres")
-    names = F.lit(genres).cast("array<string>")
-
-    counts = lookup(rated_movies(ratings), labels, ["movie_id"]).groupBy("user_id", "genre").count()
-    by_genre = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
-    profile = F.transform(names, lambda g: F.zeroifnull(F.col("by_genre")[g]) / F.col("n_movies"))
-    users = materialize(
-        counts.groupBy("user_id")
-        .agg(F.sum("count").alias("n_movies"), by_genre.alias("by_genre"))
-        .where(F.col("n_movies") >= min_movies)
-        .select("user_id", "n_movies", profile.alias("profile"))
+    labelled = lookup(rated_movies(ratings), main_genres(movies), ["movie_id"])
+    counts = labelled.groupBy("user_id", "genre").count()
+    users = counts.groupBy("user_id").agg(F.sum("count").alias("n_movies"))
+    shares = counts.join(users.where(F.col("n_movies") >= min_movies), "user_id")
+    shares = materialize(shares.withColumn("share", F.expr("count / n_movies")))
+
+    segments = materialize(_assign_segments(_profiles(shares), k))
+    sizes = segments.groupBy("segment").agg(F.count("*").alias("n_users"))
+    placed = shares.join(segments, "user_id")
+    means = placed.join(F.broadcast(sizes), "segment").groupBy("segment", "genre", "n_users")
+    means = publish(means.agg(F.expr("sum(share) / n_users AS mean_share")), model)
+
+    # The distance from an empty profile, corrected for the genres that the user has.
+    lengths = means.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS from_zero"))
+    return (
+        lookup(placed, means, ["segment", "genre"])
+        .join(F.broadcast(lengths), "segment")
+        .groupBy("user_id", "n_movies", "segment")
+        .agg(F.expr("greatest(0, max(from_zero) + sum(share * (share - 2 * mean_share))) distance"))
     )
 
-    users = _assign_segments(users, k)
-    mean = mean_vector("profile", len(genres)).cast("array<double>")
-    means = users.groupBy("segment").agg(
-        F.count("*").alias("n_users"), F.map_from_arrays(names, mean).alias("mean_profile")
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """``user_id, features``: sparse vectors, stored as the struct that Spark ML reads them from."""
+    genres = number_rows(shares.select("genre").distinct(), [], ["genre"], size="n_genres")
+    cells = F.sort_array(F.collect_list(F.struct("position", "share"))).alias("cells")
+    vector = F.expr(
+        "named_struct('type', 0Y, 'size', int(n_genres), "
+        "'indices', cast(cells.position AS array<int>), 'values', cells.share)"
     )
-    gap = difference("profile", F.map_values("mean_profile"))
-    placed = users.join(F.broadcast(publish(means, model)), "segment").withColumn("gap", gap)
-    return placed.select("user_id", "n_movies", "segment", dot("gap", "gap").alias("distance"))
+    folder = f"{scratch_folder(shares.sparkSession)}/profiles"
+    profiles = lookup(shares, genres, ["genre"]).groupBy("user_id", "n_genres").agg(cells)
+    profiles.select("user_id", vector.alias("features")).write.parquet(folder)
+    return shares.sparkSession.read.schema(record(user_id=TEXT, features=VectorUDT())).parquet(folder)
 
 
-def _assign_segments(users: DataFrame, k: int) -> DataFrame:
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector("profile"))
+def _assign_segments(points: DataFrame, k: int) -> DataFrame:
+    if points.isEmpty():
+        return points.select("user_id", F.lit(0).alias("segment"))
     clustering = KMeans(k=k, seed=0, initSteps=4, tol=1e-3, maxIter=50, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from doublebill.analytics.pair_measures import head_to_head
 from doublebill.functions.arithmetic import sum_of_products
+from doublebill.models.holdout import Split
+from doublebill.models.neighbours import predict_by_neighbours, predict_by_slope_one
 from doublebill.operators import graphs
 from doublebill.operators.grouping import large_groups, split_off
 from doublebill.operators.joins import tiled_join, with_group_size
 from doublebill.operators.overlap import exact_overlaps
 from doublebill.operators.ranking import running_totals, top_k
 from doublebill.operators.solver import solve
+from doublebill.sources.scratch import materialize
 from tests.helpers import INT_MAX, INT_MIN, final_plan, ratings_of, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -55,6 +58,14 @@ def test_a_user_who_rated_everything_costs_no_square_where_pairs_need_two_raters
     assert rows(head_to_head(ratings)) == expected
 
 
+def test_a_user_who_rated_everything_costs_the_predictors_no_square(spark):
+    everything = spark.range(200_000).selectExpr("'bot'", "string(id)", "int(id % 10)")
+    train = ratings_of(spark, ann="1:5", bob="1:2 2:5").union(everything)
+    split = Split(materialize(train), ratings_of(spark, ann="2:9", bot="new:1"))
+    assert rows(predict_by_slope_one(split)) == [("ann", "2", 9, 2, 7), ("bot", "new", 1, 0, 4.5)]
+    assert rows(predict_by_neighbours(split)) == [("ann", "2", 9, 1, 5), ("bot", "new", 1, 0, 4.5)]
+
+
 @pytest.mark.parametrize("small_set", [3, 100])
 def test_overlaps_of_small_and_of_large_sets(spark, monkeypatch, small_set):
     monkeypatch.setattr("doublebill.operators.overlap.SMALL_SET", small_set)
