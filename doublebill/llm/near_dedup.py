@@ -9,6 +9,7 @@ full shingle sets confirm it. No bucket is capped, and no list of pairs is ever
    documents outside its largest component. Those with a plausible partner meet it in a cell.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import as_lists
@@ -56,18 +57,17 @@ def _group_near_copies(docs: DataFrame, method: MinHash) -> DataFrame:
     corpus = texts(docs)
     sketches = materialize(_sketch(corpus, method))
     members = materialize(_shared_buckets(sketches))
-    candidates = _assign_cells(members, sketches)
+    candidates = _house(materialize(_candidates(members, sketches)), "first_cell", "second_cell")
     their_texts = materialize(only(corpus, candidates))
 
-    cells = F.explode(F.array_distinct(F.array("home", "second_home")))
-    at_home = candidates.withColumn("cell", cells).withColumn("home", F.col("doc_id"))
-    candidates = _merge(candidates, _confirm(at_home, their_texts, method))
+    cells = F.explode(F.array_distinct(F.array("first_cell", "second_cell")))
+    strangers = candidates.withColumn("cell", cells).withColumn("first_cell", F.col("doc_id"))
+    candidates = _rehouse(_merge(candidates, _confirm(strangers, their_texts, method)))
 
-    visits = materialize(_screen(_open_tiles(members, candidates), method).distinct())
+    visits = materialize(_screen(_open_tiles(members, candidates), method))
     if not visits.isEmpty():
-        cell = F.struct(F.least("home", "partner_home"), F.greatest("home", "partner_home"))
-        visitors = visits.join(candidates, "doc_id").withColumn("cell", cell)
-        candidates = _merge(candidates, _confirm(visitors, their_texts, method))
+        unions = _confirm(visits.join(candidates, "doc_id"), their_texts, method)
+        candidates = _merge(candidates, unions)
 
     component = F.coalesce("component", "doc_id")
     return sketches.join(candidates.select("doc_id", "component"), "doc_id", "left").select(
@@ -102,35 +102,39 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where("n > 1").drop("n").hint("shuffle_hash"), ["bucket"])
 
 
-def _assign_cells(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each candidate with its sketch, its two cells, and itself as its ``component``.
+def _candidates(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each candidate's sketch, its ``crowd``, its ``load`` on a cell, and itself as ``component``."""
+    crowds = members.groupBy("doc_id").agg(F.min("leader").alias("crowd"))
+    load = F.greatest(F.lit(1 / CELL_DOCS), F.col("n_bytes") / CELL_BYTES)
+    sketched = crowds.join(sketches.drop("bands"), "doc_id")
+    return sketched.withColumns({"load": load, "component": F.col("doc_id")})
+
 
-    The two differ only in a crowd that needs several cells, where they tie those cells together.
+def _house(candidates: DataFrame, *names: str) -> DataFrame:
+    """Give each crowd the cells that it needs, and each candidate one of them per name, by lot.
+
+    Two lots differ only in a crowd of several cells, where they tie those cells together.
     """
-    anchors = members.groupBy("doc_id").agg(F.min("leader").alias("anchor"))
-    anchored = materialize(anchors.join(sketches.drop("bands"), "doc_id"))
-    load = F.greatest(F.lit(1 / CELL_DOCS), F.col("n_bytes") / CELL_BYTES)
-    crowds = anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("n_cells"))
+    crowds = candidates.groupBy("crowd").agg(F.ceil(F.sum("load")).alias("n_cells"))
+    sized = lookup(candidates, materialize(crowds.where("n_cells > 1")), ["crowd"], "left")
+    lots = {name: F.pmod(F.xxhash64("doc_id", F.lit(name)), "n_cells") for name in names}
+    housed = sized.withColumns({name: F.xxhash64("crowd", lot) for name, lot in lots.items()})
+    return materialize(housed.drop("n_cells"), superseding=candidates)
 
-    def cell(seed: int) -> Column:
-        return F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "n_cells"))
 
-    placed = lookup(anchored, crowds, ["anchor"]).select(
-        "doc_id",
-        "n_shingles",
-        "signature",
-        cell(1).alias("home"),
-        cell(2).alias("second_home"),
-        F.col("doc_id").alias("component"),
-    )
-    return materialize(placed, superseding=anchored)
+def _rehouse(candidates: DataFrame) -> DataFrame:
+    """Add a ``home``. A large component moves out of its crowd, so that the strays share few."""
+    loads = candidates.groupBy("component").agg(F.sum("load").alias("joint_load"))
+    sized = lookup(candidates, materialize(loads.where("joint_load > 1")), ["component"], "left")
+    crowd = F.when(F.isnull("joint_load"), F.col("crowd")).otherwise(F.xxhash64("component"))
+    return _house(sized.withColumn("crowd", crowd).drop("joint_load"), "home")
 
 
 def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """The members of buckets that span several components, once for each ``tile`` they are in.
 
-    A bucket's strays are those outside its largest component. A big bucket is cut into blocks,
-    strays first, and each block of strays has a tile with itself and with every later block.
+    A bucket's strays are those outside its largest component. A big bucket is cut into blocks of
+    whole homes, strays first. Each block of strays has a tile with itself and every later block.
     """
     labelled = members.drop("leader").join(candidates.select("doc_id", "component"), "doc_id")
     parts = labelled.groupBy("bucket", "component").count()
@@ -143,7 +147,7 @@ def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
     stray, block = F.col("component") != F.col("main"), F.col("block")
     stray_blocks, main_blocks = (F.ceil(F.col(n) / TILE_SIDE) for n in ("n_strays", "n_main"))
-    small, lot = F.col("n_main") + F.col("n_strays") <= TILE_SIDE, F.xxhash64("doc_id")
+    small, lot = F.col("n_main") + F.col("n_strays") <= TILE_SIDE, F.col("home")
     own = F.when(small, 0).when(stray, F.pmod(lot, stray_blocks))
     met = F.when(small, 1).when(stray, stray_blocks + main_blocks).otherwise(stray_blocks)
     rows = rows.join(candidates, "doc_id").select(
@@ -162,7 +166,7 @@ def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _gather(rows: DataFrame, key: str, *more: str) -> DataFrame:
     """One list of sketches for each value of ``key``, which names a cell or tile of bounded size."""
-    member = F.struct("component", "home", "n_shingles", "signature", *more)
+    member = F.struct("component", "first_cell", "n_shingles", "signature", *more)
     placed = rows.repartition(shuffle_partitions(rows.sparkSession), key)
     return placed.groupBy(key).agg(F.collect_list(member).alias("members")).select("members")
 
@@ -183,27 +187,32 @@ def _groups(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _open_pairs(group: dict, left: np.ndarray, right: np.ndarray, method: MinHash) -> np.ndarray:
-    """Plausible pairs that are not connected yet and have not met in a common home."""
+    """Plausible pairs that are not connected yet and did not meet in their first cell."""
     pairs = method.plausible(group["signature"], group["n_shingles"], left, right)
-    for settled_by in (group["component"], group["home"]):
+    for settled_by in (group["component"], group["first_cell"]):
         pairs &= settled_by[left, None] != settled_by[right]
     return pairs
 
 
 def _screen(tiles: DataFrame, method: MinHash) -> DataFrame:
-    """``doc_id, partner_home``: the homes in which a document has a plausible partner."""
+    """``cell, doc_id``: for two homes, the documents of each with a plausible partner in the other."""
 
     def screen(batches: Batches) -> Batches:
         for batch in batches:
-            found = [visits for tile in _groups(batch) for visits in _visits(tile, method)]
-            if found:
-                yield pa.record_batch(list(np.hstack(found)), ["doc_id", "partner_home"])
+            cells = defaultdict(set)
+            for tile in _groups(batch):
+                for cell, doc_id in _visits(tile, method):
+                    cells[cell].add(doc_id)
+            if cells:
+                yield pa.record_batch({"cell": list(cells), "doc_ids": list(cells.values())})
 
-    gathered = _gather(tiles, "tile", "doc_id", "left", "right")
-    return gathered.mapInArrow(screen, "doc_id long, partner_home long")
+    gathered = _gather(tiles, "tile", "doc_id", "home", "left", "right")
+    cells = gathered.mapInArrow(screen, "cell long, doc_ids array<long>").groupBy("cell")
+    visitors = cells.agg(F.array_distinct(F.flatten(F.collect_list("doc_ids"))).alias("doc_ids"))
+    return visitors.select("cell", F.explode("doc_ids").alias("doc_id"))
 
 
-def _visits(tile: dict, method: MinHash) -> Iterator[np.ndarray]:
+def _visits(tile: dict, method: MinHash) -> Iterator[tuple[int, int]]:
     left, right = np.flatnonzero(tile["left"]), np.flatnonzero(tile["right"])
     rows, columns = np.nonzero(_open_pairs(tile, left, right, method))
     if len(rows):
@@ -211,8 +220,10 @@ def _visits(tile: dict, method: MinHash) -> Iterator[np.ndarray]:
         wanted = np.zeros((len(home_of), len(homes)), bool)
         ours, theirs = left[rows], right[columns]
         wanted[ours, home_of[theirs]] = wanted[theirs, home_of[ours]] = True
-        visitor, home = np.nonzero(wanted)
-        yield np.stack([tile["doc_id"][visitor], homes[home]])
+        visitor, host = np.nonzero(wanted)
+        # Homes are hashes, so their sum names the cell, and does so from either side.
+        cells = tile["home"][visitor] + homes[host]
+        yield from zip(cells.tolist(), tile["doc_id"][visitor].tolist())
 
 
 def _confirm(placed: DataFrame, their_texts: DataFrame, method: MinHash) -> DataFrame:
@@ -230,7 +241,7 @@ def _unions(batches: Batches, method: MinHash) -> Batches:
 
 
 def _unite(cell: dict, method: MinHash) -> set[tuple[int, int]]:
-    everyone = np.arange(len(cell["home"]))
+    everyone = np.arange(len(cell["component"]))
     pairs = _open_pairs(cell, everyone, everyone, method)
     involved = np.flatnonzero(pairs.any(axis=1))
     if not len(involved):
