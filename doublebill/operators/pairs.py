@@ -158,7 +158,7 @@ def _slice_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFra
 
 def _join_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFrame:
     """The same tiles. A list's task only cuts it into blocks; all tasks copy those into tiles."""
-    tile = [*within, "_start_1", "_start_2"]
+    tile = F.struct(*within, "_start_1", "_start_2").alias("_tile")
 
     def dealt(side: str, own: str, other: str, others: Column) -> DataFrame:
         def block(start: Column) -> Column:
@@ -167,11 +167,11 @@ def _join_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFram
         blocks = F.inline(F.transform(_starts(F.lit(1), F.size(side)), block))
         spread = lists.select(*within, F.size("_seconds").alias("_length"), blocks)
         copied = spread.repartition(width, *within, own).withColumn(other, F.explode(others))
-        return copied.drop("_length").repartition(width, *tile)
+        return copied.select(tile, side).repartition(width, "_tile")
 
     firsts = dealt("_firsts", "_start_1", "_start_2", _starts(F.col("_start_1"), F.col("_length")))
     seconds = dealt("_seconds", "_start_2", "_start_1", _starts(F.lit(1), F.col("_start_2")))
-    return firsts.join(seconds.hint("merge"), tile)
+    return firsts.join(seconds.hint("merge"), "_tile").select("_tile.*", "_firsts", "_seconds")
 
 
 def _pair_lists(
