@@ -37,7 +37,9 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of each row of a ragged array."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

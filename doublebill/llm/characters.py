@@ -12,7 +12,7 @@ from doublebill.llm.arrays import bounds_of, bytes_of
 
 N_CODE_POINTS = sys.maxunicode + 1
 
-# Cyrillic and Greek letters, and other marks, that look like ASCII but have no Unicode mapping to it.
+# Cyrillic and Greek letters, and other marks, that look like ASCII but do not normalise to it.
 _LOOKALIKES = {
     **dict(zip("АВЕЅІЈКМНОРСТУХ", "ABESIJKMHOPCTYX", strict=True)),
     **dict(zip("авеѕіјкмнорстухһӏԁԛԝ", "abesijkmhopctyxhldqw", strict=True)),

@@ -128,7 +128,9 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
 
 def _reply(requests: pa.Table) -> pa.Table:
     counts = _unpacked(requests["counts"], np.int32)
-    asked = np.concatenate([gaps.cumsum() for gaps in _unpacked(requests["fingerprints"], np.uint64)])
+    asked = np.concatenate(
+        [gaps.cumsum() for gaps in _unpacked(requests["fingerprints"], np.uint64)]
+    )
     numbers, distinct = pd.factorize(asked)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, numbers, np.concatenate(counts, dtype=np.int64))

@@ -54,7 +54,9 @@ def fold(texts: pa.Array) -> list[str]:
     return [joined[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
-def _remove(codes: np.ndarray, bounds: np.ndarray, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _remove(
+    codes: np.ndarray, bounds: np.ndarray, gone: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     places = np.flatnonzero(gone)
     return codes[~gone] if len(places) else codes, bounds - np.searchsorted(places, bounds)
 

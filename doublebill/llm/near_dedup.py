@@ -98,12 +98,14 @@ def _sketch(corpus: DataFrame, method: MinHash) -> DataFrame:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``bucket, doc_id, leader`` for the bands that several documents have."""
     entries = sketches.where("n_shingles > 0").select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     return lookup(entries, buckets.where("n > 1").drop("n").hint("shuffle_hash"), ["bucket"])
 
 
 def _candidates(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each candidate's sketch, its ``crowd``, its ``load`` on a cell, and itself as ``component``."""
+    """Each candidate's sketch, ``crowd`` and ``load`` on a cell, and itself as ``component``."""
     crowds = members.groupBy("doc_id").agg(F.min("leader").alias("crowd"))
     load = F.greatest(F.lit(1 / CELL_DOCS), F.col("n_bytes") / CELL_BYTES)
     sketched = crowds.join(sketches.drop("bands"), "doc_id")
@@ -165,7 +167,7 @@ def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _gather(rows: DataFrame, key: str, *more: str) -> DataFrame:
-    """One list of sketches for each value of ``key``, which names a cell or tile of bounded size."""
+    """One list of sketches per value of ``key``, which names a cell or tile of bounded size."""
     member = F.struct("component", "first_cell", "n_shingles", "signature", *more)
     placed = rows.repartition(shuffle_partitions(rows.sparkSession), key)
     return placed.groupBy(key).agg(F.collect_list(member).alias("members")).select("members")
@@ -195,7 +197,7 @@ def _open_pairs(group: dict, left: np.ndarray, right: np.ndarray, method: MinHas
 
 
 def _screen(tiles: DataFrame, method: MinHash) -> DataFrame:
-    """``cell, doc_id``: for two homes, the documents of each with a plausible partner in the other."""
+    """``cell, doc_id``: the documents of two homes with a plausible partner in the other."""
 
     def screen(batches: Batches) -> Batches:
         for batch in batches:

@@ -65,7 +65,9 @@ def build_index(
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("partition", pa.array(router.place(_matrix(batch, dimension))))
+            yield batch.append_column(
+                "partition", pa.array(router.place(_matrix(batch, dimension)))
+            )
 
     schema = "vec_id long, embedding array<double>, partition long"
     rows = materialize(usable.mapInArrow(place, schema))

@@ -24,7 +24,9 @@ _PLAIN_HINT = r"@|[0-9][ ().-]*[0-9][ ().-]*[0-9][ ().-]*[0-9]"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+    )
 )
 
 

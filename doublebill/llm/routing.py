@@ -45,7 +45,9 @@ def fit_router(sample: np.ndarray, most_partitions: int, seed: int = 0) -> Route
 
     # A vector's target is the parts of its whole neighbourhood, which is where a query should look.
     targets = np.eye(1 << halvings, dtype=np.float32)[parts]
-    targets = (targets + sum(targets[column] for column in neighbours.T)) / (neighbours.shape[1] + 1)
+    targets = (targets + sum(targets[column] for column in neighbours.T)) / (
+        neighbours.shape[1] + 1
+    )
     return Router(_fit_softmax(features, targets).astype(np.float64))
 
 

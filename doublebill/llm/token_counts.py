@@ -72,7 +72,9 @@ class Merges:
 
         spans_words = any(" " in piece.lstrip(" ") for piece in symbol_of)
         if spans_words or self.count(pa.array([_PROBE]))[0] != len(processor.encode(_PROBE)):
-            raise ValueError("Need a BPE model of word pieces, with byte fallback and no normaliser")
+            raise ValueError(
+                "Need a BPE model of word pieces, with byte fallback and no normaliser"
+            )
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.int64(self._unknown + 1) * left + right
@@ -110,7 +112,9 @@ class Merges:
         while len(rows):
             bounds = bounds_of(lengths)
             # The position breaks ties in rank, so that the leftmost pair wins.
-            best = np.minimum.reduceat(self._ranks[rules] << 32 | np.arange(len(rules)), bounds[:-1])
+            best = np.minimum.reduceat(
+                self._ranks[rules] << 32 | np.arange(len(rules)), bounds[:-1]
+            )
             merging = best >> 32 < self._never
             at = best[merging] & 0xFFFFFFFF
             symbols[at], rules[at] = self._results[rules[at]], -1

@@ -114,7 +114,9 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _learn_terms(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> dict[str, float]:
     counts = map_texts(examples, _count_terms, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
     toxic, clean, n_examples = F.col("toxic"), F.col("clean"), n_toxic + n_clean
 
     def surprise(seen: Column, of: int) -> Column:

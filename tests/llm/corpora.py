@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = """anchor block bucket cell component content count digest home ids keep_id kept key lane
-    length offset partition piece position row salt score sequence_id slot spans start toxic training
-""".split()
+    length offset partition piece position row salt score sequence_id slot spans start toxic
+    training""".split()
 
 
 def prose(n_words, seed, vocabulary=5000):

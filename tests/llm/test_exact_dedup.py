@@ -24,7 +24,8 @@ def test_odd_rows_keep_one_row_of_each_text(odd_docs):
 
 def test_colliding_digests_and_a_hot_text_without_broadcasts(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(corpus_module, "BROADCAST_IDS", 0)
-    texts = ["a b", "c d", "c\n\td", "e f", "alone", " a b", "long twin", "long twin"] + ["a  b"] * 500
+    texts = ["a b", "c d", "c\n\td", "e f", "alone", " a b", "long twin", "long twin"]
+    texts += ["a  b"] * 500
     found = exact_duplicates(corpus(spark, enumerate(texts)), salts=2, digest=F.length)
     groups = [(0, 501), (1, 2), (1, 2), (3, 1), (4, 1), (5, 1), (6, 2), (6, 2)] + [(0, 501)] * 500
     expected = [(n, keep, size, n == keep) for n, (keep, size) in enumerate(groups)]

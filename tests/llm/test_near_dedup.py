@@ -13,7 +13,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, words_of
 
 def brute_force(texts, width):
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = {doc_id: shingles(words_of(text)) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in sets}

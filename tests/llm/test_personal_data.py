@@ -13,7 +13,9 @@ from doublebill.llm.personal_data import find_personal_data, mask_personal_data,
 from tests.helpers import rows
 from tests.llm.corpora import LONG, corpus
 
-FRAGMENTS = [*"@._-+ ()a1é", "a@b.c", "1.2", "255.0.01.", "256", "4111 1111 1111 1111", "+49 30 1234"]
+FRAGMENTS = [
+    *"@._-+ ()a1é", "a@b.c", "1.2", "255.0.01.", "256", "4111 1111 1111 1111", "+49 30 1234"
+]
 DISGUISES = [" dot ", "[at]", " one ", "​", "５", " at "]
 
 

@@ -8,7 +8,9 @@ from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, corpus, edited, prose
 
 def data_folder(spark, folder, docs, labels):
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 

@@ -46,7 +46,9 @@ def test_terms_stems_and_exceptions_are_learned(spark):
         return prose(40, n) + (" blorg berry" if n % 20 == 1 else "")
 
     docs = corpus(spark, [(None, "no id"), (-1, None), *((n, text(n)) for n in range(400))])
-    labels = [(None, 1), (1, None), (999, 1), (4, 0), *((n, int(n % 4 == 0)) for n in range(-1, 400))]
+    labels = [
+        (None, 1), (1, None), (999, 1), (4, 0), *((n, int(n % 4 == 0)) for n in range(-1, 400))
+    ]
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
     lexicon = learn_lexicon(docs, labels, max_examples=300)
     assert {"biorg", "zwixt*"} <= set(lexicon.terms) and "bior*" not in lexicon.terms
