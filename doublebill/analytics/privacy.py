@@ -28,7 +28,9 @@ def reidentification_risk(ratings: DataFrame) -> DataFrame:
     pairs = pair_up(shared, within=["user_no"], min_groups=2)
 
     someone = F.max("user_no").alias("user_no")
-    rated = materialize(pairs.groupBy(*PAIR, "rating_1", "rating_2").agg(someone, F.count("*").alias("n")))
+    rated = materialize(
+        pairs.groupBy(*PAIR, "rating_1", "rating_2").agg(someone, F.count("*").alias("n"))
+    )
     unrated = rated.groupBy(*PAIR).agg(someone, F.sum("n").alias("n"))
     tallies = (
         pairs.selectExpr("user_no", "1 AS common", "1 AS common_rated"),

@@ -55,7 +55,9 @@ def _profiles(shares: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(shares.sparkSession)}/profiles"
     profiles = lookup(shares, genres, ["genre"]).groupBy("user_id", "n_genres").agg(cells)
     profiles.select("user_id", vector.alias("features")).write.parquet(folder)
-    return shares.sparkSession.read.schema(record(user_id=TEXT, features=VectorUDT())).parquet(folder)
+    return shares.sparkSession.read.schema(record(user_id=TEXT, features=VectorUDT())).parquet(
+        folder
+    )
 
 
 def _assign_segments(points: DataFrame, k: int) -> DataFrame:

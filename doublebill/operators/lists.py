@@ -77,7 +77,8 @@ def report_lines(pairs: DataFrame, sampler: PairSampler | None = None) -> DataFr
         ranged = pairs.repartitionByRange(parts, *_report_order())
     else:
         sample = sampler(min(_SAMPLED_PER_PART * parts, _MOST_SAMPLED))
-        ranged, keys = _with_part(pairs, sample, parts).repartitionById(parts, "part"), [*PAIR, "part"]
+        ranged = _with_part(pairs, sample, parts).repartitionById(parts, "part")
+        keys = [*PAIR, "part"]
     lists = collect_sorted(ranged, keys, RATER.names, "raters", shuffle=False)
     return format_pairs(lists.sortWithinPartitions(*_report_order()))
 

@@ -48,7 +48,9 @@ def pair_histories(histories: DataFrame) -> DataFrame:
 
     def pair(which: Column, cut: Cutter) -> DataFrame:
         lists = sort_histories(histories.where(which)).withColumnRenamed("history", "entries")
-        return _pair_lists(lists, ["user_id"], keep_repeats=True, cut=cut).select(*PAIR, *RATER.names)
+        return _pair_lists(lists, ["user_id"], keep_repeats=True, cut=cut).select(
+            *PAIR, *RATER.names
+        )
 
     require_columns(histories, HISTORIES)
     is_long = F.size("history") > LONG_HISTORY

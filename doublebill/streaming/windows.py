@@ -73,12 +73,15 @@ def track_activity(
     appearance in it, which is remembered per user and so is spread over all tasks.
     """
     upsert = partial(_upsert_activity, length=length, slide=slide)
-    return [on_new_messages(feed.where(is_timely()), store, upsert), set_aside_untimely(feed, store)]
+    return [
+        on_new_messages(feed.where(is_timely()), store, upsert), set_aside_untimely(feed, store)
+    ]
 
 
 def _upsert_activity(update: Update, messages: DataFrame, length: str, slide: str) -> None:
     rated = messages.select("*", F.window("rated_at", length, slide))
-    rated, names = rated.withColumn("window_start", F.col("window.start")), WINDOW_RATERS.schema.names
+    rated = rated.withColumn("window_start", F.col("window.start"))
+    names = WINDOW_RATERS.schema.names
     known = _around(update.read(WINDOW_RATERS), rated, "window_start", timedelta(0))
     arrivals = rated.select(*names).distinct().join(known, names, "left_anti")
     gains = rated.selectExpr(*ACTIVITY.key, "1L n_ratings", "0L n_users", "rating rating_sum").union(
@@ -110,7 +113,9 @@ def emit_close_pairs(
     hour is, the more tasks share it.
     """
     append = partial(_append_close_pairs, span=span)
-    return [on_new_messages(feed.where(is_timely()), store, append), set_aside_untimely(feed, store)]
+    return [
+        on_new_messages(feed.where(is_timely()), store, append), set_aside_untimely(feed, store)
+    ]
 
 
 def _append_close_pairs(update: Update, messages: DataFrame, span: timedelta) -> None:
@@ -122,7 +127,9 @@ def _append_close_pairs(update: Update, messages: DataFrame, span: timedelta) ->
     nearby = F.explode(F.array(slot - 1, slot, slot + 1))
     ours = new.select("user_id", nearby.alias("slot"), vote.alias("ours"))
     theirs = new.selectExpr("*", "true is_new").unionByName(earlier.selectExpr("*", "false is_new"))
-    theirs = materialize(theirs.select("user_id", slot.alias("slot"), vote.alias("theirs"), "is_new"))
+    theirs = materialize(
+        theirs.select("user_id", slot.alias("slot"), vote.alias("theirs"), "is_new")
+    )
 
     apart = F.abs(F.unix_micros("ours.rated_at") - F.unix_micros("theirs.rated_at"))
     # Two new messages meet twice, once from each side.

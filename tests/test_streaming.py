@@ -56,13 +56,16 @@ def read_lists(spark, store):
 
 
 def read_histories(spark, store):
-    return Store(spark, store).read(tables.LIVE_HISTORIES).select("user_id", history_text().alias("t"))
+    return Store(spark, store).read(tables.LIVE_HISTORIES).select(
+        "user_id", history_text().alias("t")
+    )
 
 
 HISTORIES_SQL = f"WITH {MESSAGES} SELECT user_id, {HISTORY_TEXT} AS t FROM messages GROUP BY 1"
 UNTIMELY_SQL = """
 SELECT * FROM rating_feed EXCEPT SELECT * FROM rating_feed
-WHERE COLUMNS(*) IS NOT NULL AND epoch_us(received_at) - epoch_us(rated_at) BETWEEN 0 AND 86400 * 1e6
+WHERE COLUMNS(*) IS NOT NULL
+  AND epoch_us(received_at) - epoch_us(rated_at) BETWEEN 0 AND 86400 * 1e6
 """
 IN_EVENT_TIME = {
     windows.track_activity: (windows.read_activity, streams.STREAM_MOVIE_ACTIVITY_SQL),
