@@ -100,3 +100,5 @@ def rebatch(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Rec
                 held, room = [], batch_bytes
     if held:
         yield pa.concat_batches(held)
+    # Workers are reused, and Arrow would otherwise hold on to a task's peak during the next ones.
+    pa.default_memory_pool().release_unused()

@@ -12,8 +12,6 @@ from tokenizers import Tokenizer
 
 from doublebill.llm.arrays import bounds_of, split_words
 
-# Larger batches repeat more of their words.
-ENCODING_BATCH_BYTES = 8 << 20
 # A worker remembers the ids of this many words, in about 40 MB.
 REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import as_binary, bounds_of, places_in_rows
 from doublebill.llm.corpus import map_texts, texts
-from doublebill.llm.encoding import ENCODING_BATCH_BYTES, Encoder
+from doublebill.llm.encoding import Encoder
 from doublebill.llm.packing_plan import Run, plan_sequences
 from doublebill.operators.ranking import number_rows
 from doublebill.sources.scratch import materialize
@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
         )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(texts(docs), cut, schema, ENCODING_BATCH_BYTES)
+    return map_texts(texts(docs), cut, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import as_binary, bounds_of, starts_run
 from doublebill.llm.corpus import Batches, rebatch, share_library, texts
-from doublebill.llm.encoding import ENCODING_BATCH_BYTES, Encoder
+from doublebill.llm.encoding import Encoder
 from doublebill.llm.seekable import FrameReader, FrameWriter
 from doublebill.operators.ranking import running_totals
 from doublebill.session import shuffle_partitions
@@ -108,7 +108,7 @@ def _frames_uri(spark: SparkSession, path: str) -> str:
 
 
 def _encoded(batches: Batches, encoder: Encoder) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in rebatch(batches, ENCODING_BATCH_BYTES):
+    for batch in rebatch(batches):
         ids, bounds = encoder.encode(batch["text"])
         for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist())):
             yield doc_id, ids[start:stop]
