@@ -59,7 +59,7 @@ def pair_histories(histories: DataFrame) -> DataFrame:
 
 
 def sample_pairs(histories: DataFrame, size: int) -> DataFrame:
-    """The movies of about ``size`` random rows of ``pair_histories``, without forming the others."""
+    """The movies of about ``size`` random rows of ``pair_histories``; no others are formed."""
     length = F.size("history")
     weight = F.greatest(length * (length - 1.0), F.lit(0.0))
     rate = F.try_divide(F.lit(size), histories.agg(F.sum(weight)).scalar())

@@ -84,9 +84,9 @@ def _upsert_activity(update: Update, messages: DataFrame, length: str, slide: st
     names = WINDOW_RATERS.schema.names
     known = _around(update.read(WINDOW_RATERS), rated, "window_start", timedelta(0))
     arrivals = rated.select(*names).distinct().join(known, names, "left_anti")
-    gains = rated.selectExpr(*ACTIVITY.key, "1L n_ratings", "0L n_users", "rating rating_sum").union(
-        update.add(WINDOW_RATERS, arrivals).selectExpr(*ACTIVITY.key, "0", "1", "0")
-    )
+    arrivals = update.add(WINDOW_RATERS, arrivals)
+    gains = rated.selectExpr(*ACTIVITY.key, "1L n_ratings", "0L n_users", "rating rating_sum")
+    gains = gains.union(arrivals.selectExpr(*ACTIVITY.key, "0", "1", "0"))
     sums = {name: F.sum(name).alias(name) for name in ("n_ratings", "n_users", "rating_sum")}
     update.merge(ACTIVITY, gains.groupBy(*ACTIVITY.key).agg(*sums.values()), **sums)
 
