@@ -24,7 +24,7 @@ from doublebill.llm.automaton import END, BackoffAutomaton, NGrams, Smoothing
 from doublebill.llm.corpus import ROW_BYTES, Batches, map_texts, texts
 from doublebill.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 
 _BLOCK = "doc_ids array<long>, training array<boolean>, word_hashes binary, tokens binary"
 _REQUEST = "shard int, block long, fingerprints binary, counts binary"
@@ -81,9 +81,12 @@ def score_documents(
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, bounds = arrays.split_words(pc.ascii_lower(batch["text"]))
     numbers, hashes = pd.factorize(arrays.hash_words(words), size_hint=len(words) // 4 + 1)
-    tokens = np.insert(numbers.astype(np.int32) + 1, bounds, END)
+    # Frequent words get small numbers, which pack better.
+    by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
+    ranks = arrays.ascending_order(by_frequency).astype(np.int32)
+    tokens = np.insert(ranks[numbers] + 1, bounds, END)
     # No word holds a space, so a space stands for the end.
-    hashes = np.concatenate([arrays.hash_words(pa.array([" "])), hashes])
+    hashes = np.concatenate([arrays.hash_words(pa.array([" "])), hashes[by_frequency]])
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
@@ -111,17 +114,27 @@ def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
         grams, nodes, fingerprints = _unpack(block, order)
         shards = ((fingerprints >> 32) * n_shards >> 32).view(np.int64)
         cuts = np.searchsorted(shards, np.arange(1, n_shards))
-        gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(fingerprints, cuts))
         yield pa.record_batch(
             {
                 "shard": np.arange(n_shards, dtype=np.int32),
                 "block": pa.repeat(block["block"], n_shards),
-                "fingerprints": list(map(arrays.pack_integers, gaps)),
+                "fingerprints": list(map(_pack_ascending, np.split(fingerprints, cuts))),
                 "counts": list(map(arrays.pack_integers, np.split(grams.count[nodes], cuts))),
             }
         )
 
 
+def _pack_ascending(fingerprints: np.ndarray) -> bytes:
+    """Fingerprints whose upper halves ascend, with those halves as the small steps between them."""
+    steps = fingerprints.copy()
+    steps[1:] -= fingerprints[:-1] >> 32 << 32
+    return arrays.pack_integers(steps)
+
+
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps >> 32) << 32 | steps & 0xFFFFFFFF
+
+
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     return [arrays.unpack_integers(packed.as_py(), dtype) for packed in column]
 
@@ -129,7 +142,7 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
 def _reply(requests: pa.Table) -> pa.Table:
     counts = _unpacked(requests["counts"], np.int32)
     asked = np.concatenate(
-        [gaps.cumsum() for gaps in _unpacked(requests["fingerprints"], np.uint64)]
+        list(map(_from_steps, _unpacked(requests["fingerprints"], np.uint64)))
     )
     numbers, distinct = pd.factorize(asked)
     totals = np.zeros(len(distinct), np.int64)
