@@ -7,10 +7,16 @@ The model grows with the corpus, so it is never in one place:
    n-gram's hash names. A frequent word is thus no hotter than any other.
 3. Shards add up the counts and answer every block with the totals.
 4. A block builds the part of the backoff automaton that its texts reach, and reads them through it.
+
+There are about as many shards as blocks. So that messages do not grow with the square of the corpus,
+nobody writes to more than ``FAN_OUT`` others: beyond that, *relays* merge the requests of several
+blocks for one range of hashes, ask on their behalf, and hand the answers back.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,6 +31,8 @@ from doublebill.llm.corpus import ROW_BYTES, Batches, map_texts, texts
 from doublebill.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
+# Blocks reach the shards directly up to 25 GB of text, and through one relay up to 100 TB.
+FAN_OUT = 4096
 
 _BLOCK = "doc_ids array<long>, training array<boolean>, word_hashes binary, tokens binary"
 _REQUEST = "shard int, block long, fingerprints binary, counts binary"
@@ -33,6 +41,7 @@ _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
+_CHANGED_INPUT = "The documents changed between task attempts; store them first"
 
 
 def score_documents(
@@ -40,6 +49,7 @@ def score_documents(
     training: Column | None = None,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true, or from all, and score every row.
 
@@ -52,13 +62,13 @@ def score_documents(
     counted and scored each time, and ids, null or not, are only passed on. A null in ``training``
     holds the row out; with nothing to learn from, every score is 0. An empty table gives no rows.
 
-    A task needs about 40 times ``block_bytes`` of memory. Every block writes to every shard, and
-    there are about as many shards as blocks, so give a large corpus the largest blocks that fit.
+    A task needs about 40 times ``block_bytes`` of memory, whatever the size of the corpus. Neither
+    that nor ``fan_out`` changes a score.
     """
     learns = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     corpus, width = texts(docs, training=learns), shuffle_partitions(docs.sparkSession)
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    n_shards = width * math.ceil(n_bytes / block_bytes / width)
+    n_shards, *splits = plan_hops(width * math.ceil(n_bytes / block_bytes / width), fan_out)
 
     # A name that depends on the content: if a retried task packs other blocks, the job stops
     # rather than pair them with answers that were meant for the first attempt's.
@@ -67,17 +77,44 @@ def score_documents(
     blocks = blocks.withColumn("block", name).repartition(width, "block")
 
     requests = blocks.mapInArrow(partial(_ask, order=smoothing.order, n_shards=n_shards), _REQUEST)
-    replies = requests.repartitionById(width, "shard").groupBy("shard").applyInArrow(_reply, _REPLY)
+    replies = _answer(requests, n_shards, splits)
     answered = blocks.groupBy("block").cogroup(replies.repartition(width, "block").groupBy("block"))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         if (len(block), len(answers)) != (1, n_shards):
-            raise RuntimeError("The documents changed between task attempts; store them first")
+            raise RuntimeError(_CHANGED_INPUT)
         return _score(block.to_struct_array()[0], answers.sort_by("shard"), smoothing)
 
     return answered.applyInArrow(score, _SCORES)
 
 
+def plan_hops(n_shards: int, fan_out: int) -> list[int]:
+    """Into how many parts each hop splits a range of hashes, to reach ``n_shards`` in the fewest."""
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    n_hops = next(n for n in count(1) if fan_out**n >= n_shards)
+    return [next(split for split in count(1) if split**n_hops >= n_shards)] * n_hops
+
+
+def _answer(requests: DataFrame, n_shards: int, splits: Sequence[int]) -> DataFrame:
+    """One reply per request. Each of the ``n_shards`` is first divided by all ``splits`` in turn."""
+    width = shuffle_partitions(requests.sparkSession)
+    if not splits:
+        by_shard = requests.repartitionById(width, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_reply, _REPLY)
+
+    def forward(asked: pa.Table) -> pa.Table:
+        return _forward(asked, n_shards, splits[0])
+
+    # A range has as many relays as it has final shards, so each hears about one block's n-grams.
+    n_relays = math.prod(splits)
+    relay = F.col("shard").cast("long") * n_relays + F.pmod("block", F.lit(n_relays))
+    relays = requests.withColumn("relay", relay).repartition(width, "relay").groupBy("relay")
+    replies = _answer(relays.applyInArrow(forward, _REQUEST), n_shards * splits[0], splits[1:])
+    answered = relays.cogroup(replies.repartition(width, "block").groupBy("block"))
+    return answered.applyInArrow(_hand_back, _REPLY)
+
+
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, bounds = arrays.split_words(pc.ascii_lower(batch["text"]))
     numbers, hashes = pd.factorize(arrays.hash_words(words), size_hint=len(words) // 4 + 1)
@@ -112,16 +149,23 @@ def _unpack(block: pa.StructScalar, order: int) -> tuple[NGrams, np.ndarray, np.
 def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         grams, nodes, fingerprints = _unpack(block, order)
-        shards = ((fingerprints >> 32) * n_shards >> 32).view(np.int64)
-        cuts = np.searchsorted(shards, np.arange(1, n_shards))
-        yield pa.record_batch(
-            {
-                "shard": np.arange(n_shards, dtype=np.int32),
-                "block": pa.repeat(block["block"], n_shards),
-                "fingerprints": list(map(_pack_ascending, np.split(fingerprints, cuts))),
-                "counts": list(map(arrays.pack_integers, np.split(grams.count[nodes], cuts))),
-            }
-        )
+        yield _requests(block["block"], fingerprints, grams.count[nodes], range(n_shards), n_shards)
+
+
+def _requests(
+    sender: pa.Scalar, fingerprints: np.ndarray, counts: np.ndarray, shards: range, n_shards: int
+) -> pa.RecordBatch:
+    """One message to each of ``shards``, which between them own all the ``fingerprints``."""
+    owners = ((fingerprints >> 32) * n_shards >> 32).view(np.int64)
+    cuts = np.searchsorted(owners, shards[1:])
+    return pa.record_batch(
+        {
+            "shard": np.array(shards, np.int32),
+            "block": pa.repeat(sender, len(shards)),
+            "fingerprints": list(map(_pack_ascending, np.split(fingerprints, cuts))),
+            "counts": list(map(arrays.pack_integers, np.split(counts.astype(np.int64), cuts))),
+        }
+    )
 
 
 def _pack_ascending(fingerprints: np.ndarray) -> bytes:
@@ -139,32 +183,66 @@ def _unpacked(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     return [arrays.unpack_integers(packed.as_py(), dtype) for packed in column]
 
 
-def _reply(requests: pa.Table) -> pa.Table:
-    counts = _unpacked(requests["counts"], np.int32)
-    asked = np.concatenate(
-        list(map(_from_steps, _unpacked(requests["fingerprints"], np.uint64)))
-    )
-    numbers, distinct = pd.factorize(asked)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, numbers, np.concatenate(counts, dtype=np.int64))
-    of_words = totals[distinct & 1 == 1]
-    answers = np.split(totals[numbers], np.cumsum([len(part) for part in counts])[:-1])
+def _asked(requests: pa.Table) -> list[np.ndarray]:
+    return list(map(_from_steps, _unpacked(requests["fingerprints"], np.uint64)))
+
+
+def _add_up(requests: pa.Table, numbers: np.ndarray, n_distinct: int) -> np.ndarray:
+    totals = np.zeros(n_distinct, np.int64)
+    np.add.at(totals, numbers, np.concatenate(_unpacked(requests["counts"], np.int64)))
+    return totals
+
+
+def _replies(
+    requests: pa.Table, asked: list[np.ndarray], totals: np.ndarray, n_tokens: int, n_kinds: int
+) -> pa.Table:
+    """To each sender the ``totals`` that it ``asked`` for, and the word counts of the range."""
+    answers = np.split(totals, np.cumsum([len(part) for part in asked])[:-1])
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
             "totals": list(map(arrays.pack_integers, answers)),
-            "n_tokens": np.full(len(requests), of_words.sum()),
-            "n_kinds": np.full(len(requests), np.count_nonzero(of_words)),
+            "n_tokens": np.full(len(requests), n_tokens),
+            "n_kinds": np.full(len(requests), n_kinds),
         }
     )
 
 
+def _word_counts(replies: pa.Table) -> tuple[int, int]:
+    return pc.sum(replies["n_tokens"]).as_py(), pc.sum(replies["n_kinds"]).as_py()
+
+
+def _reply(requests: pa.Table) -> pa.Table:
+    asked = _asked(requests)
+    numbers, distinct = pd.factorize(np.concatenate(asked))
+    totals = _add_up(requests, numbers, len(distinct))
+    of_words = totals[distinct & 1 == 1]
+    return _replies(requests, asked, totals[numbers], of_words.sum(), np.count_nonzero(of_words))
+
+
+def _forward(requests: pa.Table, n_shards: int, split: int) -> pa.Table:
+    """A relay's own requests. Sorting makes them the same in whatever order messages arrive."""
+    distinct, numbers = np.unique(np.concatenate(_asked(requests)), return_inverse=True)
+    counts, first = _add_up(requests, numbers, len(distinct)), requests["shard"][0].as_py() * split
+    shards = range(first, first + split)
+    return pa.table(_requests(requests["relay"][0], distinct, counts, shards, n_shards * split))
+
+
+def _hand_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    asked = _asked(requests)
+    distinct, numbers = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.concatenate(_unpacked(replies.sort_by("shard")["totals"], np.int64))
+    if len(totals) != len(distinct):
+        raise RuntimeError(_CHANGED_INPUT)
+    return _replies(requests, asked, totals[numbers], *_word_counts(replies))
+
+
 def _score(block: pa.StructScalar, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
     grams, nodes = _unpack(block, smoothing.order)[:2]
     totals = np.zeros(len(nodes) + 1, np.int64)
     totals[nodes] = np.concatenate(_unpacked(replies["totals"], np.int64))
-    train_tokens, kinds = (pc.sum(replies[name]).as_py() for name in ("n_tokens", "n_kinds"))
+    train_tokens, kinds = _word_counts(replies)
     automaton = BackoffAutomaton(grams, totals, train_tokens + kinds + 1, smoothing)
 
     tokens = grams.tokens

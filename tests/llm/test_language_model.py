@@ -1,5 +1,5 @@
 from collections import Counter
-from math import log10
+from math import log10, prod
 
 import numpy as np
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doublebill.llm import queries
 from doublebill.llm.automaton import END, BackoffAutomaton, NGrams, Smoothing
-from doublebill.llm.language_model import score_documents
+from doublebill.llm.language_model import FAN_OUT, plan_hops, score_documents
 from tests.helpers import final_plan, rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words_of
 
@@ -36,16 +36,28 @@ def brute_force(docs, learns, smoothing):
         yield doc_id, not learns(doc_id), len(own), known, total, base, score
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_odd_rows_in_many_blocks_match_the_formula(spark, order):
+@pytest.mark.parametrize(
+    "order, fan_out", [(1, FAN_OUT), (3, FAN_OUT), (4, FAN_OUT), (3, 7), (2, 3)]
+)
+def test_odd_rows_in_many_blocks_match_the_formula(spark, order, fan_out):
     docs = ODD_ROWS + [(100 + n, prose(n * 7, seed=n, vocabulary=200)) for n in range(60)]
-    smoothing = Smoothing(order)
-    scores = score_documents(corpus(spark, docs), F.col("doc_id") % 3 != 0, smoothing, 20_000)
+    smoothing, training = Smoothing(order), F.col("doc_id") % 3 != 0
+    scores = score_documents(corpus(spark, docs), training, smoothing, 20_000, fan_out)
     expected = brute_force(docs, lambda doc_id: doc_id is not None and doc_id % 3 != 0, smoothing)
     expected = sorted(expected, key=lambda row: (row[0] is None, row[0] or 0, row[2]))
     found = [(row[0], row[1:]) for row in rows(scores)]
     assert found == [(row[0], pytest.approx(row[1:], rel=1e-9)) for row in expected]
-    assert "ReusedExchange" in final_plan(scores)
+    plan = final_plan(scores)
+    assert "ReusedExchange" in plan and ("relay" in plan) == (fan_out < FAN_OUT)
+
+
+@pytest.mark.parametrize(
+    "n_shards, n_hops", [(1, 1), (FAN_OUT, 1), (FAN_OUT + 1, 2), (16_000_000, 2), (10**8, 3)]
+)
+def test_hops_reach_every_shard_within_the_fan_out(n_shards, n_hops):
+    splits = plan_hops(n_shards, FAN_OUT)
+    assert len(splits) == n_hops and max(splits) <= FAN_OUT
+    assert n_shards <= prod(splits) <= 1.05 * n_shards
 
 
 @pytest.mark.parametrize("context", [[], [1], [1, 2], [3, 3], [6, 1], [1, 6]])
@@ -67,3 +79,8 @@ def test_context_helps_on_held_out_documents(spark, sample_dir):
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert {row.score for row in score_documents(odd_docs, F.lit(False)).collect()} == {0}
     assert score_documents(no_docs).collect() == []
+
+
+def test_relays_that_hear_of_no_n_gram_still_answer(spark):
+    docs = corpus(spark, [(1, "one")])
+    assert rows(score_documents(docs, fan_out=2)) == rows(score_documents(docs))
