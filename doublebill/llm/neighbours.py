@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import bounds_of, places_in_rows
@@ -71,10 +71,7 @@ def build_index(
 
     schema = "vec_id long, embedding array<double>, partition long"
     rows = materialize(usable.mapInArrow(place, schema))
-    sizes = np.zeros(router.n_partitions, np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-
+    sizes = _rows_per_partition(rows, router)
     recalls = _recall_by_probes(rows, _sample(rows, n_trials, seed=2), router, dimension, k)
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, len(recalls))
     return VectorIndex(rows, router, sizes, dimension, k, probes, float(recalls[probes - 1]))
@@ -88,16 +85,18 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     or all there are. Repeated rows are separate candidates, and queries that share an id share one
     list. An empty table on either side gives no rows.
     """
-    queries, dimension, k = _usable(queries), index.dimension, index.k
-    n_blocks = max(1, math.ceil(queries.count() / CELL_SIDE))
-    shards_of = F.lit(np.maximum(1, -(-index.sizes // CELL_SIDE)).tolist())
-    n_shards, lot = F.get(shards_of, F.col("partition").cast("int")), F.xxhash64("vec_id")
-    first = F.lit(0).cast("long")
-
-    asking = _route(queries, index).withColumn("block", F.pmod(lot, F.lit(n_blocks)))
+    dimension, k = index.dimension, index.k
+    routed = materialize(_route(_usable(queries), index))
+    asking = routed.select("vec_id", "embedding", F.explode("probed").alias("partition"))
+    # A partition is copied once per block of its own queries; one without any stays where it is.
+    demand = _rows_per_partition(asking, index.router)
+    n_shards, n_blocks = _cells_along(index.sizes), _cells_along(demand)
+    first, lot = F.lit(0).cast("long"), F.xxhash64("vec_id")
+
+    asking = asking.withColumn("block", F.pmod(lot, n_blocks))
     asking = asking.withColumn("shard", F.explode(F.sequence(first, n_shards - 1)))
-    stored = index.rows.withColumn("shard", F.pmod(lot, n_shards))
-    stored = stored.withColumn("block", F.explode(F.sequence(first, F.lit(n_blocks - 1))))
+    stored = index.rows.where(n_blocks > 0).withColumn("shard", F.pmod(lot, n_shards))
+    stored = stored.withColumn("block", F.explode(F.sequence(first, n_blocks - 1)))
 
     def rerank(cell_queries: pa.Table, cell_rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_nearest(cell_queries, cell_rows, dimension, k), _ARROW_HITS)
@@ -116,6 +115,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _rows_per_partition(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = np.zeros(router.n_partitions, np.int64)
+    for partition, count in rows.groupBy("partition").count().collect():
+        counts[partition] = count
+    return counts
+
+
+def _cells_along(counts: np.ndarray) -> Column:
+    """Into how many cell sides the row's partition is cut, given the rows of every partition."""
+    return F.get(F.lit(-(-counts // CELL_SIDE)), F.col("partition").cast("int"))
+
+
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size).toArrow()
 
@@ -132,7 +143,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _route(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    """Each query once for every ``partition`` that it probes."""
+    """Each query with the list of partitions that are ``probed`` for it."""
     router, sizes, dimension = index.router, index.sizes, index.dimension
     probes, k = index.probes, index.k
 
@@ -144,8 +155,7 @@ def _route(queries: DataFrame, index: VectorIndex) -> DataFrame:
             lists = pa.ListArray.from_arrays(bounds_of(probed.sum(axis=1)), ranked[probed])
             yield batch.append_column("probed", lists)
 
-    routed = queries.mapInArrow(route, "vec_id long, embedding array<double>, probed array<long>")
-    return routed.select("vec_id", "embedding", F.explode("probed").alias("partition"))
+    return queries.mapInArrow(route, "vec_id long, embedding array<double>, probed array<long>")
 
 
 def _recall_by_probes(

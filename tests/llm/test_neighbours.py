@@ -50,6 +50,22 @@ def test_few_probes_suffice_with_clusters_lengths_and_a_hot_vector(spark, monkey
     assert recall(search(index, stored.where("vec_id % 20 = 0")).collect(), vectors, 10) >= 0.9
 
 
+def test_cells_change_no_result_and_hold_only_probed_partitions(spark, monkeypatch):
+    stored = table(spark, range(2000), clustered(2000).tolist())
+    index, one_cluster = build_index(stored, k=5), stored.where("vec_id % 32 = 0")
+    met, nearest = spark.sparkContext.accumulator(0), neighbours._nearest
+
+    def counting(cell_queries, cell_rows, *more):
+        met.add(len(cell_rows))
+        return nearest(cell_queries, cell_rows, *more)
+
+    monkeypatch.setattr(neighbours, "_nearest", counting)
+    whole = rows(search(index, one_cluster))
+    assert len(whole) == 5 * 63 and 0 < met.value < 2000 / 2
+    monkeypatch.setattr(neighbours, "CELL_SIDE", 10)
+    assert rows(search(index, one_cluster)) == whole
+
+
 def test_the_query_reaches_its_recall(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     found = queries.nearest_embeddings(spark, sample_dir).collect()
