@@ -8,8 +8,15 @@ from pyspark.sql import SparkSession
 _WIDTH = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
+    # Recording where each column expression was written costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A megabyte of histories or tiles is millions of pairs, too many to leave to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With these two, the batches of a stream and the passes of a loop reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Halves the time to build lists: Spark would otherwise sort their sorted rows twice more.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.session.timeZone": "UTC",

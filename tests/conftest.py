@@ -27,8 +27,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
