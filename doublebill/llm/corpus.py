@@ -47,14 +47,16 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators whose results refer to documents by id.
 
     Rows without an id are left out. Rows that share an id are one document, and the one with the
-    greatest text stands for it. Only those rows are shuffled.
+    greatest text stands for it; between equal texts, the greatest row as JSON, so that every
+    attempt of a task chooses the same. Only those rows are shuffled.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     repeated = named.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return named
     versions = only(named, repeated).select("doc_id", whole_text(), F.struct("*"))
-    chosen = versions.toDF("doc_id", "text", "row").groupBy("doc_id").agg(F.max_by("row", "text"))
+    greatest = F.max_by("row", F.struct("text", F.to_json("row")))
+    chosen = versions.toDF("doc_id", "text", "row").groupBy("doc_id").agg(greatest)
     return without(named, repeated).union(chosen.toDF("doc_id", "row").select("row.*"))
 
 

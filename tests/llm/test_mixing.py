@@ -64,6 +64,12 @@ def test_odd_rows(odd_docs):
     assert rows(mixed.select("doc_id", "text")) == sorted(ODD_TEXTS.items())
 
 
+@pytest.mark.parametrize("sources", [["a", "b", "c"], ["c", "b", "a"], ["b", "c", "a"]])
+def test_an_id_with_one_text_in_several_sources_always_counts_for_the_same(spark, sources):
+    docs = corpus(spark, [(1, "text")] * 3, sources)
+    assert rows(mix_documents(docs).select("doc_id", "source")) == [(1, "c")]
+
+
 def test_an_empty_table(no_docs):
     assert mix_documents(no_docs).collect() == []
 
