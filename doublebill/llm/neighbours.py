@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.arrays import bounds_of, places_in_rows
+from doublebill.llm.arrays import as_binary, bounds_of, places_in_rows, starts_run
 from doublebill.llm.corpus import Batches, share_library
 from doublebill.llm.routing import Router, fit_router
 from doublebill.operators.ranking import top_k
@@ -177,6 +177,21 @@ def _recall_by_probes(
     return np.cumsum(np.bincount(found_at, minlength=router.n_partitions)) / len(truth)
 
 
+def _contenders(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among some query's ``k`` nearest.
+
+    Equal vectors tie, and the smaller id wins. So only their first ``k + 1`` ids can place, one of
+    them perhaps the query's own, and at most ``k`` rows of each.
+    """
+    raw = as_binary(vectors.ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
+    kinds = raw.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, kinds))
+    new_kind = starts_run(kinds[order])
+    entry = np.cumsum(new_kind | starts_run(ids[order])) - 1
+    ids_before = entry - entry[new_kind][kinds[order]]
+    return order[(ids_before <= k) & (places_in_rows(np.bincount(entry)) < k)]
+
+
 def _nearest(
     queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int
 ) -> Iterator[pa.RecordBatch]:
@@ -189,6 +204,8 @@ def _nearest(
         return
     asked, stored = _matrix(queries, dimension), _matrix(rows, dimension)
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    running = _contenders(stored, ids, k)
+    stored, ids = stored[running], ids[running]
     rounding = 4 * dimension * np.finfo(float).eps * (np.abs(asked) @ np.abs(stored).max(axis=0))
     step, kth = max(1, _SCORES_AT_ONCE // len(ids)), max(0, len(ids) - k)
     for start in range(0, len(asked), step):

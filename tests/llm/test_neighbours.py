@@ -2,6 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from doublebill.llm import neighbours, queries
 from doublebill.llm.neighbours import build_index, search
@@ -66,6 +68,26 @@ def test_cells_change_no_result_and_hold_only_probed_partitions(spark, monkeypat
     assert rows(search(index, one_cluster)) == whole
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 6), st.sampled_from([[1, 0], [0, 1], [1, -2]])), min_size=1),
+    st.integers(1, 3),
+)
+def test_a_cell_full_of_ties_and_repeated_ids_matches_brute_force(stored, k):
+    cell = pa.table(list(zip(*stored)), ["vec_id", "embedding"])
+    found = [hit for batch in neighbours._nearest(cell, cell, 2, k) for hit in batch.to_pylist()]
+    expected = []
+    for query_id, query in stored:
+        ranked = sorted((-np.dot(query, vector), n) for n, vector in stored if n != query_id)
+        expected += [(query_id, n, -negated) for negated, n in ranked[:k]]
+    assert [tuple(hit.values()) for hit in found] == expected
+
+
+def test_the_copies_of_a_hot_vector_that_cannot_place_are_not_scored():
+    ids = np.arange(5000)[::-1]
+    assert sorted(ids[neighbours._contenders(np.ones((5000, 4)), ids, k=3)]) == [0, 1, 2, 3]
+
+
 def test_the_query_reaches_its_recall(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     found = queries.nearest_embeddings(spark, sample_dir).collect()
