@@ -9,16 +9,18 @@ Weights are whole shares, so the schedule repeats after as many slots as there a
 cycle is planned; every document then finds its slot by arithmetic on its place in its source.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.corpus import identified
+from doublebill.llm.pfair import cycle_length, cycle_table, plan_cycle
+from doublebill.operators.joins import lookup
 from doublebill.operators.ranking import number_rows
 from doublebill.sources.scratch import materialize
 
@@ -54,48 +56,38 @@ class Mixture:
         return [self.others, *self.shares.values()]
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5, named: int = 1000) -> Mixture:
-    """Weights in proportion to each source's size to the power ``exponent``, without repeats.
+class _Lanes(NamedTuple):
+    """``rows`` with their ``position`` in their source and its ``lane, share, member, members``."""
+
+    rows: DataFrame
+    shares: list[int]
+    members: list[int]
+    n_slots: int
+    block_size: int = 1
+
+
+def tempered_mixture(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """``source, quota``, in proportion to each source's size to the power ``exponent``.
 
     A source contributes its tempered share of the corpus, or all it has if that is less. So large
-    sources are thinned and small ones used up. All but the ``named`` largest are pooled.
+    sources are thinned and small ones used up, without repeats. Null counts as one source.
     """
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    largest = counts.dropna().orderBy(F.desc("count"), "source").take(named)
-    sizes = dict(sorted(largest))
-    total = docs.count()
-    if not total:
-        return Mixture({}, others=1)
-    pooled = total - sum(sizes.values())
-    scale = total / sum(size**exponent for size in (pooled, *sizes.values()) if size)
-    cycles = math.ceil(total / RESOLUTION)
-
-    def share(size: int) -> int:
-        return size and max(1, min(size, round(scale * size**exponent)) // cycles)
-
-    shares = {source: share(size) for source, size in sizes.items()}
-    return Mixture(shares, share(pooled), n_slots=cycles * (share(pooled) + sum(shares.values())))
-
-
-def plan_cycle(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The lane, and that lane's block, in each slot of one cycle."""
-    period = sum(shares)
-    waiting = [(0, lane, 0) for lane, share in enumerate(shares) if share]
-    released, cycle = [], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // shares[lane])
-            heapq.heappush(released, (deadline, lane, block))
-        _, lane, block = heapq.heappop(released)
-        cycle.append((lane, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[lane], lane, block + 1))
-    return cycle
-
-
-def schedule_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    size = F.col("count")
+    # Summed from a histogram, so that no quota depends on the order in which tasks finish.
+    sizes = counts.groupBy(size.alias("size")).count().collect()
+    tempered = math.fsum(n_sources * n_rows**exponent for n_rows, n_sources in sizes)
+    scale = sum(n_sources * n_rows for n_rows, n_sources in sizes) / (tempered or 1)
+    target = F.rint(scale * F.pow(size, exponent)).cast("long")
+    return counts.select("source", F.greatest(F.lit(1), F.least(size, target)).alias("quota"))
+
+
+def schedule_documents(docs: DataFrame, mixture: Mixture | DataFrame, seed: int = 0) -> DataFrame:
     """Per row: ``doc_id, source, weight, block, release, deadline, slot, position, selected``.
 
+    ``mixture`` may be a table with one ``quota`` of documents per ``source``, which is also that
+    source's share.
+
     ``position`` orders the stream, and ``selected`` says whether the mixture lasts until the row's
     slot. Rows of a source without shares have no slot and are not selected. A source with shares
     but no rows has run out from the start.
@@ -103,26 +95,19 @@ def schedule_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> Data
     Texts are not read. Every row is scheduled, also with a null or repeated id; rows that tie get
     consecutive places in their source. An empty table gives no rows.
     """
-    spark, size, period = docs.sparkSession, mixture.block_size, sum(mixture.lanes)
-    names = pa.array(list(mixture.shares), pa.string())
-    lanes = pa.table({"source": names, "lane": pa.array(range(1, len(names) + 1), pa.int64())})
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"))
-    rows = rows.join(F.broadcast(spark.createDataFrame(lanes)), "source", "left")
-    rows = rows.fillna({"lane": 0}).withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    numbered = number_rows(rows, ["lane"], ["lot", "doc_id", "source"])
-
-    cycle, shares = plan_cycle(mixture.lanes), mixture.lanes
-    n_slots = mixture.n_slots
-    if n_slots is None:
-        n_slots = _first_empty_slot(dict(rows.groupBy("lane").count().collect()), mixture, cycle)
-    turns = [(lane, block, slot) for slot, (lane, block) in enumerate(cycle)]
-    turns = spark.createDataFrame(pa.table(list(zip(*turns)), ["lane", "turn", "slot_in_cycle"]))
-    weights = spark.createDataFrame(pa.table({"lane": range(len(shares)), "share": shares}))
-
-    blocks = numbered.join(F.broadcast(weights), "lane").selectExpr(
-        "*", f"position DIV {size} AS block", "nullif(share, 0) AS rate", "block % rate AS turn"
+    rows = rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
+    lanes = (_named_lanes if isinstance(mixture, Mixture) else _quota_lanes)(rows, mixture)
+    size, period = lanes.block_size, cycle_length(lanes.shares, lanes.members)
+    turns = cycle_table(docs.sparkSession, lanes.shares, lanes.members)
+
+    blocks = lanes.rows.selectExpr(
+        "*",
+        f"position DIV {size} AS block",
+        "nullif(share, 0) AS rate",
+        "block % rate * members + member AS turn",
     )
-    return blocks.join(F.broadcast(turns), ["lane", "turn"], "left").selectExpr(
+    return lookup(blocks, turns, ["lane", "turn"], "left").selectExpr(
         "doc_id",
         "source",
         f"share / {period} AS weight",
@@ -131,13 +116,46 @@ def schedule_documents(docs: DataFrame, mixture: Mixture, seed: int = 0) -> Data
         f"((block + 1) * {period} + rate - 1) DIV rate AS deadline",
         f"(block DIV rate) * {period} + slot_in_cycle AS slot",
         f"slot * {size} + position % {size} AS position",
-        f"coalesce(slot < {n_slots}, false) AS selected",
+        f"coalesce(slot < {lanes.n_slots}, false) AS selected",
     )
 
 
-def _first_empty_slot(
-    sizes: Mapping[int, int], mixture: Mixture, cycle: Sequence[tuple[int, int]]
-) -> int:
+def _quota_lanes(rows: DataFrame, quotas: DataFrame) -> _Lanes:
+    # Never null, so that rows without a source are joined and numbered like the others.
+    key = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("key")
+    cycles = max(1, math.ceil(rows.count() / RESOLUTION))
+    share = F.expr(f"greatest(1, quota DIV {cycles})").alias("share")
+    sources = quotas.where("quota > 0").select(key, share)
+    histogram = sources.groupBy("share").agg(F.count("*").alias("n"), F.min("key").alias("key"))
+    lanes = sorted(histogram.collect(), key=lambda lane: lane.key)
+    shares, members = [lane.share for lane in lanes] or [1], [lane.n for lane in lanes] or [1]
+
+    lane_of = pa.table({"lane": range(len(shares)), "share": shares})
+    seats = number_rows(sources, ["share"], ["key"], size="members")
+    seats = seats.join(F.broadcast(rows.sparkSession.createDataFrame(lane_of)), "share")
+    seats = materialize(seats.withColumnRenamed("position", "member"))
+    numbered = number_rows(rows.select("*", key), ["key"], ["lot", "doc_id"])
+    seated = lookup(numbered, seats, ["key"], "left").fillna({"share": 0})
+    return _Lanes(seated, shares, members, cycles * cycle_length(shares, members))
+
+
+def _named_lanes(rows: DataFrame, mixture: Mixture) -> _Lanes:
+    spark, shares, n_slots = rows.sparkSession, mixture.lanes, mixture.n_slots
+    names = pa.array(list(mixture.shares), pa.string())
+    lanes = pa.table({"source": names, "lane": pa.array(range(1, len(names) + 1), pa.int64())})
+    rows = rows.join(F.broadcast(spark.createDataFrame(lanes)), "source", "left")
+    rows = rows.fillna({"lane": 0})
+    if n_slots is None:
+        n_slots = _first_empty_slot(dict(rows.groupBy("lane").count().collect()), mixture)
+
+    weights = spark.createDataFrame(pa.table({"lane": range(len(shares)), "share": shares}))
+    seats = F.broadcast(weights.withColumns({"member": F.lit(0), "members": F.lit(1)}))
+    seated = number_rows(rows, ["lane"], ["lot", "doc_id", "source"]).join(seats, "lane")
+    return _Lanes(seated, shares, [1] * len(shares), n_slots, mixture.block_size)
+
+
+def _first_empty_slot(sizes: Mapping[int, int], mixture: Mixture) -> int:
+    cycle = list(plan_cycle(mixture.lanes))
     slot_of = {turn: slot for slot, turn in enumerate(cycle)}
 
     def runs_out(lane: int, share: int) -> int:
@@ -147,13 +165,16 @@ def _first_empty_slot(
     return min(runs_out(lane, share) for lane, share in enumerate(mixture.lanes) if share)
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture | None = None, seed: int = 0) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, mixture: Mixture | DataFrame | None = None, seed: int = 0
+) -> DataFrame:
     """The selected rows with all their columns, in stream order; by default a tempered mixture.
 
     Null and repeated ids are treated as ``identified`` says.
     """
     docs = identified(docs)
-    schedule = schedule_documents(docs, mixture or tempered_mixture(docs), seed)
+    mixture = tempered_mixture(docs) if mixture is None else mixture
+    schedule = schedule_documents(docs, mixture, seed)
     chosen = materialize(schedule.where("selected").select("doc_id", "position"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return rows.join(chosen.hint("shuffle_hash"), "doc_id").orderBy("position").select("row.*")

@@ -51,9 +51,22 @@ def test_tempering_thins_the_hot_source_and_orders_the_rows(spark, monkeypatch):
     assert_fair(stream, Counter(stream))
 
 
-def test_small_sources_are_pooled(spark):
-    mixture = tempered_mixture(sourced(spark, {"a": 9, "b": 4, "c": 3, None: 2}), named=1)
-    assert mixture == Mixture({"a": 9}, others=9, n_slots=18)
+def test_each_of_thousands_of_sources_has_its_own_weight_and_deadlines(spark):
+    docs = sourced(spark, {f"site{n}": 10 for n in range(4998)} | {"": 10, None: 10})
+    scheduled = schedule_documents(docs, tempered_mixture(docs)).collect()
+    assert sum(row.selected for row in scheduled) == 50_000
+    assert sorted(row.slot for row in scheduled) == list(range(50_000))
+    assert len({(row.source, row.block) for row in scheduled}) == 50_000
+    assert {row.weight for row in scheduled} == {1 / 5000}
+    for row in scheduled:
+        assert 5000 * row.block == row.release <= row.slot < row.deadline == row.release + 5000
+
+
+def test_sources_that_a_mixture_does_not_name_share_its_other_slots(spark):
+    docs = sourced(spark, {"a": 9, "b": 4, "c": 3, None: 2})
+    stream = [row.source == "a" for row in mix_documents(docs, Mixture({"a": 9}, 9)).collect()]
+    assert len(stream) == 18
+    assert_fair(stream, {True: 9, False: 9})
 
 
 def test_odd_rows(odd_docs):
