@@ -7,6 +7,7 @@ deadlines, so after any ``t`` slots a source is less than one block away from ``
 
 Weights are whole shares, so the schedule repeats after as many slots as there are shares. One such
 cycle is planned; every document then finds its slot by arithmetic on its place in its source.
+Quotas serve as shares unrounded, so their whole stream is one cycle.
 """
 
 import math
@@ -24,10 +25,8 @@ from doublebill.operators.joins import lookup
 from doublebill.operators.ranking import number_rows
 from doublebill.sources.scratch import materialize
 
-# The most shares that a mixture may have; it bounds the table of one cycle, which is broadcast.
+# The most shares of a ``Mixture``, whose end is found in memory. A table of quotas has no limit.
 MAX_SHARES = 1_000_000
-# Weights that are derived from a corpus are rounded to about this many shares.
-RESOLUTION = 50_000
 
 
 @dataclass(frozen=True)
@@ -106,14 +105,16 @@ def schedule_documents(docs: DataFrame, mixture: Mixture | DataFrame, seed: int
         f"position DIV {size} AS block",
         "nullif(share, 0) AS rate",
         "block % rate * members + member AS turn",
+        # With billions of documents, this product outgrows 64 bits.
+        f"CAST(block AS DECIMAL(19)) * {period} AS progress",
     )
     return lookup(blocks, turns, ["lane", "turn"], "left").selectExpr(
         "doc_id",
         "source",
         f"share / {period} AS weight",
         "block",
-        f"block * {period} DIV rate AS release",
-        f"((block + 1) * {period} + rate - 1) DIV rate AS deadline",
+        "progress DIV rate AS release",
+        f"(progress + {period} + rate - 1) DIV rate AS deadline",
         f"(block DIV rate) * {period} + slot_in_cycle AS slot",
         f"slot * {size} + position % {size} AS position",
         f"coalesce(slot < {lanes.n_slots}, false) AS selected",
@@ -123,9 +124,7 @@ def schedule_documents(docs: DataFrame, mixture: Mixture | DataFrame, seed: int
 def _quota_lanes(rows: DataFrame, quotas: DataFrame) -> _Lanes:
     # Never null, so that rows without a source are joined and numbered like the others.
     key = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("key")
-    cycles = max(1, math.ceil(rows.count() / RESOLUTION))
-    share = F.expr(f"greatest(1, quota DIV {cycles})").alias("share")
-    sources = quotas.where("quota > 0").select(key, share)
+    sources = quotas.where("quota > 0").select(key, F.col("quota").alias("share"))
     histogram = sources.groupBy("share").agg(F.count("*").alias("n"), F.min("key").alias("key"))
     lanes = sorted(histogram.collect(), key=lambda lane: lane.key)
     shares, members = [lane.share for lane in lanes] or [1], [lane.n for lane in lanes] or [1]
@@ -136,7 +135,7 @@ def _quota_lanes(rows: DataFrame, quotas: DataFrame) -> _Lanes:
     seats = materialize(seats.withColumnRenamed("position", "member"))
     numbered = number_rows(rows.select("*", key), ["key"], ["lot", "doc_id"])
     seated = lookup(numbered, seats, ["key"], "left").fillna({"share": 0})
-    return _Lanes(seated, shares, members, cycles * cycle_length(shares, members))
+    return _Lanes(seated, shares, members, cycle_length(shares, members))
 
 
 def _named_lanes(rows: DataFrame, mixture: Mixture) -> _Lanes:

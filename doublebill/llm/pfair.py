@@ -4,14 +4,30 @@ Sources with equal shares have equal releases and deadlines, so they are planned
 ``members`` of one lane. Each keeps its own share: turn ``n`` of a lane is block ``n // members`` of
 its member ``n % members``. A cycle of ``p`` slots has fewer than ``sqrt(2 p)`` different shares,
 however many sources there are.
+
+A long cycle is planned in stretches, side by side, with the same result as slot after slot. The
+*backlog*, the number of blocks released but not served, follows from the shares alone, and its low
+points decide which blocks are still waiting where a stretch begins.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from doublebill.llm.corpus import Batches, share_library
+from doublebill.session import shuffle_partitions
+from doublebill.sources.scratch import materialize
+
+# Fewer slots than this are not worth a task of their own.
+MIN_STRETCH = 50_000
+BATCH_ROWS = 10_000
+
+# A number of slots that have passed, and the backlog after them.
+Level = tuple[int, int]
+
 
 def cycle_length(shares: Sequence[int], members: Sequence[int]) -> int:
     """The number of slots after which the schedule repeats."""
@@ -19,11 +35,16 @@ def cycle_length(shares: Sequence[int], members: Sequence[int]) -> int:
 
 
 def plan_cycle(
-    shares: Sequence[int], members: Sequence[int] | None = None
+    shares: Sequence[int],
+    members: Sequence[int] | None = None,
+    lows: Sequence[Level] = ((0, 0),),
 ) -> Iterator[tuple[int, int]]:
-    """The lane, and that lane's turn, in each slot of one cycle."""
+    """The lane, and that lane's turn, in each slot of one cycle.
+
+    Given the ``low_points`` of the backlog up to some slot, the plan starts at that slot.
+    """
     members = members or [1] * len(shares)
-    period, served = cycle_length(shares, members), [0] * len(shares)
+    period, served = cycle_length(shares, members), _served(shares, members, lows)
 
     def pending(lane: int, turn: int) -> tuple[int, int, int]:
         return turn // members[lane] * period // shares[lane], lane, turn
@@ -40,7 +61,98 @@ def plan_cycle(
         heapq.heappush(waiting, pending(lane, turn + 1))
 
 
+def _served(shares: Sequence[int], members: Sequence[int], lows: Sequence[Level]) -> list[int]:
+    """The turns that each lane has had by the last of ``lows``.
+
+    Blocks that are due by then have been served, which leaves one in doubt per source. No more of
+    those can have waited through a low point than its backlog, and the earliest due went first.
+    """
+    period, now = cycle_length(shares, members), lows[-1][0]
+    blocks = [now * share // period if share else 0 for share in shares]
+    served = [block * n for block, n in zip(blocks, members)]
+    in_doubt = sorted(
+        (block * period // share, -(-(block + 1) * period // share), lane)
+        for lane, (block, share) in enumerate(zip(blocks, shares))
+        if share and now * share % period
+    )
+    released, n_waiting = [], 0
+    for elapsed, backlog in lows:
+        while in_doubt and in_doubt[0][0] < elapsed:
+            _, deadline, lane = heapq.heappop(in_doubt)
+            heapq.heappush(released, (deadline, lane, members[lane]))
+            n_waiting += members[lane]
+        while n_waiting > backlog:
+            deadline, lane, left = heapq.heappop(released)
+            gone = min(left, n_waiting - backlog)
+            served[lane] += gone
+            n_waiting -= gone
+            if gone < left:
+                heapq.heappush(released, (deadline, lane, left - gone))
+    return served
+
+
+def backlogs(shares: Sequence[int], members: Sequence[int], slots: range) -> Iterator[Level]:
+    """The backlog after each of ``slots``."""
+    period = cycle_length(shares, members)
+    blocks = [-(-slots.start * share // period) for share in shares]
+    n_released = sum(block * n for block, n in zip(blocks, members))
+    coming = sorted(
+        (blocks[lane] * period // share, lane) for lane, share in enumerate(shares) if share
+    )
+    for slot in slots:
+        while coming[0][0] <= slot:
+            lane = coming[0][1]
+            n_released += members[lane]
+            blocks[lane] += 1
+            heapq.heapreplace(coming, (blocks[lane] * period // shares[lane], lane))
+        yield slot + 1, n_released - (slot + 1)
+
+
+def low_points(levels: Iterable[Level]) -> list[Level]:
+    """The levels that are lower than all later ones."""
+    lows = []
+    for level in levels:
+        while lows and lows[-1][1] >= level[1]:
+            lows.pop()
+        lows.append(level)
+    return lows
+
+
 def cycle_table(spark: SparkSession, shares: Sequence[int], members: Sequence[int]) -> DataFrame:
-    """``lane, turn, slot_in_cycle`` for all of ``plan_cycle``."""
-    turns = [(*turn, slot) for slot, turn in enumerate(plan_cycle(shares, members))]
-    return spark.createDataFrame(pa.table(list(zip(*turns)), ["lane", "turn", "slot_in_cycle"]))
+    """``slot_in_cycle, lane, turn`` for all of ``plan_cycle``, planned by a task per stretch."""
+    cycle = range(cycle_length(shares, members))
+    length = max(MIN_STRETCH, -(-len(cycle) // shuffle_partitions(spark)))
+    stretches = [cycle[start : start + length] for start in cycle[::length]]
+
+    def find_lows(n: int) -> Iterator[tuple[int, ...]]:
+        return ((n, *low) for low in low_points(backlogs(shares, members, stretches[n])))
+
+    own_lows, lows_before = [[] for _ in stretches[:-1]], [[(0, 0)]]
+    if own_lows:
+        found = _generate(spark, len(own_lows), find_lows, ["stretch", "elapsed", "backlog"])
+        for n, elapsed, backlog in sorted(found.collect()):
+            own_lows[n].append((elapsed, backlog))
+    for lows in own_lows:
+        lows_before.append(low_points(lows_before[-1] + lows))
+
+    def plan(n: int) -> Iterator[tuple[int, ...]]:
+        turns = plan_cycle(shares, members, lows_before[n])
+        return ((slot, *turn) for slot, turn in zip(stretches[n], turns))
+
+    return materialize(_generate(spark, len(stretches), plan, ["slot_in_cycle", "lane", "turn"]))
+
+
+def _generate(
+    spark: SparkSession,
+    n_tasks: int,
+    rows_of: Callable[[int], Iterator[tuple[int, ...]]],
+    names: list[str],
+) -> DataFrame:
+    def run(tasks: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in (rows_of(n) for batch in tasks for n in batch["id"].to_pylist()):
+            while some := list(islice(rows, BATCH_ROWS)):
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*some)], names)
+
+    share_library(spark)
+    schema = ", ".join(f"{name} long" for name in names)
+    return spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(run, schema)

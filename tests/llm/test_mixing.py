@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doublebill.llm import mixing
+from doublebill.llm import mixing, pfair
 from doublebill.llm.mixing import Mixture, mix_documents, schedule_documents, tempered_mixture
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, corpus
@@ -30,6 +30,21 @@ def test_no_prefix_of_a_cycle_is_a_block_off(shares):
     assert_fair([lane for lane, _ in mixing.plan_cycle(shares)] * 2, dict(enumerate(shares)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 4)), min_size=1, max_size=7))
+def test_a_plan_resumed_at_any_slot_equals_that_with_a_lane_per_source(lanes):
+    shares, members = zip(*lanes)
+    seats = [(lane, member) for lane, n in enumerate(members) for member in range(n)]
+    whole = []
+    for source, block in pfair.plan_cycle([shares[lane] for lane, _ in seats]):
+        lane, member = seats[source]
+        whole.append((lane, block * members[lane] + member))
+    lows = [(0, 0)]
+    for slot in range(len(whole)):
+        assert list(pfair.plan_cycle(shares, members, lows)) == whole[slot:]
+        lows = pfair.low_points([*lows, *pfair.backlogs(shares, members, range(slot, slot + 1))])
+
+
 def test_a_mixture_is_fair_until_its_first_source_runs_out(spark):
     shares = {"web": 5, "books": 3, "code": 1}
     docs = sourced(spark, {"web": 900, "books": 90, "code": 60, "spam": 7, None: 2})
@@ -44,7 +59,7 @@ def test_a_mixture_is_fair_until_its_first_source_runs_out(spark):
 
 
 def test_tempering_thins_the_hot_source_and_orders_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RESOLUTION", 110)
+    monkeypatch.setattr(pfair, "MIN_STRETCH", 110)
     docs = sourced(spark, {"web": 900, "books": 100, None: 100})
     stream = [row.source for row in mix_documents(docs).collect()]
     assert Counter(stream) == {"web": 660, "books": 100, None: 100}
@@ -62,6 +77,22 @@ def test_each_of_thousands_of_sources_has_its_own_weight_and_deadlines(spark):
         assert 5000 * row.block == row.release <= row.slot < row.deadline == row.release + 5000
 
 
+def test_a_large_corpus_keeps_quotas_that_do_not_divide_evenly(spark):
+    sizes = {"web": 110_003, "books": 9001, "code": 399, "laws": 19, "poems": 19, "note": 1}
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    quotas = {source: min(size, round(scale * size**0.5)) for source, size in sizes.items()}
+    docs, period = sourced(spark, sizes), sum(quotas.values())
+    scheduled = schedule_documents(docs, tempered_mixture(docs)).orderBy("slot").collect()
+    assert Counter(row.source for row in scheduled if row.selected) == quotas
+    assert [row.slot for row in scheduled if row.selected] == list(range(period))
+    assert len({row.slot for row in scheduled}) == sum(sizes.values())
+    for _, source, weight, block, release, deadline, slot, _, selected in scheduled:
+        quota = quotas[source]
+        assert (weight, selected) == (quota / period, block < quota)
+        assert (release, deadline) == (block * period // quota, -(-(block + 1) * period // quota))
+        assert release <= slot < deadline
+
+
 def test_sources_that_a_mixture_does_not_name_share_its_other_slots(spark):
     docs = sourced(spark, {"a": 9, "b": 4, "c": 3, None: 2})
     stream = [row.source == "a" for row in mix_documents(docs, Mixture({"a": 9}, 9)).collect()]
