@@ -13,6 +13,7 @@ from doublebill.llm.mixing import schedule_documents, tempered_mixture
 from doublebill.llm.near_dedup import near_duplicates
 from doublebill.llm.packing import cut_pieces, place_pieces
 from doublebill.llm.personal_data import KINDS, find_personal_data
+from doublebill.llm.simhash import simhash_duplicates
 from doublebill.llm.token_counts import count_tokens
 from doublebill.llm.token_files import read_token_files, write_token_files
 from doublebill.llm.toxicity import learn_lexicon, score_toxicity
@@ -38,6 +39,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir), MinHash(shingle_words=2))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, in hex, and its group: at most two differing bits, link by link."""
+    groups = simhash_duplicates(documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     return score_documents(documents(spark, data_dir), training=~_in_fold(2, 7))
