@@ -5,7 +5,13 @@ from doublebill.operators.lines import parse_ratings
 from doublebill.operators.lists import co_ratings, collect_raters, paged_co_ratings
 from doublebill.operators.pairs import pair_histories, pair_ratings
 from doublebill.operators.ratings import as_ratings, complete
-from doublebill.plans.report import OnMalformed, read_report, run_report, write_report
+from doublebill.plans.report import (
+    OnMalformed,
+    read_report,
+    report_ratings,
+    run_report,
+    write_report,
+)
 from doublebill.sources.logs import read_logs
 
 __all__ = [
@@ -20,6 +26,7 @@ __all__ = [
     "parse_ratings",
     "read_logs",
     "read_report",
+    "report_ratings",
     "run_report",
     "user_histories",
     "write_report",

@@ -25,6 +25,8 @@ from doublebill.sources.scratch import materialize
 LONG_HISTORY = 10_000
 # The most groups in which the pairs of all the others are looked up; see ``min_groups`` below.
 MOST_LOOKED_INTO = 8
+# Enough ratings per pool that hardly any pool is left with fewer than two.
+_POOL_SIZE = 8
 
 Cutter = Callable[[DataFrame, Sequence[str], int], DataFrame]
 
@@ -48,7 +50,7 @@ def pair_histories(histories: DataFrame) -> DataFrame:
 
     def pair(which: Column, cut: Cutter) -> DataFrame:
         lists = sort_histories(histories.where(which)).withColumnRenamed("history", "entries")
-        return _pair_lists(lists, ["user_id"], keep_repeats=True, cut=cut).select(
+        return pair_lists(lists, ["user_id"], keep_repeats=True, cut=cut).select(
             *PAIR, *RATER.names
         )
 
@@ -58,13 +60,34 @@ def pair_histories(histories: DataFrame) -> DataFrame:
     return pairs if histories.where(is_long).isEmpty() else pairs.union(pair(is_long, _join_tiles))
 
 
+def _with_draws(users: DataFrame, length: Column, size: int) -> DataFrame:
+    """The users who get some of ``size`` draws, ``n_draws``, in proportion to their pairs."""
+    weight = F.greatest(length * (length - 1.0), F.lit(0.0))
+    rate = F.try_divide(F.lit(size), users.agg(F.sum(weight)).scalar())
+    n_draws = F.floor(weight * rate + uniform_hash("user_id"))
+    return users.withColumn("n_draws", n_draws).where("n_draws > 0")
+
+
+def sample_rated_pairs(ratings: DataFrame, size: int) -> DataFrame:
+    """The movies of about ``size`` random rows of ``pair_ratings``; no others are formed.
+
+    No history is collected either. A drawn user's ratings are dealt into a pool per draw, several
+    times over if they are few, and the least and the greatest lot of a pool make its pair.
+    """
+    entries = ratings.select(*USER_MOVIE)
+    drawn = _with_draws(entries.groupBy("user_id").count(), F.col("count"), size)
+    copies = F.sequence(F.lit(1), F.ceil(_POOL_SIZE * F.col("n_draws") / F.col("count")))
+    dealt = lookup(entries, materialize(drawn), ["user_id"]).withColumn("copy", F.explode(copies))
+    dealt = dealt.withColumns({"pool": F.floor(F.rand(1) * F.col("n_draws")), "lot": F.rand(2)})
+    movies = F.min_by("movie_id", "lot"), F.max_by("movie_id", "lot")
+    ends = (end(*movies).alias(name) for end, name in zip((F.least, F.greatest), PAIR))
+    return dealt.groupBy("user_id", "pool").agg(*ends).select(*PAIR).where("movie_id_1 < movie_id_2")
+
+
 def sample_pairs(histories: DataFrame, size: int) -> DataFrame:
     """The movies of about ``size`` random rows of ``pair_histories``; no others are formed."""
     length = F.size("history")
-    weight = F.greatest(length * (length - 1.0), F.lit(0.0))
-    rate = F.try_divide(F.lit(size), histories.agg(F.sum(weight)).scalar())
-    n_draws = F.floor(weight * rate + uniform_hash("user_id"))
-    drawn = histories.withColumn("n_draws", n_draws).where("n_draws > 0")
+    drawn = _with_draws(histories, length, size)
     drawn = drawn.withColumn("draw", F.explode(F.sequence(F.lit(1), "n_draws")))
     places = (F.pmod(F.hash("user_id", "draw", F.lit(side)), length) for side in (1, 2))
     movies = [F.get("history", place)["movie_id"] for place in places]
@@ -112,7 +135,7 @@ def pair_up(
 
     def from_lists(rows: DataFrame) -> DataFrame:
         lists = collect_sorted(rows, within, fields, "entries")
-        return _pair_lists(lists, within, keep_repeats, touching)
+        return pair_lists(lists, within, keep_repeats, touching)
 
     long = large_groups(entries, within, LONG_HISTORY)
     if long is None:
@@ -176,14 +199,17 @@ def _join_tiles(lists: DataFrame, within: Sequence[str], width: int) -> DataFram
     return firsts.join(seconds.hint("merge"), "_tile").select("_tile.*", "_firsts", "_seconds")
 
 
-def _pair_lists(
+def pair_lists(
     lists: DataFrame,
     within: Sequence[str],
-    keep_repeats: bool,
+    keep_repeats: bool = False,
     touching: str | None = None,
     cut: Cutter = _slice_tiles,
 ) -> DataFrame:
-    """Pair the ``entries`` of each row: sorted structs whose first field is the item."""
+    """As ``pair_up``, for the ``entries`` of each row: sorted structs whose first field is the item.
+
+    It starts no job of its own, so ``lists`` may be a stream.
+    """
     fields = lists.schema["entries"].dataType.elementType.names
     item, entries = fields[0], F.col("entries")
     once_each = F.concat("_firsts", F.slice(entries, -1, 1))
@@ -210,7 +236,7 @@ def _pair_by_joining(
     keep_repeats: bool,
     touching: str | None,
 ) -> DataFrame:
-    """The same pairs as ``_pair_lists`` makes, without ever putting a group together."""
+    """The same pairs as ``pair_lists`` makes, without ever putting a group together."""
     item, on = fields[0], list(within)
     firsts = _greatest(entries, within, fields)
     seconds = _bundles(entries) if keep_repeats else firsts.withColumn("_copies", F.lit(1))

@@ -13,7 +13,12 @@ from doublebill.operators.histories import format_histories, user_histories
 from doublebill.operators.joins import lookup
 from doublebill.operators.lines import malformed_lines, parse_ratings, well_formed_ratings
 from doublebill.operators.lists import report_lines
-from doublebill.operators.pairs import pair_histories, sample_pairs
+from doublebill.operators.pairs import (
+    pair_histories,
+    pair_ratings,
+    sample_pairs,
+    sample_rated_pairs,
+)
 from doublebill.sources.logs import read_logs
 from doublebill.sources.paths import require_apart
 from doublebill.sources.scratch import materialize
@@ -76,10 +81,18 @@ def build_histories(
 
 
 def write_report(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write pair rows as the report: a line per pair, descending across the files in name order."""
+    """Write pair rows as the report: a line per pair, descending across the files in name order.
+
+    ``pairs`` is read twice, so this is for a stored table. For ratings, use ``report_ratings``.
+    """
     write_lines(report_lines(pairs), path, mode)
 
 
+def report_ratings(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the report of a table of ratings. Its pairs are formed once, and shuffled once."""
+    write_lines(report_lines(pair_ratings(ratings), partial(sample_rated_pairs, ratings)), path, mode)
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as ``line_no, report_line``."""
     return read_lines(spark, path).withColumnRenamed("value", "report_line")

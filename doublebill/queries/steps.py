@@ -172,7 +172,7 @@ FROM stored_histories LEFT JOIN stored USING (user_id) GROUP BY 1
 def write_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the typed ratings, written as text files and read back in order."""
     output = f"{scratch_folder(spark)}/report"
-    report.write_report(pairs.pair_ratings(_ratings(spark, data_dir)), output)
+    report.report_ratings(_ratings(spark, data_dir), output)
     return report.read_report(spark, output)
 
 

@@ -3,7 +3,15 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from doublebill import OnMalformed, pair_histories, read_report, run_report, write_report
+from doublebill import (
+    OnMalformed,
+    pair_histories,
+    pair_ratings,
+    read_report,
+    report_ratings,
+    run_report,
+    write_report,
+)
 from doublebill.cli import main
 from doublebill.plans.report import (
     compare_reports,
@@ -12,7 +20,7 @@ from doublebill.plans.report import (
     report_from_histories,
 )
 from doublebill.sources.tables import load_histories, save_histories
-from tests.helpers import histories_of, rows, text_of, triples, write_logs
+from tests.helpers import histories_of, ratings_of, rows, text_of, triples, write_logs
 
 # Five users and three movies, and the exact report that they must give.
 SAMPLE = {"U1": "M1:2", "U2": "M2:3 M3:1", "U3": "M1:4", "U4": "M2:5", "U5": "M2:3 M1:1 M3:3"}
@@ -129,6 +137,35 @@ def test_sampled_ranges_split_the_report_evenly(spark, tmp_path):
     assert len(loads) == 8 and max(loads) < 1.5 * min(loads)
 
 
+def test_a_report_of_ratings_forms_each_pair_once_and_is_split_evenly(spark, tmp_path, monkeypatch):
+    users = {f"u{n}": " ".join(f"m{m}:{m % 7}" for m in range(n, 9 * n)) for n in range(1, 12)}
+    users |= {f"v{n}": f"m{n % 90}:1 m{n % 90}:2 x{n}:3" for n in range(3000)}
+    ratings, formed = ratings_of(spark, **users).checkpoint(), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            formed.add(len(batch))
+            yield batch
+
+    pairs = pair_ratings(ratings)
+    counted = pairs.mapInArrow(tally, pairs.schema)
+    monkeypatch.setattr("doublebill.plans.report.pair_ratings", lambda _: counted)
+    report_ratings(ratings, f"{tmp_path}/report")
+    assert formed.value == pairs.count()
+
+    write_report(pairs, f"{tmp_path}/from_pairs")
+    assert text_of(tmp_path / "report") == text_of(tmp_path / "from_pairs")
+    parts = [part.read_text() for part in (tmp_path / "report").glob("part-*")]
+    loads = [part.count("(u") + part.count("(v") for part in parts]
+    assert len(loads) == 8 and max(loads) < 1.5 * sum(loads) / 8
+
+
+@pytest.mark.parametrize("users, report", [(SAMPLE, SAMPLE_REPORT), ({"U": "A:1 A:2"}, ""), ({}, "")])
+def test_small_tables_of_ratings_give_the_exact_bytes(spark, tmp_path, users, report):
+    report_ratings(ratings_of(spark, **users).checkpoint(), f"{tmp_path}/report")
+    assert text_of(tmp_path / "report") == report
+
+
 def test_reports_are_compared_whatever_the_order_of_their_raters(spark, tmp_path):
     old = "(A,B)\t[(v,1,2),(u,3,4)]\n(A,C)\t[(u,1,1),(u,1,1)]\n(B,C)\t[(u,1,1)]\n"
     new = "(A,B)\t[(u,3,4),(v,1,2)]\n(A,C)\t[(u,1,1)]\n(C,D)\t[(u,1,1)]\n"
