@@ -9,14 +9,14 @@ from doublebill.sources.scratch import materialize, scratch_scope
 from doublebill.sources.store import Table, updating
 
 CURRENT_RATINGS = Table("current_ratings", TIMED_RATINGS, key=USER_MOVIE, bucket_by=["user_id"])
-APPLIED_EDITS = Table("applied_edits", EDITS)
-QUARANTINED_EDITS = Table("quarantined_edits", EDITS, key=["edit_id"])
+APPLIED_EDITS = Table("applied_edits", EDITS, key=["user_id", "edit_id"], bucket_by=["user_id"])
+QUARANTINED_EDITS = Table("quarantined_edits", EDITS, key=["edit_id"], n_buckets=1)
 
 
 def create_current_ratings(ratings: DataFrame, store: str) -> None:
     """Start a store with each user's latest rating of each movie."""
     with updating(ratings.sparkSession, store) as update:
-        if update.version:
+        if not update.is_new:
             raise FileExistsError(f"{store} already holds a store")
         update.replace(CURRENT_RATINGS, latest_ratings(ratings))
 
@@ -30,14 +30,15 @@ def merge_edits(edits: DataFrame, store: str) -> DataFrame:
     spark = edits.sparkSession
     with scratch_scope(spark), updating(spark, store) as update:
         edits = materialize(edits.distinct())
-        update.add(QUARANTINED_EDITS, edits.where(~is_applicable()))
-        unseen = edits.join(update.read(APPLIED_EDITS), "edit_id", "left_anti")
-        applied = update.add(APPLIED_EDITS, unseen.where(is_applicable()))
-        their_ratings = update.read(CURRENT_RATINGS, matching=applied.select("user_id"))
-        their_edits = update.read(APPLIED_EDITS, matching=applied.select("user_id"))
+        update.upsert(QUARANTINED_EDITS, edits.where(~is_applicable()))
+        known = update.read(APPLIED_EDITS, matching=edits.select("user_id"))
+        unseen = materialize(edits.where(is_applicable()).join(known, "edit_id", "left_anti"))
+        update.upsert(APPLIED_EDITS, unseen)
+        their_ratings = update.read(CURRENT_RATINGS, matching=unseen.select("user_id"))
+        their_edits = update.read(APPLIED_EDITS, matching=unseen.select("user_id"))
         outcomes = edit_outcomes(their_ratings, their_edits)
         changed = materialize(outcomes.where("NOT before <=> after"))
-        update.add(
+        update.upsert(
             CURRENT_RATINGS,
             changed.where("after IS NOT NULL").select(*USER_MOVIE, "after.*"),
             deleting=changed.where("after IS NULL"),

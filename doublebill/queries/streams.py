@@ -7,13 +7,11 @@ from doublebill.functions.rendering import history_text
 from doublebill.models.neighbours import neighbour_table
 from doublebill.operators.lists import describe_lists
 from doublebill.operators.ratings import rated_movies
-from doublebill.plans.maintenance import CO_RATINGS
 from doublebill.queries import shared_sql as sql
 from doublebill.queries.inputs import feed_stream, log_folder
 from doublebill.schemas import LOGGED_RATINGS
 from doublebill.sources.logs import watch_logs
 from doublebill.sources.scratch import scratch_folder
-from doublebill.sources.store import Store
 from doublebill.sources.tables import publish, read_table
 from doublebill.streaming import tables, windows
 from doublebill.streaming.writers import run
@@ -46,9 +44,9 @@ FROM parsed WHERE rating IS NOT NULL
 
 def stream_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history, kept current from the feed."""
-    store = scratch_folder(spark)
-    run(spark, tables.keep_histories(feed_stream(spark, data_dir), store))
-    histories = Store(spark, store).read(tables.LIVE_HISTORIES)
+    output = scratch_folder(spark)
+    run(spark, tables.keep_histories(feed_stream(spark, data_dir), output))
+    histories = tables.LIVE_HISTORIES.read(spark, output)
     return histories.select(
         "user_id",
         F.size("history").cast("long").alias("n_entries"),
@@ -68,9 +66,9 @@ FROM messages GROUP BY 1
 
 def stream_co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rater lists of all movie pairs, kept current from the feed."""
-    store = scratch_folder(spark)
-    run(spark, tables.keep_co_ratings(feed_stream(spark, data_dir), store))
-    return describe_lists(Store(spark, store).read(CO_RATINGS))
+    output = scratch_folder(spark)
+    run(spark, tables.keep_co_ratings(feed_stream(spark, data_dir), output))
+    return describe_lists(tables.read_co_ratings(spark, output))
 
 
 STREAM_CO_RATINGS_SQL = f"WITH {sql.MESSAGES} SELECT * FROM {sql.rater_lists('messages')}"
@@ -78,9 +76,9 @@ STREAM_CO_RATINGS_SQL = f"WITH {sql.MESSAGES} SELECT * FROM {sql.rater_lists('me
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, from a feed that is late and out of order."""
-    store = scratch_folder(spark)
-    run(spark, tables.keep_current_ratings(feed_stream(spark, data_dir), store))
-    return Store(spark, store).read(tables.LIVE_RATINGS)
+    output = scratch_folder(spark)
+    run(spark, tables.keep_current_ratings(feed_stream(spark, data_dir), output))
+    return tables.LIVE_RATINGS.read(spark, output)
 
 
 STREAM_CURRENT_RATINGS_SQL = f"WITH {_CURRENT} SELECT * FROM entries"
@@ -88,9 +86,9 @@ STREAM_CURRENT_RATINGS_SQL = f"WITH {_CURRENT} SELECT * FROM entries"
 
 def stream_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-to-movie cosines kept current from the feed, with changed ratings taken back."""
-    store = scratch_folder(spark)
-    run(spark, tables.keep_pair_sums(feed_stream(spark, data_dir), store))
-    return tables.read_similarities(spark, store)
+    output = scratch_folder(spark)
+    run(spark, tables.keep_pair_sums(feed_stream(spark, data_dir), output))
+    return tables.read_similarities(spark, output)
 
 
 STREAM_PAIR_SIMILARITY_SQL = f"""
@@ -104,9 +102,9 @@ FROM {sql.BOTH_RATED} GROUP BY 1, 2 HAVING count(*) >= 2
 
 def stream_movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating volume and mean over days that slide by six hours."""
-    store = scratch_folder(spark)
-    run(spark, windows.track_activity(feed_stream(spark, data_dir), store))
-    return windows.read_activity(spark, store)
+    output = scratch_folder(spark)
+    run(spark, windows.track_activity(feed_stream(spark, data_dir), output))
+    return windows.read_activity(spark, output)
 
 
 STREAM_MOVIE_ACTIVITY_SQL = f"""
@@ -121,7 +119,7 @@ def stream_pairs_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-ratings emitted whenever a user has rated two movies within an hour."""
     output = scratch_folder(spark)
     run(spark, windows.emit_close_pairs(feed_stream(spark, data_dir), output))
-    return Store(spark, output).read(windows.CLOSE_PAIRS)
+    return windows.CLOSE_PAIRS.read(spark, output)
 
 
 STREAM_PAIRS_WITHIN_HOUR_SQL = f"""
@@ -134,9 +132,9 @@ FROM {sql.BOTH_RATED} WHERE abs(a.us - b.us) <= 3600 * 1e6
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live ratings grouped into sittings, with the pairs that each causes."""
-    store = scratch_folder(spark)
-    run(spark, windows.track_sessions(feed_stream(spark, data_dir), store))
-    return Store(spark, store).read(windows.SESSIONS)
+    output = scratch_folder(spark)
+    run(spark, windows.track_sessions(feed_stream(spark, data_dir), output))
+    return windows.read_sessions(spark, output)
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -153,9 +151,9 @@ FROM numbered GROUP BY user_id, n
 
 def stream_trending_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily charts of the ten pairs that most users rated together."""
-    store = scratch_folder(spark)
-    run(spark, windows.chart_daily_pairs(feed_stream(spark, data_dir), store))
-    return Store(spark, store).read(windows.DAILY_CHARTS)
+    output = scratch_folder(spark)
+    run(spark, windows.chart_daily_pairs(feed_stream(spark, data_dir), output))
+    return windows.read_charts(spark, output)
 
 
 STREAM_TRENDING_PAIRS_SQL = f"""
@@ -173,11 +171,11 @@ FROM daily QUALIFY place <= 10
 
 def stream_also_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three similar, unseen movies in answer to each live rating."""
-    store, ratings = scratch_folder(spark), read_table(spark, data_dir, "ratings")
-    neighbours = publish(neighbour_table(ratings), f"{store}/neighbours")
+    output, ratings = scratch_folder(spark), read_table(spark, data_dir, "ratings")
+    neighbours = publish(neighbour_table(ratings), f"{output}/neighbours")
     seen = rated_movies(ratings)
-    run(spark, tables.suggest_similar(feed_stream(spark, data_dir), store, neighbours, seen))
-    return Store(spark, store).read(tables.SUGGESTIONS)
+    run(spark, tables.suggest_similar(feed_stream(spark, data_dir), output, neighbours, seen))
+    return tables.SUGGESTIONS.read(spark, output)
 
 
 STREAM_ALSO_RATED_SQL = f"""

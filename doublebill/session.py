@@ -1,7 +1,9 @@
 """Session settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -43,16 +45,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fixed_shuffle_width(spark: SparkSession) -> Iterator[None]:
-    """Within the block, all shuffles are ``shuffle_partitions`` wide."""
-    if spark.conf.get(_WIDTH, None) is not None:
-        yield
-        return
-    spark.conf.set(_WIDTH, shuffle_partitions(spark))
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these ``settings``."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_WIDTH)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let local Python workers import this library. A cluster gets it by ``--py-files``."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_local(spark) and root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
 
 
 def is_local(spark: SparkSession) -> bool:

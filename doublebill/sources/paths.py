@@ -5,6 +5,7 @@ import re
 from itertools import takewhile
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _WILDCARD = re.compile(r"[*?\[{]")
@@ -25,10 +26,15 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many existing paths a plain path or a glob names."""
+    files, location = locate(spark, pattern)
+    return len(files.globStatus(location) or ())
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a plain path or a glob names anything."""
-    files, location = locate(spark, pattern)
-    return bool(files.globStatus(location))
+    return count_matches(spark, pattern) > 0
 
 
 def _before_wildcards(pattern: str) -> str:
@@ -88,16 +94,37 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+def write_small_file(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Write a metadata file."""
     files, location = locate(spark, path)
-    stream = _without_checksums(files).create(location, True)
+    stream = _without_checksums(files).create(location, replace)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
+def create_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new metadata file. Of all who try the same path, all but one get ``FileExistsError``.
+
+    That holds on local disks and HDFS; an object store must be set to create files conditionally.
+    """
+    files, location = locate(spark, path)
+    if location.toUri().getScheme() == "file":
+        # On a local disk Hadoop looks first and creates afterwards, which two can do at once.
+        name = location.toUri().getPath()
+        os.makedirs(os.path.dirname(name), exist_ok=True)
+        with open(name, "x", encoding="utf-8") as file:
+            file.write(text)
+        return
+    try:
+        write_small_file(spark, path, text, replace=False)
+    except Py4JJavaError as error:
+        if files.exists(location):
+            raise FileExistsError(path) from error
+        raise
+
+
 def _without_checksums(files: JavaObject) -> JavaObject:
     # A local file's checksum is a second file, which a stop can leave out of step with the first.
     return files.getRaw() if files.getScheme() == "file" else files

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doublebill import schemas
 from doublebill.schemas import DOUBLE, HISTORIES, LONG, record, require_columns
@@ -32,6 +34,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_folders(
+    spark: SparkSession, schema: StructType, folders: Sequence[str], **options: str
+) -> DataFrame:
+    """The rows in any number of Parquet folders, even none."""
+    if folders:
+        return spark.read.schema(schema).options(**options).parquet(*folders)
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*blanks).limit(0)
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of an earlier one, and read it back."""
     require_replaceable(rows.sparkSession, path)

@@ -1,15 +1,17 @@
 """Text output whose line order runs across part files, and reading it back in that order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doublebill.sources.paths import require_replaceable
 from doublebill.sources.scratch import materialize
+from doublebill.sources.tables import read_folders
 
 # Spark pads part numbers to five digits; with more parts, name order is no longer line order.
 MAX_ORDERED_PARTS = 100_000
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -21,11 +23,16 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, value`` for the lines of a text folder, taking its files in name order."""
-    scan = spark.read.text(path, lineSep="\n").select("value", "_metadata")
-    return number_lines(scan).select("line_no", "value")
 
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.text(path, lineSep="\n").select("value", "_metadata")
 
-def number_lines(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return number_lines(spark, scan).select("line_no", "value")
+
+
+def number_lines(
+    spark: SparkSession, scan: Callable[[SparkSession], DataFrame], within: Sequence[str] = ()
+) -> DataFrame:
     """Replace the ``_metadata`` of a text scan by ``line_no``, counted from 1 in each group.
 
     The files are read twice, first to count the lines of each split. No line is copied or sorted.
@@ -36,7 +43,9 @@ def number_lines(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         "_start": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    lines = _with_fixed_splits(scan.withColumns(places).drop("_metadata"))
+    lines = scan(_with_fixed_splits(spark)).withColumns(places).drop("_metadata")
+    # A union belongs to the session of its first table, so only the scan is the other session's.
+    lines = read_folders(spark, lines.schema, []).union(lines)
     sizes = lines.groupBy(*within, *split).agg(F.count("*").alias("n"), F.max("_row").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy(*within).orderBy(*split))
     shifts = materialize(sizes.select(*split, (lines_so_far - F.col("last")).alias("_shift")))
@@ -44,7 +53,11 @@ def number_lines(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return numbered.drop(*places, "_shift")
 
 
-def _with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """Plan ``scan`` once. Planned again, it may be split otherwise if the cluster has changed."""
-    spark, rows = scan.sparkSession, scan._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits files alike in every scan, even if the cluster changes."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    fewest = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    session.conf.set(_FEWEST_SPLITS, fewest)
+    return session

@@ -1,8 +1,4 @@
-"""Tables kept current from live input. However late a message is, it counts, and only once.
-
-What these jobs remember never expires, so it lives in their output tables rather than in Spark's
-state store. Each batch writes only the rows that it changes.
-"""
+"""Tables kept current from live input. However late a message is, it counts, and only once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,39 +6,56 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from doublebill.functions.arithmetic import WIDE_INTEGER, cosine, sum_of_products
+from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.joins import lookup
 from doublebill.operators.lines import malformed_lines, well_formed_ratings
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import pair_lists
 from doublebill.operators.ranking import top_k
 from doublebill.operators.ratings import complete
-from doublebill.plans.maintenance import add_to_co_ratings
-from doublebill.schemas import DOUBLE, HISTORIES, INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
+from doublebill.plans.maintenance import refresh_co_ratings
+from doublebill.schemas import (
+    DOUBLE,
+    HISTORIES,
+    INT,
+    LONG,
+    PAIR,
+    RATER,
+    TEXT,
+    TIME,
+    USER_MOVIE,
+    record,
+)
 from doublebill.sources.scratch import materialize
-from doublebill.sources.store import Store, Table, Update, updating
-from doublebill.streaming.writers import append_to_table, on_new_messages
+from doublebill.sources.store import Table, updating
+from doublebill.streaming.state import IS_NEW, first_deliveries, growing_lists
+from doublebill.streaming.writers import LiveTable, append_to_table, for_each_batch
 
-LIVE_HISTORIES = Table(
+LIVE_HISTORIES = LiveTable(
     "live_histories", StructType([*HISTORIES, *record(last_received_at=TIME)]), key=["user_id"]
 )
-LIVE_RATINGS = Table(
+LIVE_RATINGS = LiveTable(
     "live_ratings",
     record(user_id=TEXT, movie_id=TEXT, feed_id=LONG, rating=INT, rated_at=TIME, n_messages=LONG),
     key=USER_MOVIE,
-    bucket_by=["user_id"],
+)
+LIST_ENTRIES = LiveTable(
+    "list_entries",
+    StructType([*record(movie_id_1=TEXT, movie_id_2=TEXT, feed_id_2=LONG), *RATER]),
+    key=[*PAIR, "feed_id_2"],
 )
 _PRODUCTS = {"xy": (1, 2), "xx": (1, 1), "yy": (2, 2)}
-PAIR_SUMS = Table(
+PAIR_SUMS = LiveTable(
     "pair_sums",
     record(
         movie_id_1=TEXT, movie_id_2=TEXT, n_raters=LONG, **dict.fromkeys(_PRODUCTS, WIDE_INTEGER)
     ),
     key=PAIR,
 )
-SEEN = Table("seen", record(user_id=TEXT, movie_id=TEXT), key=USER_MOVIE, bucket_by=["user_id"])
-SUGGESTIONS = Table(
+SUGGESTIONS = LiveTable(
     "suggestions",
     record(feed_id=LONG, place=INT, user_id=TEXT, suggested_id=TEXT, similarity=DOUBLE),
 )
+SEEN = Table("seen", record(user_id=TEXT, movie_id=TEXT), key=USER_MOVIE, bucket_by=["user_id"])
 
 
 def ingest_lines(lines: DataFrame, output: str) -> list[DataStreamWriter]:
@@ -53,96 +66,128 @@ def ingest_lines(lines: DataFrame, output: str) -> list[DataStreamWriter]:
     ]
 
 
-def keep_histories(feed: DataFrame, store: str) -> list[DataStreamWriter]:
+def keep_histories(feed: DataFrame, output: str) -> list[DataStreamWriter]:
     """Keep ``LIVE_HISTORIES``: every message adds an entry to its user's sorted history."""
+    histories = first_deliveries(complete(feed)).groupBy("user_id")
+    histories = histories.agg(
+        F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("history"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return [LIVE_HISTORIES.writer(histories, output)]
 
-    def extend(update: Update, messages: DataFrame) -> None:
-        entry = F.array(F.struct("movie_id", "rating"))
-        update.merge(
-            LIVE_HISTORIES,
-            messages.withColumns({"history": entry, "last_received_at": F.col("received_at")}),
-            history=F.sort_array(F.flatten(F.collect_list("history"))),
-            last_received_at=F.max("last_received_at"),
-        )
 
-    return [on_new_messages(complete(feed), store, extend)]
+def keep_co_ratings(feed: DataFrame, output: str) -> list[DataStreamWriter]:
+    """Keep the co-rating lists, which ``read_co_ratings`` reads, as ``LIST_ENTRIES``.
 
+    An entry is written when its second rating arrives, and again if a higher first rating does. The
+    rest of its list is not touched, so a popular pair costs a batch no more than any other.
+    """
+    fields = ["movie_id", "rating", "feed_id", IS_NEW]
+    histories = growing_lists(first_deliveries(complete(feed)), ["user_id"], fields)
+    changed = pair_lists(histories, ["user_id"], keep_repeats=True, touching=IS_NEW)
+    return [LIST_ENTRIES.writer(changed, output)]
 
-def keep_co_ratings(feed: DataFrame, store: str) -> list[DataStreamWriter]:
-    """Keep the histories and co-rating lists of a store, as ``plans.maintenance`` defines them."""
-    return [on_new_messages(complete(feed), store, add_to_co_ratings)]
 
+def read_co_ratings(spark: SparkSession, output: str) -> DataFrame:
+    """``movie_id_1, movie_id_2, raters``, as a rebuild from all messages so far would give them."""
+    entries = LIST_ENTRIES.read(spark, output, together=PAIR)
+    return collect_sorted(entries, PAIR, RATER.names, "raters", shuffle=False)
 
-def keep_current_ratings(feed: DataFrame, store: str) -> list[DataStreamWriter]:
-    """Keep ``LIVE_RATINGS``: the latest ``rated_at`` wins, then the greatest ``feed_id``."""
-    return [on_new_messages(complete(feed), store, _upsert_current)]
 
+def refresh_store(feed: DataFrame, store: str) -> list[DataStreamWriter]:
+    """Run the batch job ``refresh_co_ratings`` on ``store`` whenever messages have arrived.
 
-def _upsert_current(update: Update, messages: DataFrame) -> DataFrame:
-    fields = "rated_at", "feed_id", "rating"
-    winner = {name: F.max(F.struct(*fields))[name] for name in fields}
-    counted = messages.withColumn("n_messages", F.lit(1))
-    return update.merge(LIVE_RATINGS, counted, **winner, n_messages=F.sum("n_messages"))
+    That rewrites every bucket that they touch, so it suits intervals of hours, not of seconds.
+    """
+    return [for_each_batch(feed, store, "refresh", lambda new, _: refresh_co_ratings(new, store))]
 
 
-def keep_pair_sums(feed: DataFrame, store: str) -> list[DataStreamWriter]:
+def _version() -> Column:
+    """Of a user's messages about a movie, the greatest in this is current."""
+    return F.struct("rated_at", "feed_id", "rating")
+
+
+def keep_current_ratings(feed: DataFrame, output: str) -> list[DataStreamWriter]:
+    """Keep ``LIVE_RATINGS``: the latest ``rated_at`` wins, then the greatest ``feed_id``."""
+    ratings = first_deliveries(complete(feed)).groupBy(*USER_MOVIE)
+    ratings = ratings.agg(F.max(_version()).alias("winner"), F.count("*").alias("n_messages"))
+    return [LIVE_RATINGS.writer(ratings.select(*USER_MOVIE, "winner.*", "n_messages"), output)]
+
+
+def keep_pair_sums(feed: DataFrame, output: str) -> list[DataStreamWriter]:
     """Keep ``PAIR_SUMS`` over current ratings, from which ``read_similarities`` gives cosines.
 
     The sums are exact integers, so taking a replaced rating back leaves no trace of it.
     """
-    return [on_new_messages(complete(feed), store, _upsert_pair_sums)]
+    messages = first_deliveries(complete(feed)).withColumn("version", _version())
+    histories = growing_lists(messages, ["user_id"], ["movie_id", IS_NEW, "version"])
 
-
-def _upsert_pair_sums(update: Update, messages: DataFrame) -> None:
-    before = update.read(LIVE_RATINGS, matching=messages.select("user_id"))
-    before = before.select(*USER_MOVIE, F.col("rating").alias("before"))
-    upserted = _upsert_current(update, messages).select(*USER_MOVIE, "rating")
-    entries = before.join(upserted, USER_MOVIE, "full")
-    entries = entries.select(*before.columns, F.coalesce("rating", "before").alias("after"))
-    entries = materialize(entries.withColumn("changed", F.expr("NOT before <=> after")))
-
-    def gain(a: int, b: int) -> Column:
+    def net(a: int, b: int) -> Column:
         new, old = (sum_of_products(f"{s}_{a}", f"{s}_{b}") for s in ("after", "counted"))
         return new - old
 
     was_rater = F.isnotnull("before_1") & F.isnotnull("before_2")
     counted = {f"counted_{n}": F.when(was_rater, F.col(f"before_{n}")).otherwise(0) for n in (1, 2)}
-    gains = (
-        pair_up(entries, touching="changed")
+    sums = (
+        pair_lists(_rating_changes(histories), ["user_id"], touching="changed")
         .withColumns(counted)
         .groupBy(*PAIR)
         .agg(
             F.count_if(~was_rater).alias("n_raters"),
-            *(gain(*sides).alias(name) for name, sides in _PRODUCTS.items()),
+            *(net(*sides).alias(name) for name, sides in _PRODUCTS.items()),
         )
     )
-    update.merge(PAIR_SUMS, gains, **{name: F.sum(name) for name in ("n_raters", *_PRODUCTS)})
+    return [PAIR_SUMS.writer(sums, output)]
+
+
+def _rating_changes(histories: DataFrame) -> DataFrame:
+    """Lists whose last entry for a movie has its current rating ``before`` and ``after`` a batch."""
+    entries = F.col("entries")
+
+    def is_best_of_its_age(entry: Column, at: Column) -> Column:
+        following = F.get(entries, at + 1)
+        alike = (entry["movie_id"] == following["movie_id"]) & (entry[IS_NEW] == following[IS_NEW])
+        return ~alike.eqNullSafe(True)
+
+    def change(entry: Column, at: Column) -> Column:
+        previous = F.get(entries, at - 1)
+        old = F.when(~entry[IS_NEW], entry["version"])
+        old = old.when(previous["movie_id"] == entry["movie_id"], previous["version"])
+        before, after = old["rating"], F.greatest(entry["version"], old)["rating"]
+        return F.struct(
+            entry["movie_id"].alias("movie_id"),
+            before.alias("before"),
+            after.alias("after"),
+            (~before.eqNullSafe(after)).alias("changed"),
+        )
+
+    best = histories.withColumn("entries", F.filter(entries, is_best_of_its_age))
+    return best.withColumn("entries", F.transform(entries, change))
 
 
-def read_similarities(spark: SparkSession, store: str, min_raters: int = 2) -> DataFrame:
+def read_similarities(spark: SparkSession, output: str, min_raters: int = 2) -> DataFrame:
     """``movie_id_1, movie_id_2, n_raters, cosine`` from the sums that ``keep_pair_sums`` keeps."""
-    sums = Store(spark, store).read(PAIR_SUMS).where(F.col("n_raters") >= min_raters)
+    sums = PAIR_SUMS.read(spark, output).where(F.col("n_raters") >= min_raters)
     return sums.select(*PAIR, "n_raters", cosine(*map(F.col, _PRODUCTS)).alias("cosine"))
 
 
 def suggest_similar(
-    feed: DataFrame, store: str, neighbours: DataFrame, seen: DataFrame, k: int = 3
+    feed: DataFrame, output: str, neighbours: DataFrame, seen: DataFrame, k: int = 3
 ) -> list[DataStreamWriter]:
     """Append to ``SUGGESTIONS`` the best ``k`` neighbours of each message's movie.
 
     ``neighbours`` is a stored neighbour table; ``seen`` lists the ``user_id, movie_id`` to skip.
-    It is copied into the store first, so that a batch reads only the buckets of its own users.
+    It is copied into buckets first, so that a batch reads only those of its own users.
     """
     offers = neighbours.select("movie_id", "neighbour_id", "place", "similarity")
     offers = offers.toDF("movie_id", "suggested_id", "rank", "similarity")
-    with updating(feed.sparkSession, store) as setup:
-        setup.replace(SEEN, seen.select(*USER_MOVIE))
+    with updating(feed.sparkSession, output) as past:
+        past.replace(SEEN, seen)
 
-    def suggest(update: Update, messages: DataFrame) -> None:
-        offered = lookup(messages, offers, ["movie_id"])
-        theirs = update.read(SEEN, messages.select("user_id")).toDF("user_id", "suggested_id")
-        unseen = lookup(offered, theirs, theirs.columns, "left_anti")
-        best = top_k(unseen, ["feed_id"], ["rank"], k)
-        update.add(SUGGESTIONS, best.select(*SUGGESTIONS.schema.names))
+    def suggest(batch: DataFrame) -> DataFrame:
+        messages = materialize(batch.select("feed_id", *USER_MOVIE))
+        theirs = past.read(SEEN, messages.select("user_id")).toDF("user_id", "suggested_id")
+        unseen = lookup(lookup(messages, offers, ["movie_id"]), theirs, theirs.columns, "left_anti")
+        return top_k(unseen, ["feed_id"], ["rank"], k)
 
-    return [on_new_messages(complete(feed), store, suggest)]
+    return [SUGGESTIONS.writer(first_deliveries(complete(feed)), output, suggest)]

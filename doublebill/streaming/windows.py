@@ -1,36 +1,31 @@
 """Jobs in event time. They use timely messages only, and set the others aside.
 
-None has a watermark: a timely message counts however far out of order it is delivered.
+A timely message counts however far out of order it is delivered.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType
+from pyspark.sql.types import ArrayType, DateType
 
 from doublebill.functions.times import micros, time_slot, utc_date
-from doublebill.operators.joins import lookup, tiled_join
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import pair_lists
 from doublebill.operators.ranking import top_k
 from doublebill.schemas import INT, LONG, PAIR, TEXT, TIME, USER_MOVIE, record
 from doublebill.sources.scratch import materialize
-from doublebill.sources.store import Store, Table, Update
+from doublebill.sources.store import Store, Table, updating
 from doublebill.streaming.feed import is_timely
-from doublebill.streaming.writers import on_new_messages, set_aside_untimely
+from doublebill.streaming.state import IS_NEW, first_deliveries, growing_lists
+from doublebill.streaming.writers import LiveTable, for_each_batch, set_aside_untimely
 
-ACTIVITY = Table(
+ACTIVITY = LiveTable(
     "activity",
     record(movie_id=TEXT, window_start=TIME, n_ratings=LONG, n_users=LONG, rating_sum=LONG),
     key=["movie_id", "window_start"],
 )
-WINDOW_RATERS = Table("window_raters", record(movie_id=TEXT, window_start=TIME, user_id=TEXT))
-TIMELY_RATINGS = Table(
-    "timely_ratings", record(user_id=TEXT, rated_at=TIME, movie_id=TEXT, feed_id=LONG, rating=INT)
-)
-CLOSE_PAIRS = Table(
+CLOSE_PAIRS = LiveTable(
     "close_pairs",
     record(
         feed_id_1=LONG,
@@ -42,182 +37,149 @@ CLOSE_PAIRS = Table(
         rating_2=INT,
     ),
 )
-SESSION_RATINGS = Table("session_ratings", record(user_id=TEXT, movie_id=TEXT, rated_at=TIME))
-SESSIONS = Table(
-    "sessions",
+SESSION_PARTS = LiveTable(
+    "session_parts",
     record(
-        user_id=TEXT, started_at=TIME, ended_at=TIME, n_ratings=LONG, n_movies=LONG, n_pairs=LONG
+        user_id=TEXT,
+        slot=LONG,
+        first_at=TIME,
+        last_at=TIME,
+        open_until=TIME,
+        n_ratings=LONG,
+        movies=ArrayType(TEXT),
     ),
-    key=["user_id", "started_at"],
-    bucket_by=["user_id"],
-)
-DAILY_MOVIES = Table("daily_movies", record(rated_on=DateType(), user_id=TEXT, movie_id=TEXT))
-DAILY_PAIRS = Table(
-    "daily_pairs",
-    record(rated_on=DateType(), movie_id_1=TEXT, movie_id_2=TEXT, n_users=LONG),
-    key=["rated_on", *PAIR],
+    key=["user_id", "slot"],
 )
 DAILY_CHARTS = Table(
     "daily_charts",
     record(rated_on=DateType(), place=INT, movie_id_1=TEXT, movie_id_2=TEXT, n_users=LONG),
     key=["rated_on", "place"],
+    n_buckets=1,
 )
 
 
 def track_activity(
-    feed: DataFrame, store: str, length: str = "24 hours", slide: str = "6 hours"
+    feed: DataFrame, output: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> list[DataStreamWriter]:
     """Keep ``ACTIVITY``, which ``read_activity`` reads: each movie's sums per sliding window.
 
     A window is three numbers however popular the movie is. Users are counted by their first
     appearance in it, which is remembered per user and so is spread over all tasks.
     """
-    upsert = partial(_upsert_activity, length=length, slide=slide)
-    return [
-        on_new_messages(feed.where(is_timely()), store, upsert), set_aside_untimely(feed, store)
-    ]
-
-
-def _upsert_activity(update: Update, messages: DataFrame, length: str, slide: str) -> None:
-    rated = messages.select("*", F.window("rated_at", length, slide))
-    rated = rated.withColumn("window_start", F.col("window.start"))
-    names = WINDOW_RATERS.schema.names
-    known = _around(update.read(WINDOW_RATERS), rated, "window_start", timedelta(0))
-    arrivals = rated.select(*names).distinct().join(known, names, "left_anti")
-    arrivals = update.add(WINDOW_RATERS, arrivals)
-    gains = rated.selectExpr(*ACTIVITY.key, "1L n_ratings", "0L n_users", "rating rating_sum")
-    gains = gains.union(arrivals.selectExpr(*ACTIVITY.key, "0", "1", "0"))
-    sums = {name: F.sum(name).alias(name) for name in ("n_ratings", "n_users", "rating_sum")}
-    update.merge(ACTIVITY, gains.groupBy(*ACTIVITY.key).agg(*sums.values()), **sums)
 
-
-def _around(stored: DataFrame, batch: DataFrame, time: str, reach: timedelta) -> DataFrame:
-    """The ``stored`` rows within ``reach`` of the batch's times; the scan skips all other files."""
-    times, margin = F.unix_micros(time), micros(reach)
-    ends = batch.agg(F.min(times) - margin, F.max(times) + margin).first()
-    return stored.where(F.col(time).between(*(F.timestamp_micros(F.lit(n or 0)) for n in ends)))
+    def in_windows(messages: DataFrame, column: str) -> DataFrame:
+        rated = messages.select("movie_id", F.window("rated_at", length, slide), column)
+        return rated.select("movie_id", F.col("window.start").alias("window_start"), column)
+
+    timely = feed.where(is_timely())
+    ratings = in_windows(first_deliveries(timely), "rating")
+    arrivals = in_windows(timely, "user_id").dropDuplicates()
+    sums = ratings.unionByName(arrivals, allowMissingColumns=True).groupBy(*ACTIVITY.key)
+    sums = sums.agg(
+        F.count("rating").alias("n_ratings"),
+        F.count("user_id").alias("n_users"),
+        F.sum("rating").alias("rating_sum"),
+    )
+    return [ACTIVITY.writer(sums, output), set_aside_untimely(feed, output)]
 
 
-def read_activity(spark: SparkSession, store: str) -> DataFrame:
+def read_activity(spark: SparkSession, output: str) -> DataFrame:
     """``movie_id, window_start, n_ratings, n_users, mean_rating``."""
-    sums = Store(spark, store).read(ACTIVITY)
+    sums = ACTIVITY.read(spark, output)
     return sums.withColumn("mean_rating", F.expr("rating_sum / n_ratings")).drop("rating_sum")
 
 
 def emit_close_pairs(
-    feed: DataFrame, store: str, span: timedelta = timedelta(hours=1)
+    feed: DataFrame, output: str, span: timedelta = timedelta(hours=1)
 ) -> list[DataStreamWriter]:
     """Append to ``CLOSE_PAIRS`` every two messages of a user at most ``span`` apart.
 
-    New messages meet old and new ones by user and time slot, in tiles, so the busier an account's
-    hour is, the more tasks share it.
+    A message is remembered in its time slot and the next, and a pair forms in the slot of its later
+    rating. That happens in tiles, so the busier an account's hour is, the more tasks share it.
     """
-    append = partial(_append_close_pairs, span=span)
-    return [
-        on_new_messages(feed.where(is_timely()), store, append), set_aside_untimely(feed, store)
-    ]
-
-
-def _append_close_pairs(update: Update, messages: DataFrame, span: timedelta) -> None:
-    earlier = _around(update.read(TIMELY_RATINGS), messages, "rated_at", span)
-    earlier = lookup(earlier, messages.select("user_id").distinct(), ["user_id"], "left_semi")
-    new = update.add(TIMELY_RATINGS, messages.select(*TIMELY_RATINGS.schema.names))
-
-    slot, vote = time_slot("rated_at", span), F.struct("movie_id", "feed_id", "rating", "rated_at")
-    nearby = F.explode(F.array(slot - 1, slot, slot + 1))
-    ours = new.select("user_id", nearby.alias("slot"), vote.alias("ours"))
-    theirs = new.selectExpr("*", "true is_new").unionByName(earlier.selectExpr("*", "false is_new"))
-    theirs = materialize(
-        theirs.select("user_id", slot.alias("slot"), vote.alias("theirs"), "is_new")
+    own_slot, fields = time_slot("rated_at", span), ("movie_id", "feed_id", "rating", "rated_at")
+    votes = first_deliveries(feed.where(is_timely())).select(
+        "user_id",
+        F.explode(F.array(own_slot, own_slot + 1)).alias("slot"),
+        F.struct(*fields).alias("vote"),
     )
-
-    apart = F.abs(F.unix_micros("ours.rated_at") - F.unix_micros("theirs.rated_at"))
-    # Two new messages meet twice, once from each side.
-    met = tiled_join(ours, theirs, ["user_id", "slot"]).where(apart <= micros(span))
-    met = met.where("if(is_new, ours.movie_id < theirs.movie_id, ours.movie_id != theirs.movie_id)")
-    sides = {1: F.least("ours", "theirs"), 2: F.greatest("ours", "theirs")}
-    fields = "feed_id", "movie_id", "rating"
-    pairs = met.withColumns({f"{name}_{n}": sides[n][name] for n in sides for name in fields})
-    update.add(CLOSE_PAIRS, pairs.select(*CLOSE_PAIRS.schema.names))
+    sitting = ["user_id", "slot"]
+    met = pair_lists(growing_lists(votes, sitting, ["vote", IS_NEW]), sitting, touching=IS_NEW)
+    met = met.withColumns({f"{f}_{n}": F.col(f"vote_{n}.{f}") for n in (1, 2) for f in fields})
+    pairs = met.where(
+        (F.col("movie_id_1") != F.col("movie_id_2"))
+        & (F.abs(F.unix_micros("rated_at_1") - F.unix_micros("rated_at_2")) <= micros(span))
+        & (time_slot(F.greatest("rated_at_1", "rated_at_2"), span) == F.col("slot"))
+    )
+    return [CLOSE_PAIRS.writer(pairs, output), set_aside_untimely(feed, output)]
 
 
 def track_sessions(
-    feed: DataFrame, store: str, gap: timedelta = timedelta(minutes=30)
+    feed: DataFrame, output: str, gap: timedelta = timedelta(minutes=30)
 ) -> list[DataStreamWriter]:
-    """Keep ``SESSIONS``: each user's runs of ratings with no pause longer than ``gap``.
+    """Keep what ``read_sessions`` reads: each user's runs of ratings without a pause above ``gap``.
 
-    Spark's session windows would show a sitting only a day after its end, once the watermark has
-    passed. Here open sessions show at once, and are merged if a delayed rating bridges them.
+    The ratings in one time slot of that length always share a session, so they are kept as one
+    part. A delayed rating then changes one row, even if it joins two long sessions. Spark's own
+    session windows would need a watermark, and would show a sitting only a day after its end.
     """
-    return [
-        on_new_messages(feed.where(is_timely()), store, partial(_upsert_sessions, gap=gap)),
-        set_aside_untimely(feed, store),
-    ]
-
-
-def _upsert_sessions(update: Update, messages: DataFrame, gap: timedelta) -> None:
-    update.add(SESSION_RATINGS, messages.select(*SESSION_RATINGS.schema.names))
-    earliest = messages.groupBy("user_id").agg(F.min("rated_at").alias("since"))
-    stored = update.read(SESSIONS, matching=messages.select("user_id"))
-    reopened = lookup(stored, earliest, ["user_id"])
-    reopened = reopened.where(F.unix_micros("since") - F.unix_micros("ended_at") <= micros(gap))
-    starts = earliest.union(reopened.select(*SESSIONS.key))
-    starts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
-
-    first_start = starts.agg(F.min("since")).scalar()
-    recent = update.read(SESSION_RATINGS).where(F.col("rated_at") >= first_start)
-    redone = materialize(lookup(recent, starts, ["user_id"]).where("rated_at >= since"))
-    update.add(SESSIONS, _sessions(redone, gap), deleting=reopened)
+    slot = time_slot("rated_at", gap).alias("slot")
+    parts = first_deliveries(feed.where(is_timely())).groupBy("user_id", slot)
+    parts = parts.agg(
+        F.min("rated_at").alias("first_at"),
+        F.max("rated_at").alias("last_at"),
+        F.count("*").alias("n_ratings"),
+        F.collect_set("movie_id").alias("movies"),
+    )
+    parts = parts.withColumn("open_until", F.timestamp_micros(F.unix_micros("last_at") + micros(gap)))
+    return [SESSION_PARTS.writer(parts, output), set_aside_untimely(feed, output)]
 
 
-def _sessions(ratings: DataFrame, gap: timedelta) -> DataFrame:
-    # Ratings in one slot of the gap's length share a session, so only the slots need sorting.
-    ratings = ratings.withColumn("slot", time_slot("rated_at", gap))
-    slots = ratings.groupBy("user_id", "slot").agg(
-        F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
-    )
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    opening = F.when(pause <= micros(gap), None).otherwise(F.col("first"))
-    slots = slots.withColumn("opening", opening)
-    slots = slots.withColumn("started_at", F.max("opening").over(in_time))
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """``user_id, started_at, ended_at, n_ratings, n_movies, n_pairs``, open sessions included."""
+    in_time, first_at = Window.partitionBy("user_id").orderBy("slot"), F.col("first_at")
+    opening = F.when(first_at <= F.lag("open_until").over(in_time), None).otherwise(first_at)
     return (
-        lookup(ratings, slots, ["user_id", "slot"])
-        .groupBy(*SESSIONS.key)
+        SESSION_PARTS.read(spark, output)
+        .withColumn("opening", opening)
+        .withColumn("started_at", F.max("opening").over(in_time))
+        .select("*", F.posexplode("movies").alias("nth", "movie_id"))
+        .repartition("user_id", "started_at", "movie_id")
+        .groupBy("user_id", "started_at")
         .agg(
-            F.max("rated_at").alias("ended_at"),
-            F.count("*").alias("n_ratings"),
+            F.max("last_at").alias("ended_at"),
+            F.sum(F.when(F.col("nth") == 0, F.col("n_ratings"))).alias("n_ratings"),
             F.count_distinct("movie_id").alias("n_movies"),
         )
         .withColumn("n_pairs", F.expr("n_movies * (n_movies - 1) div 2"))
     )
 
 
-def chart_daily_pairs(feed: DataFrame, store: str, k: int = 10) -> list[DataStreamWriter]:
+def chart_daily_pairs(feed: DataFrame, output: str, k: int = 10) -> list[DataStreamWriter]:
     """Keep ``DAILY_CHARTS``: per UTC day, the ``k`` pairs that most users rated both of."""
+    user_day = ["rated_on", "user_id"]
+    rated = feed.where(is_timely()).select(utc_date("rated_at").alias("rated_on"), *USER_MOVIE)
+    days = growing_lists(rated.dropDuplicates(), user_day, ["movie_id", IS_NEW])
+    counts = pair_lists(days, user_day, touching=IS_NEW).groupBy("rated_on", *PAIR)
+    counts = counts.agg(F.count("*").alias("n_users"))
+
+    def charts(pairs: DataFrame) -> DataFrame:
+        return materialize(top_k(pairs, ["rated_on"], [F.desc("n_users"), *PAIR], k))
+
+    def replace_charts(risen: DataFrame, _number: int) -> None:
+        # Counts only rise, so a pair can be in the new chart only if it rose or was in the old one.
+        best = charts(risen)
+        with updating(risen.sparkSession, output) as update:
+            contenders = best.unionByName(update.read(DAILY_CHARTS, best.select("rated_on")))
+            latest = contenders.groupBy("rated_on", *PAIR).agg(F.max("n_users").alias("n_users"))
+            update.upsert(DAILY_CHARTS, charts(latest))
+
     return [
-        on_new_messages(feed.where(is_timely()), store, partial(_upsert_charts, k=k)),
-        set_aside_untimely(feed, store),
+        for_each_batch(counts, output, DAILY_CHARTS.name, replace_charts),
+        set_aside_untimely(feed, output),
     ]
 
 
-def _upsert_charts(update: Update, messages: DataFrame, k: int) -> None:
-    user_day = ["rated_on", "user_id"]
-    arrived = messages.select(utc_date("rated_at").alias("rated_on"), *USER_MOVIE)
-    (first_day,) = arrived.agg(F.min("rated_on")).first()
-    is_recent = F.col("rated_on") >= F.lit(first_day)
-
-    known = update.read(DAILY_MOVIES).where(is_recent)
-    added = update.add(DAILY_MOVIES, arrived.distinct().join(known, arrived.columns, "left_anti"))
-    beside = lookup(known, added.select(*user_day).distinct(), user_day, "left_semi")
-    entries = added.withColumn("is_new", F.lit(True))
-    entries = entries.unionByName(beside.withColumn("is_new", F.lit(False)))
-    gains = pair_up(entries, within=user_day, touching="is_new")
-    gains = gains.groupBy(*DAILY_PAIRS.key).agg(F.count("*").alias("n_users"))
-    risen = update.merge(DAILY_PAIRS, gains, n_users=F.sum("n_users"))
-
-    # Counts only rise, so a pair can be in the new chart only if it rose or was in the old one.
-    charted = update.read(DAILY_CHARTS).where(is_recent).drop("place")
-    contenders = risen.unionByName(charted).groupBy(*DAILY_PAIRS.key)
-    contenders = contenders.agg(F.max("n_users").alias("n_users"))
-    update.add(DAILY_CHARTS, top_k(contenders, ["rated_on"], [F.desc("n_users"), *PAIR], k))
+def read_charts(spark: SparkSession, output: str) -> DataFrame:
+    """``rated_on, place, movie_id_1, movie_id_2, n_users``."""
+    return Store(spark, output).read(DAILY_CHARTS)

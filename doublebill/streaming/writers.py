@@ -1,55 +1,104 @@
 """Exactly-once outputs for streams, and running them."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from doublebill.plans.ingest import take_new_messages
-from doublebill.schemas import FEED
-from doublebill.session import fixed_shuffle_width
+from doublebill.operators.grouping import Transform
+from doublebill.schemas import FEED, LONG, record
+from doublebill.session import overriding, shuffle_partitions
+from doublebill.sources.paths import count_matches
 from doublebill.sources.scratch import scratch_scope
-from doublebill.sources.store import Table, Update, updating
+from doublebill.sources.tables import read_folders
 from doublebill.streaming.feed import is_timely
+from doublebill.streaming.state import first_deliveries
 
-BatchJob = Callable[[Update, DataFrame], object]
+_STATE = "spark.sql.streaming.stateStore"
+# Unless the session says otherwise, state lies on disk, and a batch checkpoints only its changes.
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Spark refuses to aggregate an aggregate's updates, which would count old rows again. The jobs here
+# pass on only what is new (``state.growing_lists``).
+_CHAINING_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+_STARTING = threading.Lock()
 
-UNTIMELY = Table("untimely", FEED, key=["feed_id"])
 
+def for_each_batch(
+    rows: DataFrame, output: str, name: str, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """Give ``apply`` each batch's changed rows and number. After a stop, the last may come again."""
 
-def append_to_table(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """Append a stream to the Parquet table ``name`` in ``output``."""
-    return rows.writeStream.format("parquet").options(
-        path=f"{output}/{name}", checkpointLocation=f"{output}/_checkpoints/{name}"
-    )
+    def apply_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
 
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_in_scope)
+    return writer.option("checkpointLocation", f"{output}/_checkpoints/{name}")
 
-def update_store(rows: DataFrame, store: str, apply: BatchJob) -> DataStreamWriter:
-    """Let ``apply`` change ``store`` by each micro-batch, all or nothing.
 
-    After a stop Spark offers the last batch again, so applying one twice must change nothing.
+@dataclass(frozen=True)
+class LiveTable:
+    """A Parquet table with a partition per ``batch`` of a stream, holding the rows that it upserted.
+
+    A row replaces those of earlier batches with the same ``key``; without a key, all rows count.
     """
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession), updating(batch.sparkSession, store) as update:
-            apply(update, batch)
+    name: str
+    schema: StructType
+    key: Sequence[str] = ()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch)
-    return writer.option("checkpointLocation", f"{store}/_checkpoints/store")
+    def writer(
+        self, rows: DataFrame, output: str, prepare: Transform = lambda batch: batch
+    ) -> DataStreamWriter:
+        """Write what ``prepare`` makes of each batch of ``rows``. No earlier batch is read."""
 
+        def write(batch: DataFrame, number: int) -> None:
+            files = prepare(batch).select(*self.schema.names).write.mode("overwrite")
+            files = files.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            files.parquet(f"{output}/{self.name}/batch={number}")
+
+        return for_each_batch(rows, output, self.name, write)
+
+    def changes(self, spark: SparkSession, output: str, since: int = 0) -> DataFrame:
+        """The rows of the complete batches from number ``since`` on, each with its ``batch``."""
+        table = f"{output}/{self.name}"
+        n_complete = count_matches(spark, f"{table}/batch=*/_SUCCESS")
+        folders = [f"{table}/batch={number}" for number in range(since, n_complete)]
+        schema = StructType([*self.schema, *record(batch=LONG)])
+        return read_folders(spark, schema, folders, basePath=table)
+
+    def read(self, spark: SparkSession, output: str, together: Sequence[str] = ()) -> DataFrame:
+        """The current rows. Grouping them by ``together``, a part of the key, needs no shuffle."""
+        rows = self.changes(spark, output)
+        if self.key:
+            values = (name for name in self.schema.names if name not in self.key)
+            ordered = rows.repartition(*(together or self.key)).sortWithinPartitions(*self.key)
+            rows = ordered.groupBy(*self.key).agg(*(F.max_by(n, "batch").alias(n) for n in values))
+        return rows.select(*self.schema.names)
 
-def on_new_messages(feed: DataFrame, store: str, apply: BatchJob) -> DataStreamWriter:
-    """As ``update_store``, but ``apply`` sees each ``feed_id`` once, whenever it comes again."""
-    return update_store(
-        feed, store, lambda update, batch: apply(update, take_new_messages(update, batch))
-    )
+
+UNTIMELY = LiveTable("untimely", FEED)
 
 
 def set_aside_untimely(feed: DataFrame, output: str) -> DataStreamWriter:
-    """Keep each message that is not timely, once, in the store ``<output>/side``."""
-    untimely = feed.where(~is_timely())
-    return update_store(
-        untimely, f"{output}/side", lambda update, batch: update.add(UNTIMELY, batch.distinct())
+    """Keep each message that is not timely, once, in ``UNTIMELY``."""
+    return UNTIMELY.writer(first_deliveries(feed.where(~is_timely())), output)
+
+
+def append_to_table(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
+    """Append a stream to the Parquet table ``name`` in ``output``."""
+    return rows.writeStream.format("parquet").options(
+        path=f"{output}/{name}", checkpointLocation=f"{output}/_checkpoints/{name}"
     )
 
 
@@ -61,8 +110,8 @@ def run(spark: SparkSession, writers: Iterable[DataStreamWriter], every: str | N
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        # A stream keeps, for its state, the shuffle width that it was first started with.
-        with fixed_shuffle_width(spark):
+        # A stream copies the settings when it starts, and keeps its first shuffle width for good.
+        with _STARTING, overriding(spark, _settings(spark)):
             for writer in writers:
                 running.append(writer.trigger(**trigger).start())
         while running:
@@ -70,3 +119,9 @@ def run(spark: SparkSession, writers: Iterable[DataStreamWriter], every: str | N
     finally:
         for query in running:
             query.stop()
+
+
+def _settings(spark: SparkSession) -> dict[str, str]:
+    state = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    width = str(shuffle_partitions(spark))
+    return {**state, _CHAINING_CHECK: "false", "spark.sql.shuffle.partitions": width}

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from doublebill.queries.catalogue import catalogue
-from doublebill.session import build_session
+from doublebill.session import build_session, overriding
 from doublebill.sources.scratch import materialize
 from tests.helpers import connect, side_by_side
 from tests.odd_rows import copy_with_odd_rows
@@ -38,19 +38,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes session settings for a block."""
-
-    @contextmanager
-    def apply(settings):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return apply
+    return partial(overriding, spark)
 
 
 @pytest.fixture

@@ -1,4 +1,5 @@
 import re
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from doublebill.schemas import INT, TEXT, record
-from doublebill.sources import store as stores
+from doublebill.sources import commits
+from doublebill.sources.commits import Claim, ConcurrentUpdate
 from doublebill.sources.scratch import materialize, scratch_folder, scratch_scope
-from doublebill.sources.store import Store, Table, purge, updating
-from tests.helpers import rows
+from doublebill.sources.store import Store, Table, Update, purge, updating
+from tests.helpers import rows, side_by_side
 
 KEYED = Table("keyed", record(key=TEXT, value=INT), key=["key"])
 LOG = Table("log", KEYED.schema)
@@ -20,8 +22,7 @@ def table(spark, **values):
     return spark.createDataFrame(list(values.items()), KEYED.schema).coalesce(1)
 
 
-def test_upserts_deletes_and_appends_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_LAYERS", 2)
+def test_upserts_deletes_and_appends(spark, tmp_path):
     steps = [
         ({"a": 1, "b": 1}, []),
         ({"b": 2}, ["a"]),
@@ -32,8 +33,8 @@ def test_upserts_deletes_and_appends_survive_compaction(spark, tmp_path, monkeyp
     expected, appended = {}, []
     for values, deleted in steps:
         with updating(spark, str(tmp_path)) as update:
-            update.add(KEYED, table(spark, **values), table(spark, **dict.fromkeys(deleted)))
-            update.add(LOG, table(spark, **values))
+            update.upsert(KEYED, table(spark, **values), table(spark, **dict.fromkeys(deleted)))
+            update.append(LOG, table(spark, **values))
         expected = {key: value for key, value in expected.items() if key not in deleted} | values
         appended += values.items()
         assert rows(Store(spark, str(tmp_path)).read(KEYED)) == sorted(expected.items())
@@ -43,14 +44,14 @@ def test_upserts_deletes_and_appends_survive_compaction(spark, tmp_path, monkeyp
 def test_a_stopped_update_is_never_seen_not_even_later(spark, tmp_path):
     path = str(tmp_path)
     with updating(spark, path) as update:
-        update.add(KEYED, table(spark, a=1))
-        update.add(LOG, table(spark, a=1))
+        update.upsert(KEYED, table(spark, a=1))
+        update.append(LOG, table(spark, a=1))
     with pytest.raises(KeyboardInterrupt), updating(spark, path) as update:
         update.replace(KEYED, table(spark, lost=2))
-        update.add(LOG, table(spark, lost=2))
+        update.append(LOG, table(spark, lost=2))
         raise KeyboardInterrupt
     with updating(spark, path) as update:
-        update.add(KEYED, table(spark, b=3))
+        update.upsert(KEYED, table(spark, b=3))
     assert rows(Store(spark, path).read(KEYED)) == [("a", 1), ("b", 3)]
     assert rows(Store(spark, path).read(LOG)) == [("a", 1)]
 
@@ -63,38 +64,80 @@ def buckets_of(files):
     return {re.search(r"_bucket=\d+", str(file))[0] for file in files}
 
 
-def test_one_key_is_read_compacted_and_erased_in_its_bucket_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_LAYERS", 1)
+def test_one_key_is_read_and_replaced_in_its_bucket_alone_and_erased_everywhere(spark, tmp_path):
     path, one = str(tmp_path), table(spark, k7=-1)
     with updating(spark, path) as update:
-        update.add(KEYED, table(spark, **{f"k{n}": n for n in range(1000)}))
+        update.upsert(KEYED, table(spark, **{f"k{n}": n for n in range(1000)}))
     before = data_files(tmp_path)
     with updating(spark, path) as update:
-        update.add(KEYED, one)
+        update.upsert(KEYED, one)
         touched = buckets_of(update.read(KEYED, matching=one.select("key")).inputFiles())
-        update.add(KEYED, one.limit(0), deleting=one, erasing=True)
-    purge(spark, path, [KEYED])
+        update.upsert(KEYED, one.limit(0), deleting=one)
     assert len(touched) == 1 < len(buckets_of(before))
     assert buckets_of(data_files(tmp_path) ^ before) == touched
+    purge(spark, path, [KEYED])
+    assert buckets_of(before - data_files(tmp_path)) == touched
     assert not any("k7" in pq.read_table(file)["key"].to_pylist() for file in data_files(tmp_path))
     assert Store(spark, path).read(KEYED).count() == 999
 
 
+def test_a_second_writer_is_refused_before_it_writes(spark, tmp_path):
+    path = str(tmp_path)
+    with updating(spark, path) as first:
+        first.upsert(KEYED, table(spark, a=1))
+        with pytest.raises(ConcurrentUpdate), updating(spark, path):
+            pytest.fail("Two writers had the store at once")
+    with updating(spark, path) as second:
+        second.upsert(KEYED, table(spark, b=2))
+    assert rows(Store(spark, path).read(KEYED)) == [("a", 1), ("b", 2)]
+
+
+def test_writers_that_start_together_either_commit_or_are_told(spark, tmp_path):
+    path, together = str(tmp_path), threading.Barrier(4)
+
+    def write(name):
+        row = table(spark, **{name: 1})
+        together.wait()
+        with updating(spark, path) as update:
+            update.append(LOG, row)
+
+    errors = {name: done.exception() for name, done in side_by_side(write, "abcd").items()}
+    assert all(isinstance(error, ConcurrentUpdate | None) for error in errors.values())
+    committed = [(name, 1) for name, error in errors.items() if error is None]
+    assert committed and rows(Store(spark, path).read(LOG)) == committed
+
+
+def test_a_silent_writer_loses_its_claim_and_can_neither_write_nor_commit(
+    spark, tmp_path, monkeypatch
+):
+    path = str(tmp_path)
+    monkeypatch.setattr(commits, "LAPSE_SECONDS", 0.5)
+    monkeypatch.setattr(Claim, "_show_life", lambda _: None)
+    frozen = Update(Claim(spark, path).__enter__())
+    with updating(spark, path) as update:
+        update.append(LOG, table(spark, a=1))
+    with pytest.raises(ConcurrentUpdate):
+        frozen.append(LOG, table(spark, late=2))
+    with pytest.raises(ConcurrentUpdate):
+        frozen._commit()
+    assert rows(Store(spark, path).read(LOG)) == [("a", 1)]
+
+
 def test_a_table_without_a_key_is_never_rewritten(spark, tmp_path):
     written, row = set(), materialize(table(spark, a=1))
     for n in range(1, 41):
         with updating(spark, str(tmp_path)) as update:
-            update.add(LOG, row)
+            update.append(LOG, row)
         written |= data_files(tmp_path)
         assert len(written) == n
     assert Store(spark, str(tmp_path)).read(LOG).count() == 40
 
 
-def test_a_half_written_manifest_leaves_the_previous_tables(spark, tmp_path):
+def test_a_half_written_commit_leaves_the_previous_tables(spark, tmp_path):
     for value in (1, 2):
         with updating(spark, str(tmp_path)) as update:
             update.replace(KEYED, table(spark, a=value))
-    newest = tmp_path / "_manifest_0.json"
+    newest = max(tmp_path.glob("_commits/[0-9]*"))
     newest.write_text(newest.read_text()[:-5])
     assert rows(Store(spark, str(tmp_path)).read(KEYED)) == [("a", 1)]
 

@@ -11,13 +11,11 @@ from doublebill.functions.rendering import history_text
 from doublebill.models.neighbours import neighbour_table
 from doublebill.operators.lists import describe_lists
 from doublebill.operators.ratings import rated_movies
-from doublebill.plans.maintenance import CO_RATINGS
 from doublebill.queries import streams
 from doublebill.queries.shared_sql import HISTORY_TEXT, MESSAGES
 from doublebill.schemas import FEED
 from doublebill.sources.logs import watch_logs
 from doublebill.sources.scratch import materialize
-from doublebill.sources.store import Store
 from doublebill.sources.tables import read_table, table_path
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed, replay_feed
@@ -47,18 +45,12 @@ def deliver_with_a_stop(spark, data_dir, folder, job):
     return str(output)
 
 
-def reading(table):
-    return lambda spark, store: Store(spark, store).read(table)
+def read_lists(spark, output):
+    return describe_lists(tables.read_co_ratings(spark, output))
 
 
-def read_lists(spark, store):
-    return describe_lists(Store(spark, store).read(CO_RATINGS))
-
-
-def read_histories(spark, store):
-    return Store(spark, store).read(tables.LIVE_HISTORIES).select(
-        "user_id", history_text().alias("t")
-    )
+def read_histories(spark, output):
+    return tables.LIVE_HISTORIES.read(spark, output).select("user_id", history_text().alias("t"))
 
 
 HISTORIES_SQL = f"WITH {MESSAGES} SELECT user_id, {HISTORY_TEXT} AS t FROM messages GROUP BY 1"
@@ -69,17 +61,17 @@ WHERE COLUMNS(*) IS NOT NULL
 """
 IN_EVENT_TIME = {
     windows.track_activity: (windows.read_activity, streams.STREAM_MOVIE_ACTIVITY_SQL),
-    windows.emit_close_pairs: (reading(windows.CLOSE_PAIRS), streams.STREAM_PAIRS_WITHIN_HOUR_SQL),
-    windows.track_sessions: (reading(windows.SESSIONS), streams.STREAM_RATING_SESSIONS_SQL),
-    windows.chart_daily_pairs: (reading(windows.DAILY_CHARTS), streams.STREAM_TRENDING_PAIRS_SQL),
+    windows.emit_close_pairs: (windows.CLOSE_PAIRS.read, streams.STREAM_PAIRS_WITHIN_HOUR_SQL),
+    windows.track_sessions: (windows.read_sessions, streams.STREAM_RATING_SESSIONS_SQL),
+    windows.chart_daily_pairs: (windows.read_charts, streams.STREAM_TRENDING_PAIRS_SQL),
 }
 JOBS = {
     **IN_EVENT_TIME,
     tables.keep_histories: (read_histories, HISTORIES_SQL),
     tables.keep_co_ratings: (read_lists, streams.STREAM_CO_RATINGS_SQL),
-    tables.keep_current_ratings: (reading(tables.LIVE_RATINGS), streams.STREAM_CURRENT_RATINGS_SQL),
+    tables.keep_current_ratings: (tables.LIVE_RATINGS.read, streams.STREAM_CURRENT_RATINGS_SQL),
     tables.keep_pair_sums: (tables.read_similarities, streams.STREAM_PAIR_SIMILARITY_SQL),
-    tables.suggest_similar: (reading(tables.SUGGESTIONS), streams.STREAM_ALSO_RATED_SQL),
+    tables.suggest_similar: (tables.SUGGESTIONS.read, streams.STREAM_ALSO_RATED_SQL),
 }
 
 
@@ -105,7 +97,7 @@ def test_a_resumed_stream_neither_loses_nor_doubles(spark, duck, resumed, job):
 
 @pytest.mark.parametrize("job", IN_EVENT_TIME)
 def test_untimely_messages_are_set_aside_once(spark, duck, resumed, job):
-    side = Store(spark, f"{resumed[job].result()}/side").read(UNTIMELY)
+    side = UNTIMELY.read(spark, resumed[job].result())
     assert assert_matches_sql(side, duck, UNTIMELY_SQL) > 0
 
 
@@ -120,6 +112,46 @@ def test_a_timely_message_counts_when_delivered_a_week_out_of_order(spark, tmp_p
     assert assert_matches_sql(read(spark, f"{tmp_path}/output"), duck, sql) > 0
 
 
+def deliver(spark, folder, job, messages):
+    spark.createDataFrame(messages, FEED).coalesce(1).write.mode("append").parquet(f"{folder}/inbox")
+    run(spark, job(read_feed(spark, f"{folder}/inbox"), f"{folder}/output"))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (tables.keep_co_ratings, tables.LIST_ENTRIES),
+        (tables.keep_pair_sums, tables.PAIR_SUMS),
+        (windows.track_sessions, windows.SESSION_PARTS),
+    ],
+)
+def test_a_batch_reads_no_earlier_output_and_writes_only_its_changes(spark, tmp_path, job, table):
+    crowd = [(n, f"u{n // 2}", "AB"[n % 2], 5, at(), at()) for n in range(2000)]
+    deliver(spark, tmp_path, job, crowd)
+    written = {file: file.read_bytes() for file in (tmp_path / "output").rglob("*.parquet")}
+    for file in written:
+        file.write_bytes(b"deliberately corrupted for the test")
+    deliver(spark, tmp_path, job, [*crowd, (2000, "u7", "A", 9, at(minutes=1), at(minutes=1))])
+    assert table.changes(spark, f"{tmp_path}/output", since=1).count() == 1
+    assert any((tmp_path / "output/_checkpoints").rglob("*.changelog"))
+
+    for file, content in written.items():
+        file.write_bytes(content)
+    duck, (read, sql) = duckdb.connect(), JOBS[job]
+    duck.read_parquet(f"{tmp_path}/inbox/*.parquet").create_view("rating_feed")
+    assert assert_matches_sql(read(spark, f"{tmp_path}/output"), duck, sql) > 0
+
+
+def test_a_batch_shows_only_once_it_is_complete(spark, tmp_path):
+    output = f"{tmp_path}/output"
+    assert tables.LIVE_RATINGS.read(spark, output).isEmpty()
+    for n in (0, 1):
+        deliver(spark, tmp_path, tables.keep_current_ratings, [(n, "u", "A", n, at(), at())])
+    (tmp_path / "output/live_ratings/batch=1/_SUCCESS").unlink()
+    assert rows(tables.LIVE_RATINGS.read(spark, output).select("rating")) == [(0,)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_replay_follows_the_order_of_arrival(spark, tmp_path):
     archive = spark.createDataFrame([(n, "u", "m", 5, None, at(days=-n)) for n in range(80)], FEED)
     batches = []
