@@ -1,17 +1,23 @@
-"""How much shared co-rating lists would give away."""
+"""How much shared co-rating lists would give away, and what can be shared instead."""
 
+import hashlib
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.joins import lookup
+from doublebill.functions.evaluation import once
+from doublebill.operators.joins import lookup, with_group_size
 from doublebill.operators.pairs import pair_up
-from doublebill.operators.ratings import highest_ratings
+from doublebill.operators.ratings import highest_ratings, rated_movies
 from doublebill.operators.support import with_audience
 from doublebill.schemas import PAIR
 from doublebill.sources.scratch import materialize
 
+# Weights are summed as whole multiples of this, so that the order of rows changes no digit.
+_WEIGHT_UNIT = 2.0**-30
+
 
 def reidentification_risk(ratings: DataFrame) -> DataFrame:
     """Per user, how many of their movie pairs single them out. Repeats count as the highest.
@@ -46,3 +52,38 @@ def reidentification_risk(ratings: DataFrame) -> DataFrame:
         "n_pairs - coalesce(common_rated, 0) AS n_unique_rated_pairs",
         "try_divide(n_unique_rated_pairs, n_pairs) AS risk",
     )
+
+
+def private_pairs(
+    ratings: DataFrame, seed: str, noise: float = 1.0, threshold: float = 8.0
+) -> DataFrame:
+    """``movie_id_1, movie_id_2, noisy_weight`` of the pairs that reach ``threshold`` with noise.
+
+    A user with p pairs adds ``1 / sqrt(p)`` to each, so all that one user changes has length 1,
+    however much they rated. Each pair then gets normal noise with the standard deviation ``noise``
+    (the weighted Gaussian mechanism of Gopi et al., "Differentially private set union", 2020).
+
+    The noise is a SHA-256 of the secret ``seed`` and the pair, so a rerun or a retried task draws
+    none anew. Take a new seed when the ratings change: under one seed, the difference between two
+    tables has no noise. A key made from the seed shows in Spark's plans and event logs.
+    """
+    if not seed:
+        raise ValueError("The noise needs a secret seed")
+    entries = with_group_size(materialize(rated_movies(ratings)), "user_id", "n", at_least=2)
+    units = F.floor(1 / F.sqrt(F.col("n") * (F.col("n") - 1) / 2) / _WEIGHT_UNIT)
+    weights = pair_up(materialize(entries), within=["user_id", "n"]).groupBy(*PAIR)
+    weights = weights.agg((F.sum(units) * _WEIGHT_UNIT).alias("weight"))
+
+    key = F.lit(hashlib.sha256(seed.encode()).hexdigest())
+    digest = F.sha2(F.concat_ws(":", key, *map(F.octet_length, PAIR), *PAIR), 256)
+    noisy = F.col("weight") + noise * _standard_normal(F.col("digest"))
+    drawn = weights.withColumn("digest", once(digest)).select(*PAIR, noisy.alias("noisy_weight"))
+    return drawn.where(F.col("noisy_weight") >= threshold)
+
+
+def _standard_normal(digest: Column) -> Column:
+    """The Box-Muller transform of two 52-bit fractions in a hexadecimal digest."""
+    first, second = (
+        (F.conv(F.substring(digest, at, 13), 16, 10).cast("long") + 0.5) / 2**52 for at in (1, 14)
+    )
+    return F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)

@@ -12,14 +12,14 @@ from doublebill.operators.lines import summarize_faults
 from doublebill.plans import maintenance, merge, report
 from doublebill.plans.ingest import ingest_logs
 from doublebill.plans.report import OnMalformed
-from doublebill.plans.tables import build_co_rating_table
+from doublebill.plans.tables import build_co_rating_table, publish_private_pairs
 from doublebill.queries.catalogue import catalogue
 from doublebill.schemas import EDITS, FEED
 from doublebill.session import build_session
 from doublebill.sources.logs import read_numbered_logs, watch_logs
-from doublebill.sources.paths import require_apart
+from doublebill.sources.paths import exists, read_small_file, require_apart
 from doublebill.sources.scratch import materialize
-from doublebill.sources.tables import load_histories
+from doublebill.sources.tables import load_histories, publish
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed
 from doublebill.streaming.writers import run
@@ -34,6 +34,17 @@ STREAMS = {
     "close-pairs": (read_feed, windows.emit_close_pairs),
     "sessions": (read_feed, windows.track_sessions),
     "daily-charts": (read_feed, windows.chart_daily_pairs),
+    "store": (read_feed, tables.refresh_store),
+}
+LIVE_TABLES = {
+    "histories": tables.LIVE_HISTORIES.read,
+    "co-ratings": tables.read_co_ratings,
+    "current-ratings": tables.LIVE_RATINGS.read,
+    "pair-sums": tables.read_similarities,
+    "activity": windows.read_activity,
+    "close-pairs": windows.CLOSE_PAIRS.read,
+    "sessions": windows.read_sessions,
+    "daily-charts": windows.read_charts,
 }
 
 
@@ -89,6 +100,21 @@ def _stream(
     run(spark, define(read(spark, source), output), every)
 
 
+def _snapshot(spark: SparkSession, table: str, stream_output: str, output: str) -> None:
+    """Write the current result of a streaming job as a plain table, in place of an earlier one."""
+    require_apart(spark, stream_output, output)
+    if not exists(spark, f"{stream_output}/_checkpoints"):
+        raise FileNotFoundError(f"No stream has written to {stream_output}")
+    publish(LIVE_TABLES[table](spark, stream_output), output)
+
+
+def _publish_pairs(spark: SparkSession, ratings: str, output: str, seed_file: str) -> None:
+    """Publish which movies are rated together, with noise from the secret seed in a file."""
+    require_apart(spark, ratings, output)
+    seed = (read_small_file(spark, seed_file) or "").strip()
+    publish_private_pairs(spark.read.parquet(ratings), output, seed)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
     catalogue()[name].run(spark, data_dir).write.parquet(output)
@@ -112,6 +138,8 @@ COMMANDS = {
     "create-current": _create_current,
     "merge": _merge,
     "stream": _stream,
+    "snapshot": _snapshot,
+    "publish-pairs": _publish_pairs,
     "query": _query,
 }
 
@@ -121,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "on_malformed": {"choices": [choice.value for choice in OnMalformed]},
         "page_size": {"type": int},
         "job": {"choices": list(STREAMS)},
+        "table": {"choices": list(LIVE_TABLES)},
         "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "%(choices)s"},
     }
     parser = argparse.ArgumentParser(prog="doublebill", description="Co-rating jobs on Spark.")
