@@ -1,16 +1,14 @@
 """Tables of documents: naming their rows, picking rows by id, and feeding texts to tasks."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.session import is_local
+from doublebill.session import share_library
 from doublebill.sources.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -35,14 +33,6 @@ def texts(docs: DataFrame, **more: Column) -> DataFrame:
     return docs.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let local Python workers import this library. A cluster gets it by ``--py-files``."""
-    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if is_local(spark) and root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
-
-
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators whose results refer to documents by id.
 
@@ -70,9 +60,14 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(docs, ids, "left_anti")
 
 
+def keyed_by_id(rows: DataFrame) -> DataFrame:
+    """Store a few numbers per document, to be joined to texts without a shuffle if they are few."""
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= BROADCAST_IDS else "shuffle_hash")
+
+
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = materialize(ids.select("doc_id"))
-    ids = ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "shuffle_hash")
+    ids = keyed_by_id(ids.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 

@@ -1,179 +1,148 @@
-"""Interleaving sources at target weights, by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights, by Pfair scheduling.
 
-A source's documents are shuffled and cut into blocks, and the stream has one slot per block. At
-weight ``w``, block ``j`` (from 0) is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. That meets all
-deadlines, so after any ``t`` slots a source is less than one block away from ``w t``.
-
-Weights are whole shares, so the schedule repeats after as many slots as there are shares. One such
-cycle is planned; every document then finds its slot by arithmetic on its place in its source.
-Quotas serve as shares unrounded, so their whole stream is one cycle.
+A source's documents are shuffled and laid end to end, and that text is cut into blocks of equally
+many bytes. The stream has one slot per block, which ``pfair`` assigns. When a source runs out, a
+new *phase* begins, with the weights of the others scaled up. So no document is dropped or repeated,
+and whoever wants the target weights and nothing else reads phase 0 alone.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.corpus import identified
-from doublebill.llm.pfair import cycle_length, cycle_table, plan_cycle
+from doublebill.llm.corpus import identified, keyed_by_id, whole_text
+from doublebill.llm.pfair import Lane, slot_table
 from doublebill.operators.joins import lookup
-from doublebill.operators.ranking import number_rows
+from doublebill.operators.ranking import number_rows, running_totals
 from doublebill.sources.scratch import materialize
 
-# The most shares of a ``Mixture``, whose end is found in memory. A table of quotas has no limit.
-MAX_SHARES = 1_000_000
+# Weights are whole shares, up to this many per source.
+MAX_SHARE = 1_000_000
+# By default a block is as long as the longest text, but no longer than this.
+LARGEST_BLOCK = 256 << 10
 
 
 @dataclass(frozen=True)
-class Mixture:
-    """Target weights as whole ``shares`` per source: ``{"web": 7, "books": 3}``.
-
-    Sources that are null or not named are pooled, and have ``others`` shares together. A block is
-    ``block_size`` documents. The mixture ends where the first source runs out, or, if ``n_slots``
-    is given, after that many slots; the slots of a source that has run out then stay empty.
-    """
+class Tempered:
+    """Weights by each source's bytes to the power ``exponent``. Null is one source."""
 
-    shares: Mapping[str, int]
-    others: int = 0
-    block_size: int = 1
-    n_slots: int | None = None
+    exponent: float = 0.5
 
     def __post_init__(self) -> None:
-        if any(not isinstance(share, int) or share < 0 for share in self.lanes):
-            raise ValueError("Shares must be whole numbers, none negative")
-        if not 0 < sum(self.lanes) <= MAX_SHARES or self.block_size < 1:
-            raise ValueError(f"Give 1 to {MAX_SHARES} shares in all, and a positive block size")
+        if self.exponent < 0:
+            raise ValueError("The exponent must not be negative")
 
-    @property
-    def lanes(self) -> list[int]:
-        """The shares of the pool, and then of each named source."""
-        return [self.others, *self.shares.values()]
+    def pool(self, rows: DataFrame) -> DataFrame:
+        """Add ``pool``, the name under which a row is scheduled, which is never null."""
+        return rows.withColumn("pool", F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")))
 
+    def weigh(self, pools: DataFrame) -> DataFrame:
+        """Add the ``share`` of each ``pool`` of ``n_bytes``."""
+        relative = F.col("n_bytes") / pools.agg(F.max("n_bytes")).scalar()
+        share = F.rint(MAX_SHARE * F.pow(relative, self.exponent)).cast("long")
+        return pools.withColumn("share", F.greatest(share, F.lit(1)))
 
-class _Lanes(NamedTuple):
-    """``rows`` with their ``position`` in their source and its ``lane, share, member, members``."""
 
-    rows: DataFrame
-    shares: list[int]
-    members: list[int]
-    n_slots: int
-    block_size: int = 1
-
-
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """``source, quota``, in proportion to each source's size to the power ``exponent``.
+@dataclass(frozen=True)
+class Mixture:
+    """Weights as whole ``shares`` per source: ``{"web": 7, "books": 3}``.
 
-    A source contributes its tempered share of the corpus, or all it has if that is less. So large
-    sources are thinned and small ones used up, without repeats. Null counts as one source.
+    Sources that are null or not named are pooled, and have ``others`` shares together.
     """
-    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    size = F.col("count")
-    # Summed from a histogram, so that no quota depends on the order in which tasks finish.
-    sizes = counts.groupBy(size.alias("size")).count().collect()
-    tempered = math.fsum(n_sources * n_rows**exponent for n_rows, n_sources in sizes)
-    scale = sum(n_sources * n_rows for n_rows, n_sources in sizes) / (tempered or 1)
-    target = F.rint(scale * F.pow(size, exponent)).cast("long")
-    return counts.select("source", F.greatest(F.lit(1), F.least(size, target)).alias("quota"))
 
+    shares: Mapping[str, int]
+    others: int = 0
 
-def schedule_documents(docs: DataFrame, mixture: Mixture | DataFrame, seed: int = 0) -> DataFrame:
-    """Per row: ``doc_id, source, weight, block, release, deadline, slot, position, selected``.
+    def __post_init__(self) -> None:
+        shares = [self.others, *self.shares.values()]
+        if not any(shares) or not all(isinstance(n, int) and 0 <= n <= MAX_SHARE for n in shares):
+            raise ValueError(f"Shares must be whole numbers from 0 to {MAX_SHARE}, and not all 0")
+
+    def pool(self, rows: DataFrame) -> DataFrame:
+        """As ``Tempered.pool``."""
+        named = self._table(rows).select("source", "pool")
+        return rows.join(F.broadcast(named), "source", "left").fillna({"pool": ""})
+
+    def weigh(self, pools: DataFrame) -> DataFrame:
+        """As ``Tempered.weigh``."""
+        named = self._table(pools).select("pool", "share")
+        return pools.join(F.broadcast(named), "pool", "left").fillna({"share": self.others})
+
+    def _table(self, beside: DataFrame) -> DataFrame:
+        columns = [list(self.shares), [f"+{name}" for name in self.shares], [*self.shares.values()]]
+        schema = pa.schema({"source": pa.string(), "pool": pa.string(), "share": pa.int64()})
+        return beside.sparkSession.createDataFrame(pa.table(columns, schema=schema))
+
+
+def schedule_documents(
+    docs: DataFrame,
+    mixture: Mixture | Tempered = Tempered(),
+    block_bytes: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """``doc_id, source, n_bytes, block, phase, weight, release, deadline, slot, position``.
 
-    ``mixture`` may be a table with one ``quota`` of documents per ``source``, which is also that
-    source's share.
+    ``position`` numbers the rows of the stream without gaps. A document counts its UTF-8 bytes and
+    one more, and belongs to the block in which it begins. One that is longer than ``block_bytes``
+    may fill further blocks, whose slots then show in no row. After any slot, a source is less than
+    one block from its ``weight`` of the phase so far, and its last document may reach beyond that.
 
-    ``position`` orders the stream, and ``selected`` says whether the mixture lasts until the row's
-    slot. Rows of a source without shares have no slot and are not selected. A source with shares
-    but no rows has run out from the start.
+    Only rows of a source that was given no shares have no slot. A null text is empty. Every row is
+    scheduled, also with a null or repeated id; rows that tie follow each other in their source.
+    Other columns are ignored, whatever their names. An empty table gives no rows.
 
-    Texts are not read. Every row is scheduled, also with a null or repeated id; rows that tie get
-    consecutive places in their source. An empty table gives no rows.
+    No text is shuffled. One row per distinct pair of share and block count reaches Spark's driver.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"))
-    rows = rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    lanes = (_named_lanes if isinstance(mixture, Mixture) else _quota_lanes)(rows, mixture)
-    size, period = lanes.block_size, cycle_length(lanes.shares, lanes.members)
-    turns = cycle_table(docs.sparkSession, lanes.shares, lanes.members)
-
-    blocks = lanes.rows.selectExpr(
-        "*",
-        f"position DIV {size} AS block",
-        "nullif(share, 0) AS rate",
-        "block % rate * members + member AS turn",
-        # With billions of documents, this product outgrows 64 bits.
-        f"CAST(block AS DECIMAL(19)) * {period} AS progress",
-    )
-    return lookup(blocks, turns, ["lane", "turn"], "left").selectExpr(
-        "doc_id",
-        "source",
-        f"share / {period} AS weight",
-        "block",
-        "progress DIV rate AS release",
-        f"(progress + {period} + rate - 1) DIV rate AS deadline",
-        f"(block DIV rate) * {period} + slot_in_cycle AS slot",
-        f"slot * {size} + position % {size} AS position",
-        f"coalesce(slot < {lanes.n_slots}, false) AS selected",
+    if block_bytes is not None and block_bytes < 1:
+        raise ValueError("block_bytes must be positive")
+    n_bytes = (F.octet_length(whole_text()).cast("long") + 1).alias("n_bytes")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_bytes)
+    rows = materialize(mixture.pool(rows).withColumn("lot", F.xxhash64("doc_id", F.lit(seed))))
+    block_bytes = block_bytes or min(rows.agg(F.max("n_bytes")).first()[0] or 1, LARGEST_BLOCK)
+
+    shuffled = ["lot", "doc_id", "source", "n_bytes"]
+    laid = running_totals(rows, ["pool"], shuffled, bytes=F.col("n_bytes"))
+    laid = materialize(laid.withColumn("block", F.expr(f"bytes_before DIV {block_bytes}")), rows)
+    seats = _seats(laid, mixture)
+    lanes = seats.groupBy("share", "n_blocks").agg(F.min("seat"), F.count("*")).collect()
+    slots = slot_table(docs.sparkSession, [Lane(*lane[2:], *lane[:2]) for lane in lanes])
+
+    seated = lookup(laid, seats.select("pool", "seat"), ["pool"], "left")
+    placed = materialize(lookup(seated, slots, ["seat", "block"], "left"), laid)
+    numbered = number_rows(placed, [], [F.asc_nulls_last("slot"), "bytes_before", "pool"])
+    return numbered.select(
+        *("doc_id", "source", "n_bytes", "block", "phase", "weight", "release", "deadline", "slot"),
+        F.when(F.isnotnull("slot"), F.col("position")).alias("position"),
     )
 
 
-def _quota_lanes(rows: DataFrame, quotas: DataFrame) -> _Lanes:
-    # Never null, so that rows without a source are joined and numbered like the others.
-    key = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("key")
-    sources = quotas.where("quota > 0").select(key, F.col("quota").alias("share"))
-    histogram = sources.groupBy("share").agg(F.count("*").alias("n"), F.min("key").alias("key"))
-    lanes = sorted(histogram.collect(), key=lambda lane: lane.key)
-    shares, members = [lane.share for lane in lanes] or [1], [lane.n for lane in lanes] or [1]
-
-    lane_of = pa.table({"lane": range(len(shares)), "share": shares})
-    seats = number_rows(sources, ["share"], ["key"], size="members")
-    seats = seats.join(F.broadcast(rows.sparkSession.createDataFrame(lane_of)), "share")
-    seats = materialize(seats.withColumnRenamed("position", "member"))
-    numbered = number_rows(rows.select("*", key), ["key"], ["lot", "doc_id"])
-    seated = lookup(numbered, seats, ["key"], "left").fillna({"share": 0})
-    return _Lanes(seated, shares, members, cycle_length(shares, members))
-
-
-def _named_lanes(rows: DataFrame, mixture: Mixture) -> _Lanes:
-    spark, shares, n_slots = rows.sparkSession, mixture.lanes, mixture.n_slots
-    names = pa.array(list(mixture.shares), pa.string())
-    lanes = pa.table({"source": names, "lane": pa.array(range(1, len(names) + 1), pa.int64())})
-    rows = rows.join(F.broadcast(spark.createDataFrame(lanes)), "source", "left")
-    rows = rows.fillna({"lane": 0})
-    if n_slots is None:
-        n_slots = _first_empty_slot(dict(rows.groupBy("lane").count().collect()), mixture)
-
-    weights = spark.createDataFrame(pa.table({"lane": range(len(shares)), "share": shares}))
-    seats = F.broadcast(weights.withColumns({"member": F.lit(0), "members": F.lit(1)}))
-    seated = number_rows(rows, ["lane"], ["lot", "doc_id", "source"]).join(seats, "lane")
-    return _Lanes(seated, shares, [1] * len(shares), n_slots, mixture.block_size)
-
-
-def _first_empty_slot(sizes: Mapping[int, int], mixture: Mixture) -> int:
-    cycle = list(plan_cycle(mixture.lanes))
-    slot_of = {turn: slot for slot, turn in enumerate(cycle)}
-
-    def runs_out(lane: int, share: int) -> int:
-        cycles, turn = divmod(-(-sizes.get(lane, 0) // mixture.block_size), share)
-        return cycles * len(cycle) + slot_of[lane, turn]
-
-    return min(runs_out(lane, share) for lane, share in enumerate(mixture.lanes) if share)
+def _seats(laid: DataFrame, mixture: Mixture | Tempered) -> DataFrame:
+    """``pool, share, n_blocks, seat``. The heaviest sit first, and equal ones together."""
+    pools = laid.groupBy("pool").agg(
+        F.sum("n_bytes").alias("n_bytes"), (F.max("block") + 1).alias("n_blocks")
+    )
+    weighed = materialize(mixture.weigh(pools).where("share > 0"))
+    seats = number_rows(weighed, [], [F.desc("share"), "n_blocks", "pool"])
+    return materialize(seats.withColumnRenamed("position", "seat"))
 
 
 def mix_documents(
-    docs: DataFrame, mixture: Mixture | DataFrame | None = None, seed: int = 0
+    docs: DataFrame,
+    mixture: Mixture | Tempered = Tempered(),
+    block_bytes: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
-    """The selected rows with all their columns, in stream order; by default a tempered mixture.
+    """The rows that ``schedule_documents`` gives a slot, with their columns and their ``position``.
 
-    Null and repeated ids are treated as ``identified`` says.
+    That replaces any column of the same name. The rows are not sorted by it: that would shuffle all
+    texts, and a table keeps no order anyway. Null and repeated ids are treated as ``identified``
+    says.
     """
-    docs = identified(docs)
-    mixture = tempered_mixture(docs) if mixture is None else mixture
-    schedule = schedule_documents(docs, mixture, seed)
-    chosen = materialize(schedule.where("selected").select("doc_id", "position"))
+    docs = identified(docs).drop("position")
+    schedule = schedule_documents(docs, mixture, block_bytes, seed)
+    positions = keyed_by_id(schedule.select("doc_id", "position").dropna())
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(chosen.hint("shuffle_hash"), "doc_id").orderBy("position").select("row.*")
+    return rows.join(positions, "doc_id").select("row.*", "position")

@@ -1,158 +1,176 @@
-"""One cycle of a Pfair schedule: each slot takes the released block with the earliest deadline.
+"""A Pfair schedule in phases (Baruah et al., "Proportionate progress", 1996).
 
-Sources with equal shares have equal releases and deadlines, so they are planned together, as the
-``members`` of one lane. Each keeps its own share: turn ``n`` of a lane is block ``n // members`` of
-its member ``n % members``. A cycle of ``p`` slots has fewer than ``sqrt(2 p)`` different shares,
-however many sources there are.
+A source's weight ``w`` is its part of the shares of all sources that have blocks left. Counted from
+the start of a phase, its block ``j`` is released at slot ``floor(j / w)`` and due before slot
+``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline, and of those
+the lowest seat. That meets every deadline, so after any ``t`` slots of a phase, a source is less
+than one block away from ``w t``. The phase ends when the last block of some source is due.
 
-A long cycle is planned in stretches, side by side, with the same result as slot after slot. The
-*backlog*, the number of blocks released but not served, follows from the shares alone, and its low
-points decide which blocks are still waiting where a stretch begins.
+Sources that are alike are planned together, as one lane. A long schedule is planned in stretches,
+side by side, with the same result as slot after slot: what has been served by a given slot follows
+from the few releases before it.
 """
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from doublebill.llm.corpus import Batches, share_library
-from doublebill.session import shuffle_partitions
-from doublebill.sources.scratch import materialize
+from doublebill.llm.corpus import Batches
+from doublebill.session import share_library, shuffle_partitions
 
 # Fewer slots than this are not worth a task of their own.
 MIN_STRETCH = 50_000
-BATCH_ROWS = 10_000
+_BATCH_ROWS = 10_000
+_SLOTS = "slot long, seat long, block long, phase long, weight double, release long, deadline long"
 
-# A number of slots that have passed, and the backlog after them.
-Level = tuple[int, int]
 
+class Lane(NamedTuple):
+    """The sources in ``members`` seats from ``seat`` on. Each is ``done`` with some ``n_blocks``.
 
-def cycle_length(shares: Sequence[int], members: Sequence[int]) -> int:
-    """The number of slots after which the schedule repeats."""
-    return sum(share * n for share, n in zip(shares, members))
-
-
-def plan_cycle(
-    shares: Sequence[int],
-    members: Sequence[int] | None = None,
-    lows: Sequence[Level] = ((0, 0),),
-) -> Iterator[tuple[int, int]]:
-    """The lane, and that lane's turn, in each slot of one cycle.
-
-    Given the ``low_points`` of the backlog up to some slot, the plan starts at that slot.
+    They have equal deadlines, so turn ``n`` of a lane is block ``n // members`` of a phase, for its
+    member ``n % members``.
     """
-    members = members or [1] * len(shares)
-    period, served = cycle_length(shares, members), _served(shares, members, lows)
-
-    def pending(lane: int, turn: int) -> tuple[int, int, int]:
-        return turn // members[lane] * period // shares[lane], lane, turn
 
-    waiting = sorted(pending(lane, turn) for lane, turn in enumerate(served) if shares[lane])
-    released = []
-    for slot in range(sum(served), period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane, turn = heapq.heappop(waiting)
-            deadline = -(-(turn // members[lane] + 1) * period // shares[lane])
-            heapq.heappush(released, (deadline, lane, turn))
-        _, lane, turn = heapq.heappop(released)
-        yield lane, turn
-        heapq.heappush(waiting, pending(lane, turn + 1))
-
-
-def _served(shares: Sequence[int], members: Sequence[int], lows: Sequence[Level]) -> list[int]:
-    """The turns that each lane has had by the last of ``lows``.
-
-    Blocks that are due by then have been served, which leaves one in doubt per source. No more of
-    those can have waited through a low point than its backlog, and the earliest due went first.
-    """
-    period, now = cycle_length(shares, members), lows[-1][0]
-    blocks = [now * share // period if share else 0 for share in shares]
-    served = [block * n for block, n in zip(blocks, members)]
-    in_doubt = sorted(
-        (block * period // share, -(-(block + 1) * period // share), lane)
-        for lane, (block, share) in enumerate(zip(blocks, shares))
-        if share and now * share % period
-    )
-    released, n_waiting = [], 0
-    for elapsed, backlog in lows:
-        while in_doubt and in_doubt[0][0] < elapsed:
-            _, deadline, lane = heapq.heappop(in_doubt)
-            heapq.heappush(released, (deadline, lane, members[lane]))
-            n_waiting += members[lane]
-        while n_waiting > backlog:
-            deadline, lane, left = heapq.heappop(released)
-            gone = min(left, n_waiting - backlog)
-            served[lane] += gone
-            n_waiting -= gone
-            if gone < left:
-                heapq.heappush(released, (deadline, lane, left - gone))
-    return served
-
-
-def backlogs(shares: Sequence[int], members: Sequence[int], slots: range) -> Iterator[Level]:
-    """The backlog after each of ``slots``."""
-    period = cycle_length(shares, members)
-    blocks = [-(-slots.start * share // period) for share in shares]
-    n_released = sum(block * n for block, n in zip(blocks, members))
-    coming = sorted(
-        (blocks[lane] * period // share, lane) for lane, share in enumerate(shares) if share
-    )
-    for slot in slots:
-        while coming[0][0] <= slot:
-            lane = coming[0][1]
-            n_released += members[lane]
-            blocks[lane] += 1
-            heapq.heapreplace(coming, (blocks[lane] * period // shares[lane], lane))
-        yield slot + 1, n_released - (slot + 1)
-
-
-def low_points(levels: Iterable[Level]) -> list[Level]:
-    """The levels that are lower than all later ones."""
-    lows = []
-    for level in levels:
-        while lows and lows[-1][1] >= level[1]:
-            lows.pop()
-        lows.append(level)
-    return lows
-
-
-def cycle_table(spark: SparkSession, shares: Sequence[int], members: Sequence[int]) -> DataFrame:
-    """``slot_in_cycle, lane, turn`` for all of ``plan_cycle``, planned by a task per stretch."""
-    cycle = range(cycle_length(shares, members))
-    length = max(MIN_STRETCH, -(-len(cycle) // shuffle_partitions(spark)))
-    stretches = [cycle[start : start + length] for start in cycle[::length]]
-
-    def find_lows(n: int) -> Iterator[tuple[int, ...]]:
-        return ((n, *low) for low in low_points(backlogs(shares, members, stretches[n])))
-
-    own_lows, lows_before = [[] for _ in stretches[:-1]], [[(0, 0)]]
-    if own_lows:
-        found = _generate(spark, len(own_lows), find_lows, ["stretch", "elapsed", "backlog"])
-        for n, elapsed, backlog in sorted(found.collect()):
-            own_lows[n].append((elapsed, backlog))
-    for lows in own_lows:
-        lows_before.append(low_points(lows_before[-1] + lows))
-
-    def plan(n: int) -> Iterator[tuple[int, ...]]:
-        turns = plan_cycle(shares, members, lows_before[n])
-        return ((slot, *turn) for slot, turn in zip(stretches[n], turns))
-
-    return materialize(_generate(spark, len(stretches), plan, ["slot_in_cycle", "lane", "turn"]))
-
-
-def _generate(
-    spark: SparkSession,
-    n_tasks: int,
-    rows_of: Callable[[int], Iterator[tuple[int, ...]]],
-    names: list[str],
-) -> DataFrame:
-    def run(tasks: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in (rows_of(n) for batch in tasks for n in batch["id"].to_pylist()):
-            while some := list(islice(rows, BATCH_ROWS)):
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*some)], names)
+    seat: int
+    members: int
+    share: int
+    n_blocks: int
+    done: int = 0
+
+    @property
+    def left(self) -> int:
+        return self.n_blocks - self.done
+
+
+class Slot(NamedTuple):
+    """A place in the stream, and whose ``block`` takes it. All count from the stream's start."""
+
+    slot: int
+    seat: int
+    block: int
+    phase: int
+    weight: float
+    release: int
+    deadline: int
+
+
+class Phase:
+    """The ``length`` slots from ``start`` on, in which the weights of ``lanes`` stay the same."""
+
+    def __init__(self, lanes: Sequence[Lane], number: int = 0, start: int = 0):
+        self.lanes, self.number, self.start = lanes, number, start
+        self._total = sum(lane.share * lane.members for lane in lanes)
+        self.length = min((self._deadline(lane, lane.left - 1) for lane in lanes), default=0)
+
+    def _release(self, lane: Lane, block: int) -> int:
+        return block * self._total // lane.share
+
+    def _deadline(self, lane: Lane, block: int) -> int:
+        return -(-(block + 1) * self._total // lane.share)
+
+    def slots(self, elapsed: int = 0) -> Iterator[Slot]:
+        """All slots of the phase but the first ``elapsed``."""
+        waiting, released = [], []
+
+        def queue(lane: Lane, turn: int) -> None:
+            if (block := turn // lane.members) < lane.left:
+                heapq.heappush(waiting, (self._release(lane, block), lane, turn))
+
+        for lane, turn in zip(self.lanes, self._turns_after(elapsed)):
+            queue(lane, turn)
+        for slot in range(elapsed, self.length):
+            while waiting and waiting[0][0] <= slot:
+                release, lane, turn = heapq.heappop(waiting)
+                deadline = self._deadline(lane, turn // lane.members)
+                heapq.heappush(released, (deadline, lane, turn, release))
+            deadline, lane, turn, release = heapq.heappop(released)
+            block, member = divmod(turn, lane.members)
+            yield Slot(
+                self.start + slot,
+                lane.seat + member,
+                lane.done + block,
+                self.number,
+                lane.share / self._total,
+                self.start + release,
+                self.start + deadline,
+            )
+            queue(lane, turn + 1)
+
+    def _turns_after(self, now: int) -> list[int]:
+        """The turns that each lane has had after ``now`` slots.
+
+        Blocks that are due by then have been served, which leaves at most one in doubt per source.
+        Those are served, earliest deadline first, just when more of them wait than the *backlog*
+        allows: the number of all blocks released, less the slots that have passed.
+        """
+        lanes, total = self.lanes, self._total
+        due = [now * lane.share // total for lane in lanes]
+        turns = [n * lane.members for n, lane in zip(due, lanes)]
+        since = min(map(self._release, lanes, due))
+        blocks = [min(-(-since * lane.share // total), lane.left) for lane in lanes]
+        n_released = sum(n * lane.members for n, lane in zip(blocks, lanes))
+        coming, in_doubt, n_in_doubt = [(now, -1)], [], 0
+
+        def expect(index: int) -> None:
+            if blocks[index] < lanes[index].left:
+                heapq.heappush(coming, (self._release(lanes[index], blocks[index]), index))
+
+        for index in range(len(lanes)):
+            expect(index)
+        while True:
+            elapsed, index = heapq.heappop(coming)
+            while (excess := n_in_doubt - (n_released - elapsed)) > 0:
+                deadline, first, n_waiting = heapq.heappop(in_doubt)
+                turns[first] += min(excess, n_waiting)
+                n_in_doubt -= min(excess, n_waiting)
+                if excess < n_waiting:
+                    heapq.heappush(in_doubt, (deadline, first, n_waiting - excess))
+            if elapsed == now:
+                return turns
+            lane = lanes[index]
+            if blocks[index] == due[index]:
+                heapq.heappush(in_doubt, (self._deadline(lane, due[index]), index, lane.members))
+                n_in_doubt += lane.members
+            n_released += lane.members
+            blocks[index] += 1
+            expect(index)
+
+    def following(self) -> "Phase":
+        """The next phase, of the sources that still have blocks. After the last, an empty one."""
+        lanes = []
+        for lane, turns in zip(self.lanes, self._turns_after(self.length)):
+            served, ahead = divmod(turns, lane.members)
+            behind = lane.seat + ahead, lane.members - ahead, lane.share, lane.n_blocks
+            lanes.append(lane._replace(members=ahead, done=lane.done + served + 1))
+            lanes.append(Lane(*behind, done=lane.done + served))
+        running = [lane for lane in lanes if lane.members and lane.left]
+        return Phase(running, self.number + 1, self.start + self.length)
+
+
+def plan(lanes: Sequence[Lane], first_slot: int = 0) -> Iterator[Slot]:
+    """The slots from ``first_slot`` on, until every block of every source has one."""
+    phase = Phase(sorted(lanes))
+    while phase.length:
+        if first_slot < phase.start + phase.length:
+            yield from phase.slots(max(first_slot - phase.start, 0))
+        phase = phase.following()
+
+
+def slot_table(spark: SparkSession, lanes: Sequence[Lane]) -> DataFrame:
+    """All of ``plan`` as a table, made by a task per stretch."""
+    n_slots = sum(lane.members * lane.n_blocks for lane in lanes)
+    length = max(MIN_STRETCH, -(-n_slots // shuffle_partitions(spark)))
+
+    def stretches(batches: Batches) -> Batches:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            slots = islice(plan(lanes, start), length)
+            while some := list(islice(slots, _BATCH_ROWS)):
+                yield pa.record_batch(list(map(pa.array, zip(*some))), Slot._fields)
 
     share_library(spark)
-    schema = ", ".join(f"{name} long" for name in names)
-    return spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(run, schema)
+    starts = spark.range(0, n_slots, length, numPartitions=max(1, -(-n_slots // length)))
+    return starts.mapInArrow(stretches, _SLOTS)

@@ -1,111 +1,140 @@
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import count, groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doublebill.llm import mixing, pfair
-from doublebill.llm.mixing import Mixture, mix_documents, schedule_documents, tempered_mixture
+from doublebill.llm import pfair, queries
+from doublebill.llm.mixing import MAX_SHARE, Mixture, mix_documents, schedule_documents
+from doublebill.llm.pfair import Lane, Slot
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, corpus
 
 
-def assert_fair(stream, shares):
-    served = Counter()
-    for elapsed, source in enumerate(stream, 1):
-        served[source] += 1
-        for name, share in shares.items():
-            assert abs(served[name] - Fraction(share * elapsed, sum(shares.values()))) < 1
+def slot_by_slot(shares, sizes):
+    """Earliest deadline first, looking at every source in every slot."""
+    done, stream = [0] * len(sizes), []
+    for phase in count():
+        running = [seat for seat, size in enumerate(sizes) if done[seat] < size]
+        if not running:
+            return stream
+        start, before, total = len(stream), list(done), sum(shares[seat] for seat in running)
+        weights = {seat: Fraction(shares[seat], total) for seat in running}
+        length = min(math.ceil((sizes[seat] - done[seat]) / weights[seat]) for seat in running)
+        for slot in range(start, start + length):
+            offers = []
+            for seat, weight in weights.items():
+                release = start + math.floor((done[seat] - before[seat]) / weight)
+                deadline = start + math.ceil((done[seat] - before[seat] + 1) / weight)
+                if release <= slot and done[seat] < sizes[seat]:
+                    times = float(weight), release, deadline
+                    offers.append(Slot(slot, seat, done[seat], phase, *times))
+            stream.append(min(offers, key=lambda offer: offer.deadline))
+            done[stream[-1].seat] += 1
+            for seat, weight in weights.items():
+                assert abs(done[seat] - before[seat] - weight * (slot + 1 - start)) < 1
 
 
 def sourced(spark, sizes):
     sources = list(Counter(sizes).elements())
-    return corpus(spark, ((n, "text") for n in range(len(sources))), sources)
-
-
-@settings(deadline=None)
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
-def test_no_prefix_of_a_cycle_is_a_block_off(shares):
-    assert_fair([lane for lane, _ in mixing.plan_cycle(shares)] * 2, dict(enumerate(shares)))
-
-
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 4)), min_size=1, max_size=7))
-def test_a_plan_resumed_at_any_slot_equals_that_with_a_lane_per_source(lanes):
-    shares, members = zip(*lanes)
-    seats = [(lane, member) for lane, n in enumerate(members) for member in range(n)]
-    whole = []
-    for source, block in pfair.plan_cycle([shares[lane] for lane, _ in seats]):
-        lane, member = seats[source]
-        whole.append((lane, block * members[lane] + member))
-    lows = [(0, 0)]
-    for slot in range(len(whole)):
-        assert list(pfair.plan_cycle(shares, members, lows)) == whole[slot:]
-        lows = pfair.low_points([*lows, *pfair.backlogs(shares, members, range(slot, slot + 1))])
-
-
-def test_a_mixture_is_fair_until_its_first_source_runs_out(spark):
-    shares = {"web": 5, "books": 3, "code": 1}
-    docs = sourced(spark, {"web": 900, "books": 90, "code": 60, "spam": 7, None: 2})
-    scheduled = schedule_documents(docs, Mixture(shares, block_size=3)).collect()
-    assert len(scheduled) == 1059
-    assert {row.source for row in scheduled if row.slot is None} == {"spam", None}
-    stream = sorted((row for row in scheduled if row.selected), key=lambda row: row.position)
-    assert [row.position for row in stream] == list(range(len(stream)))
-    assert all(row.release <= row.slot < row.deadline for row in stream)
-    assert sum(row.source == "books" for row in stream) == 90
-    assert_fair([row.source for row in stream[::3]], shares)
+    return corpus(spark, ((n, "text") for n in range(len(sources))), sources).checkpoint()
 
 
-def test_tempering_thins_the_hot_source_and_orders_the_rows(spark, monkeypatch):
+def assert_follows_the_plain_scheduler(stream):
+    """``stream`` is a whole schedule in order, with weights by the square root."""
+    assert [row.position for row in stream] == list(range(len(stream)))
+    block_bytes, sizes, n_blocks = max(row.n_bytes for row in stream), Counter(), {}
+    for row in stream:
+        assert row.block == sizes[row.source] // block_bytes
+        sizes[row.source] += row.n_bytes
+        n_blocks[row.source] = row.block + 1
+    shares = {s: round(MAX_SHARE * (n / max(sizes.values())) ** 0.5) for s, n in sizes.items()}
+    seats = sorted(sizes, key=lambda source: (-shares[source], n_blocks[source], source or ""))
+    found = (
+        Slot(r.slot, seats.index(r.source), r.block, r.phase, r.weight, r.release, r.deadline)
+        for r in stream
+    )
+    expected = slot_by_slot([shares[s] for s in seats], [n_blocks[s] for s in seats])
+    assert [slot for slot, _ in groupby(found)] == expected
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 40), st.integers(1, 12)), max_size=6))
+def test_a_plan_begun_at_any_slot_equals_the_plain_scheduler(kinds):
+    lanes, shares, sizes = [], [], []
+    for members, share, n_blocks in kinds:
+        lanes.append(Lane(len(shares), members, share, n_blocks))
+        shares += [share] * members
+        sizes += [n_blocks] * members
+    expected = slot_by_slot(shares, sizes)
+    for slot in range(sum(sizes) + 1):
+        assert list(pfair.plan(lanes, slot)) == expected[slot:]
+
+
+def test_the_stream_starts_at_the_target_weights_and_drops_nothing(spark, monkeypatch):
     monkeypatch.setattr(pfair, "MIN_STRETCH", 110)
-    docs = sourced(spark, {"web": 900, "books": 100, None: 100})
-    stream = [row.source for row in mix_documents(docs).collect()]
-    assert Counter(stream) == {"web": 660, "books": 100, None: 100}
-    assert_fair(stream, Counter(stream))
+    sizes = {"web": 10_000, "books": 1000, None: 100}
+    stream = schedule_documents(sourced(spark, sizes)).orderBy("position").collect()
+    assert Counter(row.source for row in stream) == sizes
+    assert Counter(row.source for row in stream[:1000]) == pytest.approx(
+        {"web": 706.1, "books": 223.3, None: 70.6}, abs=1
+    )
+    assert [len({row.source for row in stream if row.phase == n}) for n in range(4)] == [3, 2, 1, 0]
+    assert_follows_the_plain_scheduler(stream)
+
+
+def test_the_query(spark, sample_dir):
+    stream = queries.source_schedule(spark, sample_dir).orderBy("position").collect()
+    docs = queries.documents(spark, sample_dir).collect()
+    expected = [(doc.doc_id, doc.source, len((doc.text or "").encode()) + 1) for doc in docs]
+    assert sorted(row[:3] for row in stream) == sorted(expected)
+    assert_follows_the_plain_scheduler(stream)
+
+
+@pytest.mark.parametrize("block_bytes", [None, 100])
+def test_weights_count_bytes_and_a_source_without_shares_is_left_out(spark, block_bytes):
+    lengths = {"books": [500 + 7 * n for n in range(60)], "chat": [5 + n % 20 for n in range(3000)]}
+    lengths |= {"spam": [9] * 7, None: [9] * 2}
+    sources, texts = zip(*((source, "x" * n) for source, own in lengths.items() for n in own))
+    docs, mixture = corpus(spark, enumerate(texts), sources), Mixture({"books": 1, "chat": 1})
+    scheduled = schedule_documents(docs, mixture, block_bytes).orderBy("position").collect()
+    assert len(scheduled) == len(texts)
+    assert {row.source for row in scheduled if row.position is None} == {"spam", None}
+    lead = 0
+    for row in (row for row in scheduled if row.phase == 0):
+        assert row.release <= row.slot < row.deadline
+        lead += row.n_bytes if row.source == "books" else -row.n_bytes
+        assert abs(lead) < (block_bytes or 914) + 914
 
 
 def test_each_of_thousands_of_sources_has_its_own_weight_and_deadlines(spark):
     docs = sourced(spark, {f"site{n}": 10 for n in range(4998)} | {"": 10, None: 10})
-    scheduled = schedule_documents(docs, tempered_mixture(docs)).collect()
-    assert sum(row.selected for row in scheduled) == 50_000
+    scheduled = schedule_documents(docs).collect()
     assert sorted(row.slot for row in scheduled) == list(range(50_000))
     assert len({(row.source, row.block) for row in scheduled}) == 50_000
-    assert {row.weight for row in scheduled} == {1 / 5000}
+    assert {(row.phase, row.weight) for row in scheduled} == {(0, 1 / 5000)}
     for row in scheduled:
         assert 5000 * row.block == row.release <= row.slot < row.deadline == row.release + 5000
 
 
-def test_a_large_corpus_keeps_quotas_that_do_not_divide_evenly(spark):
-    sizes = {"web": 110_003, "books": 9001, "code": 399, "laws": 19, "poems": 19, "note": 1}
-    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
-    quotas = {source: min(size, round(scale * size**0.5)) for source, size in sizes.items()}
-    docs, period = sourced(spark, sizes), sum(quotas.values())
-    scheduled = schedule_documents(docs, tempered_mixture(docs)).orderBy("slot").collect()
-    assert Counter(row.source for row in scheduled if row.selected) == quotas
-    assert [row.slot for row in scheduled if row.selected] == list(range(period))
-    assert len({row.slot for row in scheduled}) == sum(sizes.values())
-    for _, source, weight, block, release, deadline, slot, _, selected in scheduled:
-        quota = quotas[source]
-        assert (weight, selected) == (quota / period, block < quota)
-        assert (release, deadline) == (block * period // quota, -(-(block + 1) * period // quota))
-        assert release <= slot < deadline
-
-
 def test_sources_that_a_mixture_does_not_name_share_its_other_slots(spark):
     docs = sourced(spark, {"a": 9, "b": 4, "c": 3, None: 2})
-    stream = [row.source == "a" for row in mix_documents(docs, Mixture({"a": 9}, 9)).collect()]
-    assert len(stream) == 18
-    assert_fair(stream, {True: 9, False: 9})
+    positions = defaultdict(set)
+    for row in mix_documents(docs, Mixture({"a": 9}, others=9)).collect():
+        positions[row.source == "a"].add(row.position)
+    assert positions == {False: set(range(0, 18, 2)), True: set(range(1, 18, 2))}
 
 
 def test_odd_rows(odd_docs):
-    schedule = schedule_documents(odd_docs, tempered_mixture(odd_docs))
+    schedule = schedule_documents(odd_docs)
     assert sorted(row.position for row in schedule.collect()) == list(range(len(ODD_ROWS)))
     mixed = mix_documents(odd_docs)
-    assert mixed.columns == odd_docs.columns
+    assert sorted(mixed.columns) == sorted(odd_docs.columns)
     assert rows(mixed.select("doc_id", "text")) == sorted(ODD_TEXTS.items())
+    assert rows(mixed.select("position")) == list(zip(range(len(ODD_TEXTS))))
 
 
 @pytest.mark.parametrize("sources", [["a", "b", "c"], ["c", "b", "a"], ["b", "c", "a"]])
