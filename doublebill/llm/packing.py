@@ -23,6 +23,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is one piece, the end
     id. Every row is encoded, also with a null or repeated id. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,3 +1,5 @@
+import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -5,11 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from doublebill.llm import queries
 from doublebill.llm.encoding import Encoder, vocabulary_path
+from doublebill.llm.mixing import Mixture, mix_documents
 from doublebill.llm.packing import assemble_sequences, pack_documents, place_pieces
 from doublebill.llm.packing_plan import best_fit, linear_groups, plan_sequences
 from doublebill.llm.queries import WORD_VOCABULARY
-from tests.llm.corpora import ODD_ROWS
+from doublebill.llm.stream_packing import pack_stream
+from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 
 def n_sequences(runs):
@@ -45,8 +50,9 @@ def test_typical_lengths_waste_under_one_percent():
     assert n_sequences(runs) * 2048 < 1.01 * lengths.sum()
 
 
-def test_odd_rows_fill_sequences_without_gaps(odd_docs, library_ids):
-    placed = pack_documents(odd_docs, Encoder(vocabulary_path(WORD_VOCABULARY), 0), capacity=64)
+@pytest.mark.parametrize("pack", [pack_documents, pack_stream])
+def test_odd_rows_fill_sequences_without_gaps(odd_docs, library_ids, pack):
+    placed = pack(odd_docs, Encoder(vocabulary_path(WORD_VOCABULARY), 0), capacity=64)
     expected = Counter()
     for doc_id, text in ODD_ROWS:
         ids = np.array([*library_ids(text), 0], "<u4")
@@ -63,6 +69,53 @@ def test_odd_rows_fill_sequences_without_gaps(odd_docs, library_ids):
     assert {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()} == sequences
 
 
+def n_sequences_by_plain_best_fit(lengths):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else 2048) - length)
+    return len(rooms)
+
+
+def assert_tight(pieces, slack):
+    filled = Counter()
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 2048 - row.length
+        filled[row.sequence_id] += row.length
+    assert sorted(filled) == list(range(len(filled)))
+    assert len(filled) <= n_sequences_by_plain_best_fit(row.length for row in pieces) + slack
+
+
+def test_the_query_packs_the_library_ids_as_tightly_as_best_fit(spark, sample_dir, library_ids):
+    expected = []
+    for doc_id, text in queries.documents(spark, sample_dir).select("doc_id", "text").collect():
+        ids = np.array([*library_ids(text), 0], "<u4")
+        for piece, own in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((doc_id, piece, 2048 * piece, len(own), zlib.crc32(own)))
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    assert sorted(row[:5] for row in pieces) == sorted(expected)
+    assert_tight(pieces, slack=1)
+
+
+def test_windows_of_sequences_follow_the_stream_and_the_seed_changes_it(spark):
+    texts = [(n, prose(150 + n if n < 300 else 20 + n % 50, seed=n)) for n in range(900)]
+    docs = corpus(spark, texts, ["long"] * 300 + ["short"] * 600).checkpoint()
+    orders = []
+    for seed in (0, 5):
+        mixed = mix_documents(docs, Mixture({"long": 3, "short": 1}), seed=seed).checkpoint()
+        encoder = Encoder(vocabulary_path(WORD_VOCABULARY), 0)
+        pieces = pack_stream(mixed, encoder, window_pieces=100).orderBy("sequence_id", "offset")
+        pieces, positions = pieces.collect(), dict(mixed.select("doc_id", "position").collect())
+        assert [positions[row.doc_id] // 100 for row in pieces] == [n // 100 for n in range(900)]
+        assert_tight(pieces, slack=9)
+        for window in range(7):
+            own = [row for row in pieces if row.window == window]
+            share = sum(r.length for r in own if r.doc_id < 300) / sum(r.length for r in own)
+            assert share == pytest.approx(0.75, abs=0.05)
+        orders.append([row.doc_id for row in pieces])
+    assert len(set(orders[0][:100]) & set(orders[1][:100])) < 30
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_impossible_lengths_are_refused(spark, length):
     pieces = spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long")

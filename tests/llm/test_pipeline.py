@@ -26,11 +26,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder).collect()
     packed = Counter(row.doc_id for row in pieces if row.piece == 0)
     assert set(packed.values()) == {1}
-    web = set(range(120, 300))
-    assert 120 < len(web & set(packed)) < 150
-    assert set(packed) - web == {*range(100, 120), *ODD_TEXTS} - {2, 5, 8, 9}
+    assert set(packed) == {*clean, *ODD_TEXTS} - {2, 5, 8, 9}
     assert all(row.offset + row.length <= 2048 for row in pieces)
 
 
+def test_the_first_window_of_sequences_has_the_target_weights(spark):
+    sources = ["web"] * 16_000 + ["books"] * 1000
+    docs = corpus(spark, ((n, "some words " * 20) for n in range(len(sources))), sources)
+    mixed = corpus_pipeline.mix_sources(spark, docs.checkpoint(), "").checkpoint()
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").drop("ids").collect()
+    stream = [sources[row.doc_id] for row in sorted(pieces, key=lambda row: row.sequence_id)]
+    assert len(stream) == len(sources)
+    assert stream[:4096].count("books") == pytest.approx(4096 / 5, abs=1)
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, no_docs, [])).collect() == []
