@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs part of one
-stage at most. A stage treats odd rows as the docstring of its operator says.
+stage at most. A stage treats odd rows as the docstring of its operator says. Further columns are
+passed on unread until packing, whatever their names; only ``position`` is replaced, by mixing.
 """
 
 import argparse
@@ -14,15 +15,24 @@ from doublebill.llm.encoding import Encoder, vocabulary_path
 from doublebill.llm.exact_dedup import drop_exact_duplicates
 from doublebill.llm.mixing import mix_documents
 from doublebill.llm.near_dedup import drop_near_duplicates
-from doublebill.llm.packing import assemble_sequences, pack_documents
+from doublebill.llm.packing import assemble_sequences
 from doublebill.llm.queries import WORD_VOCABULARY, documents, toxicity_lexicon
+from doublebill.llm.stream_packing import pack_stream
 from doublebill.llm.toxicity import drop_toxic
 from doublebill.session import build_session
 from doublebill.sources.scratch import scratch_folder, scratch_scope
 
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Executors and their workers hold on to the largest Arrow batch they met, by default 64 MB."""
+    spark.conf.set(_ARROW_BATCH, spark.conf.get(_ARROW_BATCH, None) or "2m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the folder's labels rejects."""
+    _send_small_batches(spark)
     return drop_toxic(docs, toxicity_lexicon(spark, docs, sf_dir))
 
 
@@ -37,13 +47,17 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources to the square root of their size, and interleave all sources evenly."""
+    """Give every document a ``position``, weighting sources by the square root of their bytes."""
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and their place in a sequence of 2,048."""
-    return pack_documents(docs, Encoder(vocabulary_path(WORD_VOCABULARY), end_id=0))
+    """One row per piece of a document: its token ids and their place in a sequence of 2,048.
+
+    The sequences follow the positions, window by window, so reading them in order keeps the
+    weights.
+    """
+    return pack_stream(docs, Encoder(vocabulary_path(WORD_VOCABULARY), end_id=0))
 
 
 STAGES = [
