@@ -1,47 +1,70 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-Tables have ``vec_id`` and ``embedding``. Rows take no part if the id is null, or if the vector is
-null, zero, or holds a null or non-finite component. Missing trailing components count as 0.
+Partitions stay small however large the table is. A router (``routing``) splits the table, a further
+router splits each part, and so on: two levels serve half a million vectors, and five serve 10^11.
+Each router is learned in a task, from a bounded sample of its part, and they are kept as tables.
+
+A partition's probability for a query is the product of its routers' probabilities. Level by level,
+the query goes on to the partitions that are nearly as probable as its best.
+
+Tables have ``vec_id`` and ``embedding``; other columns are ignored, whatever their names. Rows take
+no part if the id is null, or if the vector is null, zero, or holds a null or non-finite component.
+Missing trailing components count as 0.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doublebill.llm.arrays import as_binary, bounds_of, places_in_rows, starts_run
-from doublebill.llm.corpus import Batches, share_library
+from doublebill.functions.arithmetic import uniform_hash
+from doublebill.llm.corpus import Batches
+from doublebill.llm.inner_products import as_matrix, leading_hits, nearest
 from doublebill.llm.routing import Router, fit_router
+from doublebill.operators.joins import lookup
 from doublebill.operators.ranking import top_k
-from doublebill.session import shuffle_partitions
+from doublebill.session import share_library, shuffle_partitions
 from doublebill.sources.scratch import materialize
 
-# A task meets about this many vectors of one partition, and at most as many queries.
+# The most parts of one router. Part j of partition p is the next level's p * FAN_OUT + j.
+FAN_OUT = 64
+# A task meets about this many stored vectors at a time, and at most as many queries.
 CELL_SIDE = 20_000
-_SCORES_AT_ONCE = 1 << 21
+_ROWS = "key long, vec_id long, embedding array<double>, partition long"
 _HITS = "query_id long, vec_id long, score double"
-_ARROW_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+
+class Level(NamedTuple):
+    """``routers`` has the ``weights`` of each ``partition``, and the ``sizes`` of its parts.
+
+    A query goes on to those whose log probability is within ``margin`` of its greatest.
+    """
+
+    routers: DataFrame
+    margin: float = math.inf
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its ``partition``, and how many partitions a query must probe.
+    """Every usable vector with its ``partition``, and the ``levels`` that lead there.
 
-    ``recall`` is the share of the true ``k`` nearest that trial queries find with those ``probes``.
+    Trial queries found the share ``recall`` of their true ``k`` nearest, and each of them was
+    scored against ``scores_per_query`` vectors on average.
     """
 
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    levels: Sequence[Level]
     dimension: int
     k: int
-    probes: int
     recall: float
+    scores_per_query: float
 
 
 def build_index(
@@ -49,32 +72,29 @@ def build_index(
     k: int = 20,
     target_recall: float = 0.96,
     sample_size: int = 8192,
-    n_partitions: int = 64,
+    partition_rows: int = 128,
     n_trials: int = 500,
 ) -> VectorIndex:
-    """Learn partitions from at most ``sample_size`` vectors, and place every vector in one.
+    """Place every vector in a partition of about ``partition_rows``.
 
-    ``n_trials`` rows are then searched by brute force against all rows, to find the fewest probes
-    that reach ``target_recall``. Clustered vectors need few; vectors without structure need most.
-    For a large table, raise ``n_partitions`` and keep about a hundred sampled vectors for each.
+    Each router learns from at most ``sample_size`` vectors. ``n_trials`` rows are then searched by
+    brute force against all rows, to find the least margins that reach ``target_recall``. Clustered
+    vectors need few partitions; vectors without structure need a large share of them.
     """
-    usable = _usable(vectors)
-    dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = _matrix(_sample(usable, sample_size, seed=1), dimension)
-    router = fit_router(sample, n_partitions)
-
-    def place(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column(
-                "partition", pa.array(router.place(_matrix(batch, dimension)))
-            )
-
-    schema = "vec_id long, embedding array<double>, partition long"
-    rows = materialize(usable.mapInArrow(place, schema))
-    sizes = _rows_per_partition(rows, router)
-    recalls = _recall_by_probes(rows, _sample(rows, n_trials, seed=2), router, dimension, k)
-    probes = min(int(np.searchsorted(recalls, target_recall)) + 1, len(recalls))
-    return VectorIndex(rows, router, sizes, dimension, k, probes, float(recalls[probes - 1]))
+    rows = materialize(_usable(vectors))
+    n_rows, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    n_levels = next(n for n in count(1) if partition_rows * FAN_OUT**n >= n_rows)
+    sizes, levels, dimension = rows.groupBy("partition").count(), [], dimension or 1
+    for n_to_go in range(n_levels, 0, -1):
+        routers = _fit_routers(rows, sizes, dimension, sample_size, partition_rows, n_to_go)
+        rows = materialize(_place(rows, routers, dimension), superseding=rows)
+        sizes = materialize(rows.groupBy("partition").count())
+        part = F.struct((F.col("partition") % FAN_OUT).alias("part"), "count")
+        parts = sizes.groupBy(F.expr(f"partition DIV {FAN_OUT} AS partition"))
+        parts = parts.agg(F.collect_list(part).alias("sizes"))
+        levels.append(Level(routers.join(parts, "partition")))
+    trials = materialize(rows.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(n_trials))
+    return _calibrate(VectorIndex(rows, levels, dimension, k, 1, n_rows), trials, target_recall)
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -85,25 +105,23 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     or all there are. Repeated rows are separate candidates, and queries that share an id share one
     list. An empty table on either side gives no rows.
     """
-    dimension, k = index.dimension, index.k
-    routed = materialize(_route(_usable(queries), index))
-    asking = routed.select("vec_id", "embedding", F.explode("probed").alias("partition"))
-    # A partition is copied once per block of its own queries; one without any stays where it is.
-    demand = _rows_per_partition(asking, index.router)
-    n_shards, n_blocks = _cells_along(index.sizes), _cells_along(demand)
-    first, lot = F.lit(0).cast("long"), F.xxhash64("vec_id")
-
-    asking = asking.withColumn("block", F.pmod(lot, n_blocks))
-    asking = asking.withColumn("shard", F.explode(F.sequence(first, n_shards - 1)))
-    stored = index.rows.where(n_blocks > 0).withColumn("shard", F.pmod(lot, n_shards))
-    stored = stored.withColumn("block", F.explode(F.sequence(first, n_blocks - 1)))
-
-    def rerank(cell_queries: pa.Table, cell_rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_nearest(cell_queries, cell_rows, dimension, k), _ARROW_HITS)
-
-    cell, width = ["partition", "shard", "block"], shuffle_partitions(queries.sparkSession)
-    asking, stored = (side.repartition(width, *cell).groupBy(*cell) for side in (asking, stored))
-    best = _best(asking.cogroup(stored).applyInArrow(rerank, _HITS), k)
+    dimension, k, queries = index.dimension, index.k, materialize(_usable(queries))
+    probes = _at_the_root(queries)
+    for level in index.levels:
+        probes = _descend(probes, queries, level, index)
+
+    def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        lists, own = asking["probed"].combine_chunks(), stored["own"].to_numpy()
+        askers, probed = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+        sides = ((asking.take(askers[probed == p]), stored.filter(own == p)) for p in set(probed))
+        return leading_hits((hits for two in sides for hits in nearest(*two, dimension, k)), k)
+
+    # The parts of one router are searched together, so that a query travels there only once.
+    parent = F.expr(f"partition DIV {FAN_OUT}")
+    asking = probes.groupBy("key", parent.alias("parent")).agg(F.collect_list("partition"))
+    asking = asking.toDF("key", "partition", "probed").join(queries.drop("partition"), "key")
+    stored = index.rows.withColumns({"own": F.col("partition"), "partition": parent})
+    best = _best(_meet(asking, stored, rerank, _HITS), k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
@@ -112,111 +130,130 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     nonzero = F.exists("embedding", lambda component: component != 0)
-    return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
-
-
-def _rows_per_partition(rows: DataFrame, router: Router) -> np.ndarray:
-    counts = np.zeros(router.n_partitions, np.int64)
-    for partition, count in rows.groupBy("partition").count().collect():
-        counts[partition] = count
-    return counts
-
-
-def _cells_along(counts: np.ndarray) -> Column:
-    """Into how many cell sides the row's partition is cut, given the rows of every partition."""
-    return F.get(F.lit(-(-counts // CELL_SIDE)), F.col("partition").cast("int"))
-
-
-def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size).toArrow()
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max(initial=dimension)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["embedding"])
-    return matrix[:, :dimension]
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
+    return usable.selectExpr("monotonically_increasing_id() AS key", "*", "0L AS partition")
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _route(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    """Each query with the list of partitions that are ``probed`` for it."""
-    router, sizes, dimension = index.router, index.sizes, index.dimension
-    probes, k = index.probes, index.k
-
-    def route(batches: Batches) -> Batches:
-        for batch in batches:
-            ranked = router.rank(_matrix(batch, dimension))
-            seen_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-            probed = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[ranked] > 0)
-            lists = pa.ListArray.from_arrays(bounds_of(probed.sum(axis=1)), ranked[probed])
-            yield batch.append_column("probed", lists)
-
-    return queries.mapInArrow(route, "vec_id long, embedding array<double>, probed array<long>")
-
-
-def _recall_by_probes(
-    rows: DataFrame, trials: pa.Table, router: Router, dimension: int, k: int
-) -> np.ndarray:
-    """The share of the trials' true neighbours that lie in their first 1, 2, ... partitions."""
+def _meet(
+    left: DataFrame, right: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give ``work`` the rows of each ``partition`` that both sides have, in bounded cells."""
+    counted = left.selectExpr("partition", "1 AS down", "0 AS across")
+    counted = counted.union(right.selectExpr("partition", "0", "1")).groupBy("partition")
+    sides = (F.ceil(F.sum(name) / CELL_SIDE).alias(f"n_{name}") for name in ("down", "across"))
+    grid = materialize(counted.agg(*sides).where("n_down > 0 AND n_across > 0"))
+    cell, width = ["partition", "down", "across"], shuffle_partitions(left.sparkSession)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        copies = lookup(rows, grid, ["partition"]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(key), n_{own}) AS {own}",
+            f"explode(sequence(0, n_{other} - 1)) AS {other}",
+        )
+        return copies.repartition(width, *cell)
+
+    lefts, rights = dealt(left, "down", "across"), dealt(right, "across", "down")
+    return lefts.groupBy(*cell).cogroup(rights.groupBy(*cell)).applyInArrow(work, schema)
+
+
+def _fit_routers(
+    rows: DataFrame,
+    sizes: DataFrame,
+    dimension: int,
+    sample_size: int,
+    partition_rows: int,
+    n_levels: int,
+) -> DataFrame:
+    """A router per partition, with as many parts as lead to ``partition_rows`` in ``n_levels``."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        halvings = round(math.log2(sample["count"][0].as_py() / partition_rows) / n_levels)
+        vectors = as_matrix(sample.sort_by("lot")[:sample_size], dimension)
+        weights = fit_router(vectors, min(1 << max(halvings, 0), FAN_OUT)).weights
+        return pa.table({"partition": sample["partition"][:1], "weights": [weights.tobytes()]})
+
+    drawn = lookup(rows, sizes, ["partition"]).withColumn("lot", uniform_hash("key", "partition"))
+    # A few more than needed are drawn, so that no partition is left without any.
+    sample = drawn.where(F.col("lot") * F.col("count") < sample_size + FAN_OUT)
+    spread = sample.repartition(shuffle_partitions(rows.sparkSession), "partition")
+    routers = spread.groupBy("partition").applyInArrow(fit, "partition long, weights binary")
+    return materialize(routers.withColumn("key", F.col("partition")))
+
+
+def _router(routers: pa.Table, dimension: int) -> Router:
+    return Router(np.frombuffer(routers["weights"][0].as_py()).reshape(dimension + 1, -1))
+
+
+def _place(rows: DataFrame, routers: DataFrame, dimension: int) -> DataFrame:
+    def place(cell: pa.Table, router: pa.Table) -> pa.Table:
+        parts = _router(router, dimension).place(as_matrix(cell, dimension))
+        placed = pa.array(cell["partition"].to_numpy() * FAN_OUT + parts)
+        return cell.select(["key", "vec_id", "embedding"]).append_column("partition", placed)
+
+    return _meet(rows, routers, place, _ROWS)
+
+
+def _at_the_root(queries: DataFrame) -> DataFrame:
+    return queries.selectExpr("key", "0L AS partition", "0D AS log_p")
+
+
+def _descend(probes: DataFrame, queries: DataFrame, level: Level, index: VectorIndex) -> DataFrame:
+    """``key, partition, log_p, size, gap``: where queries go on to, and the margin that takes."""
+    dimension, k, margin = index.dimension, index.k, level.margin
+
+    def route(cell: pa.Table, router: pa.Table) -> pa.Table:
+        parts, sizes = (column.to_numpy() for column in router["sizes"][0].values.flatten())
+        log_p = _router(router, dimension).log_probabilities(as_matrix(cell, dimension))[:, parts]
+        order = np.argsort(-log_p, axis=1)
+        log_p, sizes = np.take_along_axis(log_p, order, axis=1), sizes[order]
+        chosen = (log_p[:, :1] - log_p <= margin) | (np.cumsum(sizes, axis=1) - sizes <= k)
+        asking = cell.select(["key", "partition", "log_p"]).take(np.nonzero(chosen)[0])
+        return pa.table(
+            {
+                "key": asking["key"],
+                "partition": asking["partition"].to_numpy() * FAN_OUT + parts[order][chosen],
+                "log_p": asking["log_p"].to_numpy() + log_p[chosen],
+                "size": sizes[chosen],
+            }
+        )
+
+    asking = probes.select("key", "partition", "log_p").join(queries.drop("partition"), "key")
+    schema = "key long, partition long, log_p double, size long"
+    offers = _meet(asking, level.routers, route, schema)
+    likelier = Window.partitionBy("key").orderBy(F.desc("log_p"), "partition")
+    has_enough = F.sum("size").over(likelier) - F.col("size") > k
+    gap = F.when(has_enough, F.max("log_p").over(likelier) - F.col("log_p")).otherwise(0.0)
+    return materialize(offers.withColumn("gap", gap).where(F.col("gap") <= margin))
+
+
+def _calibrate(index: VectorIndex, trials: DataFrame, target_recall: float) -> VectorIndex:
+    """Choose the margins from the top down. Upper levels may lose only a little of the recall."""
+    asked, dimension, k = trials.toArrow(), index.dimension, index.k
 
     def brute_force(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _nearest(trials, batch, dimension, k)
-
-    truth = _best(rows.mapInArrow(brute_force, _HITS), k)
-    truth = rows.join(F.broadcast(truth), "vec_id").select("query_id", "partition").collect()
-    if not truth:
-        return np.ones(router.n_partitions)
-    turns = np.argsort(router.rank(_matrix(trials, dimension)), axis=1)
-    turn_of = dict(zip(trials["vec_id"].to_pylist(), turns))
-    found_at = [turn_of[query][partition] for query, partition in truth]
-    return np.cumsum(np.bincount(found_at, minlength=router.n_partitions)) / len(truth)
-
-
-def _contenders(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The rows that can be among some query's ``k`` nearest.
-
-    Equal vectors tie, and the smaller id wins. So only their first ``k + 1`` ids can place, one of
-    them perhaps the query's own, and at most ``k`` rows of each.
-    """
-    raw = as_binary(vectors.ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
-    kinds = raw.dictionary_encode().indices.to_numpy()
-    order = np.lexsort((ids, kinds))
-    new_kind = starts_run(kinds[order])
-    entry = np.cumsum(new_kind | starts_run(ids[order])) - 1
-    ids_before = entry - entry[new_kind][kinds[order]]
-    return order[(ids_before <= k) & (places_in_rows(np.bincount(entry)) < k)]
-
-
-def _nearest(
-    queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int
-) -> Iterator[pa.RecordBatch]:
-    """The exact ``k`` nearest ``rows`` of each query.
-
-    A matrix product picks those within rounding error of the best. They are scored again component
-    by component, so that equal vectors get equal scores wherever they lie.
-    """
-    if not len(queries) or not len(rows):
-        return
-    asked, stored = _matrix(queries, dimension), _matrix(rows, dimension)
-    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    running = _contenders(stored, ids, k)
-    stored, ids = stored[running], ids[running]
-    rounding = 4 * dimension * np.finfo(float).eps * (np.abs(asked) @ np.abs(stored).max(axis=0))
-    step, kth = max(1, _SCORES_AT_ONCE // len(ids)), max(0, len(ids) - k)
-    for start in range(0, len(asked), step):
-        some = slice(start, start + step)
-        other = query_ids[some, None] != ids
-        rough = np.where(other, asked[some] @ stored.T, -np.inf)
-        bar = np.partition(rough, kth, axis=1)[:, kth] - rounding[some]
-        query, row = np.nonzero(other & ~(rough < bar[:, None]))
-        scores = np.zeros(len(row))
-        for ours, theirs in zip(asked[some].T, stored.T):
-            scores += ours[query] * theirs[row]
-        best = np.lexsort((ids[row], -scores, query))[places_in_rows(np.bincount(query)) < k]
-        hits = [query_ids[some][query[best]], ids[row[best]], scores[best]]
-        yield pa.record_batch(hits, schema=_ARROW_HITS)
+        found = (hits for batch in batches for hits in nearest(asked, batch, dimension, k))
+        yield from leading_hits(found, k).to_batches()
+
+    truth = _best(index.rows.mapInArrow(brute_force, _HITS), k)
+    truth = truth.join(trials.selectExpr("key", "vec_id AS query_id"), "query_id")
+    truth = index.rows.select("vec_id", "partition").join(F.broadcast(truth), "vec_id")
+    truth = materialize(truth.select("key", "partition"))
+
+    probes, levels, n_levels = _at_the_root(trials), [], len(index.levels)
+    for depth, level in enumerate(index.levels, start=1):
+        probes = _descend(probes, trials, level, index)
+        above = truth.selectExpr("key", f"partition DIV {FAN_OUT ** (n_levels - depth)} partition")
+        needed = above.join(probes, ["key", "partition"], "left").select("gap").fillna(math.inf)
+        gaps = np.sort([gap for (gap,) in needed.collect()] or [0.0])
+        wanted = 1 - (1 - target_recall) * (depth / n_levels) ** 2
+        enough = gaps[: math.ceil(wanted * len(gaps))]
+        margin = float(enough[enough < math.inf].max(initial=0)) + 1e-6
+        levels.append(Level(level.routers, margin))
+        probes = probes.where(F.col("gap") <= margin)
+    n_scores = probes.agg(F.sum("size")).first()[0] or 0
+    recall = float(np.mean(gaps <= margin))
+    return VectorIndex(index.rows, levels, dimension, k, recall, n_scores / max(len(asked), 1))

@@ -1,7 +1,8 @@
 """Learned partitions of a vector space (Dong et al., "Learning space partitions", 2020).
 
 The neighbour graph of a bounded sample is cut into equal parts, and a classifier learns the cut so
-that it can place any vector.
+that it can place any vector. It then relearns from the votes of each vector's neighbours, which
+moves its borders out of dense regions.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,8 @@ GRAPH_DEGREE = 10
 _LEAST_PART = 24
 _ROWS_AT_ONCE = 512
 _SMOOTHING_STEPS, _SHARPENING_STEPS = 30, 10
-_TRAINING_STEPS, _LEARNING_RATE = 80, 0.3
+_TRAINING_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 60, 0.3, 1e-4
+_RELEARNINGS = 3
 
 
 @dataclass(frozen=True)
@@ -21,17 +23,13 @@ class Router:
 
     weights: np.ndarray
 
-    @property
-    def n_partitions(self) -> int:
-        return self.weights.shape[1]
-
     def place(self, vectors: np.ndarray) -> np.ndarray:
         """The most probable partition of each vector."""
         return np.argmax(_features(vectors) @ self.weights, axis=1)
 
-    def rank(self, vectors: np.ndarray) -> np.ndarray:
-        """All partitions for each vector, the most probable first."""
-        return np.argsort(-(_features(vectors) @ self.weights), axis=1, kind="stable")
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, those of all partitions."""
+        return _log_softmax(_features(vectors) @ self.weights)
 
 
 def fit_router(sample: np.ndarray, most_partitions: int, seed: int = 0) -> Router:
@@ -41,14 +39,22 @@ def fit_router(sample: np.ndarray, most_partitions: int, seed: int = 0) -> Route
     if not halvings:
         return Router(np.zeros((features.shape[1], 1)))
     neighbours = neighbour_graph(features[:, :-1])
-    parts = balanced_parts(neighbours, halvings, seed)
+    one_hot = np.eye(1 << halvings, dtype=np.float32)
+
+    def averaged(votes: np.ndarray) -> np.ndarray:
+        return sum((votes[column] for column in neighbours.T), votes) / (neighbours.shape[1] + 1)
 
     # A vector's target is the parts of its whole neighbourhood, which is where a query should look.
-    targets = np.eye(1 << halvings, dtype=np.float32)[parts]
-    targets = (targets + sum(targets[column] for column in neighbours.T)) / (
-        neighbours.shape[1] + 1
-    )
-    return Router(_fit_softmax(features, targets).astype(np.float64))
+    weights = _fit_softmax(features, averaged(one_hot[balanced_parts(neighbours, halvings, seed)]))
+    for _ in range(_RELEARNINGS):
+        votes = averaged(averaged(one_hot[np.argmax(features @ weights, axis=1)]))
+        weights = _fit_softmax(features, averaged(one_hot[votes.argmax(axis=1)]))
+    return Router(weights.astype(np.float64))
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
 def _features(vectors: np.ndarray) -> np.ndarray:
@@ -100,11 +106,10 @@ def _fit_softmax(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     weights = np.zeros((features.shape[1], targets.shape[1]), np.float32)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _TRAINING_STEPS + 1):
-        logits = features @ weights
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        gradient = features.T @ (odds / odds.sum(axis=1, keepdims=True) - targets)
+        errors = np.exp(_log_softmax(features @ weights)) - targets
+        gradient = features.T @ errors / len(features) + _WEIGHT_DECAY * weights
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        spread = np.sqrt(square / (1 - 0.99**step)) + 1e-6
+        spread = np.sqrt(square / (1 - 0.99**step)) + 1e-9
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread
     return weights

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doublebill.llm import neighbours, queries
+from doublebill.llm import inner_products, neighbours, queries
 from doublebill.llm.neighbours import build_index, search
 from doublebill.llm.routing import balanced_parts, neighbour_graph
 from tests.helpers import rows
@@ -17,19 +17,21 @@ def table(spark, ids, vectors):
     return with_clashes(spark.createDataFrame(pa.table(columns, ["vec_id", "embedding"])))
 
 
-def clustered(n):
+def clustered(n, n_clusters=32, spread=0.4):
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(32, 16))[np.arange(n) % 32] + 0.4 * random.normal(size=(n, 16))
+    centres = random.normal(size=(n_clusters, 16))[np.arange(n) % n_clusters]
+    vectors = centres + spread * random.normal(size=(n, 16))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def recall(found, vectors, k):
     """The share of results that are as near as the true k-th; ids are places in ``vectors``."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    bars = np.sort(scores, axis=1)[:, -k]
-    assert len({(row.query_id, row.vec_id) for row in found}) == k * len(vectors[::20])
-    exact = [scores[row.query_id, row.vec_id] for row in found]
+    bars = {
+        n: np.partition(np.delete(vectors @ vectors[n], n), -k)[-k]
+        for n in range(0, len(vectors), 20)
+    }
+    assert len({(row.query_id, row.vec_id) for row in found}) == k * len(bars)
+    exact = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
     assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
     return np.mean([row.score >= bars[row.query_id] - 1e-12 for row in found])
 
@@ -46,22 +48,43 @@ def test_few_probes_suffice_with_clusters_lengths_and_a_hot_vector(spark, monkey
     vectors = clustered(3000) * np.random.default_rng(1).uniform(0.8, 1.2, (3000, 1))
     vectors[::3] = vectors[0]
     stored = table(spark, range(3000), vectors.tolist())
-    index = build_index(stored, k=10, sample_size=1500)
-    assert index.sizes.sum() == 3000
-    assert index.probes <= index.router.n_partitions / 4
+    index = build_index(stored, k=10, sample_size=1500, partition_rows=40)
+    assert (index.rows.count(), len(index.levels)) == (3000, 2)
+    assert index.scores_per_query <= 3000 / 4
     assert recall(search(index, stored.where("vec_id % 20 = 0")).collect(), vectors, 10) >= 0.9
 
 
+def test_four_times_the_rows_at_most_double_the_scores_of_a_query(spark, tmp_path, monkeypatch):
+    scores, nearest, costs = spark.sparkContext.accumulator(0), neighbours.nearest, []
+
+    def counting(cell_queries, cell_rows, *more):
+        scores.add(len(cell_queries) * len(cell_rows))
+        return nearest(cell_queries, cell_rows, *more)
+
+    monkeypatch.setattr(neighbours, "nearest", counting)
+    for n in (20_000, 80_000):
+        vectors = np.random.default_rng(1).permutation(clustered(n, n // 100, 0.25))
+        before = scores.value
+        stored = pa.table({"vec_id": np.arange(n), "embedding": vectors.tolist()})
+        pq.write_to_dataset(stored, f"{tmp_path}/{n}/embeddings.parquet")
+        found = queries.nearest_embeddings(spark, f"{tmp_path}/{n}").collect()
+        assert recall(found, vectors, 20) >= 0.9
+        # The 500 trial queries of an index are scored against every row.
+        costs.append((scores.value - before - 500 * n) / (n / 20))
+        assert costs[-1] == pytest.approx(found[0].scores_per_query, rel=0.2)
+    assert costs[1] <= 2 * costs[0] < 1000
+
+
 def test_cells_change_no_result_and_hold_only_probed_partitions(spark, monkeypatch):
     stored = table(spark, range(2000), clustered(2000).tolist())
     index, one_cluster = build_index(stored, k=5), stored.where("vec_id % 32 = 0")
-    met, nearest = spark.sparkContext.accumulator(0), neighbours._nearest
+    met, nearest = spark.sparkContext.accumulator(0), neighbours.nearest
 
     def counting(cell_queries, cell_rows, *more):
         met.add(len(cell_rows))
         return nearest(cell_queries, cell_rows, *more)
 
-    monkeypatch.setattr(neighbours, "_nearest", counting)
+    monkeypatch.setattr(neighbours, "nearest", counting)
     whole = rows(search(index, one_cluster))
     assert len(whole) == 5 * 63 and 0 < met.value < 2000 / 2
     monkeypatch.setattr(neighbours, "CELL_SIDE", 10)
@@ -75,7 +98,7 @@ def test_cells_change_no_result_and_hold_only_probed_partitions(spark, monkeypat
 )
 def test_a_cell_full_of_ties_and_repeated_ids_matches_brute_force(stored, k):
     cell = pa.table(list(zip(*stored)), ["vec_id", "embedding"])
-    found = [hit for batch in neighbours._nearest(cell, cell, 2, k) for hit in batch.to_pylist()]
+    found = [hit for batch in inner_products.nearest(cell, cell, 2, k) for hit in batch.to_pylist()]
     expected = []
     for query_id, query in stored:
         ranked = sorted((-np.dot(query, vector), n) for n, vector in stored if n != query_id)
@@ -85,7 +108,7 @@ def test_a_cell_full_of_ties_and_repeated_ids_matches_brute_force(stored, k):
 
 def test_the_copies_of_a_hot_vector_that_cannot_place_are_not_scored():
     ids = np.arange(5000)[::-1]
-    assert sorted(ids[neighbours._contenders(np.ones((5000, 4)), ids, k=3)]) == [0, 1, 2, 3]
+    assert sorted(ids[inner_products._contenders(np.ones((5000, 4)), ids, k=3)]) == [0, 1, 2, 3]
 
 
 def test_the_query_reaches_its_recall(spark, sample_dir):
