@@ -53,7 +53,7 @@ class MinHash:
         odd = (factors.astype(np.uint32) | 1)[:, None]
         sizes = np.zeros(len(texts), np.int64)
         minima = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
-        for row, shingles in enumerate(self._hashed_sets(texts)):
+        for row, shingles in enumerate(self.hashed_sets(texts)):
             sizes[row], short, least = len(shingles), shingles.astype(np.uint32), minima[row]
             for at in range(0, len(short), _SHINGLES_AT_ONCE):
                 np.minimum(least, (odd * short[at : at + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
@@ -65,7 +65,8 @@ class MinHash:
         bands = banded.reshape(len(texts), -1, self.band_rows).sum(axis=2)
         return sizes, np.hstack(planes).view(np.int64), bands.view(np.int64)
 
-    def _hashed_sets(self, texts: pa.Array) -> Iterable[np.ndarray]:
+    def hashed_sets(self, texts: pa.Array) -> Iterable[np.ndarray]:
+        """Each text's distinct shingles, as ascending 64-bit hashes."""
         words, bounds = split_words(pc.ascii_lower(texts))
         runs = [hash_words(words)]
         for length in range(1, self.shingle_words):

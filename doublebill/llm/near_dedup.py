@@ -7,6 +7,8 @@ full shingle sets confirm it. No bucket is capped, and no list of pairs is ever
    and are linked there. That joins up most of any group of copies, however large, in linear work.
 2. A bucket that still spans several components is searched in full, tile by tile, but only for
    documents outside its largest component. Those with a plausible partner meet it in a cell.
+3. Buckets with many such *strays*, as the pages of a template make, give way to the buckets of
+   their members' rarest shingles (``rare_shingles``), if those are less work.
 """
 
 from collections import defaultdict
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from doublebill.llm.arrays import as_lists
 from doublebill.llm.corpus import Batches, identified, map_texts, only, texts, without
 from doublebill.llm.minhash import ExactSets, MinHash
+from doublebill.llm.rare_shingles import rare_shingle_buckets
 from doublebill.operators.graphs import connected_components
 from doublebill.operators.joins import lookup
 from doublebill.session import shuffle_partitions
@@ -33,6 +36,8 @@ CELL_DOCS = 256
 CELL_BYTES = 2 << 20
 # Signatures on each side of a tile.
 TILE_SIDE = 1024
+# With no more strays than this, searching a bucket in full is linear work.
+FEW_STRAYS = 64
 _SKETCH_BATCH_BYTES = 1 << 20
 
 
@@ -42,7 +47,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     ``component_id`` is the smallest id that links reach, and that document is kept. Null, empty
     and blank texts are linked with nothing, not even each other; equal texts with words are linked.
     Texts of any length are compared whole. Null and repeated ids are treated as ``identified``
-    says. An empty table gives no rows.
+    says. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _group_near_copies(identified(docs), method)
 
@@ -64,7 +69,8 @@ def _group_near_copies(docs: DataFrame, method: MinHash) -> DataFrame:
     strangers = candidates.withColumn("cell", cells).withColumn("first_cell", F.col("doc_id"))
     candidates = _rehouse(_merge(candidates, _confirm(strangers, their_texts, method)))
 
-    visits = materialize(_screen(_open_tiles(members, candidates), method))
+    unsettled = _unsettled(members, candidates, their_texts, method)
+    visits = materialize(_screen(_tiles(unsettled, candidates), method))
     if not visits.isEmpty():
         unions = _confirm(visits.join(candidates, "doc_id"), their_texts, method)
         candidates = _merge(candidates, unions)
@@ -132,22 +138,57 @@ def _rehouse(candidates: DataFrame) -> DataFrame:
     return _house(sized.withColumn("crowd", crowd).drop("joint_load"), "home")
 
 
-def _open_tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, once for each ``tile`` they are in.
+def _unsettled(
+    members: DataFrame, candidates: DataFrame, their_texts: DataFrame, method: MinHash
+) -> DataFrame:
+    """The members of buckets in which a link between two components may still be found."""
+    banded = _with_strays(members.withColumn("may_be_smaller", F.lit(True)), candidates)
+    is_crowded = F.col("n_strays") > FEW_STRAYS
+    crowded = banded.where(is_crowded)
+    if crowded.isEmpty():
+        return banded
+    theirs = only(their_texts, crowded.select("doc_id").distinct())
+    rare = _with_strays(rare_shingle_buckets(theirs, method), candidates)
 
-    A bucket's strays are those outside its largest component. A big bucket is cut into blocks of
-    whole homes, strays first. Each block of strays has a tile with itself and every later block.
+    def work(buckets: DataFrame) -> int:
+        return buckets.agg(F.sum(F.col("n_strays") + FEW_STRAYS)).first()[0] or 0
+
+    return banded.where(~is_crowded).union(min(rare, crowded, key=work))
+
+
+def _with_strays(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``bucket, doc_id, stray, n_strays, n_main``; any new link has a stray at one end.
+
+    Strays are those outside the largest component or, if fewer, those that may be the smaller.
     """
-    labelled = members.drop("leader").join(candidates.select("doc_id", "component"), "doc_id")
-    parts = labelled.groupBy("bucket", "component").count()
+    labelled = members.join(candidates.select("doc_id", "component"), "doc_id")
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.count_if("may_be_smaller").alias("n_smaller")
+    )
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("main"),
-        F.max("count").alias("n_main"),
-        (F.sum("count") - F.max("count")).alias("n_strays"),
+        F.max_by("component", "n").alias("main"),
+        F.sum("n").alias("n_members"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.sum("n_smaller").alias("n_smaller"),
     )
-    rows = members.join(materialize(buckets.where("n_strays > 0")), "bucket")
+    buckets = buckets.withColumn("n_strays", F.least("n_outside", "n_smaller"))
+    marked = labelled.join(materialize(buckets.where("n_strays > 0")), "bucket").selectExpr(
+        "bucket",
+        "doc_id",
+        "if(n_smaller < n_outside, may_be_smaller, component != main) AS stray",
+        "n_strays",
+        "n_members - n_strays AS n_main",
+    )
+    return materialize(marked)
+
 
-    stray, block = F.col("component") != F.col("main"), F.col("block")
+def _tiles(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members of unsettled buckets, once for each ``tile`` they are in.
+
+    A big bucket is cut into blocks of whole homes, strays first. Each block of strays has a tile
+    with itself and every later block.
+    """
+    stray, block = F.col("stray"), F.col("block")
     stray_blocks, main_blocks = (F.ceil(F.col(n) / TILE_SIDE) for n in ("n_strays", "n_main"))
     small, lot = F.col("n_main") + F.col("n_strays") <= TILE_SIDE, F.col("home")
     own = F.when(small, 0).when(stray, F.pmod(lot, stray_blocks))

@@ -4,13 +4,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from doublebill.llm import near_dedup
+from doublebill.llm import near_dedup, queries
+from doublebill.llm.corpus import texts as only_texts
 from doublebill.llm.minhash import MinHash
 from doublebill.llm.near_dedup import near_duplicates
+from doublebill.llm.rare_shingles import rare_shingle_buckets
 from tests.helpers import rows
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, words_of
 
 
+def linked(ours, theirs):
+    return ours and 180 * len(ours & theirs) >= 80 * (len(ours) + len(theirs))
+
+
 def brute_force(texts, width):
     def shingles(words):
         starts = range(max(len(words) - width, 0) + 1)
@@ -19,7 +25,7 @@ def brute_force(texts, width):
     sets = {doc_id: shingles(words_of(text)) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if linked(sets[a], sets[b]):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return sorted((n, len(sets[n]), min(groups[n]), n == min(groups[n])) for n in sets)
@@ -33,7 +39,9 @@ def test_odd_rows(odd_docs):
     assert rows(near_duplicates(odd_docs)) == brute_force(ODD_TEXTS, 5)
 
 
-def test_crowds_larger_than_cells_and_tiles_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("few_strays", [0, 1000])
+def test_crowds_larger_than_cells_and_tiles_lose_no_link(spark, monkeypatch, few_strays):
+    monkeypatch.setattr(near_dedup, "FEW_STRAYS", few_strays)
     monkeypatch.setattr(near_dedup, "CELL_DOCS", 8)
     monkeypatch.setattr(near_dedup, "TILE_SIDE", 16)
     original, passage = prose(100, seed=2), prose(80, seed=3)
@@ -53,6 +61,42 @@ def test_crowds_larger_than_cells_and_tiles_lose_no_link(spark, monkeypatch):
     assert rows(near_duplicates(corpus(spark, texts.items()), MinHash(shingle_words=2))) == expected
 
 
+def test_every_linked_pair_shares_a_bucket_of_rare_shingles(spark):
+    draw = np.random.default_rng(0)
+    sets = [set(draw.choice(20, draw.integers(9, 19), replace=False).tolist()) for _ in range(150)]
+    docs = only_texts(corpus(spark, ((n, " ".join(map(str, own))) for n, own in enumerate(sets))))
+    members = rows(rare_shingle_buckets(docs, MinHash(shingle_words=1)))
+    smaller = [(bucket, doc_id) for bucket, doc_id, may_be_smaller in members if may_be_smaller]
+    met = {(a, b) for here, a in smaller for there, b, _ in members if here == there}
+    by_size = sorted(range(150), key=lambda n: len(sets[n]))
+    links = {(a, b) for a, b in combinations(by_size, 2) if linked(sets[a], sets[b])}
+    assert len(links) > 100 and links <= met
+
+
+def test_template_pages_cost_linear_work_and_lose_no_link(spark):
+    comparisons, costs = spark.sparkContext.accumulator(0), []
+
+    class Counting(MinHash):
+        def plausible(self, signatures, sizes, left, right):
+            comparisons.add(len(left) * len(right))
+            return MinHash.plausible(self, signatures, sizes, left, right)
+
+    for n_pages in (2000, 8000):
+        pages = [f"{numbered('menu', 0, 160)} {numbered(f'p{n}w', 0, 40)}" for n in range(n_pages)]
+        copies = [edited(page, 9, seed=n) for n, page in enumerate(pages[:50])]
+        found = near_duplicates(corpus(spark, enumerate(pages + copies)), Counting(shingle_words=2))
+        dropped = found.where("NOT kept").select("doc_id", "component_id")
+        assert rows(dropped) == [(n_pages + n, n) for n in range(50)]
+        costs.append(comparisons.value - sum(costs))
+    # Each page is in two cells, which hold their own documents and as many visitors.
+    assert costs[1] < 4.5 * costs[0] and costs[1] < 8000 * 2 * (2 * near_dedup.CELL_DOCS)
+
+
+def test_the_query(spark, sample_dir):
+    texts = dict(queries.documents(spark, sample_dir).select("doc_id", "text").collect())
+    assert rows(queries.near_copy_groups(spark, sample_dir)) == brute_force(texts, 2)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 @pytest.mark.parametrize("common, own", [(0, 50), (8, 1), (100, 50)])
 def test_estimates_are_corrected_for_chance_agreement(bits, common, own):
