@@ -1,7 +1,15 @@
-"""Counting the tokens of a SentencePiece BPE model, by merging arrays of pre-tokens in step."""
+"""Counting the tokens of a SentencePiece BPE model, by merging arrays of pre-tokens in step.
 
-import heapq
+That takes as many steps as the longest row has merges, so rows are kept short, in two exact ways. A
+pre-token is cut wherever no piece holds two adjacent characters. What is still long is covered by
+overlapping windows, which are spliced at a token that both have: a list of tokens is the encoding
+of its text just if every two neighbours are the encoding of theirs (van Antwerpen and Neubeck,
+2024).
+"""
+
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from doublebill.llm.arrays import as_binary, bounds_of, bytes_of, row_sums
+from doublebill.llm.arrays import as_binary, bounds_of, bytes_of, places_in_rows, row_sums
 from doublebill.llm.characters import N_CODE_POINTS, code_points
 from doublebill.llm.corpus import map_texts, texts
 
-# Merging in step costs the square of a pre-token's length, so longer ones are merged from a heap.
-LONGEST_IN_STEP = 256
+# A window reaches this many characters beyond the one before it, and shares this many with it.
+STRIDE, OVERLAP = 64, 32
 _BATCH_BYTES = 8 << 20
-_PRE_TOKENS_AT_ONCE = 1 << 14
+_PRE_TOKENS_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 14, 1 << 13
 _SPACE_MARK = "\u2581"
 _PROBE = "  Ｔhe ﬁrst\tinternationalisation,  of 1234 \U0001f9a9 "
 
@@ -30,7 +38,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     texts unnormalised and fall back on bytes; any other is refused before work starts.
 
     A null or empty text has no tokens. Texts of any length are counted whole. Every row gives one
-    row, also with a null or repeated id. An empty table gives no rows.
+    row, also with a null or repeated id. Other columns are ignored, whatever their names. An empty
+    table gives no rows.
     """
     model = Path(model_path).read_bytes()
     _load(model)
@@ -70,6 +79,11 @@ class Merges:
         self._never = len(rules)
         self._ranks = np.append(np.unique(costs, return_inverse=True)[1], self._never)
 
+        letters, bounds = code_points(pa.array(list(symbol_of)))
+        neighbours = self._pair(np.roll(self._letters[letters], 1), self._letters[letters])
+        self._neighbours = pd.Index(np.unique(np.delete(neighbours, bounds[:-1])))
+        self._cuts_of = lru_cache(maxsize=1024)(self._cuts_of)
+
         spans_words = any(" " in piece.lstrip(" ") for piece in symbol_of)
         if spans_words or self.count(pa.array([_PROBE]))[0] != len(processor.encode(_PROBE)):
             raise ValueError(
@@ -94,22 +108,60 @@ class Merges:
 
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         codes, bounds = code_points(pre_tokens)
-        symbols, lengths = self._letters[codes], np.diff(bounds)
+        symbols = self._letters[codes]
         # An unknown character merges with nothing, and is then one token per UTF-8 byte.
         further_bytes = np.searchsorted([0x80, 0x800, 0x10000], codes, side="right")
-        counts = row_sums(further_bytes * (symbols == self._unknown), bounds)
-        short = lengths <= LONGEST_IN_STEP
-        counts[short] += self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        for row in np.flatnonzero(~short):
-            counts[row] += self._merge_alone(symbols[bounds[row] : bounds[row + 1]].tolist())
+        counts = further_bytes * (symbols == self._unknown)
+        is_cut = self._neighbours.get_indexer(self._pair(np.roll(symbols, 1), symbols)) < 0
+        is_cut[bounds[:-1]] = True
+        starts = np.flatnonzero(is_cut)
+        counts[starts] += self._count_segments(symbols, starts)
+        return row_sums(counts, bounds)
+
+    def _count_segments(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many symbols survive in each segment. All their windows are merged in step."""
+        stops = np.append(starts[1:], len(symbols))
+        n_windows = np.maximum(-(-(stops - starts - OVERLAP) // STRIDE), 1)
+        segments = np.repeat(np.arange(len(starts)), n_windows)
+        lows = starts[segments] + STRIDE * places_in_rows(n_windows)
+        counts, cuts = np.zeros(len(starts), np.int64), []
+        for first in range(0, len(lows), _WINDOWS_AT_ONCE):
+            low, segment = (values[first : first + _WINDOWS_AT_ONCE] for values in (lows, segments))
+            lengths = np.minimum(stops[segment] - low, STRIDE + OVERLAP)
+            places, bounds = np.repeat(low, lengths) + places_in_rows(lengths), bounds_of(lengths)
+            survives = self._merge_in_step(symbols[places], lengths)
+            counts[segment] = row_sums(survives, bounds)
+            for n in np.flatnonzero(n_windows[segment] > 1):
+                window = slice(*bounds[n : n + 2])
+                more = [*places[window][survives[window]].tolist(), int(low[n] + lengths[n])]
+                cuts = more if low[n] == starts[segment[n]] else self._splice(symbols, cuts, more)
+                counts[segment[n]] = len(cuts) - 1
         return counts
 
+    def _splice(self, symbols: np.ndarray, cuts: list[int], more: list[int]) -> list[int]:
+        """Extend the token boundaries of a segment's beginning by those of the next window."""
+        back = 1
+        while more[0] > cuts[0]:
+            for n, (start, stop) in enumerate(pairwise(more)):
+                if cuts[(at := bisect_left(cuts, start)) : at + 2] == [start, stop]:
+                    cuts[at:] = more[n:]
+                    return cuts
+            # In repetitive text the two can be out of step. Begin again at an earlier boundary.
+            start = cuts[max(len(cuts) - 1 - (back := 2 * back), 0)]
+            more = (start + self._cuts_of(symbols[start : more[-1]].tobytes())).tolist()
+        return more
+
+    def _cuts_of(self, window: bytes) -> np.ndarray:
+        symbols = np.frombuffer(window, np.int32).copy()
+        survives = self._merge_in_step(symbols, np.array([len(symbols)]))
+        return np.flatnonzero(np.append(survives, True))
+
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols survive in each row. In every step, each row merges its best pair."""
-        surviving, rows = lengths.copy(), np.arange(len(lengths))
+        """Which symbols survive, to begin a token. In every step, each row merges its best pair."""
+        survives, places = np.ones(len(symbols), bool), np.arange(len(symbols))
         rules = self._rule(symbols, np.roll(symbols, -1))
         rules[np.cumsum(lengths) - 1] = -1
-        while len(rows):
+        while len(lengths):
             bounds = bounds_of(lengths)
             # The position breaks ties in rank, so that the leftmost pair wins.
             best = np.minimum.reduceat(
@@ -123,45 +175,11 @@ class Merges:
             rules[followed] = self._rule(symbols[followed], symbols[followed + 2])
 
             stays = np.repeat(merging, lengths)
-            stays[at + 1] = False
+            stays[at + 1] = survives[places[at + 1]] = False
             stays = np.flatnonzero(stays)
-            symbols, rules = symbols[stays], rules[stays]
-            rows, lengths = rows[merging], lengths[merging] - 1
-            surviving[rows] = lengths
-        return surviving
-
-    def _merge_alone(self, symbols: list[int]) -> int:
-        """The same merges for one long pre-token, on a linked list."""
-        surviving = len(symbols)
-        symbols = [self._unknown, *symbols, self._unknown]
-        before, after = list(range(-1, surviving + 1)), list(range(1, surviving + 3))
-        offers: list[tuple[int, ...]] = []
-
-        @lru_cache(maxsize=None)
-        def rule_for(left: int, right: int) -> tuple[int, int] | None:
-            pair = self._pair(left, right)
-            if pair not in self._rules:
-                return None
-            rule = self._rules.get_loc(pair)
-            return int(self._ranks[rule]), int(self._results[rule])
-
-        def offer(at: int) -> None:
-            pair = symbols[at], symbols[after[at]]
-            if rule := rule_for(*pair):
-                heapq.heappush(offers, (rule[0], at, *pair, rule[1]))
-
-        for at in range(1, surviving):
-            offer(at)
-        while offers:
-            _, at, left, right, result = heapq.heappop(offers)
-            gone = after[at]
-            if symbols[at] == left and symbols[gone] == right:
-                symbols[at], symbols[gone] = result, self._unknown
-                after[at], before[after[gone]] = after[gone], at
-                surviving -= 1
-                offer(before[at])
-                offer(at)
-        return surviving
+            symbols, rules, places = symbols[stays], rules[stays], places[stays]
+            lengths = lengths[merging] - 1
+        return survives
 
 
 @lru_cache(maxsize=2)

@@ -1,3 +1,5 @@
+import base64
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -26,11 +28,12 @@ def library_count(model):
     return lambda text: len(processor.encode(text or ""))
 
 
-@pytest.mark.parametrize("longest_in_step", [0, 10_000])
-def test_both_ways_of_merging_agree_with_the_library(
-    model, library_count, longest_in_step, monkeypatch
+@pytest.mark.parametrize("stride, overlap", [(1, 1), (5, 3), (64, 32)])
+def test_windows_of_any_size_agree_with_the_library(
+    model, library_count, stride, overlap, monkeypatch
 ):
-    monkeypatch.setattr(token_counts, "LONGEST_IN_STEP", longest_in_step)
+    monkeypatch.setattr(token_counts, "STRIDE", stride)
+    monkeypatch.setattr(token_counts, "OVERLAP", overlap)
     merges = Merges(Path(model).read_bytes())
 
     @settings(deadline=None, max_examples=200)
@@ -41,10 +44,21 @@ def test_both_ways_of_merging_agree_with_the_library(
     compare()
 
 
-def test_very_long_runs(model, library_count):
-    texts = [" " * 30_001, "ab" * 15_000, "日本語のテキスト" * 3000]
-    counts = Merges(Path(model).read_bytes()).count(pa.array(texts))
-    assert counts.tolist() == list(map(library_count, texts))
+def test_very_long_pre_tokens_are_merged_in_short_rows(model, library_count, monkeypatch):
+    merges, draw, longest = Merges(Path(model).read_bytes()), random.Random(0), []
+    texts = [" " * 300_001, "ab" * 150_000, "日本語のテキスト" * 3000, "x" + "=" * 99_999, "-" * 77_777]
+    texts += [base64.b64encode(draw.randbytes(75_000)).decode()]
+    for parts in ("acgt", ["the", "inter", "nation"]):
+        texts.append("".join(draw.choices(parts, k=50_000)))
+    merge = merges._merge_in_step
+
+    def watched(symbols, lengths):
+        longest.append(lengths.max())
+        return merge(symbols, lengths)
+
+    monkeypatch.setattr(merges, "_merge_in_step", watched)
+    assert merges.count(pa.array(texts)).tolist() == list(map(library_count, texts))
+    assert max(longest) <= 128 and len(longest) < 100
 
 
 def test_odd_rows(odd_docs, model, library_count):
