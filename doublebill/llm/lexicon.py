@@ -2,7 +2,8 @@
 
 import math
 import unicodedata
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -12,11 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from doublebill.llm.characters import CharacterMap, code_points, plain_form, to_text
+from doublebill.llm.characters import CharacterMap, code_points, plain_form, to_codes, to_text
 
-# Digits and signs that are written for letters. A 1 passes for both i and l, so those two are one.
-_SUBSTITUTES = dict(zip("01345789@$l", "oieastbgasi", strict=True))
-_DROPPED, _SPACE, _EXCLAMATION = 0, ord(" "), ord("!")
+# Digits that are written for letters. A 1 passes for both i and l, so those two are one.
+_LETTER_FOR_DIGIT = to_codes("oi2eas6tbg")
+# Signs that may stand for a letter, or else part two words.
+_SIGNS = {"@": "a", "$": "s", "!": "i"}
+_WORD_EDGES = frozenset([" ", *_SIGNS])
+_DROPPED, _SPACE = 0, ord(" ")
 # Added to each text's number of words, so that one stray match does not condemn a short text.
 LENGTH_PRIOR = 100
 
@@ -25,9 +29,9 @@ def _fold_character(character: str) -> str:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return chr(_DROPPED)
     bare = plain_form(unicodedata.normalize("NFD", character)[0]).lower()[0]
-    if bare in _SUBSTITUTES:
-        return _SUBSTITUTES[bare]
-    return bare if bare == "!" or unicodedata.category(bare)[0] in "LNM" else " "
+    if bare in _SIGNS or unicodedata.category(bare)[0] in "LNM":
+        return bare.replace("l", "i")
+    return " "
 
 
 _FOLDED = CharacterMap(_fold_character)
@@ -37,15 +41,16 @@ def fold(texts: pa.Array) -> list[str]:
     """Each text as its words, with one space before and after each.
 
     Case, accents, invisible characters, lookalike letters and digits for letters are undone.
-    Plain numbers are not words.
+    Words of digits alone are numbers, and are left out. Signs with two ``readings`` stay.
     """
-    words = pc.replace_substring_regex(texts.cast(pa.string()), r"(^|[\s(+.,:/-])[0-9]+\b", " ")
-    codes, bounds = code_points(pc.binary_join_element_wise("", words, "", " "))
+    codes, bounds = code_points(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
     codes = _FOLDED(codes)
-    # An exclamation mark is an i only if the word goes on after it.
-    marks = np.flatnonzero(codes == _EXCLAMATION)
-    codes[marks] = np.where(codes[marks + 1] > _EXCLAMATION, ord("i"), _SPACE)
     codes, bounds = _remove(codes, bounds, codes == _DROPPED)
+    marks = np.flatnonzero(codes == ord("!"))
+    codes[marks[_runs_at_spaces(codes, marks)[1]]] = _SPACE
+    digits = np.flatnonzero(codes - ord("0") < 10)
+    is_number = np.logical_and(*_runs_at_spaces(codes, digits))
+    codes[digits] = np.where(is_number, _SPACE, _LETTER_FOR_DIGIT[codes[digits] - ord("0")])
     space = codes == _SPACE
     repeated = space & np.roll(space, 1)
     repeated[bounds[:-1]] = False
@@ -61,10 +66,20 @@ def _remove(
     return codes[~gone] if len(places) else codes, bounds - np.searchsorted(places, bounds)
 
 
-def _patterns(entries: Iterable[str]) -> list[str]:
-    entries = list(entries)
-    folded = fold(pa.array(entries, pa.string()))
-    return [form[:-1] if entry.endswith("*") else form for entry, form in zip(entries, folded)]
+def _runs_at_spaces(codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, whether its run of adjacent ``places`` follows a space, and precedes one."""
+    first = np.diff(places, prepend=-2) > 1
+    run, last = np.cumsum(first) - 1, np.roll(first, -1)
+    return (codes[places[first] - 1] == _SPACE)[run], (codes[places[last] + 1] == _SPACE)[run]
+
+
+def readings(folded: str) -> list[str]:
+    """A folded text with its signs as letters and, if it has any, with its signs as spaces."""
+    as_letters = as_spaces = folded
+    for sign, letter in _SIGNS.items():
+        if sign in folded:
+            as_letters, as_spaces = as_letters.replace(sign, letter), as_spaces.replace(sign, " ")
+    return [folded] if as_letters is folded else [as_letters, as_spaces]
 
 
 @dataclass(frozen=True)
@@ -72,8 +87,9 @@ class Lexicon:
     """Weighted ``terms``: words, phrases, or stems that end in ``*``.
 
     Terms match from the start of a word, and where several start at one word the heaviest counts.
-    Those that start inside one of the ``exceptions`` do not. A text's density is its matched weight
-    per word, and its score is the logistic function of ``intercept + slope sqrt(density)``.
+    Those that start inside one of the ``exceptions`` do not. Within a match, ``@``, ``$`` and ``!``
+    may be letters, and beside it they end the word. A text's density is its matched weight per
+    word, and its score is the logistic function of ``intercept + slope sqrt(density)``.
     """
 
     terms: Mapping[str, float]
@@ -83,22 +99,29 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        weighted = sorted(zip(_patterns(self.terms), self.terms.values()))
-        for pattern, weight in [*weighted, *((p, None) for p in _patterns(self.exceptions))]:
-            if pattern.strip():
-                automaton.add_word(pattern, (len(pattern) - 1, weight))
+        entries = [*self.terms.items(), *((phrase, None) for phrase in self.exceptions)]
+        forms = fold(pa.array([entry for entry, _ in entries], pa.string()))
+        automaton, meanings = ahocorasick.Automaton(), defaultdict(list)
+        for (entry, weight), form in zip(entries, forms):
+            if pattern := readings(form)[0].strip():
+                meanings[pattern].append((len(pattern), entry.endswith("*"), weight))
+                automaton.add_word(pattern, meanings[pattern])
         automaton.make_automaton()
         return automaton
 
     def matches(self, folded: str) -> dict[int, float]:
-        """The weight that counts at each word, by the position of the space before the word."""
+        """The weight that counts at each word, by the position of the space or sign before it."""
         weights, excused = {}, set()
-        for last, (reach, weight) in self._automaton.iter(folded) if self._automaton else ():
-            if weight is None:
-                excused.update(range(last - reach, last))
-            else:
-                weights[last - reach] = max(weight, weights.get(last - reach, 0))
+        for reading in readings(folded) if self._automaton else ():
+            for last, meanings in self._automaton.iter(reading):
+                for length, is_stem, weight in meanings:
+                    edge, ends_word = last - length, folded[last + 1] in _WORD_EDGES
+                    if folded[edge] not in _WORD_EDGES or not (is_stem or ends_word):
+                        continue
+                    if weight is None:
+                        excused.update(range(edge, last))
+                    else:
+                        weights[edge] = max(weight, weights.get(edge, 0))
         return {start: weight for start, weight in weights.items() if start not in excused}
 
     def density(self, folded: str) -> float:

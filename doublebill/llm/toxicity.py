@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import split_words, starts_run
-from doublebill.llm.corpus import map_texts, only, rebatch, share_library, texts, whole_text
-from doublebill.llm.lexicon import Lexicon, fold
+from doublebill.llm.corpus import identified, map_texts, only, rebatch, texts, whole_text
+from doublebill.llm.lexicon import Lexicon, fold, readings
+from doublebill.session import share_library
 from doublebill.sources.scratch import materialize
 
 # Everyday phrases that hold a word which is an insult elsewhere.
@@ -50,8 +51,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id, score, predicted``; ``predicted`` is 1 from a score of 0.5.
 
     The score depends on the whole text and nothing else. Null and empty texts, like all without a
-    match, get the lowest score. Every row gives one row, also with a null or repeated id. An empty
-    table gives no rows.
+    match, get the lowest score. Every row gives one row, also with a null or repeated id. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
     """
     scored = texts(docs).select("doc_id", toxicity_score(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -68,15 +69,15 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     max_examples: int = 20_000,
-    max_entries: int = 50_000,
 ) -> Lexicon:
     """Fit a lexicon on at most ``max_examples`` rows of ``labels`` (``doc_id, toxic``), by lot.
 
     Its terms are the words and stems that mark toxic texts beyond chance, weighted by their log
-    odds. Two-word phrases in which a term occurs only in clean texts join the ``exceptions``. Of
-    each, the ``max_entries`` best attested are taken. A logistic curve then calibrates the score.
+    odds. Two-word phrases in which a term occurs only in clean texts join the ``exceptions``. All
+    that qualify are taken. A logistic curve then calibrates the score.
 
     Null labels and labels without a document are ignored, and conflicting ones count as toxic.
+    Documents with a null or repeated id are treated as ``identified`` says, so each counts once.
     Without both toxic and clean examples the lexicon is empty, and finds every text clean.
     """
     toxic = F.max(F.col("toxic").cast("int")) > 0
@@ -84,19 +85,20 @@ def learn_lexicon(
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = only(texts(docs), chosen).join(chosen.hint("shuffle_hash"), "doc_id")
-    examples = materialize(examples)
+    examples = identified(materialize(examples))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return Lexicon({})
 
-    terms = _learn_terms(examples, sizes[True], sizes[False], max_entries)
-    learned = _learn_exceptions(examples, Lexicon(terms, exceptions), max_entries)
+    terms = _learn_terms(examples, sizes[True], sizes[False])
+    learned = _learn_exceptions(examples, Lexicon(terms, exceptions))
     return _calibrate(examples, Lexicon(terms, (*exceptions, *learned)))
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     """In how many toxic and clean texts of the batch each word and each stem occurs."""
-    words, bounds = split_words(pa.array(fold(batch["text"]), pa.string()))
+    both_ways = ("".join(readings(text)) for text in fold(batch["text"]))
+    words, bounds = split_words(pa.array(both_ways, pa.string()))
     words, toxic = words.dictionary_encode(), batch["toxic"].to_numpy(zero_copy_only=False)
     rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
     beginnings = (pc.utf8_slice_codeunits(words.dictionary, 0, n) for n in STEM_LENGTHS)
@@ -112,7 +114,7 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches(counted)
 
 
-def _learn_terms(examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
     counts = map_texts(examples, _count_terms, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
@@ -131,7 +133,7 @@ def _learn_terms(examples: DataFrame, n_toxic: int, n_clean: int, most: int) ->
         & (evidence >= math.log(n_examples))
         & (weight > 0)
     )
-    best = telling.orderBy(evidence.desc(), "term").select("term", toxic, weight).take(most)
+    best = sorted(telling.select("term", toxic, weight).collect())
 
     # A stem that is nearly always one longer term would only add matches that nobody has seen.
     support = {term: n for term, n, _ in best}
@@ -144,7 +146,7 @@ def _learn_terms(examples: DataFrame, n_toxic: int, n_clean: int, most: int) ->
     return {term: weight for term, _, weight in best if term not in needless}
 
 
-def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+def _learn_exceptions(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     def phrases(batch: pa.RecordBatch) -> pa.RecordBatch:
         around = [list(set(_phrases_at_matches(text, lexicon))) for text in fold(batch["text"])]
         columns = [pa.array(around, pa.list_(pa.string())), batch["toxic"]]
@@ -154,7 +156,7 @@ def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, most: int) -> list[
     uses = found.select(F.explode("phrases").alias("phrase"), "toxic").groupBy("phrase")
     counts = uses.agg(F.count("*").alias("n"), F.max("toxic").alias("toxic"))
     harmless = counts.where(~F.col("toxic") & (F.col("n") >= MIN_EXAMPLES))
-    return [row.phrase for row in harmless.orderBy(F.desc("n"), "phrase").take(most)]
+    return sorted(row.phrase for row in harmless.collect())
 
 
 def _phrases_at_matches(folded: str, lexicon: Lexicon) -> Iterator[str]:

@@ -1,10 +1,15 @@
 """The insults in these texts are made up for the tests."""
 
+import re
+import zlib
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from doublebill.llm import queries
 from doublebill.llm.lexicon import Lexicon, fold
@@ -25,6 +30,8 @@ def folded(text):
         ("1d10t, id!ot and 1o$3r", [3, 3, 2]),
         ("іdіοt ｉｄｉｏｔ ídïot id​iot", [3, 3, 3, 3]),
         ("closer idiotype 10537", []),
+        ("@idiot stop!idiot idiot$ @1d!ot", [3, 3, 3, 3]),
+        ("10$er 1\u043eser 7 loser!!! 42", [2, 2, 2]),
         ("dimwitted dimwits", [2, 4]),
         ("a trash\n c4n", []),
         ("trash trash can trash cannon", [2, 2]),
@@ -34,6 +41,26 @@ def test_matches(text, weights):
     assert list(LEXICON.matches(folded(text)).values()) == weights
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"@$! ais", *"id ot idiot tr sh dimwit".split()]), max_size=9))
+def test_a_word_matches_if_it_does_under_any_reading_of_each_sign(parts):
+    text, expected = folded("".join(parts)), {}
+    options = ({"@": "a ", "$": "s ", "!": "i "}.get(character, character) for character in text)
+    for reading in map("".join, product(*options)):
+        for term, weight in LEXICON.terms.items():
+            pattern = term.replace("l", "i").replace("*", "[^ ]*")
+            for match in re.finditer(f"(?= {pattern} )", reading):
+                expected[match.start()] = max(weight, expected.get(match.start(), 0))
+    assert LEXICON.matches(text) == expected
+
+
+def test_a_repeated_document_is_one_example(spark):
+    texts = [(n, f"{prose(20, n)} {'blorg' * (n % 4 == 0)}") for n in range(100)]
+    docs = corpus(spark, texts + [(100, "zwixt")] * 50)
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(101)], ["doc_id", "toxic"])
+    assert set(learn_lexicon(docs, labels).terms) == {"biorg"}
+
+
 def test_a_match_weighs_less_in_a_longer_text_but_is_seen_at_its_very_end():
     short, long, clean = (LEXICON.score(folded(t)) for t in ("you idiot", f"{LONG} idiot", LONG))
     assert short > 0.5 > long > clean > 0
@@ -60,7 +87,9 @@ def test_held_out_accuracy(spark, sample_dir):
     # Smaller tables have too few toxic examples in three of their four languages.
     folder = str(Path(sample_dir).with_name("sf0.1"))
     labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
-    scored = queries.toxicity_scores(spark, folder).where("held_out").toPandas().merge(labels)
+    scored = queries.toxicity_scores(spark, folder).toPandas()
+    assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scored.doc_id]
+    scored = scored[scored.held_out].merge(labels)
     assert scored.predicted[scored.toxic == 1].mean() >= 0.85
     assert scored.predicted[scored.toxic == 0].mean() <= 0.02
 
