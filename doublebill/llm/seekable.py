@@ -1,7 +1,8 @@
 """Token files in zstandard's seekable format, so ``zstd -d`` gives the plain little-endian ids.
 
     one independent frame per document
-    a skippable frame: the bytes per id (u8), then each frame's doc_id (i64)
+    a skippable frame: the bytes per id (u8), each frame's doc_id (i64), and a checksum (u32) of
+        those and of the documents' entries in the seek table
     a skippable frame, the seek table: per frame above, its stored size, plain size and checksum
         (3 u32); then the number of frames (u32), flags (u8) and a magic number (u32)
 """
@@ -18,6 +19,7 @@ from doublebill.llm.arrays import bounds_of
 # Magic numbers and the checksum flag, as the seekable format defines them.
 _SKIPPABLE, _SEEK_TABLE, _SEEKABLE, _HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _HEADER, _ENTRY, _FOOTER = struct.Struct("<II"), struct.Struct("<III"), struct.Struct("<IBI")
+_SEAL = struct.Struct("<I")
 
 
 class DamagedFile(ValueError):
@@ -46,6 +48,7 @@ class FrameWriter:
 
     def finish(self) -> None:
         names = bytes([self._id_bytes]) + np.array(self.doc_ids, "<i8").tobytes()
+        names += _SEAL.pack(_checksum(names + self._entries))
         self._write_frame(_HEADER.pack(_SKIPPABLE, len(names)) + names, b"")
         table = self._entries + _FOOTER.pack(len(self.doc_ids) + 1, _HAS_CHECKSUMS, _SEEKABLE)
         self._stream.write(_HEADER.pack(_SEEK_TABLE, len(table)) + table)
@@ -70,9 +73,12 @@ class FrameReader:
         table_start = table_end - n_frames * _ENTRY.size
         entries = np.frombuffer(self._read(table_start, table_end), "<u4").reshape(-1, 3)
         self._offsets, self._checksums = bounds_of(entries[:, 0]).tolist(), entries[:, 2]
-        if self._offsets[-1] + _HEADER.size != table_start:
+        if not n_frames or self._offsets[-1] + _HEADER.size != table_start:
             raise DamagedFile("The seek table does not match the length of the file")
         names = self._read(self._offsets[-2] + _HEADER.size, self._offsets[-1])
+        names, seal = names[: -_SEAL.size], names[-_SEAL.size :]
+        if seal != _SEAL.pack(_checksum(names + entries[:-1].tobytes())):
+            raise DamagedFile("The table of document ids fails its checksum")
         self._id_type = f"<u{names[0]}"
         self.doc_ids = np.frombuffer(names[1:], "<i8")
         self.starts = bounds_of(entries[:-1, 1]) // names[0]

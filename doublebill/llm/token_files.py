@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import as_binary, bounds_of, starts_run
-from doublebill.llm.corpus import Batches, rebatch, share_library, texts
+from doublebill.llm.corpus import Batches, rebatch, texts
 from doublebill.llm.encoding import Encoder
 from doublebill.llm.seekable import FrameReader, FrameWriter
 from doublebill.operators.ranking import running_totals
-from doublebill.session import shuffle_partitions
+from doublebill.session import share_library, shuffle_partitions
 from doublebill.sources.paths import exists, locate
 from doublebill.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def write_token_files(
     A file ends with the document that fills ``file_tokens``, so a long text is never cut. A null or
     empty text is just the end id. Rows with the same id are all written, in the order of their
     texts; rows without an id have no place in the order and are left out. An empty table gives an
-    empty corpus. An existing corpus is never replaced.
+    empty corpus. An existing corpus is never replaced. Other columns are ignored, whatever their
+    names.
     """
     spark = docs.sparkSession
     if exists(spark, f"{path}/manifest/part-*"):

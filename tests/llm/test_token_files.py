@@ -1,4 +1,5 @@
 import io
+import zlib
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from doublebill.llm import encoding
+from doublebill.llm import encoding, queries
 from doublebill.llm.encoding import Encoder, vocabulary_path
 from doublebill.llm.queries import WORD_VOCABULARY
 from doublebill.llm.seekable import DamagedFile, FrameReader, FrameWriter
@@ -75,6 +76,35 @@ def test_damage_is_found_and_spares_the_other_frames():
             FrameReader(io.BytesIO(cut))
 
 
+def test_no_flipped_bit_gives_a_wrong_document_or_place():
+    stream = io.BytesIO()
+    writer = FrameWriter(stream, id_bytes=2)
+    writer.add(5, np.array([7, 8]))
+    writer.add(6, np.array([9]))
+    end_of_documents = stream.tell()
+    writer.finish()
+    n_refused = 0
+    for bit in range(8 * end_of_documents, 8 * stream.tell()):
+        # The damage is made up for the test.
+        stored = bytearray(stream.getvalue())
+        stored[bit // 8] ^= 1 << bit % 8
+        try:
+            reader = FrameReader(io.BytesIO(stored))
+        except DamagedFile:
+            n_refused += 1
+        else:
+            assert (reader.doc_ids.tolist(), reader.starts.tolist()) == ([5, 6], [0, 2, 3])
+    assert n_refused >= 8 * (1 + 2 * 8 + 2 * 12)
+
+
+def test_the_query_reads_back_the_library_ids(spark, sample_dir, library_ids):
+    docs = rows(queries.documents(spark, sample_dir).select("doc_id", "text"))
+    ids = [np.array([*library_ids(text), 1], "<u4") for _, text in docs]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(doc[0], at, len(own), zlib.crc32(own)) for doc, at, own in zip(docs, starts, ids)]
+    assert rows(queries.token_file_digests(spark, sample_dir)) == expected
+
+
 def test_an_empty_table(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path), Encoder(vocabulary_path(WORD_VOCABULARY), 1))
     assert read_token_files(spark, str(tmp_path)).collect() == []
