@@ -27,7 +27,8 @@ def exact_duplicates(
     right however often ``digest`` collides.
 
     Null and empty texts are equal. Texts of any length are compared whole. Null and repeated ids
-    are treated as ``identified`` says. An empty table gives no rows.
+    are treated as ``identified`` says. Other columns are ignored, whatever their names. An empty
+    table gives no rows.
     """
     return _group_copies(identified(docs), salts, digest)
 

@@ -8,9 +8,9 @@ The model grows with the corpus, so it is never in one place:
 3. Shards add up the counts and answer every block with the totals.
 4. A block builds the part of the backoff automaton that its texts reach, and reads them through it.
 
-There are about as many shards as blocks. So that messages do not grow with the square of the corpus,
-nobody writes to more than ``FAN_OUT`` others: beyond that, *relays* merge the requests of several
-blocks for one range of hashes, ask on their behalf, and hand the answers back.
+There are about as many shards as blocks. So that messages do not grow with the square of the
+corpus, nobody writes to more than ``FAN_OUT`` others: beyond that, *relays* merge the requests of
+several blocks for one range of hashes, ask on their behalf, and hand the answers back.
 """
 
 import math
@@ -61,6 +61,7 @@ def score_documents(
     A null or empty text is one end token. Texts of any length are scored whole. Repeated rows are
     counted and scored each time, and ids, null or not, are only passed on. A null in ``training``
     holds the row out; with nothing to learn from, every score is 0. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
 
     A task needs about 40 times ``block_bytes`` of memory, whatever the size of the corpus. Neither
     that nor ``fan_out`` changes a score.
@@ -89,7 +90,7 @@ def score_documents(
 
 
 def plan_hops(n_shards: int, fan_out: int) -> list[int]:
-    """Into how many parts each hop splits a range of hashes, to reach ``n_shards`` in the fewest."""
+    """Into how many parts each of the fewest hops to ``n_shards`` splits a range of hashes."""
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
     n_hops = next(n for n in count(1) if fan_out**n >= n_shards)
@@ -97,7 +98,7 @@ def plan_hops(n_shards: int, fan_out: int) -> list[int]:
 
 
 def _answer(requests: DataFrame, n_shards: int, splits: Sequence[int]) -> DataFrame:
-    """One reply per request. Each of the ``n_shards`` is first divided by all ``splits`` in turn."""
+    """One reply per request. Each of the ``n_shards`` is first divided by all ``splits``."""
     width = shuffle_partitions(requests.sparkSession)
     if not splits:
         by_shard = requests.repartitionById(width, "shard").groupBy("shard")

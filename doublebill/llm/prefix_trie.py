@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import bounds_of
-from doublebill.llm.corpus import share_library, whole_text
+from doublebill.llm.corpus import whole_text
 from doublebill.llm.turn_matrices import Paths, ShardNodes, aggregate_nodes, lexicographic_order
 from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.joins import lookup
 from doublebill.operators.ranking import running_totals
-from doublebill.session import shuffle_partitions
+from doublebill.session import share_library, shuffle_partitions
 from doublebill.sources.scratch import materialize
 
 # A shard holds this many turns, and the rest of its last conversation, in about 100 MB.
@@ -112,7 +112,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column |
     if conversations is not None:
         rows = rows.unionByName(conversations.select(conv_id).distinct(), allowMissingColumns=True)
     lists = collect_sorted(rows.dropna(subset="conv_id"), ["conv_id"], rows.columns[1:], "turns")
-    return lists.withColumn("turns", F.filter("turns", lambda turn: turn.digest.isNotNull())).select(
+    said = F.filter("turns", lambda turn: turn.digest.isNotNull())
+    return lists.withColumn("turns", said).select(
         "conv_id",
         F.concat(F.array(F.lit(b"")), "turns.digest").alias("digests"),
         F.concat(F.array(F.lit(0)), "turns.n_tokens").alias("tokens"),
@@ -129,7 +130,8 @@ def _shards(paths: DataFrame, shard_turns: int) -> DataFrame:
         "turns_before DIV room AS home",
         "(turns_before + size(digests)) DIV room AS home_of_next",
     )
-    copies = placed.withColumn("shard", F.explode(F.array_distinct(F.array("home", "home_of_next"))))
+    shards = F.array_distinct(F.array("home", "home_of_next"))
+    copies = placed.withColumn("shard", F.explode(shards))
     own_id = F.when(F.col("shard") == F.col("home"), F.col("conv_id")).alias("conv_id")
     return copies.select("shard", own_id, "digests", "tokens").repartition(width, "shard")
 

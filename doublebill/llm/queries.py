@@ -9,7 +9,7 @@ from doublebill.llm.exact_dedup import exact_duplicates
 from doublebill.llm.language_model import score_documents
 from doublebill.llm.lexicon import Lexicon
 from doublebill.llm.minhash import MinHash
-from doublebill.llm.mixing import schedule_documents, tempered_mixture
+from doublebill.llm.mixing import schedule_documents
 from doublebill.llm.near_dedup import near_duplicates
 from doublebill.llm.packing import cut_pieces, place_pieces
 from doublebill.llm.personal_data import KINDS, find_personal_data
@@ -51,18 +51,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's slot in a stream that weights sources by the square root of their size."""
-    docs = documents(spark, data_dir)
-    return schedule_documents(docs, tempered_mixture(docs))
+    """Each document's place in a stream that weights sources by the square root of their bytes."""
+    return schedule_documents(documents(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest vectors for every twentieth id, with the index's measured recall."""
+    """The 20 nearest vectors for every twentieth id, with the index's measured recall and cost."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     index = neighbours.build_index(vectors, k=20)
     found = neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0))
-    probed = index.probes / index.router.n_partitions
-    return found.withColumns({"index_recall": F.lit(index.recall), "probed_share": F.lit(probed)})
+    measured = {"index_recall": index.recall, "scores_per_query": index.scores_per_query}
+    return found.withColumns({name: F.lit(value) for name, value in measured.items()})
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:

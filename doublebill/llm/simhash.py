@@ -111,7 +111,8 @@ def _group(docs: DataFrame, max_distance: int, shingle_words: int) -> DataFrame:
         links = lookup(links, named, [f"fingerprint_{end}"])
     grouped = points.join(connected_components(links), "node", "left")
     grouped = grouped.where("n_documents > 1 OR component < node")
-    names = materialize(grouped.select("fingerprint", F.coalesce("component", "node").alias("name")))
+    name = F.coalesce("component", "node").alias("name")
+    names = materialize(grouped.select("fingerprint", name))
 
     component = F.coalesce("name", "doc_id")
     return lookup(marked, names, ["fingerprint"], "left").select(
@@ -167,7 +168,8 @@ def grid_visits(points: DataFrame, n_segments: int, reach: int) -> DataFrame:
     own = reduce(lambda cell, more: cell.bitwiseOR(more), (coordinate(*s) for s in segments))
     visits = points.select("fingerprint", own.alias("cell"))
     moves = [(*segments[0], 0), *((*segment, step) for segment in segments for step in (-1, 1))]
-    each_move = f"inline(array({', '.join(f'struct{move}' for move in moves)})) AS (low, width, step)"
+    listed = ", ".join(f"struct{move}" for move in moves)
+    each_move = f"inline(array({listed})) AS (low, width, step)"
     for n_steps in range(1, reach + 1):
         visits = (
             visits.selectExpr("*", each_move)

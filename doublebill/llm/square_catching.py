@@ -6,8 +6,8 @@ they are equal, it has caught a square. Like the digits of a counter, two blocks
 into the next size, so at most ``log2 n`` catchers are alive.
 
 Four repeats of ``q`` words always hold such a square: blocks of the first size above ``q`` end at
-most ``2 q`` apart, so one of them ends within the two middle repeats. A caught square is extended to
-the left at once, and to the right by every further word that keeps its period.
+most ``2 q`` apart, so one of them ends within the two middle repeats. A caught square is extended
+to the left at once, and to the right by every further word that keeps its period.
 """
 
 from collections.abc import Hashable, Iterable, Iterator

@@ -1,8 +1,8 @@
 """The trie of one shard of conversations, from padded matrices of turn ids.
 
 A conversation is a row and a depth is a column; column 0 is the root, and the id 0 is padding. With
-the rows in lexicographic order, a node is a stretch of one column. It starts where a row differs from
-the one above in that column or any before it.
+the rows in lexicographic order, a node is a stretch of one column. It starts where a row differs
+from the one above in that column or any before it.
 
 The matrix is cut into bands of columns, each with only the rows that reach it. So one very long
 conversation does not pad all the others to its length.

@@ -1,3 +1,7 @@
+import hashlib
+import re
+from collections import defaultdict
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -15,6 +19,17 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert assert_matches_sql(found, duck, queries.EXACT_COPY_GROUPS_SQL)
 
 
+def test_the_query_matches_a_dictionary_of_texts(spark, sample_dir):
+    groups = defaultdict(list)
+    for doc_id, text in rows(queries.documents(spark, sample_dir).select("doc_id", "text")):
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()].append(doc_id)
+    assert rows(queries.exact_copy_groups(spark, sample_dir)) == sorted(
+        (n, ids[0], len(ids), n == ids[0], hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for n in ids
+    )
+
+
 def test_odd_rows_keep_one_row_of_each_text(odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

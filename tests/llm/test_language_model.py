@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from math import log10, prod
 
@@ -71,8 +72,12 @@ def test_the_next_words_probabilities_sum_to_one(context):
     assert (10**paid).sum() == pytest.approx(1)
 
 
-def test_context_helps_on_held_out_documents(spark, sample_dir):
-    held_out = queries.language_model_scores(spark, sample_dir).where("held_out").collect()
+def test_the_query_matches_the_formula_and_context_helps_where_held_out(spark, sample_dir):
+    scored = queries.language_model_scores(spark, sample_dir).orderBy("doc_id").collect()
+    docs = rows(queries.documents(spark, sample_dir).select("doc_id", "text"))
+    expected = brute_force(docs, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 != 2, Smoothing())
+    assert list(map(tuple, scored)) == [pytest.approx(row, rel=1e-9) for row in expected]
+    held_out = [row for row in scored if row.held_out]
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.85
 
 

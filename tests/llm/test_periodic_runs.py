@@ -14,7 +14,9 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose
 # Repeats of repeats, over few words.
 NESTED = st.recursive(
     st.text("abc", max_size=5),
-    lambda inner: st.lists(st.builds(str.__mul__, inner, st.integers(1, 6)), max_size=3).map("".join),
+    lambda part: st.builds(
+        "".join, st.lists(st.builds(str.__mul__, part, st.integers(1, 6)), max_size=3)
+    ),
     max_leaves=6,
 ).map(lambda text: list(text[:1500]))
 

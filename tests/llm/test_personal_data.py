@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from doublebill.llm import queries
 from doublebill.llm.personal_data import find_personal_data, mask_personal_data, spans_in
 from tests.helpers import rows
-from tests.llm.corpora import LONG, corpus
+from tests.llm.corpora import LONG, ODD_ROWS, corpus
 
 FRAGMENTS = [
     *"@._-+ ()a1é", "a@b.c", "1.2", "255.0.01.", "256", "4111 1111 1111 1111", "+49 30 1234"
@@ -79,6 +80,13 @@ def test_very_long_runs_take_linear_time():
     assert [len(spans) for spans in spans_in(pa.array(texts))] == [1] * len(texts)
 
 
+def test_every_odd_row_gets_its_own_spans(spark, odd_docs):
+    more = [(None, "a@b.c"), (9, f"{LONG} 1.2.3.4"), (9, f"{LONG} 1.2.3.4")]
+    found = find_personal_data(odd_docs.union(corpus(spark, more))).collect()
+    expected = Counter((n, *brute_force(text or "")) for n, text in ODD_ROWS + more)
+    assert Counter((n, *(span[:3] for span in spans)) for n, spans in found) == expected
+
+
 def test_odd_rows_and_masking(spark, odd_docs):
     more = corpus(spark, [(20, f"{LONG} jоe@example.org or 192[.]0.2.1!")])
     masked = corpus(spark, [(20, f"{LONG} [EMAIL] or [IP]!")])

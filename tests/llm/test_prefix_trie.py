@@ -87,7 +87,7 @@ def test_odd_rows(spark):
 
 
 def test_tied_turns_come_in_one_order_and_tokens_can_be_measured_otherwise(spark):
-    turns = [(1, 0, "user", "ab"), (1, 0, "user", "cde"), (2, 0, "user", "cde"), (2, 0, "user", "ab")]
+    turns = [(n, 0, "user", text) for n, text in [(1, "ab"), (1, "cde"), (2, "cde"), (2, "ab")]]
     nodes = build_trie(table(spark, turns), n_tokens=F.length("text")).nodes
     assert rows(nodes.select("depth", "n_convs")) == [(0, 2), (1, 2), (2, 2)]
     assert nodes.where("depth = 0").first().saved_tokens == 5

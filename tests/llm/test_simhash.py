@@ -34,7 +34,8 @@ def components(marks, max_distance):
 
 def brute_force(texts, max_distance=2):
     marks = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
-    return [(n, marks[n], least, n == least) for n, least in components(marks, max_distance).items()]
+    groups = components(marks, max_distance)
+    return [(n, marks[n], least, n == least) for n, least in groups.items()]
 
 
 def unsigned(groups):
