@@ -81,7 +81,8 @@ def sample_rated_pairs(ratings: DataFrame, size: int) -> DataFrame:
     dealt = dealt.withColumns({"pool": F.floor(F.rand(1) * F.col("n_draws")), "lot": F.rand(2)})
     movies = F.min_by("movie_id", "lot"), F.max_by("movie_id", "lot")
     ends = (end(*movies).alias(name) for end, name in zip((F.least, F.greatest), PAIR))
-    return dealt.groupBy("user_id", "pool").agg(*ends).select(*PAIR).where("movie_id_1 < movie_id_2")
+    pools = dealt.groupBy("user_id", "pool").agg(*ends)
+    return pools.select(*PAIR).where("movie_id_1 < movie_id_2")
 
 
 def sample_pairs(histories: DataFrame, size: int) -> DataFrame:
@@ -206,7 +207,7 @@ def pair_lists(
     touching: str | None = None,
     cut: Cutter = _slice_tiles,
 ) -> DataFrame:
-    """As ``pair_up``, for the ``entries`` of each row: sorted structs whose first field is the item.
+    """As ``pair_up``, for each row's ``entries``: sorted structs whose first field is the item.
 
     It starts no job of its own, so ``lists`` may be a stream.
     """

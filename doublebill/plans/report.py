@@ -90,7 +90,8 @@ def write_report(pairs: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 def report_ratings(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the report of a table of ratings. Its pairs are formed once, and shuffled once."""
-    write_lines(report_lines(pair_ratings(ratings), partial(sample_rated_pairs, ratings)), path, mode)
+    lines = report_lines(pair_ratings(ratings), partial(sample_rated_pairs, ratings))
+    write_lines(lines, path, mode)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

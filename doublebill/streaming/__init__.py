@@ -3,6 +3,7 @@
 Each job takes a stream and an output folder and returns its writers, not yet started, for
 ``writers.run``. Checkpoints lie in the output folder: starting a job again resumes it.
 
-What a job remembers is in Spark's state store, where a batch looks up only its own keys, and a batch
-writes only the rows that it changes. No job has a watermark, so nothing is lost by coming late.
+What a job remembers is in Spark's state store, where a batch looks up only its own keys, and a
+batch writes only the rows that it changes. No job has a watermark, so nothing is lost by coming
+late.
 """

@@ -27,6 +27,6 @@ def growing_lists(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -
 
     def marked(entry: Column) -> Column:
         is_new = entry["_batch"] == F.col("_batch")
-        return F.struct(*((is_new if name == IS_NEW else entry[name]).alias(name) for name in fields))
+        return F.struct(*((is_new if n == IS_NEW else entry[n]).alias(n) for n in fields))
 
     return lists.select(*keys, F.sort_array(F.transform("entries", marked)).alias("entries"))

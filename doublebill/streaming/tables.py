@@ -141,7 +141,7 @@ def keep_pair_sums(feed: DataFrame, output: str) -> list[DataStreamWriter]:
 
 
 def _rating_changes(histories: DataFrame) -> DataFrame:
-    """Lists whose last entry for a movie has its current rating ``before`` and ``after`` a batch."""
+    """Lists whose last entry for a movie has its rating ``before`` and ``after`` the batch."""
     entries = F.col("entries")
 
     def is_best_of_its_age(entry: Column, at: Column) -> Column:

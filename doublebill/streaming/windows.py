@@ -131,7 +131,8 @@ def track_sessions(
         F.count("*").alias("n_ratings"),
         F.collect_set("movie_id").alias("movies"),
     )
-    parts = parts.withColumn("open_until", F.timestamp_micros(F.unix_micros("last_at") + micros(gap)))
+    open_until = F.timestamp_micros(F.unix_micros("last_at") + micros(gap))
+    parts = parts.withColumn("open_until", open_until)
     return [SESSION_PARTS.writer(parts, output), set_aside_untimely(feed, output)]
 
 

@@ -36,7 +36,7 @@ _STARTING = threading.Lock()
 def for_each_batch(
     rows: DataFrame, output: str, name: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Give ``apply`` each batch's changed rows and number. After a stop, the last may come again."""
+    """Give ``apply`` each batch's changed rows and number. After a stop, one may come again."""
 
     def apply_in_scope(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
@@ -48,7 +48,7 @@ def for_each_batch(
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A Parquet table with a partition per ``batch`` of a stream, holding the rows that it upserted.
+    """A Parquet table with a partition per ``batch`` of a stream: the rows that it upserted.
 
     A row replaces those of earlier batches with the same ``key``; without a key, all rows count.
     """

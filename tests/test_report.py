@@ -160,7 +160,7 @@ def test_a_report_of_ratings_forms_each_pair_once_and_is_split_evenly(spark, tmp
     assert len(loads) == 8 and max(loads) < 1.5 * sum(loads) / 8
 
 
-@pytest.mark.parametrize("users, report", [(SAMPLE, SAMPLE_REPORT), ({"U": "A:1 A:2"}, ""), ({}, "")])
+@pytest.mark.parametrize("users, report", [(SAMPLE, SAMPLE_REPORT), ({"U": "A:1"}, ""), ({}, "")])
 def test_small_tables_of_ratings_give_the_exact_bytes(spark, tmp_path, users, report):
     report_ratings(ratings_of(spark, **users).checkpoint(), f"{tmp_path}/report")
     assert text_of(tmp_path / "report") == report

@@ -113,7 +113,8 @@ def test_a_timely_message_counts_when_delivered_a_week_out_of_order(spark, tmp_p
 
 
 def deliver(spark, folder, job, messages):
-    spark.createDataFrame(messages, FEED).coalesce(1).write.mode("append").parquet(f"{folder}/inbox")
+    delivery = spark.createDataFrame(messages, FEED).coalesce(1)
+    delivery.write.mode("append").parquet(f"{folder}/inbox")
     run(spark, job(read_feed(spark, f"{folder}/inbox"), f"{folder}/output"))
 
 
