@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.llm.arrays import as_lists
-from doublebill.llm.corpus import Batches, identified, map_texts, only, texts, without
+from doublebill.llm.corpus import Batches, identified, keyed_by_id, map_texts, only, texts, without
 from doublebill.llm.minhash import ExactSets, MinHash
 from doublebill.llm.rare_shingles import rare_shingle_buckets
 from doublebill.operators.graphs import connected_components
@@ -147,7 +147,9 @@ def _unsettled(
     crowded = banded.where(is_crowded)
     if crowded.isEmpty():
         return banded
-    theirs = only(their_texts, crowded.select("doc_id").distinct())
+    housed = candidates.select("doc_id", "component", F.col("first_cell").alias("cell"))
+    housed = housed.join(crowded.select("doc_id").distinct(), "doc_id")
+    theirs = their_texts.join(keyed_by_id(housed), "doc_id")
     rare = _with_strays(rare_shingle_buckets(theirs, method), candidates)
 
     def work(buckets: DataFrame) -> int:

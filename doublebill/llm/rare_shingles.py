@@ -3,59 +3,86 @@
 Pages of one template share many MinHash bands without being near copies. But put every set in one
 order, rarest shingle first: the first shingle that two linked sets share must have enough others
 after it in both. A template's shingles are the most common, come last, and so propose nobody.
+
+Similar texts come in cells of bounded size. A cell asks for the frequency of each of its shingles
+once, however many of its texts have it, and then orders all their sets.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.llm.arrays import bounds_of
+from doublebill.llm.arrays import bounds_of, places_in_rows
 from doublebill.llm.corpus import map_texts
 from doublebill.llm.minhash import MinHash
-from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.joins import lookup
+from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 
 _BATCH_BYTES = 1 << 20
+_SETS = "doc_id long, component long, cell long, shingles array<long>"
+_PREFIXES = "bucket long, doc_id long, component long, n long, reach long"
 
 
 def rare_shingle_buckets(corpus: DataFrame, method: MinHash) -> DataFrame:
-    """``bucket, doc_id, may_be_smaller``, such that any two linked texts share a bucket.
+    """``bucket, doc_id, may_be_smaller`` for texts with their ``component`` and ``cell``.
 
-    In that bucket, the one whose set is not the larger has ``may_be_smaller``.
+    Any two linked texts of different components share a bucket, in which the one whose set is not
+    the larger has ``may_be_smaller``.
     """
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(method.hashed_sets(batch["text"]))
-        sizes, hashes = np.array([len(own) for own in sets]), np.concatenate(sets).view(np.int64)
-        columns = [batch["doc_id"], sizes, pa.ListArray.from_arrays(bounds_of(sizes), hashes)]
-        return pa.record_batch(columns, ["doc_id", "n", "shingles"])
+        bounds, hashes = bounds_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64)
+        named = batch.select(["doc_id", "component", "cell"])
+        return named.append_column("shingles", pa.ListArray.from_arrays(bounds, hashes))
+
+    def prefixes(sets: pa.Table, frequencies: pa.Table) -> pa.Table:
+        return _prefixes(sets, frequencies, method.percent)
 
-    sets = map_texts(corpus, shingle, "doc_id long, n long, shingles array<long>", _BATCH_BYTES)
-    sets = materialize(sets)
-    entries = sets.select("doc_id", "n", F.explode("shingles").alias("bucket"))
+    width = shuffle_partitions(corpus.sparkSession)
+    sets = materialize(map_texts(corpus, shingle, _SETS, _BATCH_BYTES))
+    cells = sets.repartition(width, "cell").groupBy("cell")
+    asked = materialize(cells.applyInArrow(_tally, "cell long, bucket long, n long"))
     # Shingles of one text alone would come first and be shared with nobody, so they need no place.
-    shared = lookup(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    ordered = collect_sorted(shared, ["doc_id", "n"], ["count", "bucket"], "shared")
-
-    percent = method.percent
-    n_first = f"int(greatest(size(shared) - (n * {percent} + 99) DIV 100 + 1, 0))"
-    prefixes = ordered.selectExpr(
-        "doc_id",
-        "n",
-        "size(shared) AS n_shared",
-        f"posexplode(slice(shared.bucket, 1, {n_first})) AS (place, bucket)",
-    )
-    # The largest set that this one can be linked to, if they share nothing before this shingle.
-    reach = F.expr(f"bigint(n_shared - place) * {100 + percent} DIV {percent} - n")
-    members = materialize(prefixes.select("bucket", "doc_id", "n", reach.alias("reach")), sets)
+    shared = asked.groupBy("bucket").agg(F.sum("n").alias("frequency")).where("frequency > 1")
+    answers = lookup(asked.drop("n"), shared, ["bucket"]).repartition(width, "cell").groupBy("cell")
+    members = materialize(cells.cogroup(answers).applyInArrow(prefixes, _PREFIXES), sets)
 
     buckets = members.groupBy("bucket").agg(
         F.struct("bucket", F.min("n").alias("least"), F.max("reach").alias("most")).alias("bounds"),
         F.bit_xor(F.xxhash64("doc_id")).alias("company"),
+        (F.min("component") < F.max("component")).alias("is_open"),
     )
     # Of buckets with the same members, the first has the greatest reach and stands for them all.
-    distinct = buckets.groupBy("company").agg(F.min("bounds").alias("first")).select("first.*")
-    within_reach = lookup(members, distinct, ["bucket"]).where("least <= reach AND n <= most")
+    distinct = buckets.where("is_open").groupBy("company").agg(F.min("bounds").alias("first"))
+    bounded = lookup(members, distinct.select("first.*"), ["bucket"])
+    within_reach = bounded.where("least <= reach AND n <= most")
     return materialize(within_reach.selectExpr("bucket", "doc_id", "n <= reach AS may_be_smaller"))
+
+
+def _tally(sets: pa.Table) -> pa.Table:
+    shingles, counts = pc.value_counts(pc.list_flatten(sets["shingles"])).flatten()
+    cell = pa.repeat(sets["cell"][0], len(shingles))
+    return pa.table({"cell": cell, "bucket": shingles, "n": counts})
+
+
+def _prefixes(sets: pa.Table, frequencies: pa.Table, percent: int) -> pa.Table:
+    """The shingles that can be the first which a set of size ``n`` shares with a linked one.
+
+    ``reach`` is the size of the largest set that it can then be linked to.
+    """
+    by_rarity = frequencies.sort_by([("frequency", "ascending"), ("bucket", "ascending")])["bucket"]
+    ranks = pc.index_in(pc.list_flatten(sets["shingles"]), value_set=by_rarity.combine_chunks())
+    sizes = pc.list_value_length(sets["shingles"]).to_numpy().astype(np.int64)
+    owners = np.repeat(np.arange(len(sets)), sizes)[ranks.is_valid().to_numpy()]
+    ranks = np.sort(owners << 32 | ranks.drop_null().to_numpy()) & 0xFFFFFFFF
+
+    n_shared = np.bincount(owners, minlength=len(sets))
+    n, from_here = sizes[owners], n_shared[owners] - places_in_rows(n_shared)
+    reach, enough = from_here * (100 + percent) // percent - n, 100 * from_here >= percent * n
+    named = sets.select(["doc_id", "component"]).take(owners[enough])
+    columns = [by_rarity.take(ranks[enough]), *named.columns, n[enough], reach[enough]]
+    return pa.table(columns, ["bucket", *named.column_names, "n", "reach"])

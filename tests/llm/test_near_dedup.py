@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from doublebill.llm import near_dedup, queries
 from doublebill.llm.corpus import texts as only_texts
@@ -64,7 +65,9 @@ def test_crowds_larger_than_cells_and_tiles_lose_no_link(spark, monkeypatch, few
 def test_every_linked_pair_shares_a_bucket_of_rare_shingles(spark):
     draw = np.random.default_rng(0)
     sets = [set(draw.choice(20, draw.integers(9, 19), replace=False).tolist()) for _ in range(150)]
-    docs = only_texts(corpus(spark, ((n, " ".join(map(str, own))) for n, own in enumerate(sets))))
+    texts = [" ".join(map(str, own)) for own in sets] + ["alone in its cell"]
+    cell = F.expr("doc_id DIV 10")
+    docs = only_texts(corpus(spark, enumerate(texts)), component=F.col("doc_id"), cell=cell)
     members = rows(rare_shingle_buckets(docs, MinHash(shingle_words=1)))
     smaller = [(bucket, doc_id) for bucket, doc_id, may_be_smaller in members if may_be_smaller]
     met = {(a, b) for here, a in smaller for there, b, _ in members if here == there}
