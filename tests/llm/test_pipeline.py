@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, corpus, edited, prose
 
