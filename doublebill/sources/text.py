@@ -1,7 +1,9 @@
 """Text output whose line order runs across part files, and reading it back in that order."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session that splits files alike in every scan, even if the cluster changes."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A builder can leave settings in a session that nobody may set, and that have no effect.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     fewest = spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
     session.conf.set(_FEWEST_SPLITS, fewest)
     return session
