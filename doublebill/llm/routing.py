@@ -14,7 +14,9 @@ _LEAST_PART = 24
 _ROWS_AT_ONCE = 512
 _SMOOTHING_STEPS, _SHARPENING_STEPS = 30, 10
 _TRAINING_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 60, 0.3, 1e-4
-_RELEARNINGS = 3
+_RELEARNINGS, _BALANCING_STEPS = 3, 20
+# A part may grow to this many times its equal share of the sample.
+_IMBALANCE = 1.25
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,19 @@ def fit_router(sample: np.ndarray, most_partitions: int, seed: int = 0) -> Route
     weights = _fit_softmax(features, averaged(one_hot[balanced_parts(neighbours, halvings, seed)]))
     for _ in range(_RELEARNINGS):
         votes = averaged(averaged(one_hot[np.argmax(features @ weights, axis=1)]))
-        weights = _fit_softmax(features, averaged(one_hot[votes.argmax(axis=1)]))
+        weights = _fit_softmax(features, averaged(one_hot[_balanced_winners(votes)]))
     return Router(weights.astype(np.float64))
 
 
+def _balanced_winners(votes: np.ndarray) -> np.ndarray:
+    """Each row's best part. Votes for overfull parts count less, lest those swallow the rest."""
+    n_rows, n_parts = votes.shape
+    for _ in range(_BALANCING_STEPS):
+        loads = np.bincount(votes.argmax(axis=1), minlength=n_parts) * n_parts / n_rows
+        votes = votes / np.maximum(loads / _IMBALANCE, 1) ** 0.25
+    return votes.argmax(axis=1)
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from doublebill.llm import inner_products, neighbours, queries
 from doublebill.llm.neighbours import build_index, search
-from doublebill.llm.routing import balanced_parts, neighbour_graph
+from doublebill.llm.routing import balanced_parts, fit_router, neighbour_graph
 from tests.helpers import rows
 from tests.llm.corpora import with_clashes
 
@@ -43,6 +43,11 @@ def test_the_graph_is_cut_into_equal_parts_along_few_edges():
     assert np.mean(parts[graph] != parts[:, None]) < 0.1
 
 
+def test_a_router_stays_balanced_on_vectors_without_clusters():
+    vectors = np.random.default_rng(0).normal(size=(4000, 64))
+    assert np.bincount(fit_router(vectors, 8).place(vectors)).max() < 1.75 * 4000 / 8
+
+
 def test_few_probes_suffice_with_clusters_lengths_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_SIDE", 100)
     vectors = clustered(3000) * np.random.default_rng(1).uniform(0.8, 1.2, (3000, 1))
