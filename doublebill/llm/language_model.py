@@ -10,13 +10,14 @@ The model grows with the corpus, so it is never in one place:
 
 There are about as many shards as blocks. So that messages do not grow with the square of the
 corpus, nobody writes to more than ``FAN_OUT`` others: beyond that, *relays* merge the requests of
-several blocks for one range of hashes, ask on their behalf, and hand the answers back.
+several blocks for one range of hashes, ask on their behalf, and hand the answers back. Every hop
+writes its messages to disk, so the hashes are then asked for in as many *waves* as there are hops.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
-from itertools import count
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,17 @@ from pyspark.sql import functions as F
 from doublebill.llm import arrays
 from doublebill.llm.automaton import END, BackoffAutomaton, NGrams, Smoothing
 from doublebill.llm.corpus import ROW_BYTES, Batches, map_texts, texts
-from doublebill.session import shuffle_partitions
+from doublebill.session import overriding, shuffle_partitions
+from doublebill.sources.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 # Blocks reach the shards directly up to 25 GB of text, and through one relay up to 100 TB.
 FAN_OUT = 4096
+# Shuffles are widened so that a task gets no more than about this many blocks, shards or relays.
+BLOCKS_PER_TASK = 64
 
+# Spark would otherwise keep a finished query's shuffle files until the driver collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BLOCK = "doc_ids array<long>, training array<boolean>, word_hashes binary, tokens binary"
 _REQUEST = "shard int, block long, fingerprints binary, counts binary"
 _REPLY = "shard int, block long, totals binary, n_tokens long, n_kinds long"
@@ -67,18 +73,29 @@ def score_documents(
     that nor ``fan_out`` changes a score.
     """
     learns = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    corpus, width = texts(docs, training=learns), shuffle_partitions(docs.sparkSession)
+    corpus, least = texts(docs, training=learns), shuffle_partitions(docs.sparkSession)
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    n_shards, *splits = plan_hops(width * math.ceil(n_bytes / block_bytes / width), fan_out)
+    blocks_each = math.ceil(n_bytes / block_bytes / least)
+    width = least * math.ceil(blocks_each / BLOCKS_PER_TASK)
+    n_shards, *splits = plan_hops(least * blocks_each, fan_out)
 
     # A name that depends on the content: if a retried task packs other blocks, the job stops
     # rather than pair them with answers that were meant for the first attempt's.
     name = F.xxhash64(F.monotonically_increasing_id(), "doc_ids", "word_hashes", "tokens")
     blocks = map_texts(corpus.sortWithinPartitions("doc_id"), _pack, _BLOCK, block_bytes)
-    blocks = blocks.withColumn("block", name).repartition(width, "block")
-
-    requests = blocks.mapInArrow(partial(_ask, order=smoothing.order, n_shards=n_shards), _REQUEST)
-    replies = _answer(requests, n_shards, splits)
+    blocks = blocks.withColumn("block", name)
+
+    def consult(askers: DataFrame, shards: range) -> DataFrame:
+        ask = partial(_ask, order=smoothing.order, shards=shards, n_shards=n_shards)
+        return _answer(askers.mapInArrow(ask, _REQUEST), n_shards, splits, width)
+
+    if splits:
+        stored, waves = _store(blocks), plan_waves(n_shards, n_hops=1 + len(splits))
+        replies = reduce(DataFrame.union, [_store(consult(stored, shards)) for shards in waves])
+        blocks = stored.repartition(width, "block")
+    else:
+        blocks = blocks.repartition(width, "block")
+        replies = consult(blocks, range(n_shards))
     answered = blocks.groupBy("block").cogroup(replies.repartition(width, "block").groupBy("block"))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -97,9 +114,20 @@ def plan_hops(n_shards: int, fan_out: int) -> list[int]:
     return [next(split for split in count(1) if split**n_hops >= n_shards)] * n_hops
 
 
-def _answer(requests: DataFrame, n_shards: int, splits: Sequence[int]) -> DataFrame:
+def plan_waves(n_shards: int, n_hops: int) -> list[range]:
+    """Even ranges of the first hop's shards: one per hop, or one per shard if those are fewer."""
+    cuts = sorted({n_shards * hop // n_hops for hop in range(n_hops + 1)})
+    return [range(start, stop) for start, stop in pairwise(cuts)]
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and free the shuffles that made them before anything else is written."""
+    with overriding(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
+def _answer(requests: DataFrame, n_shards: int, splits: Sequence[int], width: int) -> DataFrame:
     """One reply per request. Each of the ``n_shards`` is first divided by all ``splits``."""
-    width = shuffle_partitions(requests.sparkSession)
     if not splits:
         by_shard = requests.repartitionById(width, "shard").groupBy("shard")
         return by_shard.applyInArrow(_reply, _REPLY)
@@ -111,7 +139,8 @@ def _answer(requests: DataFrame, n_shards: int, splits: Sequence[int]) -> DataFr
     n_relays = math.prod(splits)
     relay = F.col("shard").cast("long") * n_relays + F.pmod("block", F.lit(n_relays))
     relays = requests.withColumn("relay", relay).repartition(width, "relay").groupBy("relay")
-    replies = _answer(relays.applyInArrow(forward, _REQUEST), n_shards * splits[0], splits[1:])
+    forwarded = relays.applyInArrow(forward, _REQUEST)
+    replies = _answer(forwarded, n_shards * splits[0], splits[1:], width)
     answered = relays.cogroup(replies.repartition(width, "block").groupBy("block"))
     return answered.applyInArrow(_hand_back, _REPLY)
 
@@ -147,24 +176,24 @@ def _unpack(block: pa.StructScalar, order: int) -> tuple[NGrams, np.ndarray, np.
     return grams, sent + 1, fingerprints[sent]
 
 
-def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
+def _ask(batches: Batches, order: int, shards: range, n_shards: int) -> Batches:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         grams, nodes, fingerprints = _unpack(block, order)
-        yield _requests(block["block"], fingerprints, grams.count[nodes], range(n_shards), n_shards)
+        yield _requests(block["block"], fingerprints, grams.count[nodes], shards, n_shards)
 
 
 def _requests(
     sender: pa.Scalar, fingerprints: np.ndarray, counts: np.ndarray, shards: range, n_shards: int
 ) -> pa.RecordBatch:
-    """One message to each of ``shards``, which between them own all the ``fingerprints``."""
+    """One message to each of ``shards``, with those of the ``fingerprints`` that it owns."""
     owners = ((fingerprints >> 32) * n_shards >> 32).view(np.int64)
-    cuts = np.searchsorted(owners, shards[1:])
+    parts = [slice(*ends) for ends in pairwise(np.searchsorted(owners, [*shards, shards.stop]))]
     return pa.record_batch(
         {
             "shard": np.array(shards, np.int32),
             "block": pa.repeat(sender, len(shards)),
-            "fingerprints": list(map(_pack_ascending, np.split(fingerprints, cuts))),
-            "counts": list(map(arrays.pack_integers, np.split(counts.astype(np.int64), cuts))),
+            "fingerprints": [_pack_ascending(fingerprints[part]) for part in parts],
+            "counts": [arrays.pack_integers(counts[part].astype(np.int64)) for part in parts],
         }
     )
 

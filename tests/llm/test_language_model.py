@@ -1,14 +1,17 @@
+import time
 import zlib
 from collections import Counter
 from math import log10, prod
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doublebill.llm import queries
+from doublebill.llm import language_model, queries
 from doublebill.llm.automaton import END, BackoffAutomaton, NGrams, Smoothing
-from doublebill.llm.language_model import FAN_OUT, plan_hops, score_documents
+from doublebill.llm.language_model import FAN_OUT, plan_hops, plan_waves, score_documents
+from doublebill.sources.scratch import materialize
 from tests.helpers import final_plan, rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words_of
 
@@ -37,10 +40,23 @@ def brute_force(docs, learns, smoothing):
         yield doc_id, not learns(doc_id), len(own), known, total, base, score
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The executed plan of each table that scoring stores on its way."""
+    plans = []
+
+    def store(table):
+        plans.append(final_plan(table))
+        return materialize(table)
+
+    monkeypatch.setattr(language_model, "materialize", store)
+    return plans
+
+
 @pytest.mark.parametrize(
     "order, fan_out", [(1, FAN_OUT), (3, FAN_OUT), (4, FAN_OUT), (3, 7), (2, 3)]
 )
-def test_odd_rows_in_many_blocks_match_the_formula(spark, order, fan_out):
+def test_odd_rows_in_many_blocks_match_the_formula(spark, stored_plans, order, fan_out):
     docs = ODD_ROWS + [(100 + n, prose(n * 7, seed=n, vocabulary=200)) for n in range(60)]
     smoothing, training = Smoothing(order), F.col("doc_id") % 3 != 0
     scores = score_documents(corpus(spark, docs), training, smoothing, 20_000, fan_out)
@@ -48,7 +64,7 @@ def test_odd_rows_in_many_blocks_match_the_formula(spark, order, fan_out):
     expected = sorted(expected, key=lambda row: (row[0] is None, row[0] or 0, row[2]))
     found = [(row[0], row[1:]) for row in rows(scores)]
     assert found == [(row[0], pytest.approx(row[1:], rel=1e-9)) for row in expected]
-    plan = final_plan(scores)
+    plan = "".join([*stored_plans, final_plan(scores)])
     assert "ReusedExchange" in plan and ("relay" in plan) == (fan_out < FAN_OUT)
 
 
@@ -61,6 +77,42 @@ def test_hops_reach_every_shard_within_the_fan_out(n_shards, n_hops):
     assert n_shards <= prod(splits) <= 1.05 * n_shards
 
 
+@pytest.mark.parametrize("n_shards, n_hops", [(2, 5), (3, 3), (65, 2), (465, 3), (FAN_OUT, 2)])
+def test_waves_ask_every_shard_once_in_even_shares(n_shards, n_hops):
+    waves = plan_waves(n_shards, n_hops)
+    assert [shard for wave in waves for shard in wave] == list(range(n_shards))
+    assert all(0 < len(wave) < n_shards / n_hops + 1 for wave in waves)
+
+
+def test_the_messages_of_a_wave_leave_the_disk(spark, monkeypatch):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    left_behind = []
+
+    def shuffle_files():
+        return {path for disk in disks for path in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+    def store(table):
+        before, stored, deadline = shuffle_files(), materialize(table), time.monotonic() + 10
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left_behind.append(len(shuffle_files() - before))
+        return stored
+
+    monkeypatch.setattr(language_model, "materialize", store)
+    score_documents(corpus(spark, [(n, prose(50, seed=n)) for n in range(20)]), fan_out=3)
+    assert left_behind == [0, 0, 0]
+
+
+def test_tasks_grow_in_number_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCKS_PER_TASK", 1)
+
+    def n_tasks(n_docs):
+        docs = corpus(spark, [(n, "word " * 180) for n in range(n_docs)])
+        return score_documents(docs, block_bytes=1000).rdd.getNumPartitions()
+
+    assert (n_tasks(8), n_tasks(32)) == (8, 32)
+
+
 @pytest.mark.parametrize("context", [[], [1], [1, 2], [3, 3], [6, 1], [1, 6]])
 def test_the_next_words_probabilities_sum_to_one(context):
     learned = [END, *np.random.default_rng(0).integers(0, 6, 200), END]
