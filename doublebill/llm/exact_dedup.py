@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.llm.corpus import identified, only, texts, without
+from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Documents meet their group's row by this key, so that a hot text is joined in every task.
+_SHARE = ["digest", "share"]
 
 
 def _sha256(content: Column) -> Column:
@@ -40,23 +43,25 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = 64) -> DataFrame:
 
 
 def _group_copies(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(salts, shuffle_partitions(docs.sparkSession))))
+
     def contents(rows: DataFrame) -> DataFrame:
         tidy = rows.select("doc_id", F.regexp_replace("text", _UNTIDY_SPACE, " ").alias("content"))
-        return tidy.withColumn("digest", digest(F.col("content")))
+        return tidy.withColumns({"digest": digest(F.col("content")), "share": share})
 
     corpus = texts(docs)
     digests = materialize(contents(corpus).drop("content"))
-    repeated = materialize(digests.groupBy("digest").count().where("count > 1"))
-    suspects = only(corpus, digests.join(repeated, "digest", "left_semi"))
-    winners = materialize(_combine(contents(suspects), salts))
+    repeated = materialize(_shares_of_repeats(digests))
+    suspects = only(corpus, digests.join(repeated, _SHARE, "left_semi"))
+    winners = repeated.join(materialize(_combine(contents(suspects), salts)), "digest")
 
     # A digest that proved to have one text names its group. Any other is looked up by its text.
     contested = winners.where(F.col("content").isNotNull())
-    found = digests.join(winners.where(F.col("content").isNull()), "digest", "left")
+    found = digests.join(winners.where(F.col("content").isNull()), _SHARE, "left")
     if not contested.isEmpty():
-        colliding = contents(only(corpus, digests.join(contested, "digest", "left_semi")))
-        found = found.join(contested.select("digest"), "digest", "left_anti").unionByName(
-            colliding.join(contested, ["digest", "content"])
+        colliding = contents(only(corpus, digests.join(contested, _SHARE, "left_semi")))
+        found = found.join(contested.select(*_SHARE), _SHARE, "left_anti").unionByName(
+            colliding.join(contested, [*_SHARE, "content"])
         )
     keep_id = F.coalesce("keep_id", "doc_id")
     return found.select(
@@ -68,6 +73,13 @@ def _group_copies(docs: DataFrame, salts: int, digest: Callable[[Column], Column
     )
 
 
+def _shares_of_repeats(digests: DataFrame) -> DataFrame:
+    """Each ``digest, share`` that occurs, for the digests of more than one document."""
+    in_all = F.sum("count").over(Window.partitionBy("digest"))
+    shares = digests.groupBy(*_SHARE).count().withColumn("in_all", in_all)
+    return shares.where("in_all > 1").select(*_SHARE)
+
+
 def _combine(contents: DataFrame, salts: int) -> DataFrame:
     """One winner per text. Its ``content`` is retained only if another text has the same digest.
 

@@ -47,5 +47,14 @@ def test_colliding_digests_and_a_hot_text_without_broadcasts(spark, like_a_clust
     assert rows(found.drop("digest")) == expected
 
 
+def test_a_hot_text_is_spread_without_adaptive_execution(spark, like_a_cluster, configured):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        found = exact_duplicates(docs).withColumn("task", F.spark_partition_id()).toPandas()
+    copies = found[found.keep_id == 0]
+    assert len(found) == 9000 and list(copies.group_size) == [3000] * 3000
+    assert copies.task.value_counts().max() < 1000
+
+
 def test_an_empty_table(no_docs):
     assert exact_duplicates(no_docs).collect() == []
