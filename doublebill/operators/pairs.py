@@ -90,9 +90,11 @@ def sample_pairs(histories: DataFrame, size: int) -> DataFrame:
     length = F.size("history")
     drawn = _with_draws(histories, length, size)
     drawn = drawn.withColumn("draw", F.explode(F.sequence(F.lit(1), "n_draws")))
-    places = (F.pmod(F.hash("user_id", "draw", F.lit(side)), length) for side in (1, 2))
-    movies = [F.get("history", place)["movie_id"] for place in places]
-    return drawn.select(F.least(*movies), F.greatest(*movies)).toDF(*PAIR).dropna()
+    first = F.pmod(F.hash("user_id", "draw", F.lit(1)), length)
+    second = (first + 1 + F.pmod(F.hash("user_id", "draw", F.lit(2)), length - 1)) % length
+    movies = [F.get("history", place)["movie_id"] for place in (first, second)]
+    pairs = drawn.select(F.least(*movies), F.greatest(*movies)).toDF(*PAIR)
+    return pairs.where("movie_id_1 < movie_id_2")
 
 
 def pair_highest(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
