@@ -2,6 +2,8 @@
 
 import os
 import re
+from bisect import bisect_left
+from collections.abc import Callable
 from itertools import takewhile
 
 from py4j.java_gateway import JavaObject
@@ -26,15 +28,26 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many existing paths a plain path or a glob names."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a plain path or a glob names anything."""
     files, location = locate(spark, pattern)
-    return len(files.globStatus(location) or ())
+    return len(files.globStatus(location) or ()) > 0
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a plain path or a glob names anything."""
-    return count_matches(spark, pattern) > 0
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of ``path_of(0), path_of(1), ...`` exist, if they are made in that order.
+
+    Nothing is listed: about ``2 log2 n`` of the paths are looked up.
+    """
+
+    def is_missing(number: int) -> bool:
+        files, location = locate(spark, path_of(number))
+        return not files.exists(location)
+
+    beyond = 1
+    while not is_missing(beyond - 1):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=is_missing)
 
 
 def _before_wildcards(pattern: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from doublebill.operators.grouping import Transform
 from doublebill.schemas import FEED, LONG, record
 from doublebill.session import overriding, shuffle_partitions
-from doublebill.sources.paths import count_matches
+from doublebill.sources.paths import count_numbered
 from doublebill.sources.scratch import scratch_scope
 from doublebill.sources.tables import read_folders
 from doublebill.streaming.feed import is_timely
@@ -72,7 +72,7 @@ class LiveTable:
     def changes(self, spark: SparkSession, output: str, since: int = 0) -> DataFrame:
         """The rows of the complete batches from number ``since`` on, each with its ``batch``."""
         table = f"{output}/{self.name}"
-        n_complete = count_matches(spark, f"{table}/batch=*/_SUCCESS")
+        n_complete = count_numbered(spark, lambda number: f"{table}/batch={number}/_SUCCESS")
         folders = [f"{table}/batch={number}" for number in range(since, n_complete)]
         schema = StructType([*self.schema, *record(batch=LONG)])
         return read_folders(spark, schema, folders, basePath=table)

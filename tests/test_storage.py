@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doublebill.schemas import INT, TEXT, record
-from doublebill.sources import commits
+from doublebill.sources import commits, paths
 from doublebill.sources.commits import Claim, ConcurrentUpdate
 from doublebill.sources.scratch import materialize, scratch_folder, scratch_scope
 from doublebill.sources.store import Store, Table, Update, purge, updating
@@ -142,6 +142,21 @@ def test_a_half_written_commit_leaves_the_previous_tables(spark, tmp_path):
     assert rows(Store(spark, str(tmp_path)).read(KEYED)) == [("a", 1)]
 
 
+def test_numbered_files_are_counted_by_a_few_lookups(spark, tmp_path):
+    asked = []
+
+    def path_of(number):
+        asked.append(number)
+        return f"{tmp_path}/{number}"
+
+    for n in (0, 1, 2, 3, 4, 7, 8, 9, 3000):
+        for number in range(n):
+            (tmp_path / str(number)).touch()
+        asked.clear()
+        assert paths.count_numbered(spark, path_of) == n
+        assert len(asked) <= 2 * n.bit_length() + 1
+
+
 def test_an_unwritten_table_is_empty(spark, tmp_path):
     empty = Store(spark, str(tmp_path)).read(KEYED)
     assert empty.schema == KEYED.schema and empty.isEmpty()
