@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from doublebill.operators.edits import forgotten_users
 from doublebill.operators.lines import summarize_faults
-from doublebill.plans import maintenance, merge, report
+from doublebill.plans import maintenance, merge, report, stored_lists
 from doublebill.plans.ingest import ingest_logs
 from doublebill.plans.report import OnMalformed
 from doublebill.plans.tables import build_co_rating_table, publish_private_pairs
@@ -19,6 +19,7 @@ from doublebill.session import build_session
 from doublebill.sources.logs import read_numbered_logs, watch_logs
 from doublebill.sources.paths import exists, read_small_file, require_apart
 from doublebill.sources.scratch import materialize
+from doublebill.sources.store import Store
 from doublebill.sources.tables import load_histories, publish
 from doublebill.streaming import tables, windows
 from doublebill.streaming.feed import read_feed
@@ -46,6 +47,7 @@ LIVE_TABLES = {
     "sessions": windows.read_sessions,
     "daily-charts": windows.read_charts,
 }
+LIST_LAYOUTS = {"nested": stored_lists.read_lists, "flat": stored_lists.read_entries}
 
 
 def _validate(spark: SparkSession, logs: str) -> None:
@@ -80,6 +82,14 @@ def _forget(spark: SparkSession, edits: str, store: str) -> None:
     maintenance.erase_users(forgotten_users(spark.read.schema(EDITS).parquet(edits)), store)
 
 
+def _export_lists(spark: SparkSession, store: str, output: str, layout: str = "nested") -> None:
+    """Write a store's co-rating lists as a plain table, with a row per pair or per entry."""
+    require_apart(spark, store, output)
+    if stored_lists.LIST_SHARES not in (current := Store(spark, store)):
+        raise FileNotFoundError(f"{store} holds no co-rating lists")
+    publish(LIST_LAYOUTS[layout](current), output)
+
+
 def _create_current(spark: SparkSession, ratings: str, store: str) -> None:
     """Start a store of current ratings from a Parquet table of ratings."""
     require_apart(spark, ratings, store)
@@ -135,6 +145,7 @@ COMMANDS = {
     "append": maintenance.append_logs,
     "refresh": _refresh,
     "forget": _forget,
+    "export-lists": _export_lists,
     "create-current": _create_current,
     "merge": _merge,
     "stream": _stream,
@@ -148,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     details = {
         "on_malformed": {"choices": [choice.value for choice in OnMalformed]},
         "page_size": {"type": int},
+        "layout": {"choices": list(LIST_LAYOUTS)},
         "job": {"choices": list(STREAMS)},
         "table": {"choices": list(LIVE_TABLES)},
         "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "%(choices)s"},
