@@ -11,6 +11,7 @@ from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import pair_movies, pair_up
 from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import complete, rated_movies
+from doublebill.operators.stripes import pair_key
 from doublebill.operators.support import count_raters, with_audience
 from doublebill.schemas import PAIR, USER_MOVIE
 from doublebill.sources.scratch import materialize
@@ -106,10 +107,11 @@ def size_quantiles(
     They are read off a histogram, which stays tiny: n different sizes take n(n+1)/2 rows.
     """
     entries = rated_movies(ratings)
+    pairs = pair_movies(ratings)
     groups = {
         "user_movies": entries.groupBy("user_id"),
         "movie_raters": entries.groupBy("movie_id"),
-        "pair_raters": pair_movies(ratings).groupBy(*PAIR),
+        "pair_raters": pairs.groupBy(*pair_key(pairs)),
     }
     sizes = (group.count().select(F.lit(name), "count") for name, group in groups.items())
     histogram = reduce(DataFrame.union, sizes).toDF("measure", "size").groupBy("measure", "size")
