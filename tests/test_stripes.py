@@ -15,6 +15,7 @@ from tests.helpers import assert_matches_sql, expected_lists, final_plan, rows
 # Each of these must give the rows of its SQL when its most popular movies are split into shards.
 GATHERING = [
     "co_purchases_from_orders",
+    "predict_from_neighbours",
 ]
 
 
