@@ -1,19 +1,15 @@
-"""Very similar movies, found without pairing every user's movies."""
+"""Very similar movies, by their audiences or by their whole rating columns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doublebill.operators.joins import lookup, with_group_size
-from doublebill.operators.overlap import (
-    candidate_pairs,
-    exact_overlaps,
-    minhash_signatures,
-    shared_items,
-)
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.overlap import candidate_pairs, exact_overlaps, minhash_signatures
+from doublebill.operators.pairs import gather_pairs, pair_up
 from doublebill.operators.ranking import running_totals
 from doublebill.operators.ratings import highest_ratings, on_scale, rated_movies
-from doublebill.schemas import PAIR, USER_MOVIE
+from doublebill.operators.support import count_raters
+from doublebill.schemas import PAIR, RATINGS, USER_MOVIE
 from doublebill.sources.scratch import materialize
 
 
@@ -37,34 +33,37 @@ def similar_audiences(
 def similar_columns(ratings: DataFrame, min_cosine: float = 0.4, min_raters: int = 5) -> DataFrame:
     """All pairs whose whole rating columns, zero where unrated, have a high cosine, ``est_cosine``.
 
-    Each column is read from its busiest rater to its quietest. What two columns have in common ends
-    at their last common rater, so the cosine is at most the product of their lengths up to there.
-    A rater proposes only the pairs for which that is enough, and so the longer a history, the less
-    of it is paired (Anastasiu and Karypis, "L2AP", 2014). No pair is missed; values are exact.
+    The products are summed over the pairs of each history, so the cost does not grow with the
+    audiences. A very long history is only looked into, for the pairs that can reach ``min_cosine``.
+    No pair is missed; values are exact.
     """
     entries = highest_ratings(on_scale(ratings))
     columns = entries.groupBy("movie_id").agg(
-        F.count("*").alias("size"), F.expr("sqrt(sum(rating * rating)) AS length")
+        F.count("*").alias("size"), F.expr("sum(rating * rating) AS squares")
     )
     members = lookup(entries, columns.where(F.col("size") >= min_raters), ["movie_id"])
-    members = materialize(members.select(*USER_MOVIE, "size", F.expr("rating / length AS unit")))
-    return (
-        shared_items(_within_reach(members, min_cosine), members, "movie_id", "user_id")
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(smaller_unit * larger_unit) AS est_cosine"))
-        .where(F.col("est_cosine") >= min_cosine)
-    )
+    members = materialize(members.select(*RATINGS.names, "squares"))
+    pairs = gather_pairs(members, wanted=lambda: _within_reach(members, min_cosine))
+    cosine = F.expr("sum((rating_1 / sqrt(squares_1)) * (rating_2 / sqrt(squares_2)))")
+    measured = count_raters(pairs, est_cosine=cosine)
+    return measured.where(F.col("est_cosine") >= min_cosine).drop("n_raters")
 
 
 def _within_reach(members: DataFrame, min_cosine: float) -> DataFrame:
-    bar, square = min_cosine - 1e-9, F.col("unit") ** 2
+    """The pairs whose cosine can be ``min_cosine``; a pair may be listed more than once.
+
+    Each column is read from its busiest rater to its quietest. What two columns have in common ends
+    at their last common rater, so the cosine is at most the product of their lengths up to there.
+    A rater proposes only the pairs for which that is enough, and so the longer a history, the less
+    of it is paired (Anastasiu and Karypis, "L2AP", 2014).
+    """
+    bar, square = min_cosine - 1e-9, F.expr("rating * rating / squares")
     raters = with_group_size(members, "user_id", "n_movies", at_least=2)
     summed = running_totals(raters, ["movie_id"], [F.desc("n_movies"), "user_id"], square=square)
     reach = F.sqrt(F.col("square_before") + square)
     # Of two lengths whose product reaches the bar, one reaches its square root.
     entries = summed.where(reach >= bar).select(
-        *USER_MOVIE, "size", reach.alias("reach"), (reach**2 >= bar).alias("leads")
+        *USER_MOVIE, reach.alias("reach"), (reach**2 >= bar).alias("leads")
     )
     pairs = pair_up(materialize(entries), touching="leads")
-    close = pairs.where(F.col("reach_1") * F.col("reach_2") >= bar)
-    return materialize(close.select(*PAIR, "size_1", "size_2").distinct())
+    return pairs.where(F.col("reach_1") * F.col("reach_2") >= bar).select(*PAIR)
