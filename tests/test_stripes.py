@@ -16,6 +16,7 @@ from tests.helpers import assert_matches_sql, expected_lists, final_plan, rows
 GATHERING = [
     "co_purchases_from_orders",
     "predict_from_neighbours",
+    "slope_one_predictions",
 ]
 
 
