@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from doublebill.functions.times import micros, time_slot, utc_date
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import gather_pairs, pair_up
 from doublebill.operators.ranking import number_rows
 from doublebill.operators.ratings import first_rated, timed
+from doublebill.operators.stripes import SHARD, pair_key
 from doublebill.operators.support import count_raters
-from doublebill.schemas import PAIR, USER_MOVIE
+from doublebill.schemas import USER_MOVIE
 from doublebill.sources.scratch import materialize
 
 
 def monthly_growth(ratings: DataFrame) -> DataFrame:
     """Per pair and UTC month: the users who completed the pair in it, and all who had by then."""
     month = F.trunc(utc_date("rated_at"), "month").alias("month")
+    pairs = gather_pairs(materialize(first_rated(ratings).select(*USER_MOVIE, month)))
+    key = pair_key(pairs)
     return (
-        pair_up(materialize(first_rated(ratings).select(*USER_MOVIE, month)))
-        .groupBy(*PAIR, F.greatest("month_1", "month_2").alias("month_start"))
+        pairs.groupBy(*key, F.greatest("month_1", "month_2").alias("month_start"))
         .agg(F.count("*").alias("n_new"))
-        .withColumn("n_total", F.sum("n_new").over(Window.partitionBy(PAIR).orderBy("month_start")))
+        .withColumn("n_total", F.sum("n_new").over(Window.partitionBy(key).orderBy("month_start")))
+        .drop(SHARD)
     )
 
 
