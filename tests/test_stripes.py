@@ -17,6 +17,7 @@ GATHERING = [
     "co_purchases_from_orders",
     "predict_from_neighbours",
     "slope_one_predictions",
+    "co_ratings_paged",
 ]
 
 
