@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.models.holdout import Split
 from doublebill.models.neighbours import score_unseen
 from doublebill.models.popularity import popular_unseen, popularity_chart
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import gather_pairs
 from doublebill.operators.ranking import top_k
 from doublebill.operators.support import count_raters, strongest_partners
 from doublebill.schemas import USER_MOVIE
@@ -51,6 +51,31 @@ def ranking_metrics(
     )
 
 
+def most_co_rated(entries: DataFrame, k: int) -> DataFrame:
+    """Each ``movie_id`` with the ``k`` ``neighbour_id`` of most common raters, then of least id.
+
+    Most pairs have a single rater. Such a partner ranks below every partner with a lesser id, so it
+    can place only if it is among the first ids of that rater's history. The others are not ranked.
+    """
+    repeated = count_raters(gather_pairs(entries, min_groups=2), at_least=2)
+    strong = materialize(strongest_partners(repeated, "n_raters", k))
+    served = strong.where(F.col("place") == k).select("movie_id")
+    firsts = top_k(entries, ["user_id"], ["movie_id"], k + 1).groupBy("user_id")
+    firsts = firsts.agg(F.collect_list("movie_id").alias("firsts"))
+    by_id = F.dense_rank().over(Window.partitionBy("movie_id").orderBy("neighbour_id"))
+    weak = (
+        lookup(lookup(entries, served, ["movie_id"], "left_anti"), firsts, ["user_id"])
+        .hint("rebalance", "movie_id")
+        .select("movie_id", F.explode("firsts").alias("neighbour_id"))
+        .where("movie_id != neighbour_id")
+        .withColumns({"place": by_id, "n_raters": F.lit(1)})
+        .where(F.col("place") <= k)
+    )
+    partners = strong.unionByName(weak).groupBy("movie_id", "neighbour_id")
+    partners = partners.agg(F.max("n_raters").alias("n_raters"))
+    return top_k(partners, ["movie_id"], [F.desc("n_raters"), "neighbour_id"], k)
+
+
 def compare_with_popularity(split: Split, cutoffs: Sequence[int] = (1, 5, 10)) -> DataFrame:
     """``ranking_metrics`` of recommending by ``co_rated`` votes, and what is ``popular``.
 
@@ -58,7 +83,7 @@ def compare_with_popularity(split: Split, cutoffs: Sequence[int] = (1, 5, 10)) -
     """
     train, depth = split.train.select(*USER_MOVIE), max(cutoffs)
     seen = materialize(lookup(train, split.test.select("user_id"), ["user_id"], "left_semi"))
-    partners = materialize(strongest_partners(count_raters(pair_up(train)), "n_raters", k=10))
+    partners = materialize(most_co_rated(train, k=10))
     votes = score_unseen(seen, partners, "n_raters")
     lists = {
         "popular": popular_unseen(seen, popularity_chart(train), depth),

@@ -18,6 +18,7 @@ GATHERING = [
     "predict_from_neighbours",
     "slope_one_predictions",
     "co_ratings_paged",
+    "evaluate_recommendations",
 ]
 
 
