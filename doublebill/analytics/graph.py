@@ -12,6 +12,9 @@ from doublebill.operators.support import audience_overlaps, count_raters
 from doublebill.schemas import PAIR, RATINGS, USER_MOVIE
 from doublebill.sources.scratch import materialize
 
+# Up to this many ids are sent to every task, to find their ratings without a shuffle.
+MOST_BROADCAST_IDS = 500_000
+
 
 def _edges(pairs: DataFrame) -> DataFrame:
     weighted = pairs.select(*PAIR, F.col("n_raters").alias("weight"))
@@ -113,12 +116,31 @@ def strengths(ratings: DataFrame, carry_over: float = 0.5, error: float = 2e-5)
 def dense_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 5) -> DataFrame:
     """The largest set of ratings in which every user and every movie has enough of them.
 
-    Thin users and movies are peeled off in turn until a pass removes nothing.
+    Thin users and movies are peeled off until none is left. A pass rewrites only the counts: each
+    rating of a user or movie that goes is taken off the count at its other end.
     """
-    core, size, last_size = highest_ratings(ratings), None, 0
-    while size != last_size:
-        kept = with_group_size(core.select(*RATINGS.names), "user_id", "n_user_movies", min_movies)
-        kept = with_group_size(kept, "movie_id", "n_movie_users", min_users)
-        core = materialize(kept, superseding=core)
-        size, last_size = core.count(), size
+    rated = materialize(highest_ratings(ratings))
+
+    def ends(rows: DataFrame, side: str, change: int) -> DataFrame:
+        return rows.select(F.lit(side), side, F.lit(change)).toDF("side", "id", "n")
+
+    def added_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("side", "id").agg(F.sum("n").alias("n")).where("n > 0")
+
+    def of_side(nodes: DataFrame, side: str, name: str = "n") -> DataFrame:
+        return nodes.where(F.col("side") == side).select("id", "n").toDF(side, name)
+
+    is_thin = F.col("n") < F.when(F.col("side") == "user_id", min_movies).otherwise(min_users)
+    counts = materialize(added_up(ends(rated, "user_id", 1).union(ends(rated, "movie_id", 1))))
+    while n_thin := dict(counts.where(is_thin).groupBy("side").count().collect()):
+        changes = counts.where(~is_thin)
+        for side, other in (USER_MOVIE, USER_MOVIE[::-1]):
+            if side in n_thin:
+                thin = of_side(counts.where(is_thin), side)
+                thin = F.broadcast(thin) if n_thin[side] <= MOST_BROADCAST_IDS else thin
+                changes = changes.union(ends(lookup(rated, thin, [side], "left_semi"), other, -1))
+        counts = materialize(added_up(changes), superseding=counts)
+
+    core = lookup(rated, of_side(counts, "user_id", "n_user_movies"), ["user_id"])
+    core = lookup(core, of_side(counts, "movie_id", "n_movie_users"), ["movie_id"])
     return core.select(*RATINGS.names, "n_user_movies", "n_movie_users")
