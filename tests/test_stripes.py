@@ -19,6 +19,7 @@ GATHERING = [
     "slope_one_predictions",
     "co_ratings_paged",
     "evaluate_recommendations",
+    "co_ratings_table",
     "co_ratings",
     "top_similar_movies",
 ]
