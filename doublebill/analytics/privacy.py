@@ -2,15 +2,15 @@
 
 import hashlib
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doublebill.functions.evaluation import once
 from doublebill.operators.joins import lookup, with_group_size
-from doublebill.operators.pairs import pair_up
+from doublebill.operators.pairs import gather_pairs, pair_up
 from doublebill.operators.ratings import highest_ratings, rated_movies
+from doublebill.operators.stripes import pair_key
 from doublebill.operators.support import with_audience
 from doublebill.schemas import PAIR
 from doublebill.sources.scratch import materialize
@@ -28,24 +28,17 @@ def reidentification_risk(ratings: DataFrame) -> DataFrame:
     """
     entries = materialize(highest_ratings(ratings))
     users = entries.groupBy("user_id").agg(F.expr("count(*) * (count(*) - 1) DIV 2 AS n_pairs"))
-    users = materialize(users.withColumn("user_no", F.monotonically_increasing_id()))
-    shared = lookup(with_audience(entries, at_least=2), users, ["user_id"])
-    shared = materialize(shared.select("user_no", "movie_id", "rating"))
-    pairs = pair_up(shared, within=["user_no"], min_groups=2)
-
-    someone = F.max("user_no").alias("user_no")
-    rated = materialize(
-        pairs.groupBy(*PAIR, "rating_1", "rating_2").agg(someone, F.count("*").alias("n"))
-    )
-    unrated = rated.groupBy(*PAIR).agg(someone, F.sum("n").alias("n"))
-    tallies = (
-        pairs.selectExpr("user_no", "1 AS common", "1 AS common_rated"),
-        unrated.where("n = 1").selectExpr("user_no", "-1", "0"),
-        rated.where("n = 1").selectExpr("user_no", "0", "-1"),
-    )
-    sums = (F.sum(name).alias(name) for name in ("common", "common_rated"))
-    common = reduce(DataFrame.union, tallies).groupBy("user_no").agg(*sums)
-    return users.join(common, "user_no", "left").selectExpr(
+    shared = materialize(with_audience(entries, at_least=2).select(*entries.columns))
+    pairs = gather_pairs(shared, min_groups=2)
+
+    def has_company(*alike: str) -> Column:
+        return F.count("*").over(Window.partitionBy(*pair_key(pairs), *alike)) > 1
+
+    # In this order, one sort serves both windows.
+    marked = pairs.withColumn("common_rated", has_company("rating_1", "rating_2"))
+    marked = marked.withColumn("common", has_company())
+    tallies = (F.count_if(name).alias(name) for name in ("common", "common_rated"))
+    return users.join(marked.groupBy("user_id").agg(*tallies), "user_id", "left").selectExpr(
         "user_id",
         "n_pairs",
         "n_pairs - coalesce(common, 0) AS n_unique_pairs",

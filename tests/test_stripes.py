@@ -20,6 +20,7 @@ GATHERING = [
     "co_ratings_paged",
     "evaluate_recommendations",
     "co_ratings_table",
+    "reidentification_risk",
     "co_ratings",
     "top_similar_movies",
 ]
