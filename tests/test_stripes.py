@@ -22,6 +22,7 @@ GATHERING = [
     "co_ratings_table",
     "reidentification_risk",
     "co_ratings",
+    "recommend_from_neighbours",
     "top_similar_movies",
 ]
 
