@@ -23,6 +23,7 @@ GATHERING = [
     "reidentification_risk",
     "co_ratings",
     "recommend_from_neighbours",
+    "co_ratings_latest_only",
     "top_similar_movies",
 ]
 
