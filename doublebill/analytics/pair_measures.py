@@ -15,7 +15,7 @@ from doublebill.functions.arithmetic import (
     sum_of_products,
 )
 from doublebill.operators.joins import lookup
-from doublebill.operators.pairs import both_ways, pair_highest, pair_movies, pair_up
+from doublebill.operators.pairs import both_ways, gather_pairs, pair_highest, pair_movies, pair_up
 from doublebill.operators.ratings import highest_ratings, rated_movies
 from doublebill.operators.support import audience_overlaps, count_raters, with_audience
 from doublebill.schemas import PAIR, RATINGS
@@ -90,14 +90,14 @@ def rating_similarities(ratings: DataFrame, min_raters: int = 3) -> DataFrame:
     """
     entries = highest_ratings(ratings)
     users = entries.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    above_mean = F.expr("(rating * n - total) / n AS offset")
     entries = lookup(with_audience(entries, min_raters), users, ["user_id"])
-    entries = entries.select(*RATINGS.names, above_mean)
+    entries = materialize(entries.select(*RATINGS.names, "n", "total"))
+    above_mean = {f"offset_{n}": F.expr(f"(rating_{n} * n - total) / n") for n in (1, 2)}
 
     sides = ((1, 2), (1, 1), (2, 2))
     operands = [(f"rating_{a}", f"rating_{b}") for a, b in sides]
     return count_raters(
-        pair_up(materialize(entries), min_groups=min_raters),
+        gather_pairs(entries, users.columns, min_groups=min_raters).withColumns(above_mean),
         min_raters,
         cosine=cosine(*starmap(sum_of_products, operands)),
         pearson=cosine(*starmap(scaled_covariance, operands)),
