@@ -68,11 +68,7 @@ def recency_scores(
     """Per pair: its common raters, each weighed down by the age of their last rating of either."""
     entries = timed(ratings).select(*USER_MOVIE, "rated_at")
     now = entries.agg(F.max("rated_at")).scalar()
-    age = F.unix_micros(now) - F.unix_micros("rated_at")
-    weighted = entries.withColumn("weight", F.pow(0.5, age / micros(half_life)))
-    return count_raters(
-        pair_up(weighted, min_groups=min_raters),
-        min_raters,
-        score=F.sum(F.greatest("weight_1", "weight_2")),
-        last_rated_at=F.max(F.greatest("rated_at_1", "rated_at_2")),
-    )
+    last = F.greatest("rated_at_1", "rated_at_2")
+    weight = F.pow(0.5, (F.unix_micros(now) - F.unix_micros(last)) / micros(half_life))
+    pairs = gather_pairs(entries, min_groups=min_raters).withColumn("weight", weight)
+    return count_raters(pairs, min_raters, score=F.sum("weight"), last_rated_at=F.max(last))

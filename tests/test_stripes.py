@@ -25,6 +25,7 @@ GATHERING = [
     "recommend_from_neighbours",
     "co_ratings_latest_only",
     "pair_rating_similarity",
+    "recency_weighted_pairs",
     "top_similar_movies",
 ]
 
