@@ -80,6 +80,22 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(frame, metric="shuffleRecordsWritten"):
+    """The rows that computing ``frame`` shuffles or, as ``dataSize``, their uncompressed bytes."""
+
+    def total(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(step.plan())
+        own = step.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(step.children().apply(n)) for n in range(step.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def side_by_side(function, arguments):
     """The finished future of each call. One query on small tables leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
