@@ -4,6 +4,7 @@ A stripe is one entry of a history, with the entries after it as one array per c
 shuffled by their first movie and become pair rows only where they arrive, so the first movie and
 the user travel once per stripe. A popular first movie is split into shards by the second movie.
 The number of tasks follows the number of pairs, so that each task groups its own in memory.
+Ids and whole numbers travel packed (``functions.packing``).
 """
 
 import math
@@ -11,10 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from doublebill.functions.packing import from_code, pack, to_code, unpack
 from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.histories import leading_entries
-from doublebill.schemas import PAIR
+from doublebill.schemas import INT, LONG, PAIR, TEXT
 from doublebill.session import shuffle_partitions
 
 SHARD = "_shard"
@@ -53,31 +56,57 @@ def gather(
     width = tasks_for(entries, n_pairs)
     senders = tasks_for(entries, n_entries + n_pairs / _TASKS_PER_SENDER)
     first, second = ([f"{name}_{side}" for name in fields] for side in (1, 2))
-    stripes = _stripes(entries.repartition(senders, *within), within, fields, keep_repeats)
+    kinds = {name: entries.schema[name].dataType for name in fields}
+    coded = [name for name, kind in kinds.items() if _packs_well(name, kind)]
+    stripes = _stripes(entries.repartition(senders, *within), within, fields, keep_repeats, coded)
     for pairs in formed:
-        stripes = stripes.union(pairs.select(*within, *first, *map(F.array, second)))
+        singles = pairs.withColumns({f"{name}_2": to_code(F.col(f"{name}_2")) for name in coded})
+        stripes = stripes.union(singles.select(*within, *first, *map(F.array, second)))
     if n_pairs > ROWS_PER_TASK:
         stripes = _sharded(stripes, second, _popular(entries, n_entries, n_pairs))
     else:
         stripes = stripes.withColumn(SHARD, F.explode(F.lit([0])))
-    placed = stripes.repartition(width, first[0], SHARD)
-    opened = placed.select("*", F.posexplode_outer(second[0]).alias("_at", "_movie"))
-    values = (F.get(name, "_at").alias(name) for name in second[1:])
-    return opened.select(*within, *first, F.col("_movie").alias(second[0]), *values, SHARD)
+    packed = stripes.withColumns({f"{name}_2": pack(f"{name}_2") for name in coded})
+    placed = packed.repartition(width, first[0], SHARD)
+    return _opened(placed, kinds, coded).select(*within, *first, *second, SHARD)
+
+
+def _packs_well(name: str, kind: DataType) -> bool:
+    """Ratings and counts have few digits, whereas a numbered movie is compact as it is."""
+    return kind == TEXT or (kind in (INT, LONG) and name != "movie_id")
+
+
+def _opened(stripes: DataFrame, kinds: dict[str, DataType], coded: Sequence[str]) -> DataFrame:
+    """A row for each second entry of the packed ``stripes``."""
+    lists = stripes.withColumns({f"{name}_2": unpack(f"{name}_2") for name in coded})
+    rows = lists.select("*", F.posexplode_outer("movie_id_2").alias("_at", "_movie"))
+    at = F.col("_at") - int("movie_id" in coded)
+
+    def value(name: str) -> Column:
+        is_coded = name in coded
+        held = F.col("_movie") if name == "movie_id" else F.get(f"{name}_2", at + int(is_coded))
+        return from_code(held, kinds[name]) if is_coded else held
+
+    return rows.where(at >= 0).withColumns({f"{name}_2": value(name) for name in kinds})
 
 
 def _stripes(
-    placed: DataFrame, within: Sequence[str], fields: Sequence[str], keep_repeats: bool
+    placed: DataFrame,
+    within: Sequence[str],
+    fields: Sequence[str],
+    keep_repeats: bool,
+    coded: Sequence[str],
 ) -> DataFrame:
     lists, entries = collect_sorted(placed, within, fields, "_all", shuffle=False), F.col("_all")
     if not keep_repeats:
         once_each = F.concat(leading_entries(entries), F.slice(entries, -1, 1))
         lists = lists.withColumn("_all", once_each)
     lists = lists.withColumns({name: entries[name] for name in fields})
+    lists = lists.withColumns({name: F.transform(name, to_code) for name in coded})
     at, own = F.col("_at"), F.col("_own")
     return (
         lists.select("*", F.posexplode_outer(entries).alias("_at", "_own"))
-        .where(own["movie_id"] < F.get("movie_id", at + 1))
+        .where(own["movie_id"] < F.get(entries, at + 1)["movie_id"])
         .select(
             *within,
             *(own[name].alias(f"{name}_1") for name in fields),
