@@ -1,9 +1,13 @@
 """Matrix factorization with biases, by alternating least squares.
 
 MLlib's ALS needs 32-bit ids and holds all ratings of a movie in one task. Here ids stay text, and
-each movie's normal equations are plain sums that every task adds to before the shuffle.
+the normal equations are plain sums, so that a popular movie's are added up by all tasks. The
+ratings are partitioned once for each side; after that only vectors travel along them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,13 +16,19 @@ from pyspark.sql.types import ArrayType
 
 from doublebill.functions.vectors import dot, hashed_vector
 from doublebill.models.biases import store_mean
+from doublebill.operators.graphs import sending_along
+from doublebill.operators.grouping import Transform, large_groups
 from doublebill.operators.joins import lookup
 from doublebill.operators.ratings import clamp_to_scale
+from doublebill.operators.sifting import annotate
+from doublebill.operators.stripes import tasks_for
 from doublebill.schemas import DOUBLE, RATINGS
 from doublebill.sources.scratch import materialize, scratch_scope
 from doublebill.sources.tables import publish
 
 BIAS_PENALTY = 2.0
+# A row of partial sums takes about as many bytes as this many ratings with their vectors.
+_RATINGS_PER_SUM = 4
 
 
 def fit_factors(
@@ -35,15 +45,44 @@ def fit_factors(
             hashed_vector("movie_id", rank).alias("factors"),
         )
         fit, users = _best_fit(rank, penalty), None
-        for _ in range(iterations):
-            with_movies = lookup(offsets, movies, ["movie_id"])
-            users = materialize(_refit(with_movies, "user_id", fit), superseding=users)
-            with_users = lookup(offsets, users, ["user_id"])
-            movies = materialize(_refit(with_users, "movie_id", fit), superseding=movies)
+        width = tasks_for(offsets, 2 * offsets.count())
+        with (
+            _refitting(offsets, "user_id", "movie_id", fit, width) as fit_users,
+            _refitting(offsets, "movie_id", "user_id", fit, width) as fit_movies,
+        ):
+            for _ in range(iterations):
+                users = materialize(fit_users(movies), superseding=users)
+                movies = materialize(fit_movies(users), superseding=movies)
         publish(users, f"{model}/users")
         publish(movies, f"{model}/movies")
 
 
+@contextmanager
+def _refitting(
+    offsets: DataFrame, key: str, other: str, fit: Column, width: int
+) -> Iterator[Transform]:
+    """Yields the function that fits every ``key`` to a table of the ``other`` side's vectors.
+
+    Partial sums are shuffled only for a key with several ratings in each of the ``width`` tasks.
+    For the rest they would be larger than the ratings themselves.
+    """
+    edges = offsets.select(other, key, "offset").toDF("source", "target", "offset")
+    busy = large_groups(edges, ["target"], _RATINGS_PER_SUM * width)
+    if busy is not None:
+        edges = annotate(edges, busy.select("target", F.lit(True).alias("busy")), ["target"])
+
+    with sending_along(edges, width) as send:
+
+        def refit(vectors: DataFrame) -> DataFrame:
+            ratings = send(vectors.withColumnRenamed(other, "node")).withColumnRenamed("node", key)
+            if busy is None:
+                return _refit(ratings.repartition(width, key), key, fit)
+            gathered = ratings.where("busy IS NULL").repartition(width, key)
+            return _refit(gathered, key, fit).union(_refit(ratings.where("busy"), key, fit))
+
+        yield refit
+
+
 def _best_fit(rank: int, penalty: float) -> Column:
     """Aggregate: the bias and factors that best explain ``offset``, given the other side's."""
     rows, columns = np.triu_indices(rank + 1)
