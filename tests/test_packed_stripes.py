@@ -1,12 +1,13 @@
 """Stripes travel packed, and every id and number arrives as it left."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from doublebill.operators.lists import co_ratings
-from doublebill.operators.pairs import gather_pairs
+from doublebill.operators.lists import co_ratings, collect_raters
+from doublebill.operators.pairs import gather_pairs, pair_latest
 from doublebill.schemas import RATINGS
 from doublebill.sources.scratch import materialize
-from tests.helpers import INT_MAX, INT_MIN, expected_lists, rows, shuffled
+from tests.helpers import INT_MAX, INT_MIN, at, expected_lists, rows, shuffled
 
 N_PAIR_ROWS = 2 * 200 * 199 // 2
 
@@ -34,3 +35,8 @@ def test_a_null_value_keeps_its_place_in_a_stripe(spark):
     entries = spark.createDataFrame([("u", "A", 1), ("u", "B", None), ("u", "C", 3)], RATINGS)
     pairs = gather_pairs(entries).select("movie_id_1", "movie_id_2", "rating_2")
     assert rows(pairs) == [("A", "B", None), ("A", "C", 3), ("B", "C", 3)]
+
+
+def test_current_ratings_are_shuffled_packed_and_without_their_times(ratings):
+    lists = collect_raters(pair_latest(ratings.withColumn("rated_at", F.lit(at()))))
+    assert shuffled(lists, "dataSize") < 8 * N_PAIR_ROWS
