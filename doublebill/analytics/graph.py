@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.graphs import connected_components, sending_along, sending_through_raters
+from doublebill.operators.graphs import (
+    connected_components,
+    sending_along,
+    sending_through_raters,
+    summing_along,
+)
 from doublebill.operators.joins import lookup, with_group_size
-from doublebill.operators.pairs import both_ways, pair_movies
+from doublebill.operators.pairs import both_ways, gather_pairs
+from doublebill.operators.ranking import number_rows
 from doublebill.operators.ratings import complete, highest_ratings, on_scale, rated_movies
 from doublebill.operators.solver import solve
 from doublebill.operators.support import audience_overlaps, count_raters
@@ -21,9 +27,9 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return materialize(both_ways(weighted, movie_id=("source", "target")))
 
 
-def _nodes(ratings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every rated movie as ``node``, with ``n_links`` and their total ``weight``, null if none."""
-    rated = complete(ratings).select(F.col("movie_id").alias("node"), F.lit(None).alias("weight"))
+def _nodes(movies: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each of ``movies`` as ``node``, with ``n_links`` and their total ``weight``, null if none."""
+    rated = movies.toDF("node").withColumn("weight", F.lit(None))
     nodes = rated.union(edges.select("source", "weight")).groupBy("node")
     return nodes.agg(F.count("weight").alias("n_links"), F.sum("weight").alias("weight"))
 
@@ -33,7 +39,7 @@ def families(ratings: DataFrame, min_raters: int = 2, min_similarity: float = 0.
     edges = _edges(audience_overlaps(rated_movies(ratings), min_raters, min_similarity))
     links = edges.where("source < target").select("source", "target").toDF("node_1", "node_2")
     movies = (
-        _nodes(ratings, edges)
+        _nodes(complete(ratings).select("movie_id"), edges)
         .join(connected_components(links), "node", "left")
         .select("node", F.coalesce("component", "node"), "n_links")
         .toDF("movie_id", "family_id", "n_links")
@@ -73,20 +79,31 @@ def pagerank(
 
     Links are undirected, so visits per unit of link weight solve a symmetric system, in far fewer
     passes than power iteration takes. A residual of r puts every visit count within a share r.
+    The movies are numbered first, so that neither the pairs nor the passes handle their ids.
     """
-    edges = _edges(count_raters(pair_movies(ratings, min_raters), min_raters))
-    nodes = materialize(_nodes(ratings, edges))
-    system = nodes.where("n_links > 0").withColumns(
-        {"diagonal": F.col("weight"), "target": F.lit(1), "tolerance": F.lit(relative_error / 2)}
+    rated = complete(ratings).select(*USER_MOVIE)
+    movies = number_rows(rated.select("movie_id").distinct(), [], ["movie_id"])
+    movies = materialize(movies.toDF("movie_id", "node"))
+    numbered = lookup(rated, movies, ["movie_id"]).select("user_id", "node").toDF(*USER_MOVIE)
+    pairs = gather_pairs(materialize(numbered), min_groups=min_raters)
+    links = materialize(count_raters(pairs, min_raters))
+    edges = both_ways(links.withColumnRenamed("n_raters", "weight"), movie_id=("source", "target"))
+    nodes = materialize(_nodes(movies.select("node"), edges))
+    # The equation of a movie without links holds from the start.
+    system = nodes.select(
+        "node",
+        F.coalesce("weight", F.lit(1)).alias("diagonal"),
+        F.expr("int(n_links > 0) AS target"),
+        F.lit(relative_error / 2).alias("tolerance"),
     )
-    followed = (damping * F.col("weight") * F.col("value")).alias("value")
-    with sending_along(edges) as send:
+    followed = (damping * F.col("value")).alias("value")
+    with summing_along(edges, movies.count()) as send:
         solution = solve(system, lambda values: send(values).select("node", followed))
 
     visits = F.coalesce(F.col("weight") * F.col("value"), F.lit(1.0))
-    visited = nodes.join(solution, "node", "left").withColumn("visits", visits)
+    visited = nodes.join(solution, "node").withColumn("visits", visits)
     share = F.col("visits") / visited.agg(F.sum("visits")).scalar()
-    return visited.select(F.col("node").alias("movie_id"), "n_links", share.alias("pagerank"))
+    return visited.join(movies, "node").select("movie_id", "n_links", share.alias("pagerank"))
 
 
 def strengths(ratings: DataFrame, carry_over: float = 0.5, error: float = 2e-5) -> DataFrame:

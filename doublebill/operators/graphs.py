@@ -1,18 +1,22 @@
 """Building blocks for iterating over graphs. Every iteration ends in a table on shared storage."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doublebill.operators.grouping import Transform
+from doublebill.operators.grouping import Transform, collect_sorted
 from doublebill.operators.joins import lookup
 from doublebill.operators.pairs import both_ways
 from doublebill.session import shuffle_partitions
 from doublebill.sources.scratch import materialize
 
 EDGES_PER_SHARD = 100_000
+# A task streams the edges of its tile, and holds one block of values and one of sums.
+EDGES_PER_TILE = 8_000_000
+NODES_PER_BLOCK = 500_000
 
 
 @contextmanager
@@ -50,6 +54,40 @@ def sending_along(edges: DataFrame, width: int | None = None) -> Iterator[Transf
         placed.unpersist()
 
 
+@contextmanager
+def summing_along(edges: DataFrame, n_nodes: int) -> Iterator[Transform]:
+    """Prepare a stored table of ``source, target, weight`` between nodes numbered from 0.
+
+    Yields a function that takes ``node, value`` for all ``n_nodes``, and gives each target the
+    weighted sum of its sources' values. Nodes are dealt into blocks, and edges once into a tile per
+    two blocks. A tile gets its values as one array, and adds up its own edges before the shuffle.
+    """
+    n_tiles = max(shuffle_partitions(edges.sparkSession), edges.count() / EDGES_PER_TILE)
+    side = math.ceil(max(math.sqrt(n_tiles), n_nodes / NODES_PER_BLOCK))
+    placed = edges.selectExpr(
+        f"int(source % {side} * {side} + target % {side}) AS tile",
+        f"int(source DIV {side}) AS source_at",
+        f"int(target DIV {side}) AS target_at",
+        "weight",
+    )
+    placed = placed.repartition(math.ceil(n_tiles), "tile").persist()
+    first_tile = F.col("block") * side
+    its_tiles = F.explode(F.sequence(first_tile, first_tile + side - 1)).alias("tile")
+    target = F.expr(f"bigint(target_at) * {side} + tile % {side} AS node")
+    total = F.sum(F.col("weight") * F.get("values", "source_at")).alias("value")
+
+    def send(nodes: DataFrame) -> DataFrame:
+        dealt = nodes.withColumn("block", (F.col("node") % side).cast("int"))
+        blocks = collect_sorted(dealt, ["block"], ["node", "value"], "nodes")
+        copies = blocks.select(its_tiles, F.col("nodes.value").alias("values"))
+        return placed.join(copies.hint("shuffle_hash"), "tile").groupBy(target).agg(total)
+
+    try:
+        yield send
+    finally:
+        placed.unpersist()
+
+
 @contextmanager
 def sending_through_raters(entries: DataFrame) -> Iterator[Transform]:
     """Pass values between co-rated movies in two linear hops, without forming movie pairs.

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from doublebill.analytics import graph
 from doublebill.models import factors
 from doublebill.schemas import RATINGS
 from doublebill.sources.scratch import materialize
@@ -38,3 +40,22 @@ def test_a_factor_pass_shuffles_no_sums_of_single_ratings(spark, tmp_path, monke
         penalties = np.diag([factors.BIAS_PENALTY] + [0.3 * len(theirs)] * 6)
         expected = np.linalg.solve(inputs.T @ inputs + penalties, inputs.T @ targets)
         np.testing.assert_allclose(fitted, expected, atol=1e-9)
+
+
+def test_a_pagerank_pass_adds_up_its_links_before_the_shuffle(spark, configured, monkeypatch):
+    given = [(user, f"m{n:02}", 1) for user in ("ann", "bob") for n in range(80)]
+    ratings = materialize(spark.createDataFrame([*given, ("cat", "unlinked", 1)], RATINGS))
+    sizes, solve = [], graph.solve
+
+    def measuring(system, coupling):
+        terms = coupling(system.select("node", F.lit(1.0).alias("value")))
+        sizes.append(shuffled(terms.groupBy("node").sum("value")))
+        return solve(system, coupling)
+
+    monkeypatch.setattr(graph, "solve", measuring)
+    with configured({"spark.sql.shuffle.partitions": "25"}):
+        movies, n_links, shares = zip(*rows(graph.pagerank(ratings)))
+    visits = np.array([1 / 0.15] * 80 + [1])
+    assert (movies[-1], n_links) == ("unlinked", (79,) * 80 + (0,))
+    np.testing.assert_allclose(shares, visits / visits.sum())
+    assert max(sizes) < 10 * len(movies)
