@@ -55,7 +55,9 @@ SUGGESTIONS = LiveTable(
     "suggestions",
     record(feed_id=LONG, place=INT, user_id=TEXT, suggested_id=TEXT, similarity=DOUBLE),
 )
-SEEN = Table("seen", record(user_id=TEXT, movie_id=TEXT), key=USER_MOVIE, bucket_by=["user_id"])
+SEEN = Table(
+    "seen", record(user_id=TEXT, movie_id=TEXT), key=USER_MOVIE, bucket_by=["user_id"], sifted=True
+)
 
 
 def ingest_lines(lines: DataFrame, output: str) -> list[DataStreamWriter]:
