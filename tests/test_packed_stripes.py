@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from doublebill.models.neighbours import neighbour_table
 from doublebill.operators.lists import co_ratings, collect_raters
 from doublebill.operators.pairs import gather_pairs, pair_latest
 from doublebill.schemas import RATINGS
@@ -40,3 +41,7 @@ def test_a_null_value_keeps_its_place_in_a_stripe(spark):
 def test_current_ratings_are_shuffled_packed_and_without_their_times(ratings):
     lists = collect_raters(pair_latest(ratings.withColumn("rated_at", F.lit(at()))))
     assert shuffled(lists, "dataSize") < 8 * N_PAIR_ROWS
+
+
+def test_audiences_are_shuffled_packed_for_the_neighbour_table(ratings):
+    assert shuffled(neighbour_table(ratings, k=1), "dataSize") < 12 * N_PAIR_ROWS
