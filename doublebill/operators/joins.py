@@ -31,7 +31,11 @@ def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) ->
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_copies: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_copies: str | None = None,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Inner many-to-many join that deals the output of a big key out over all tasks, in tiles.
 
@@ -44,7 +48,7 @@ def tiled_join(
     grid = materialize(_grid_of_big_keys(left, right, on, right_copies))
     tile = [*on, "_left_block", "_right_block"]
     # A fixed width: adaptive execution would size the tasks by their input, not by their output.
-    width = shuffle_partitions(left.sparkSession)
+    width = max(min_tasks, shuffle_partitions(left.sparkSession))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))

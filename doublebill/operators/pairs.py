@@ -180,7 +180,7 @@ def gather_pairs(
         adding: a stored table of further pair rows; the columns that it lacks are null.
     """
     fields = ["movie_id", *(name for name in entries.columns if name not in (*within, "movie_id"))]
-    formed, n_formed = [], 0.0
+    formed, sides, n_others = [], None, 0.0
     n_entries, n_pairs, longest = _measure(entries, within)
     long = large_groups(entries, within, LONG_HISTORY) if longest > LONG_HISTORY else None
     if long and wanted:
@@ -192,17 +192,18 @@ def gather_pairs(
         long = large_groups(entries, within, LONG_HISTORY)
     if long:
         entries, theirs = split_off(entries, long)
-        formed.append(_pair_by_joining(theirs, within, fields, keep_repeats, None))
-        n_formed = _measure(theirs, within, F.count_distinct("movie_id"))[1]
-    if formed:
+        sides = _sides(theirs, within, fields, keep_repeats)
+        n_others = _measure(theirs, within, F.count_distinct("movie_id"))[1]
+    if formed or sides:
         n_entries, n_pairs, _ = _measure(entries, within)
     if adding is not None:
         kinds = {f"{name}_{side}": entries.schema[name] for name in fields for side in (1, 2)}
         kinds |= {name: entries.schema[name] for name in within}
         lacking = (name for name in kinds if name not in adding.columns)
         formed.append(adding.withColumns({n: F.lit(None).cast(kinds[n].dataType) for n in lacking}))
-        n_formed += adding.count()
-    return gather(entries, within, fields, keep_repeats, n_entries, n_pairs + n_formed, formed)
+        n_others += adding.count()
+    n_pairs += n_others
+    return gather(entries, within, fields, keep_repeats, n_entries, n_pairs, formed, sides)
 
 
 def _measure(
@@ -312,8 +313,7 @@ def _pair_by_joining(
 ) -> DataFrame:
     """The same pairs as ``pair_lists`` makes, without ever putting a group together."""
     item, on = fields[0], list(within)
-    firsts = _greatest(entries, within, fields)
-    seconds = _bundles(entries) if keep_repeats else firsts.withColumn("_copies", F.lit(1))
+    firsts, seconds = _sides(entries, within, fields, keep_repeats)
     if touching:
         on.append("_first_touched")
         firsts = firsts.withColumn("_first_touched", F.col(touching))
@@ -337,6 +337,14 @@ def _look_up_pairs(
     return lookup(begun, _as_side(held, within, 2), [*within, second])
 
 
+def _sides(
+    entries: DataFrame, within: Sequence[str], fields: Sequence[str], keep_repeats: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The entries that can come first in a pair, and those that can come second, as bundles."""
+    firsts = _greatest(entries, within, fields)
+    return firsts, _bundles(entries) if keep_repeats else firsts.withColumn("_copies", F.lit(1))
+
+
 def _greatest(entries: DataFrame, within: Sequence[str], fields: Sequence[str]) -> DataFrame:
     by_item = entries.groupBy(*within, fields[0]).agg(F.max(F.struct(*fields)).alias("entry"))
     return materialize(by_item.select(*within, "entry.*"))

@@ -4,7 +4,8 @@ A stripe is one entry of a history, with the entries after it as one array per c
 shuffled by their first movie and become pair rows only where they arrive, so the first movie and
 the user travel once per stripe. A popular first movie is split into shards by the second movie.
 The number of tasks follows the number of pairs, so that each task groups its own in memory.
-Ids and whole numbers travel packed (``functions.packing``).
+Ids and whole numbers travel packed (``functions.packing``). A very long history is never put
+together: it is dealt into blocks, and each of its entries has one stripe per block.
 """
 
 import math
@@ -17,8 +18,10 @@ from pyspark.sql.types import DataType
 from doublebill.functions.packing import from_code, pack, to_code, unpack
 from doublebill.operators.grouping import collect_sorted
 from doublebill.operators.histories import leading_entries
+from doublebill.operators.joins import TILE_SIDE, lookup, tiled_join
 from doublebill.schemas import INT, LONG, PAIR, TEXT
 from doublebill.session import shuffle_partitions
+from doublebill.sources.scratch import materialize
 
 SHARD = "_shard"
 # This many rows take 100 to 300 MB of a task's memory to sort or to aggregate.
@@ -27,6 +30,8 @@ _WORTH_A_TASK = 20_000
 # Stripes are not sorted, so a task can make those for several others.
 _TASKS_PER_SENDER = 4
 _SAMPLED_PER_TASK = 100
+# Enough that the user and the first entry are a negligible part of a stripe.
+ENTRIES_PER_BLOCK = 1_000
 
 
 def pair_key(pairs: DataFrame) -> list[str]:
@@ -48,10 +53,13 @@ def gather(
     n_entries: int,
     n_pairs: float,
     formed: Sequence[DataFrame] = (),
+    long: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The pairs within each group of ``entries``, and those already ``formed``, with ``SHARD``.
 
     Each group must fit in one row. The two counts only balance the work, so estimates are enough.
+    Longer groups come in ``long``, as stored tables of the entries that come first in a pair and of
+    those that come second, each of which stands for a number of ``_copies``.
     """
     width = tasks_for(entries, n_pairs)
     senders = tasks_for(entries, n_entries + n_pairs / _TASKS_PER_SENDER)
@@ -59,6 +67,8 @@ def gather(
     kinds = {name: entries.schema[name].dataType for name in fields}
     coded = [name for name, kind in kinds.items() if _packs_well(name, kind)]
     stripes = _stripes(entries.repartition(senders, *within), within, fields, keep_repeats, coded)
+    if long:
+        stripes = stripes.union(_stripes_by_block(*long, within, fields, coded, senders))
     for pairs in formed:
         singles = pairs.withColumns({f"{name}_2": to_code(F.col(f"{name}_2")) for name in coded})
         stripes = stripes.union(singles.select(*within, *first, *map(F.array, second)))
@@ -115,6 +125,46 @@ def _stripes(
     )
 
 
+def _stripes_by_block(
+    firsts: DataFrame,
+    seconds: DataFrame,
+    within: Sequence[str],
+    fields: Sequence[str],
+    coded: Sequence[str],
+    n_tasks: int,
+) -> DataFrame:
+    """Each of ``firsts`` with the later entries in each block of its group's ``seconds``."""
+    firsts = firsts.select(*within, *(F.col(name).alias(f"{name}_1") for name in fields))
+    # One block fills a side of a tile.
+    blocks = _blocks(seconds, within, fields, coded).withColumn("_weight", F.lit(TILE_SIDE))
+    own, n_later = F.col("movie_id_1"), F.col("_later")
+    return (
+        tiled_join(firsts, blocks, within, "_weight", n_tasks)
+        .where(own < F.element_at("_movies", -1))
+        .withColumn("_later", F.size(F.filter("_movies", lambda movie: own < movie)))
+        .select(
+            *firsts.columns,
+            *(F.slice(name, -n_later, n_later).alias(f"{name}_2") for name in fields),
+        )
+    )
+
+
+def _blocks(
+    seconds: DataFrame, within: Sequence[str], fields: Sequence[str], coded: Sequence[str]
+) -> DataFrame:
+    """A stored row per block: its ascending ``_movies``, and an array for each of ``fields``."""
+    n_blocks = F.ceil(F.sum("_copies") / ENTRIES_PER_BLOCK).alias("_blocks")
+    dealt = (
+        lookup(seconds, seconds.groupBy(*within).agg(n_blocks), within)
+        .withColumn("_block", F.pmod(F.hash(*seconds.columns), "_blocks"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    )
+    lists, entries = collect_sorted(dealt, [*within, "_block"], fields, "_all"), F.col("_all")
+    lists = lists.withColumns({name: entries[name] for name in fields})
+    lists = lists.withColumns({name: F.transform(name, to_code) for name in coded})
+    return materialize(lists.select(*within, entries["movie_id"].alias("_movies"), *fields))
+
+
 def _popular(entries: DataFrame, n_entries: int, n_pairs: float) -> DataFrame:
     """``movie_id_1, _shards`` of the movies that would overfill a task; fewer rows than tasks."""
     n_tasks = n_pairs / ROWS_PER_TASK

@@ -43,5 +43,22 @@ def test_current_ratings_are_shuffled_packed_and_without_their_times(ratings):
     assert shuffled(lists, "dataSize") < 8 * N_PAIR_ROWS
 
 
+def test_current_ratings_of_very_long_histories_are_shuffled_packed_too(ratings, monkeypatch):
+    timed = ratings.withColumn("rated_at", F.lit(at()))
+    expected = rows(collect_raters(pair_latest(timed)))
+    monkeypatch.setattr("doublebill.operators.pairs.LONG_HISTORY", 100)
+    lists = collect_raters(pair_latest(timed))
+    assert shuffled(lists, "dataSize") < 8 * N_PAIR_ROWS
+    assert rows(lists) == expected
+
+
+def test_blocks_of_a_very_long_history_give_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr("doublebill.operators.pairs.LONG_HISTORY", 10)
+    monkeypatch.setattr("doublebill.operators.stripes.ENTRIES_PER_BLOCK", 50)
+    given = [("ann", str(n % 30), n % 7) for n in range(45)] + [("ann", "15", 3)] * 300
+    given += [("ann", "", -1), ("ann", "F", 2), ("bob", "1", 1), ("bob", "2", 2)]
+    assert rows(co_ratings(spark.createDataFrame(given, RATINGS))) == expected_lists(given)
+
+
 def test_audiences_are_shuffled_packed_for_the_neighbour_table(ratings):
     assert shuffled(neighbour_table(ratings, k=1), "dataSize") < 12 * N_PAIR_ROWS
