@@ -158,6 +158,7 @@ COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     details = {
         "on_malformed": {"choices": [choice.value for choice in OnMalformed]},
+        "gzip": {"action": "store_true"},
         "page_size": {"type": int},
         "layout": {"choices": list(LIST_LAYOUTS)},
         "job": {"choices": list(STREAMS)},

@@ -1,5 +1,6 @@
 """Builders for small inputs, brute-force versions of the core rules, and comparisons."""
 
+import gzip
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -74,6 +75,11 @@ def text_of(folder):
     return b"".join(part.read_bytes() for part in parts).decode()
 
 
+def unzipped(folder):
+    """The gzipped parts of a folder, joined in name order."""
+    return "".join(gzip.decompress(p.read_bytes()).decode() for p in sorted(folder.glob("part-*")))
+
+
 def final_plan(frame):
     """The physical plan as adaptive execution ran it."""
     frame.collect()
