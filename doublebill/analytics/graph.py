@@ -12,7 +12,7 @@ from doublebill.operators.graphs import (
 from doublebill.operators.joins import lookup, with_group_size
 from doublebill.operators.pairs import both_ways, gather_pairs
 from doublebill.operators.ranking import number_rows
-from doublebill.operators.ratings import complete, highest_ratings, on_scale, rated_movies
+from doublebill.operators.ratings import complete, highest_ratings, on_scale
 from doublebill.operators.solver import solve
 from doublebill.operators.support import audience_overlaps, count_raters
 from doublebill.schemas import PAIR, RATINGS, USER_MOVIE
@@ -36,7 +36,7 @@ def _nodes(movies: DataFrame, edges: DataFrame) -> DataFrame:
 
 def families(ratings: DataFrame, min_raters: int = 2, min_similarity: float = 0.1) -> DataFrame:
     """Each rated movie's connected component under links of strongly overlapping audiences."""
-    edges = _edges(audience_overlaps(rated_movies(ratings), min_raters, min_similarity))
+    edges = _edges(audience_overlaps(complete(ratings), min_raters, min_similarity))
     links = edges.where("source < target").select("source", "target").toDF("node_1", "node_2")
     movies = (
         _nodes(complete(ratings).select("movie_id"), edges)
@@ -56,7 +56,7 @@ def communities(
     A movie also votes for its own label with the weight of its heaviest link, which keeps two
     linked movies from swapping labels for ever. Ties go to the least label.
     """
-    edges = _edges(audience_overlaps(rated_movies(ratings), min_raters, min_similarity))
+    edges = _edges(audience_overlaps(complete(ratings), min_raters, min_similarity))
     own_votes = materialize(edges.groupBy("source").agg(F.max("weight").alias("weight")))
     labels = own_votes.select("source", "source").toDF("node", "label")
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
